@@ -1,0 +1,86 @@
+"""An insert-only table whose every load is an atomic commit that can be read back later."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.operators.incremental import latest_batch
+from varve.operators.joins import with_keys
+from varve.sources.lake import Lake
+from varve.sources.schemas import conform
+from varve.sources.table import Partitioning, Rework
+
+VERSION, IS_REMOVAL = "commit_version", "is_removal"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """``base`` is the latest version, up to this one, that holds the table in full."""
+
+    version: int
+    base: int
+    label: str
+
+
+class VersionedTable:
+    """Each commit adds one partition with the new rows of the keys it touches, and rewrites nothing.
+
+    A version is the latest commit of every key. Readers see a commit only once the journal lists it, so
+    they never see half of one, and the next commit overwrites whatever a failed one left.
+    """
+
+    def __init__(self, lake: Lake, name: str, key: Sequence[str]):
+        self.key = key
+        self._table = lake.table(name, Partitioning(VERSION))
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first. Versions count from 1."""
+        commits = []
+        for version in count(1):
+            if (entry := self._table.journal.get(f"commit-{version}")) is None:
+                return commits
+            commits.append(Commit(version, **entry))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it was at ``version``, by default the latest."""
+        commits = self.commits()
+        version = len(commits) if version is None else version
+        if not 1 <= version <= len(commits):
+            raise ValueError(f"{self._table.name} has no version {version}")
+        base = commits[version - 1].base
+        rows = self._table.read().where(F.col(VERSION).between(base, version))
+        if base < version:
+            rows = latest_batch(rows, self.key, F.col(VERSION))
+        return rows.where(~F.col(IS_REMOVAL)).drop(VERSION, IS_REMOVAL)
+
+    def overwrite(self, rows: DataFrame, label: str) -> Commit:
+        """Commit the table in full. Overwriting it with ``read()`` compacts it, and with ``read(n)`` restores."""
+        return self._commit(rows, None, label, in_full=True)
+
+    def delete_insert(self, batch: DataFrame, label: str) -> Commit:
+        """Commit a batch whose rows replace all rows with the same key."""
+        return self._commit(batch, None, label)
+
+    def rewrite_keys(self, keys: DataFrame, rework: Rework, label: str) -> Commit:
+        """Commit new rows for the keys in ``keys``. A key for which ``rework`` returns none is removed."""
+        with self._table.frozen(with_keys(self.read(), keys.select(*self.key))) as matched:
+            return self._commit(rework(matched), matched.select(*self.key).distinct(), label)
+
+    def _commit(self, rows: DataFrame, removed: DataFrame | None, label: str, *, in_full: bool = False) -> Commit:
+        """A label is committed once only, so a job that is started again skips what it has done."""
+        commits = self.commits()
+        if done := next((commit for commit in commits if commit.label == label), None):
+            return done
+        if commits:
+            rows = conform(rows, self.read().schema, self._table.name)
+        rows = rows.withColumn(IS_REMOVAL, F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn(IS_REMOVAL, F.lit(True)), allowMissingColumns=True)
+        version = len(commits) + 1
+        base = commits[-1].base if commits and not in_full else version
+        self._table.put_slice(VERSION, version, rows)
+        self._table.journal.put(f"commit-{version}", {"base": base, "label": label})
+        return Commit(version, base, label)
