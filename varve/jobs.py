@@ -1,32 +1,24 @@
-"""The three daily jobs, and the entry point that runs them for a business date."""
+"""The three tables that the daily jobs keep, each defined as a load into a store of the caller's choice."""
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
-from typing import NamedTuple
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from varve.functions.dates import as_date, as_time
 from varve.loads.history import HistoryLoad
 from varve.loads.incremental import IncrementalLoad
 from varve.loads.snapshot import SnapshotLoad, snapshot_table
-from varve.operators import history
-from varve.operators.rows import on_day
 from varve.operators.versioning import Versioning
-from varve.session import side_by_side
 from varve.sources.registry import Sources
 from varve.sources.schemas import ACCOUNT_VERSIONS, STAGED_TRANSACTIONS
-from varve.sources.table import Partitioning, Store, Table
-
-log = logging.getLogger(__name__)
+from varve.sources.table import Partitioning, Store
 
 LOADED_AT = "load_timestamp"
 TRANSACTION_KEY = ("transaction_id",)
 ACCOUNT = Versioning("account_id", "start_date")
 
+# Nightly runs start this long after their business date began.
+NIGHTLY = timedelta(hours=23)
+
 
 def staged_transactions(store: Store, name: str = "staged_transactions") -> IncrementalLoad:
     """The load that keeps each transaction's latest delivery, partitioned by the day it became active."""
@@ -50,117 +42,3 @@ def account_snapshot(
 def account_feed(sources: Sources) -> DataFrame:
     """The change feed in the columns that make up a version."""
     return sources.read("raw_accounts", ACCOUNT_VERSIONS)
-
-
-class Effect(NamedTuple):
-    """What a job did to its target. Rows end by being deleted or closed."""
-
-    job_name: str
-    business_date: date
-    rows_added: int
-    rows_ended: int
-    target_rows: int
-
-
-@dataclass(frozen=True)
-class _Run:
-    sources: Sources
-    store: Store
-    day: date
-    time: datetime
-    full_refresh: bool
-    accounts: Versioning
-    load_id: str
-
-
-@dataclass(frozen=True)
-class _Step:
-    """A job ready to run. ``incoming`` is given where rows are deleted, so that growth does not show what was added."""
-
-    target: Table
-    apply: Callable[[], None]
-    is_live: Column
-    incoming: Callable[[], DataFrame] | None = None
-
-
-def _transactions_step(run: _Run) -> _Step:
-    load, source = staged_transactions(run.store), run.sources.read("raw_transactions")
-    return _Step(
-        load.target,
-        lambda: load.run(source, run.day, full_refresh=run.full_refresh, load_id=run.load_id),
-        is_live=F.lit(True),
-        incoming=lambda: source if run.full_refresh or not load.target.exists() else on_day(source, LOADED_AT, run.day),
-    )
-
-
-def _history_step(run: _Run) -> _Step:
-    load, source = account_history(run.store, spec=run.accounts), account_feed(run.sources)
-    return _Step(load.target, lambda: load.run(source, run.day, load_id=run.load_id), history.is_open(load.spec))
-
-
-def _snapshot_step(run: _Run) -> _Step:
-    load, source = account_snapshot(run.store, spec=run.accounts), run.sources.read("account_extracts")
-    is_open = F.col(load.spec.valid_to).isNull()
-    return _Step(load.target, lambda: load.run(source, run.day, run.time, load_id=run.load_id), is_open)
-
-
-_STEPS = {"transactions": _transactions_step, "history": _history_step, "snapshot": _snapshot_step}
-JOB_NAMES = tuple(_STEPS)
-
-
-def run_jobs(
-    sources: Sources,
-    store: Store,
-    job_names: Sequence[str],
-    business_date: date | str,
-    run_time: datetime | str,
-    *,
-    full_refresh: bool = False,
-    rerun: bool = False,
-    column_prefix: str = "",
-    threads: int = 1,
-) -> list[Effect]:
-    """Run the named jobs for one business date. Arguments, sources and targets are checked before any write.
-
-    A job that has finished this date is not applied again, so a stopped run is resumed by repeating the
-    call. A ``rerun`` or ``full_refresh`` is a run of its own, known by its run time, and is resumed likewise.
-    A full refresh rebuilds the staged transactions only: histories hold what their sources have forgotten.
-    """
-    if unknown := [name for name in job_names if name not in _STEPS]:
-        raise ValueError(f"unknown jobs {unknown}; known are {list(JOB_NAMES)}")
-    day, time = as_date(business_date), as_time(run_time)
-    load_id = f"{day}-again-{time:%Y%m%dT%H%M%S}" if rerun or full_refresh else day.isoformat()
-    accounts = Versioning(ACCOUNT.key, ACCOUNT.changed_at, column_prefix)
-    run = _Run(sources, store, day, time, full_refresh, accounts, load_id)
-    steps = {name: _STEPS[name](run) for name in job_names}
-    for step in steps.values():
-        step.target.exists()
-    return side_by_side(sources.spark, lambda name: Effect(name, day, **_run_once(steps[name], load_id)), steps, threads)
-
-
-def _run_once(step: _Step, load_id: str) -> dict[str, int]:
-    """The figures from before the change are journaled, so the report is the same wherever a stop fell."""
-    target, journal = step.target, step.target.journal
-    if effect := journal.get(f"effect-{load_id}"):
-        log.info("%s: %s is done already", target.name, load_id)
-        return effect
-    target.recover()
-    is_due = not target.has_loaded(load_id)
-    before = None if is_due else journal.get(f"before-{load_id}")
-    if before is None:
-        before = {**_tally(step), "incoming": step.incoming().count() if step.incoming and is_due else None}
-        journal.put(f"before-{load_id}", before)
-    if is_due:
-        step.apply()
-    after = _tally(step)
-    added = after["rows"] - before["rows"] if before["incoming"] is None else before["incoming"]
-    effect = {"rows_added": added, "rows_ended": before["live"] + added - after["live"], "target_rows": after["rows"]}
-    journal.put(f"effect-{load_id}", effect)
-    log.info("%s: %s loaded, %s", target.name, load_id, effect)
-    return effect
-
-
-def _tally(step: _Step) -> dict[str, int]:
-    if not step.target.exists():
-        return {"rows": 0, "live": 0}
-    return step.target.read().agg(F.count("*").alias("rows"), F.count_if(step.is_live).alias("live")).first().asDict()

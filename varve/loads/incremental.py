@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,23 +50,25 @@ class IncrementalLoad:
 
     def backfill(self, source: DataFrame) -> None:
         """Replace the target by what running every load day in order would leave in an empty one."""
-        rows = latest_batch(source, self.key, F.to_date(self.loaded_at))
-        self.target.overwrite(self._shaped(rows))
+        load_day = F.to_date(self.loaded_at)
+        last_day = source.agg(F.max(load_day)).first()[0]
+        rows = self._shaped(latest_batch(source, self.key, load_day))
+        self.target.overwrite(rows, [last_day.isoformat()] if last_day else [])
 
     def catch_up(self, source: DataFrame) -> list[date]:
-        """Apply, in date order, the load days that are not done yet, and return them.
+        """Apply, in date order, the load days after the latest one that is done, and return them.
 
-        Each calendar month is one change to the target: its partitions are rewritten once instead of
-        thirty times, and a stop loses a month's work at most.
+        Earlier days are left alone even if they were skipped, since loading them now would undo newer
+        corrections. Each calendar month is one change to the target: its partitions are rewritten once
+        instead of thirty times, and a stop loses a month's work at most.
         """
         self.target.create(self.schema)
         load_day = F.to_date(self.loaded_at)
-        days = sorted(row[0] for row in source.select(load_day).dropna().distinct().collect())
-        due = [day for day in days if not self.target.has_loaded(day.isoformat())]
+        newest_first = sorted((row[0] for row in source.select(load_day).dropna().distinct().collect()), reverse=True)
+        due = sorted(takewhile(lambda day: not self.target.has_loaded(day.isoformat()), newest_first))
         for _, group in groupby(due, key=lambda day: (day.year, day.month)):
             month = list(group)
-            rows = source.where(load_day.between(month[0], month[-1]) & load_day.isin(month))
-            batch = latest_batch(rows, self.key, load_day)
+            batch = latest_batch(source.where(load_day.between(month[0], month[-1])), self.key, load_day)
             self.target.delete_insert(self._shaped(batch), self.key, [day.isoformat() for day in month])
         return due
 

@@ -7,11 +7,25 @@ production data; to keep the tables, hand the same loads a ``Lake`` of your own.
 Where SQL can state a plan's result, NAME.sql beside the code says it a second time, for DuckDB.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 
-def sql_for(plan: Callable) -> str:
-    """The DuckDB statement that gives the same rows as ``plan``, from views named after the tables."""
-    return Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql").read_text(encoding="utf-8")
+def all_plans() -> dict[str, Callable]:
+    """Every plan in this package, by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def sql_for(plan: Callable) -> str | None:
+    """The DuckDB statement that gives the same rows as ``plan``, from views named after the tables, if it has one."""
+    path = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None

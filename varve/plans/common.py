@@ -1,12 +1,12 @@
 """Dates and inputs that several plans share."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
-from varve.jobs import ACCOUNT, LOADED_AT, TRANSACTION_KEY, account_feed, staged_transactions
+from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, TRANSACTION_KEY, account_feed, staged_transactions
 from varve.loads.incremental import IncrementalLoad
 from varve.operators import history
 from varve.operators.incremental import latest_batch
@@ -18,9 +18,6 @@ from varve.sources.table import Store
 BUSINESS_DATE = date(2024, 11, 4)
 EFFECTIVE_DATE = date(2024, 10, 13)
 
-# Nightly runs start this long after their business date began.
-NIGHTLY = timedelta(hours=23)
-
 
 def nightly_run_time(business_date: date | str) -> datetime:
     return datetime.combine(as_date(business_date), time()) + NIGHTLY

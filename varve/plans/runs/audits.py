@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import parse_date
 from varve.functions.text import first_label
-from varve.jobs import JOB_NAMES, LOADED_AT
+from varve.jobs import LOADED_AT
 from varve.operators.joins import lookup
 from varve.operators.rows import union_all
 from varve.plans.runs.replay import batches_seen
+from varve.runs import JOB_NAMES
 from varve.sources.registry import Sources
 
 # Each job's source, and the column whose date says which batch a row belongs to.

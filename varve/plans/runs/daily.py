@@ -5,9 +5,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.jobs import JOB_NAMES, run_jobs
 from varve.operators.rows import literal_rows
 from varve.plans.common import BUSINESS_DATE, nightly_run_time
+from varve.runs import JOB_NAMES, run_jobs
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
 from varve.functions.money import TOTAL_TYPE
-from varve.jobs import LOADED_AT, account_snapshot
+from varve.jobs import LOADED_AT, NIGHTLY, account_snapshot
 from varve.loads.quarantine import set_aside
 from varve.loads.snapshot import snapshot_table
 from varve.operators import snapshot
@@ -15,7 +15,7 @@ from varve.operators.rows import greatest, least
 from varve.operators.screening import require_values
 from varve.operators.sequences import NEXT, POSITION, PREVIOUS, with_neighbours
 from varve.operators.versioning import Versioning
-from varve.plans.common import BUSINESS_DATE, NIGHTLY, is_deleted, nightly_run_time
+from varve.plans.common import BUSINESS_DATE, is_deleted, nightly_run_time
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 from varve.sources.schemas import HOLDER_FIELDS
