@@ -57,9 +57,14 @@ class VersionedTable:
         return rows.where(~F.col(IS_REMOVAL)).drop(VERSION, IS_REMOVAL)
 
     def overwrite(self, rows: DataFrame, label: str) -> Commit:
-        """Commit the table in full. Overwriting it with ``read()`` compacts it, and with ``read(n)`` restores."""
+        """Commit the table in full."""
         return self._commit(rows, None, label, in_full=True)
 
+    def restore(self, version: int, label: str) -> Commit:
+        """Commit an earlier version again. Restoring the latest one compacts the table, which speeds up reads."""
+        with self._table.frozen(self.read(version)) as rows:
+            return self.overwrite(rows, label)
+
     def delete_insert(self, batch: DataFrame, label: str) -> Commit:
         """Commit a batch whose rows replace all rows with the same key."""
         return self._commit(batch, None, label)

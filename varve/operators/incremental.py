@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.joins import lookup, without_keys
-from varve.operators.rows import ranking
+from varve.operators.rows import consensus
 
 OUTCOME = "outcome"
 
@@ -39,13 +39,8 @@ def latest_batch(feed: DataFrame, key: Sequence[str], batch: Column) -> DataFram
 
 def resolve_updates(updates: DataFrame, key: Sequence[str], assigned: Sequence[str]) -> DataFrame:
     """One row per non-null key, with OUTCOME 'updated' and its ``values`` if its updates agree, else 'ambiguous'."""
-    proposed = updates.select(*key, *assigned).dropna(subset=list(key))
-    content = ranking(proposed, key)
-    agreed = F.min(content) == F.max(content)
-    return proposed.groupBy(*key).agg(
-        F.when(agreed, F.first(F.struct(*assigned))).alias("values"),
-        F.when(agreed, "updated").otherwise("ambiguous").alias(OUTCOME),
-    )
+    resolved = consensus(updates.select(*key, *assigned).dropna(subset=list(key)), key, "values")
+    return resolved.withColumn(OUTCOME, F.when(F.col("values").isNotNull(), "updated").otherwise("ambiguous"))
 
 
 def merge_update(target: DataFrame, resolved: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _KEY_HASH = "_key_hash"
 
@@ -40,6 +41,20 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return splittable_join(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to the range that each integer column of ``keys`` spans, which loses no match.
+
+    Ids grow with time, so the file statistics of a long table let the scan skip most of it.
+    """
+    integers = [column.name for column in keys.schema if isinstance(column.dataType, IntegralType)]
+    if not integers:
+        return rows
+    bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in integers]).first()
+    for name, (low, high) in zip(integers, bounds):
+        rows = rows.where(F.col(name).between(low, high))
+    return rows
+
+
 def as_of(rows: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
     """Add the columns of the key's latest event on or before each row's ``day``; null if there is none.
 

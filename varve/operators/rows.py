@@ -21,12 +21,19 @@ def greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
 
     Nulls rank lowest, false below true, and text compares bytewise, so the choice never depends on row order.
     """
-    return _pick(rows, key, order, F.max, F.max_by)
+    return _pick(rows, key, _extreme(rows, key, order, F.max, F.max_by))
 
 
 def least(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per key: the least, ranked as in ``greatest``."""
-    return _pick(rows, key, order, F.min, F.min_by)
+    return _pick(rows, key, _extreme(rows, key, order, F.min, F.min_by))
+
+
+def consensus(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """One row per key, with a struct of the other values in ``column`` if all its rows are equal, else null."""
+    rank = ranking(rows, key)
+    agreed = F.when(F.min(rank) == F.max(rank), _extreme(rows, key, (), F.max, F.max_by))
+    return rows.groupBy(*key).agg(agreed.alias(column))
 
 
 def ranking(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Column:
@@ -60,12 +67,16 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     )
 
 
-def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], best: Callable, best_by: Callable) -> DataFrame:
-    values = F.struct(*_ranked_columns(rows, key, order))
-    chosen = best(values) if _has_order(rows.schema) else best_by(values, ranking(rows, key, order))
+def _pick(rows: DataFrame, key: Sequence[str], chosen: Column) -> DataFrame:
     return rows.groupBy(*key).agg(chosen.alias("_row")).select(*key, "_row.*").select(*rows.columns)
 
 
+def _extreme(rows: DataFrame, key: Sequence[str], order: Sequence[str], best: Callable, best_by: Callable) -> Column:
+    """The best row's values. They are their own ranking where they can be, which halves what is shuffled."""
+    rank = ranking(rows, key, order)
+    return best(rank) if _has_order(rows.schema) else best_by(F.struct(*_ranked_columns(rows, key, order)), rank)
+
+
 def _ranked_columns(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
     return [*order, *[name for name in rows.columns if name not in (*key, *order)]]
 

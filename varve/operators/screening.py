@@ -1,14 +1,14 @@
 """Key checks that split a batch into rows that can be loaded and rows that belong in quarantine."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.text import first_label
 from varve.operators.joins import with_keys
-from varve.operators.rows import greatest, ranking
+from varve.operators.rows import consensus, greatest, ranking
 
 REASON = "reason"
 
@@ -26,7 +26,7 @@ class Screened:
         return Screened(further.accepted, self.rejected.unionByName(further.rejected))
 
 
-def reject_where(rows: DataFrame, faults: dict) -> Screened:
+def reject_where(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
     """Reject the rows that have one of the named faults; the first that applies is the reason."""
     reason = first_label(faults)
     return Screened(rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn(REASON, reason))
@@ -39,13 +39,9 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> Screened:
 
 def reject_conflicts(rows: DataFrame, key: Sequence[str]) -> Screened:
     """Accept one row per key whose rows are all equal, and reject every row of the others as 'conflict'."""
-    others = [name for name in rows.columns if name not in key]
-    content = ranking(rows, key)
-    groups = rows.groupBy(*key).agg(
-        F.first(F.struct(*others)).alias("_row"), (F.min(content) == F.max(content)).alias("_agreed")
-    )
-    accepted = groups.where("_agreed").select(*key, "_row.*").select(*rows.columns)
-    rejected = with_keys(rows, groups.where(~F.col("_agreed")).select(*key))
+    groups = consensus(rows, key, "_row")
+    accepted = groups.where(F.col("_row").isNotNull()).select(*key, "_row.*").select(*rows.columns)
+    rejected = with_keys(rows, groups.where(F.col("_row").isNull()).select(*key))
     return Screened(accepted, rejected.withColumn(REASON, F.lit("conflict")))
 
 

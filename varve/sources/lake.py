@@ -13,15 +13,17 @@ import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import InvalidTarget
-from varve.operators.joins import with_keys, without_keys
+from varve.operators.joins import with_keys, within_key_range, without_keys
 from varve.session import scratch_folder, unique_name
+from varve.sources.catalog import Staging, catalog_table, describe, is_one_of
 from varve.sources.files import Folder
 from varve.sources.journal import FileJournal
 from varve.sources.schemas import conform
@@ -29,9 +31,6 @@ from varve.sources.table import Partitioning, Rework, Table, checked_name
 
 log = logging.getLogger(__name__)
 
-# Formats that replace partitions in one commit of their own. Their jars must be on the cluster.
-TRANSACTIONAL_FORMATS = ("delta", "iceberg")
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -47,7 +46,7 @@ class Lake:
         """An empty lake in the cluster's shared scratch folder."""
         return cls(spark, scratch_folder(spark, "lake"), unique_name("lake"), table_format)
 
-    @property
+    @cached_property
     def location(self) -> str:
         return Folder(self.spark, f"{self.root}/{self.schema}").uri()
 
@@ -64,90 +63,93 @@ class Lake:
 
 
 class LakeTable(Table):
+    """Without ``partitioning``, every change rewrites the whole table."""
+
     def __init__(self, lake: Lake, name: str, partitioning: Partitioning | None = None):
-        folder = lake.location
         self.lake = lake
         self.spark = lake.spark
         self.short_name = name
         self.name = checked_name(f"{lake.schema}.{name}")
-        self.location = f"{folder}/{name}"
+        self.location = f"{lake.location}/{name}"
         self.partitioning = partitioning
-        self.journal_location = f"{folder}/_journal/{name}"
-        self.journal = FileJournal(Folder(lake.spark, self.journal_location))
-        self._partition_columns = [partitioning.column] if partitioning else []
-        self._transactional = lake.table_format in TRANSACTIONAL_FORMATS
+        self.journal_location = f"{lake.location}/_journal/{name}"
+        self.journal = FileJournal(Folder(self.spark, self.journal_location))
+        self._catalog = catalog_table(self.spark, self.name, checked_name(lake.table_format))
+        self._frozen_batch = Staging(self.spark, lake.schema, f"{name}__batch")
+        self._next_content = Staging(self.spark, lake.schema, f"{name}__next")
+        self._is_checked = False
 
     def exists(self) -> bool:
-        catalog = self.spark.catalog
-        if not catalog.tableExists(self.name):
-            return self._register_again()
-        if catalog.getTable(self.name).tableType == "VIEW":
-            raise InvalidTarget(f"{self.name} is a view, not a table")
-        return True
+        if not self._is_checked and (self.spark.catalog.tableExists(self.name) or self._declare_again()):
+            self._check_layout()
+            self._is_checked = True
+        return self._is_checked
 
     def read(self) -> DataFrame:
         return self._read(None)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` would fall into."""
-        return self._read(self._partitions_for(rows))
+        return self._read(self._partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         if self.exists():
-            self._clustered(self._conformed(rows)).write.insertInto(self.name)
-            self.spark.catalog.refreshTable(self.name)
+            self._laid_out(self._conformed(rows)).write.insertInto(self.name)
+            self._catalog.refresh_after(rows)
         else:
-            self._create_from(rows, ())
+            self._create_from(self._laid_out(rows), ())
 
     def overwrite(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:
         self.recover()
         if self.exists():
-            self._replace(None, rows, load_ids)
+            self._replace(None, self._conformed(rows), load_ids)
         else:
-            self._create_from(rows, load_ids)
+            self._create_from(self._laid_out(rows), load_ids)
 
     def put_slice(self, column: str, value: Any, rows: DataFrame) -> None:
-        if self._partition_columns != [column]:
+        if self.partitioning != Partitioning(column):
             raise InvalidTarget(f"{self.name} is not partitioned by {column}")
         self.recover()
         labelled = rows.withColumn(column, F.lit(value))
         if self.exists():
-            self._overwrite_partition(value, self._conformed(labelled).hint("rebalance"))
-            self.spark.catalog.refreshTable(self.name)
+            self._catalog.overwrite_partition(self._conformed(labelled), column, value)
         else:
             self._create_from(labelled, ())
 
     def rewrite_slice(self, column: str, value: Any, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         self.recover()
-        prunable = self.partitioning and self.partitioning.source == column
-        partitions = {self.partitioning.partition_of(value)} if prunable else None
+        can_prune = self.partitioning and self.partitioning.source == column
+        partitions = {self.partitioning.partition_of(value)} if can_prune else None
         stored, inside = self._read(partitions), F.col(column).eqNullSafe(value)
-        self._replace(partitions, self._union(stored.where(~inside), rework(stored.where(inside))), load_ids)
+        reworked = conform(rework(stored.where(inside)), stored.schema, self.name)
+        self._replace(partitions, reworked.unionByName(stored.where(~inside)), load_ids)
 
     def rewrite_keys(self, keys: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         self.recover()
-        partitions = self._partitions_of(with_keys(self._stored(), keys)) if self.partitioning else None
+        partitions = self._partitions_holding(keys)
         stored = self._read(partitions)
-        self._replace(partitions, self._union(without_keys(stored, keys), rework(with_keys(stored, keys))), load_ids)
+        reworked = conform(rework(with_keys(stored, keys)), stored.schema, self.name)
+        self._replace(partitions, without_keys(stored, keys).unionByName(reworked), load_ids)
 
     def rewrite_partitions(self, touched: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         """Replace all rows of the partitions that the rows of ``touched`` would fall into."""
         self.recover()
-        partitions = self._partitions_for(touched)
-        self._replace(partitions, rework(self._read(partitions)), load_ids)
+        partitions = self._partitions_of(touched)
+        self._replace(partitions, self._conformed(rework(self._read(partitions))), load_ids)
 
-    def freeze(self, rows: DataFrame) -> str:
-        """Store ``rows`` in a fresh staging table, dropping any that a stopped run left. Returns its name."""
-        return self._stage(rows, "batch")
+    def freeze(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in a staging table, which lasts until the next batch is frozen."""
+        self.lake.create_schema()
+        return self.spark.table(self._frozen_batch.fill(rows))
 
     @contextmanager
     def frozen(self, rows: DataFrame) -> Iterator[DataFrame]:
-        staging = self.freeze(rows)
+        batch = self.freeze(rows)
         try:
-            yield self.spark.table(staging)
+            yield batch
         finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self._frozen_batch.drop()
 
     def recover(self) -> list[str]:
         change = self.journal.get("pending")
@@ -155,149 +157,112 @@ class LakeTable(Table):
             return []
         log.warning("%s: settling a change that was stopped midway", self.name)
         if change["staging"] is None:
-            # A first write that did not finish: forget the table, so that the next load is a first run again.
-            self.journal.put("schema", None)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            for load_id in change["load_ids"]:
-                self.journal.put(self._loaded_entry(load_id), None)
-            self.journal.put("pending", None)
+            self._forget_first_write(change["load_ids"])
             return []
         self._finish(**change)
         return change["load_ids"]
 
+    def publish(self, staged: DataFrame, filled: list | None, emptied: list | None) -> None:
+        """Step 3: overwrite the ``filled`` partitions and drop the ``emptied`` ones; with None, the whole table."""
+        if filled is None:
+            self._catalog.overwrite_all(staged)
+        else:
+            self._catalog.overwrite_partitions(staged, self.partitioning.column, filled, emptied)
+
     def sibling(self, suffix: str, partitioning: Partitioning | None = None) -> "LakeTable":
         return self.lake.table(f"{self.short_name}_{suffix}", partitioning)
 
-    def _create_from(self, rows: DataFrame, load_ids: Sequence[str]) -> None:
-        """Write a new table directly: there are no old rows to protect."""
-        self._claim_location()
-        self.lake.create_schema()
-        self.journal.put("pending", {"staging": None, "load_ids": list(load_ids)})
-        self._clustered(self._with_partition_column(rows)).write.saveAsTable(
-            self.name, self.lake.table_format, "overwrite", self._partition_columns or None, path=self.location
-        )
-        self.journal.put("schema", self.spark.table(self.name).schema.jsonValue())
-        self._mark_done(load_ids)
-
-    def _claim_location(self) -> None:
-        """Make sure that creating the table overwrites nothing but an unfinished attempt at it."""
-        if self.journal.get("claimed") is None:
-            if Folder(self.spark, self.location).names():
-                raise InvalidTarget(f"{self.location} holds files that are not those of {self.name}")
-            self.journal.put("claimed", {})
+    def _check_layout(self) -> None:
+        """Overwriting some partitions of a table that is laid out otherwise would wipe out the rest."""
+        if self.spark.catalog.getTable(self.name).tableType == "VIEW":
+            raise InvalidTarget(f"{self.name} is a view, not a table")
+        if self.partitioning and self._catalog.partition_columns() != [self.partitioning.column]:
+            raise InvalidTarget(f"{self.name} is not partitioned by {self.partitioning.column}")
 
-    def _register_again(self) -> bool:
+    def _declare_again(self) -> bool:
         """Bring a stored table back into a catalog that does not outlive its session."""
-        schema = self.journal.get("schema")
-        if schema is None:
+        layout = self.journal.get("layout")
+        if layout is None:
             return False
         self.lake.create_schema()
-        layout = f"PARTITIONED BY (`{self.partitioning.column}`)" if self.partitioning else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({StructType.fromJson(schema).toDDL()}) "
-            f"USING {checked_name(self.lake.table_format)} {layout} LOCATION :location",
-            args={"location": self.location},
-        )
-        if self.partitioning and not self._transactional:
-            self.spark.catalog.recoverPartitions(self.name)
+        self._catalog.declare(StructType.fromJson(layout["schema"]), layout["partition_column"], self.location)
+        if layout["partition_column"]:
+            self._catalog.find_partitions()
         return True
 
+    def _create_from(self, rows: DataFrame, load_ids: Sequence[str]) -> None:
+        """Write a new table without staging: nothing is overwritten but an unfinished attempt at the same."""
+        if Folder(self.spark, self.location).names() and self.journal.get("abandoned") is None:
+            raise InvalidTarget(f"{self.location} holds files that are not those of {self.name}")
+        partition_column = self.partitioning and self.partitioning.column
+        self.lake.create_schema()
+        self.journal.put("pending", {"staging": None, "load_ids": list(load_ids)})
+        self._catalog.declare(rows.schema, partition_column, self.location)
+        self._catalog.overwrite_all(rows.select(*self.spark.table(self.name).columns))
+        self.journal.put("layout", {"schema": rows.schema.jsonValue(), "partition_column": partition_column})
+        self._mark_done(load_ids)
+        self._is_checked = True
+
+    def _forget_first_write(self, load_ids: Sequence[str]) -> None:
+        """Take a half-written new table out of the catalog, so that the next load is a first run again."""
+        self.journal.put("abandoned", {})
+        for entry in ("layout", *map(self._loaded_entry, load_ids)):
+            self.journal.put(entry, None)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.journal.put("pending", None)
+        self._is_checked = False
+
     def _replace(self, partitions: set | None, rows: DataFrame, load_ids: Sequence[str]) -> None:
         """Let ``rows`` replace ``partitions``, or everything if None. Other partitions only gain rows."""
-        rows = self._conformed(rows)
-        staging = self._stage(self._clustered(rows), "next")
+        staging = self._next_content.fill(self._laid_out(rows))
         filled = emptied = None
         if partitions is not None:
             reached = self._partitions_of(self.spark.table(staging))
             if gaining := reached - partitions:
-                self._stored().where(self._in_partitions(gaining)).write.insertInto(staging)
+                self._stored(gaining).write.insertInto(staging)
             filled, emptied = list(reached), list(partitions - reached)
-        change = {"staging": self._location_of(staging), "filled": filled, "emptied": emptied, "load_ids": [*load_ids]}
+        location = describe(self.spark, staging)["location"]
+        change = {"staging": location, "filled": filled, "emptied": emptied, "load_ids": list(load_ids)}
         self.journal.put("pending", change)
         self._finish(**change)
 
     def _finish(self, staging: str, filled: list | None, emptied: list | None, load_ids: Sequence[str]) -> None:
-        self.publish(self.spark.read.schema(self._stored().schema).parquet(staging), filled, emptied)
+        self.publish(self.spark.read.schema(self._stored(None).schema).parquet(staging), filled, emptied)
         self._mark_done(load_ids)
-        self._drop_staging("next")
-
-    def publish(self, staged: DataFrame, filled: list | None, emptied: list | None) -> None:
-        """Overwrite the ``filled`` partitions and drop the ``emptied`` ones; with None, the whole table."""
-        if self._transactional:
-            replaced = F.lit(True) if filled is None else self._in_partitions(filled + emptied)
-            staged.writeTo(self.name).overwrite(replaced)
-            return
-        mode = "static" if filled is None else "dynamic"
-        statement = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = '{mode}') SELECT * FROM {{rows}}"
-        self.spark.sql(statement, rows=staged)
-        for value in emptied or ():
-            self._overwrite_partition(value, staged.limit(0))
-            statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{self.partitioning.column}` = :value)"
-            self.spark.sql(statement, args={"value": value})
-
-    def _overwrite_partition(self, value: Any, rows: DataFrame) -> None:
-        column = self.partitioning.column
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
-            f"PARTITION (`{column}` = :value) SELECT * FROM {{rows}}",
-            args={"value": value},
-            rows=rows.drop(column),
-        )
+        self._next_content.drop()
 
     def _mark_done(self, load_ids: Sequence[str]) -> None:
         for load_id in load_ids:
             self.journal.put(self._loaded_entry(load_id), {})
         self.journal.put("pending", None)
 
-    def _stage(self, rows: DataFrame, purpose: str) -> str:
-        self.lake.create_schema()
-        self._drop_staging(purpose)
-        staging = unique_name(f"{self.name}__{purpose}")
-        rows.write.saveAsTable(staging, "parquet")
-        return staging
-
-    def _drop_staging(self, purpose: str) -> None:
-        listing = self.spark.sql(f"SHOW TABLES IN {self.lake.schema} LIKE '{self.short_name}__{purpose}_*'")
-        for table in listing.collect():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.lake.schema}.{table.tableName}")
-
-    def _location_of(self, table: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
-
-    def _stored(self) -> DataFrame:
+    def _stored(self, partitions: Collection | None) -> DataFrame:
         if not self.exists():
             raise InvalidTarget(f"{self.name} does not exist")
-        return self.spark.table(self.name)
+        stored = self.spark.table(self.name)
+        return stored if partitions is None else stored.where(is_one_of(self.partitioning.column, partitions))
 
     def _read(self, partitions: Collection | None) -> DataFrame:
-        stored = self._stored()
-        if partitions is not None:
-            stored = stored.where(self._in_partitions(partitions))
+        stored = self._stored(partitions)
         return self.partitioning.hide_in(stored) if self.partitioning else stored
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        """The partition values in ``rows``: no more of them than the catalog lists for the table."""
-        return {row[0] for row in rows.select(self.partitioning.column).distinct().collect()}
+    def _partitions_holding(self, keys: DataFrame) -> set | None:
+        if self.partitioning is None:
+            return None
+        return self._partitions_of(with_keys(within_key_range(self._stored(None), keys), keys))
 
-    def _partitions_for(self, rows: DataFrame) -> set | None:
-        return self._partitions_of(self.partitioning.add_to(rows)) if self.partitioning else None
-
-    def _in_partitions(self, values: Collection) -> Column:
-        column = F.col(self.partitioning.column)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
-
-    def _with_partition_column(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.add_to(rows) if self.partitioning else rows
+    def _partitions_of(self, rows: DataFrame) -> set | None:
+        """The partitions that ``rows`` fall into: no more values than the catalog will list for the table."""
+        if self.partitioning is None:
+            return None
+        return {row[0] for row in self.partitioning.add_to(rows).select(self.partitioning.column).distinct().collect()}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition_column(conform(rows, self.read().schema, self.name))
+        return conform(rows, self.read().schema, self.name)
 
-    def _union(self, kept: DataFrame, added: DataFrame) -> DataFrame:
-        return kept.unionByName(conform(added, self.read().schema, self.name))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few, large files; a hot partition is split over many tasks."""
-        balanced = rows.hint("rebalance", *self._partition_columns)
-        return balanced.sortWithinPartitions(*self._partition_columns) if self.partitioning else balanced
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few, large files. Rebalancing splits a hot one over many tasks."""
+        if self.partitioning is None:
+            return rows
+        column = self.partitioning.column
+        return self.partitioning.add_to(rows).hint("rebalance", column).sortWithinPartitions(column)

@@ -42,7 +42,7 @@ class Partitioning:
         return date(value.year, value.month, value.day if self.grain == "day" else 1)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        if self.grain is None:
+        if self.column in rows.columns:
             return rows
         day = F.to_date(self.source)
         return rows.withColumn(self.column, day if self.grain == "day" else F.trunc(day, "month"))
