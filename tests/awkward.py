@@ -18,7 +18,7 @@ from varve.functions.dates import OPEN_END
 from varve.sources.schemas import DECLARED, TRANSACTIONS
 
 # 02:30 does not exist in New York on 10 March, and 01:30 exists twice on 3 November.
-DAYS = [day(text) for text in ("03-10", "10-12", "10-13", "10-14", "10-31", "11-02", "11-03", "11-04", "11-05", "11-08")]
+DAYS = [day(text) for text in "03-10 10-12 10-13 10-14 10-31 11-02 11-03 11-04 11-05 11-08".split()]
 TIMES = [time(0), time(1, 30), time(2, 30), time(2, 30, 0, 500), time(2, 30, 20, 120000), time(23, 59, 59, 999999)]
 MOMENTS = [datetime.combine(on, clock) for on in DAYS for clock in TIMES]
 TEXTS = ["", " ", "ann", "Ann", "Zo\u00eb", "Zoe\u0308", "\uff21", "\U0001f600", 'say "hi",\r\nthen\ngo']
@@ -56,12 +56,13 @@ JSON_MEMBERS = {
     "consent": [{"mobile": True}],
 }
 DAMAGED_BODIES = [None, "", "null", "[{}]", "42", '{"account_id":1', '{"account_id":1} x', "{}{}", "{'account_id':1}"]
+TEXT_FEEDS = ("transaction_dump", "account_messages")
 ROW_COUNTS = {"raw_transactions": 400, "raw_accounts": 220, "account_extracts": 420, "load_runs": 90}
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
     dice = random.Random(seed)
-    tables = {name: _random_rows(dice, name) for name in DECLARED if name not in ("transaction_dump", "account_messages")}
+    tables = {name: _random_rows(dice, name) for name in DECLARED if name not in TEXT_FEEDS}
     tables["load_runs"] = [{**run, "run_id": 3 * number} for number, run in enumerate(tables["load_runs"])]
     tables["transaction_dump"] = _export_lines(dice)
     tables["account_messages"] = _messages(dice)

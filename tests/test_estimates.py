@@ -20,14 +20,14 @@ def folder(request, data_root, awkward_dir):
 
 def test_distinct_keys_are_within_five_percent(spark, folder):
     estimates, tables = sketches.approx_distinct_keys(spark, str(folder)).collect(), duckdb_over(folder)
-    assert [(len(estimates),)] == tables.sql("SELECT count(DISTINCT load_timestamp::DATE) FROM raw_transactions").fetchall()
+    [(load_days,)] = tables.sql("SELECT count(DISTINCT load_timestamp::DATE) FROM raw_transactions").fetchall()
+    assert len(estimates) == load_days
+    statement = """SELECT count(*) FILTER (loaded = $1), count(DISTINCT transaction_id) FILTER (loaded = $1),
+                          count(DISTINCT account_id) FILTER (loaded = $1),
+                          count(DISTINCT transaction_id), count(DISTINCT account_id)
+                   FROM (SELECT *, load_timestamp::DATE AS loaded FROM raw_transactions) WHERE loaded <= $1"""
     for load_date, row_count, *estimated in estimates:
-        [(rows, *exact)] = tables.execute(
-            """SELECT count(*) FILTER (today), count(DISTINCT transaction_id) FILTER (today),
-                      count(DISTINCT account_id) FILTER (today), count(DISTINCT transaction_id), count(DISTINCT account_id)
-               FROM (SELECT *, load_timestamp::DATE = $1 AS today FROM raw_transactions WHERE load_timestamp::DATE <= $1)""",
-            [load_date],
-        ).fetchall()
+        [(rows, *exact)] = tables.execute(statement, [load_date]).fetchall()
         assert row_count == rows and estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 

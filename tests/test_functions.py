@@ -89,7 +89,7 @@ def test_only_one_complete_json_object_passes(spark):
     sound = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}']
     damaged = [None, "", "[]", "null", "{", '{"a":1}x', "{}]", "{}}", "{},{}", '{},"b":{}', "{'a':1}", '{"a":NaN}']
     damaged += ['{"a":1,}', '{"a":"\\x"}', '{"a":01}']
-    assert_maps(spark, "string", formats.is_json_object, {**dict.fromkeys(sound, True), **dict.fromkeys(damaged, False)})
+    assert_maps(spark, "string", formats.is_json_object, {body: body in sound for body in sound + damaged})
 
 
 def test_contacts_are_made_comparable(spark):

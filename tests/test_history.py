@@ -77,7 +77,11 @@ def test_late_versions_are_fitted_in_once(spark, store):
     load = HistoryLoad.into(store, "history", SPEC)
     load.backfill(frame(spark, COLUMNS, *FIRST, *SECOND))
     late = frame(spark, COLUMNS, (1, "A0", day("10-01")), (1, "A1", day("10-20")), (2, "sent again", day("10-13")))
-    changed = [("A0", day("10-01"), day("10-12")), ("A", day("10-13"), day("10-19")), ("A1", day("10-20"), day("10-31"))]
+    changed = [
+        ("A0", day("10-01"), day("10-12")),
+        ("A", day("10-13"), day("10-19")),
+        ("A1", day("10-20"), day("10-31")),
+    ]
 
     assert bag(load.add_late_versions(late), *RANGES) == bag(changed)
     assert load.add_late_versions(late).isEmpty()
@@ -86,7 +90,11 @@ def test_late_versions_are_fitted_in_once(spark, store):
 
 def test_any_payload_a_compound_key_and_a_column_prefix_are_carried(spark, lake):
     spec = Versioning(["bank", "id"], "since", prefix="etl_")
-    rows = [("x", 1, day("10-13"), {"k": [1]}, b"\x00"), ("x", 1, day("11-01"), None, None), ("y", 1, day("10-13"), {}, b"")]
+    rows = [
+        ("x", 1, day("10-13"), {"k": [1]}, b"\x00"),
+        ("x", 1, day("11-01"), None, None),
+        ("y", 1, day("10-13"), {}, b""),
+    ]
     source = frame(spark, "bank string, id int, since date, tags map<string,array<int>>, raw binary", *rows, rows[0])
     load = HistoryLoad.into(lake, "history", spec)
     load.run(source, "2024-10-13")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, day, frame
 from varve.operators import rows as row_operators
-from varve.operators.calendar import fill_days
+from varve.operators.calendar import as_of, fill_days, next_after
 from varve.operators.components import linked_groups
 from varve.operators.incremental import delete_insert, latest_batch, merge_update, resolve_updates
-from varve.operators.joins import as_of, lookup, next_after, with_keys, without_keys
+from varve.operators.joins import lookup, with_keys, without_keys
 from varve.operators.rows import greatest, least, on_day, repeat_rows
 from varve.operators.rules import Known, Never, Unique, count_violations, name_violations
 from varve.operators.screening import keep_greatest, reject_conflicts, require_values
@@ -61,17 +61,17 @@ def test_joins_match_keys_of_different_widths_but_never_nulls(spark):
 
 def test_nearest_events_equal_a_search_through_all_of_them(spark):
     dice, days = random.Random(2), [None, *[day(f"10-{number:02}") for number in range(1, 13)]]
-    asked = [(dice.choice([None, 1, 2, 3]), dice.choice(days)) for _ in range(80)]
+    asked = [(key, on) for key in (None, 1, 2, 3) for on in days]
     events = {(dice.choice([None, 1, 2]), dice.choice(days)) for _ in range(12)}
 
     def candidates(key, on):
         return [since for other, since in events if key and on and since and other == key]
 
-    arguments = (frame(spark, "id int, on date", *asked), frame(spark, "id int, since date", *events), ["id"], "on", "since")
-    before = [(key, on, max((since for since in candidates(key, on) if since <= on), default=None)) for key, on in asked]
-    after = [(key, on, min((since for since in candidates(key, on) if since > on), default=None)) for key, on in asked]
-    assert bag(as_of(*arguments)) == bag(before)
-    assert bag(next_after(*arguments)) == bag(after)
+    sides = frame(spark, "id int, on date", *asked), frame(spark, "id int, since date", *events)
+    before = [(key, on, max(filter(lambda since: since <= on, candidates(key, on)), default=None)) for key, on in asked]
+    after = [(key, on, min(filter(lambda since: since > on, candidates(key, on)), default=None)) for key, on in asked]
+    assert bag(as_of(*sides, ["id"], "on", "since")) == bag(before)
+    assert bag(next_after(*sides, ["id"], "on", "since")) == bag(after)
 
 
 def test_ranking_puts_nulls_lowest_and_compares_text_bytewise(spark):
@@ -125,7 +125,8 @@ def test_links_carry_through_long_chains_and_large_stars(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
     holdings = [(entity, f"link {place + step}") for place, entity in enumerate(chain) for step in (0, 1)]
     holdings += [(entity, "shared") for entity in range(1000, 1200)] + [(7, None), (8, None), (None, "shared")]
-    expected = [(entity, 100) for entity in chain] + [(entity, 1000) for entity in range(1000, 1200)] + [(7, 7), (8, 8)]
+    expected = [(entity, 100, 300) for entity in chain] + [(entity, 1000, 200) for entity in range(1000, 1200)]
+    expected += [(7, 7, 1), (8, 8, 1)]
     assert bag(linked_groups(frame(spark, "id int, contact string", *holdings), "id", "contact")) == bag(expected)
 
 

@@ -5,5 +5,5 @@ Any key may hold a large share of all rows, so every operator keeps to three rul
 * Rows are aggregated before they are shuffled.
 * A window covers one key only once the calendar bounds its rows, such as one row per key and day.
   Finer histories go through ``sequences``, which splits a key's rows over many tasks.
-* Joins go through ``joins``, which shapes them so that adaptive execution can split a hot key.
+* Rows whose keys can repeat without bound are joined through ``joins``, which salts hot keys.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.dates import last_day_before
+from varve.functions.nulls import not_null
 from varve.operators.calendar import by_day
 from varve.operators.versioning import Versioning
 
@@ -16,14 +17,14 @@ def knowledge_ranges(feed: DataFrame, spec: Versioning, known_on: Column) -> Dat
     """
     versions = (
         feed.select(*spec.key, F.col(spec.changed_at).alias("starts"), known_on.alias("known"))
-        .dropna()
+        .where(not_null(*spec.key, "starts", "known"))
         .groupBy(*spec.key, "starts")
         .agg(F.min("known").alias("known"))
     )
     timelines = versions.groupBy(*spec.key).agg(F.sort_array(F.collect_list(F.struct("starts", "known"))).alias("_all"))
 
     day, visible = F.col("known_from"), F.col("_visible")
-    links = F.transform(visible, lambda this, place: F.struct(this.alias("this"), F.get(visible, place + 1).alias("next")))
+    links = F.transform(visible, lambda this, at: F.struct(this.alias("this"), F.get(visible, at + 1).alias("next")))
     new_links = F.filter(links, lambda link: (link["this"]["known"] == day) | (link["next"]["known"] == day))
     beliefs = (
         timelines.withColumn("known_from", F.explode(F.array_distinct("_all.known")))

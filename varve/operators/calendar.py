@@ -1,10 +1,12 @@
-"""Work on figures that are already summed up per day, so that the calendar bounds their number."""
+"""Work on rows that are unique in key and day, so that the calendar bounds how many a key can have."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
+
 
 def by_day(day: str, key: Sequence[str] = ()) -> WindowSpec:
     """The days of each key in order. Use it only on rows that are unique in key and day."""
@@ -25,3 +27,39 @@ def fill_days(daily: DataFrame, day: str, key: Sequence[str] = ()) -> DataFrame:
     return covered.select(
         *key, *[F.when(is_original, F.col(name)).alias(name) for name in figures], F.col("_day").alias(day)
     ).select(*daily.columns)
+
+
+def with_day_facts(rows: DataFrame, facts: DataFrame, day: str) -> DataFrame:
+    """Add the columns of ``facts``. With one short row per calendar day at most, it is safe to broadcast."""
+    return rows.join(F.broadcast(facts), day, "left")
+
+
+def as_of(daily: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
+    """Add the columns of the key's latest event on or before each ``day``; null if there is none.
+
+    Both sides have one row per key and day at most, and share no column but the key. To enrich a larger
+    table, ask for its distinct keys and days and ``lookup`` the answers: a range join would instead compare
+    each of its rows with all events of the key.
+    """
+    return _carry_events(daily, events, key, day, event_day, [F.asc(day), F.col("_event").isNull().asc()])
+
+
+def next_after(daily: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
+    """Like ``as_of``, for the key's earliest event strictly after each ``day``."""
+    backwards = [F.desc_nulls_first(day), F.col("_event").isNull().desc()]
+    return _carry_events(daily, events, key, day, event_day, backwards)
+
+
+def _carry_events(
+    daily: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str, order: list[Column]
+) -> DataFrame:
+    """Sort a key's rows in among its events, two per calendar day at most, and carry the last event along."""
+    details = F.struct(*[name for name in events.columns if name not in key])
+    known = events.where(not_null(*key, event_day)).select(*key, F.col(event_day).alias(day), details.alias("_event"))
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        daily.unionByName(known, allowMissingColumns=True)
+        .withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
+        .where(F.col("_event").isNull())
+        .select(*daily.columns, "_nearest.*")
+    )

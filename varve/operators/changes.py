@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import last_day_before
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
-from varve.operators.calendar import by_day, running_sum
-from varve.operators.joins import lookup
+from varve.operators.calendar import by_day, running_sum, with_day_facts
 from varve.operators.versioning import Versioning
 
 
@@ -46,9 +46,9 @@ def field_changes(versions: DataFrame, spec: Versioning, fields: Sequence[str])
         old, new = F.col("_before")[name].cast("string"), F.col(name).cast("string")
         return F.struct(F.lit(name).alias("field_name"), old.alias("old_value"), new.alias("new_value"))
 
-    changed = paired.select(
-        *spec.key, F.col(spec.changed_at).alias("change_date"), "_first_day", F.inline(F.array(*map(comparison, fields)))
-    ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    comparisons = F.inline(F.array(*map(comparison, fields)))
+    compared = paired.select(*spec.key, F.col(spec.changed_at).alias("change_date"), "_first_day", comparisons)
+    changed = compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     held_since = F.coalesce(F.lag("change_date").over(by_day("change_date", (*spec.key, "field_name"))), "_first_day")
     return changed.withColumn("days_held", F.datediff("change_date", held_since)).drop("_first_day")
 
@@ -69,7 +69,7 @@ def extract_changes(extracts: DataFrame, spec: Versioning, day: str) -> DataFram
     kind = first_label({"insert": F.col("_arrives"), "update": now > before, "stale": now < before})
     on_this_day = change(day, kind, before, now)
     on_next_day = change("_missing_on", F.when(F.col("_missing_on").isNotNull(), "delete"), now, F.lit(None))
-    return seen.select(F.inline(F.array(on_this_day, on_next_day))).dropna(subset=["change_kind"])
+    return seen.select(F.inline(F.array(on_this_day, on_next_day))).where(not_null("change_kind"))
 
 
 def presence_spells(extracts: DataFrame, key: Sequence[str], day: str) -> DataFrame:
@@ -94,11 +94,11 @@ def _sightings(extracts: DataFrame, key: Sequence[str], day: str, *figures: Colu
     ``_arrives`` tells whether the extract before lacked the key, and ``_missing_on`` is the day of the
     extract after, if that one lacks it.
     """
-    dated = extracts.dropna(subset=[day])
+    dated = extracts.where(not_null(day))
     schedule = dated.select(day).distinct().withColumn("_next_extract", F.lead(day).over(by_day(day)))
-    present = dated.dropna(subset=list(key)).groupBy(*key, day).agg(F.count("*").alias("_rows"), *figures)
+    present = dated.where(not_null(*key)).groupBy(*key, day).agg(F.count("*").alias("_rows"), *figures)
     in_order, next_extract = by_day(day, key), F.col("_next_extract")
-    return lookup(present, schedule, [day]).withColumns(
+    return with_day_facts(present, schedule, day).withColumns(
         {
             "_arrives": ~F.lag(next_extract).over(in_order).eqNullSafe(F.col(day)),
             "_missing_on": F.when(~F.lead(day).over(in_order).eqNullSafe(next_extract), next_extract),

@@ -8,24 +8,28 @@ started with, and never gathers a group in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.operators.joins import lookup
 from varve.session import materialize
 
 
 def linked_groups(holdings: DataFrame, entity: str, value: str) -> DataFrame:
-    """One row per entity, with ``group_id``, the least entity that it is linked to. Null values link nothing."""
-    held = holdings.select(entity, value).dropna().distinct()
+    """One row per entity, with ``group_id``, the least entity of its group, and ``group_size``. Null links nothing."""
+    held = holdings.select(entity, value).where(not_null(entity, value)).distinct()
     # Linking each holder of a value to the least one needs a link per holder, not one per pair.
     hubs = held.groupBy(value).agg(F.min(entity).alias("low"), F.count("*").alias("_holders")).where("_holders > 1")
-    links = lookup(held, hubs, [value]).select(F.col(entity).alias("high"), "low").where("high > low")
+    spokes = lookup(held, hubs, [value], keys_like=holdings).select(F.col(entity).alias("high"), "low")
 
-    links = materialize(links.distinct(), "links")
+    links = materialize(spokes.where("high > low").distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links), highs_like=links), "links")
 
-    entities = holdings.select(entity).dropna().distinct()
-    grouped = lookup(entities, links.withColumnRenamed("high", entity), [entity])
-    return grouped.select(entity, F.coalesce("low", entity).alias("group_id"))
+    entities = holdings.select(entity).where(not_null(entity)).distinct()
+    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("_size"))
+    members = lookup(links, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
+    return entities.join(members.withColumnRenamed("high", entity), entity, "left").select(
+        entity, F.coalesce("low", entity).alias("group_id"), F.coalesce("_size", F.lit(1)).alias("group_size")
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -35,11 +39,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("high", F.coalesce("_least", "_via").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, highs_like: DataFrame) -> DataFrame:
     """Link each entity, and all its lower neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("_least"))
     high = F.when(F.col("low") == F.col("_least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, least, ["high"]).select(high.alias("high"), F.col("_least").alias("low")).distinct()
+    moved = lookup(links, least, ["high"], keys_like=highs_like)
+    return moved.select(high.alias("high"), F.col("_least").alias("low")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

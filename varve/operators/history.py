@@ -16,7 +16,6 @@ from varve.errors import SchemaMismatch
 from varve.functions.dates import OPEN_END, last_day_before
 from varve.functions.ids import entity_id
 from varve.operators.calendar import by_day
-from varve.operators.joins import lookup, with_keys, without_keys
 from varve.operators.screening import Screened, reject_conflicts, require_values
 from varve.operators.versioning import Versioning
 
@@ -60,14 +59,14 @@ def expire(history: DataFrame, batch: DataFrame, spec: Versioning) -> DataFrame:
     successors = batch.select(*spec.key, F.col(spec.changed_at).alias("_successor"))
     superseded = is_open(spec) & (F.col("_successor") > F.col(spec.valid_from))
     valid_to = F.when(superseded, F.date_sub("_successor", 1)).otherwise(F.col(spec.valid_to))
-    return lookup(history, successors, spec.key).withColumn(spec.valid_to, valid_to).drop("_successor")
+    return history.join(successors, [*spec.key], "left").withColumn(spec.valid_to, valid_to).select(*history.columns)
 
 
 def new_or_changed(history: DataFrame, batch: DataFrame, spec: Versioning) -> DataFrame:
     """The batch rows whose key has no open version, or only strictly older ones."""
     newest = current(history, spec).groupBy(*spec.key).agg(F.max(spec.valid_from).alias("_newest"))
     is_newer = F.col("_newest").isNull() | (F.col(spec.changed_at) > F.col("_newest"))
-    return lookup(batch, newest, spec.key).where(is_newer).drop("_newest")
+    return batch.join(newest, [*spec.key], "left").where(is_newer).select(*batch.columns)
 
 
 def advancing(batches: DataFrame, spec: Versioning, run: str) -> DataFrame:
@@ -87,8 +86,8 @@ def late_changes(history: DataFrame, versions: DataFrame, spec: Versioning) -> D
     Versions whose key and date are stored already are ignored. Adds ``change_kind``, 'inserted' or
     'shortened', and ``old_valid_to``, the former end of a shortened version.
     """
-    added = opened(without_keys(versions, history.select(*spec.version_key)), spec)
-    neighbours = with_keys(history, versions.select(*spec.key)).withColumn("old_valid_to", F.col(spec.valid_to))
+    added = opened(versions.join(history, [*spec.version_key], "left_anti"), spec)
+    neighbours = history.join(versions, [*spec.key], "left_semi").withColumn("old_valid_to", F.col(spec.valid_to))
     return (
         neighbours.unionByName(added, allowMissingColumns=True)
         .withColumn(spec.valid_to, _end_before_successor(spec))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.operators.joins import lookup, without_keys
 from varve.operators.rows import consensus
 
@@ -19,27 +20,27 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return without_keys(target, batch.select(*key)).unionByName(batch)
 
 
-def latest_batch(feed: DataFrame, key: Sequence[str], batch: Column) -> DataFrame:
+def latest_batch(feed: DataFrame, key: Sequence[str], batch: Column, keys_like: DataFrame | None = None) -> DataFrame:
     """What ``delete_insert`` leaves after all batches of a feed in ascending order, in a single pass.
 
     Each key keeps every row of its latest batch. Rows with a null in the key all stay, and rows
-    without a batch never load.
+    without a batch never load. ``keys_like`` is as in ``skew_join``.
     """
     loaded = feed.withColumn("_batch", batch).where(F.col("_batch").isNotNull())
     # Only keys that come in several batches lose rows, which keeps the joined side small.
     replaced = (
-        loaded.dropna(subset=list(key))
+        loaded.where(not_null(*key))
         .groupBy(*key)
         .agg(F.min("_batch").alias("_earliest"), F.max("_batch").alias("_latest"))
         .where(F.col("_earliest") < F.col("_latest"))
     )
     stays = F.col("_latest").isNull() | (F.col("_batch") == F.col("_latest"))
-    return lookup(loaded, replaced, key).where(stays).select(*feed.columns)
+    return lookup(loaded, replaced, key, keys_like=keys_like).where(stays).select(*feed.columns)
 
 
 def resolve_updates(updates: DataFrame, key: Sequence[str], assigned: Sequence[str]) -> DataFrame:
     """One row per non-null key, with OUTCOME 'updated' and its ``values`` if its updates agree, else 'ambiguous'."""
-    resolved = consensus(updates.select(*key, *assigned).dropna(subset=list(key)), key, "values")
+    resolved = consensus(updates.select(*key, *assigned).where(not_null(*key)), key, "values")
     return resolved.withColumn(OUTCOME, F.when(F.col("values").isNotNull(), "updated").otherwise("ambiguous"))
 
 

@@ -1,44 +1,61 @@
-"""Joins whose left side may be badly skewed.
+"""Joins for a left side in which one key, or one group of exact copies, may hold a large share of the rows.
 
-Right sides are reduced to one row per key first, so a hot key is never paired with itself. Nothing is
-broadcast by hint: Spark does that only for a side that it finds small enough, and shuffles otherwise.
+Where the left side has few rows per key, a plain ``join`` is the better choice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-_KEY_HASH = "_key_hash"
+from varve.session import can_broadcast, shuffle_tasks
 
+SAMPLE_SHARE = 0.001
+HOT_KEY_ROWS = 20_000
+# Any key with more than 0.5% of the rows is among this many. Lesser ones are left to adaptive execution.
+SALTED_KEYS = 200
 
-def splittable_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which adaptive execution can split a hot key. Null keys match nothing.
 
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle and no
-    later step relies on that partitioning. A side that was just grouped by the key fails the first test,
-    and a later grouping by it fails the second. Joining on the key's hash as well passes both.
+def skew_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that spreads the hot keys of ``left``. Null keys match nothing.
+
+    If a side is small enough for Spark to broadcast, nothing more is needed. Otherwise a sample finds the
+    hot keys; their rows are dealt out over all tasks, and their partners are copied to each. Adaptive
+    execution alone would miss groups of copies, because it goes by compressed size. The sample affects
+    only where rows meet, never the result. It is taken at once, from ``keys_like`` if that is a cheaper
+    table with about the same keys as ``left``.
     """
     key_hash = F.xxhash64(*[F.col(name).try_cast(left.schema[name].dataType) for name in key])
-    joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [*key, _KEY_HASH], how)
-    added = [name for name in joined.columns if name not in (*left.columns, _KEY_HASH)]
-    return joined.select(*left.columns, *added)
+    sampled = left if keys_like is None else keys_like
+    hot_hashes = [] if can_broadcast(sampled) or can_broadcast(right) else _hot_values(sampled, key_hash)
+
+    # Even unsalted, the extra join column gives both sides a shuffle of their own, without which
+    # adaptive execution cannot split a partition.
+    left_salt = right_salt = key_hash
+    if hot_hashes:
+        is_hot, tasks = key_hash.isin(hot_hashes), shuffle_tasks(left.sparkSession)
+        left_salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
+        right_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    joined = left.withColumn("_salt", left_salt).join(right.withColumn("_salt", right_salt), [*key, "_salt"], how)
+    return joined.select(*left.columns, *[name for name in joined.columns if name not in (*left.columns, "_salt")])
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], *, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key; they are null where it has none."""
-    return splittable_join(rows, table, key, "left")
+    return skew_join(rows, table, key, "left", keys_like=keys_like)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all its columns."""
-    return splittable_join(rows, keys.distinct(), keys.columns, "left_semi")
+    return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of ``keys``, which includes all those with a null in the key."""
-    return splittable_join(rows, keys.distinct(), keys.columns, "left_anti")
+    return skew_join(rows, keys.distinct(), keys.columns, "left_anti")
 
 
 def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -55,39 +72,7 @@ def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
-def as_of(rows: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
-    """Add the columns of the key's latest event on or before each row's ``day``; null if there is none.
-
-    ``events`` has one row per key and ``event_day``, and its other columns must not occur in ``rows``.
-    A range join would compare each row with all events of its key. Here the answer is found once per
-    distinct key and day, and the rows themselves take part in one equi-join only.
-    """
-    asked = rows.select(*key, day).dropna().distinct()
-    return lookup(rows, as_of_daily(asked, events, key, day, event_day), [*key, day])
-
-
-def as_of_daily(daily: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
-    """``as_of`` without any join, for rows that are unique in key and day."""
-    return _carry_events(daily, events, key, day, event_day, [F.asc(day), F.col("_event").isNull().asc()])
-
-
-def next_after(rows: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str) -> DataFrame:
-    """Like ``as_of``, for the key's earliest event strictly after each row's ``day``."""
-    asked = rows.select(*key, day).dropna().distinct()
-    answers = _carry_events(asked, events, key, day, event_day, [F.desc(day), F.col("_event").isNull().desc()])
-    return lookup(rows, answers, [*key, day])
-
-
-def _carry_events(
-    daily: DataFrame, events: DataFrame, key: Sequence[str], day: str, event_day: str, order: list[Column]
-) -> DataFrame:
-    """Sort a key's rows in among its events, two per calendar day at most, and carry the last event along."""
-    details = F.struct(*[name for name in events.columns if name not in key])
-    known = events.dropna(subset=[*key, event_day]).select(*key, F.col(event_day).alias(day), details.alias("_event"))
-    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        daily.unionByName(known, allowMissingColumns=True)
-        .withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
-        .where(F.col("_event").isNull())
-        .select(*daily.columns, "_nearest.*")
-    )
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    counts = rows.select(value.alias("value")).sample(SAMPLE_SHARE, seed=0).groupBy("value").count()
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    return [row.value for row in hottest.collect()]

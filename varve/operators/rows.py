@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varve.session import shuffle_tasks
+
 COPIES_PER_TASK = 100_000
 
 
@@ -58,10 +60,9 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its ``count`` column says. The copies of one row are spread over many tasks."""
     starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_TASK))
     chunks = rows.where(F.col(count) > 0).withColumn("_start", F.explode(starts))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.least(F.col(count) - F.col("_start"), F.lit(COPIES_PER_TASK))
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(shuffle_tasks(rows.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop(count, "_start", "_copy")
     )

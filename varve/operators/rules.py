@@ -4,14 +4,13 @@ Every rule can ``mark`` the rows of a table that break it. Rules that compare ro
 ``weigh`` them: ``broken`` and ``count`` per group, which is all that counting needs and spares the rows a join.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import all_labels
 from varve.operators.joins import lookup
 from varve.operators.rows import union_all
@@ -35,13 +34,13 @@ class Unique:
 
     def weigh(self, table: DataFrame) -> DataFrame:
         named = self._named()
-        is_complete = reduce(operator.and_, [F.col(name).isNotNull() for name in named])
-        return table.withColumns(named).groupBy(*named).count().withColumn("broken", is_complete & (F.col("count") > 1))
+        groups = table.withColumns(named).groupBy(*named).count()
+        return groups.withColumn("broken", not_null(*named) & (F.col("count") > 1))
 
     def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
         named = self._named()
         repeated = self.weigh(table).where("broken").select(*named, F.col("broken").alias(flag))
-        return lookup(rows.withColumns(named), repeated, list(named)).drop(*named)
+        return lookup(rows.withColumns(named), repeated, list(named), keys_like=table.withColumns(named)).drop(*named)
 
     def _named(self) -> dict[str, Column]:
         return {f"_unique_{position}": value for position, value in enumerate(self.values)}
@@ -56,14 +55,19 @@ class Known:
     allow_null: bool = True
 
     def weigh(self, table: DataFrame) -> DataFrame:
-        return self.mark(table.groupBy(self.column).count(), table, "broken")
+        groups = table.groupBy(self.column).count()
+        return groups.join(self._known(), self.column, "left").withColumn("broken", self._is_broken())
 
     def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
-        known = self.parent.select(self.column).distinct().withColumn("_known", F.lit(True))
-        broken = F.col("_known").isNull()
-        if self.allow_null:
-            broken &= F.col(self.column).isNotNull()
-        return lookup(rows, known, [self.column]).withColumn(flag, broken).drop("_known")
+        matched = lookup(rows, self._known(), [self.column], keys_like=table)
+        return matched.withColumn(flag, self._is_broken()).drop("_known")
+
+    def _known(self) -> DataFrame:
+        return self.parent.select(self.column).distinct().withColumn("_known", F.lit(True))
+
+    def _is_broken(self) -> Column:
+        is_unknown = F.col("_known").isNull()
+        return is_unknown & not_null(self.column) if self.allow_null else is_unknown
 
 
 Rule = Never | Unique | Known
@@ -71,10 +75,9 @@ Rule = Never | Unique | Known
 
 def count_violations(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """One row per rule, broken or not: ``rule_name``, ``violations`` and ``checked_rows``."""
-    simple = {name: rule for name, rule in rules.items() if isinstance(rule, Never)}
-    reports = [_report(rule.weigh(table), {name: F.col("broken")}) for name, rule in rules.items() if name not in simple]
-    if simple:
-        conditions = {name: rule.condition for name, rule in simple.items()}
+    conditions = {name: rule.condition for name, rule in rules.items() if isinstance(rule, Never)}
+    reports = [_report(rules[name].weigh(table), {name: F.col("broken")}) for name in rules if name not in conditions]
+    if conditions:
         reports.append(_report(table.withColumn("count", F.lit(1)), conditions))
     return union_all(reports)
 

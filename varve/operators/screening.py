@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
 from varve.operators.joins import with_keys
 from varve.operators.rows import consensus, greatest, ranking
@@ -34,7 +35,8 @@ def reject_where(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> Screened:
     """Reject the rows with a null in one of ``columns``, as 'null_COLUMN'."""
-    return reject_where(rows, {f"null_{name}": F.col(name).isNull() for name in columns})
+    is_complete, reason = not_null(*columns), first_label({f"null_{name}": F.isnull(name) for name in columns})
+    return Screened(rows.where(is_complete), rows.where(~is_complete).withColumn(REASON, reason))
 
 
 def reject_conflicts(rows: DataFrame, key: Sequence[str]) -> Screened:

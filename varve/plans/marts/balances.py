@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
 from varve.functions.money import TOTAL_TYPE, total
+from varve.functions.nulls import not_null
 from varve.jobs import LOADED_AT, TRANSACTION_KEY
 from varve.loads.summary import Summary
-from varve.operators.calendar import running_sum
-from varve.operators.joins import as_of_daily, lookup, with_keys
+from varve.operators.calendar import as_of, running_sum
+from varve.operators.joins import with_keys
 from varve.operators.rows import greatest, on_day
-from varve.plans.common import BUSINESS_DATE, account_versions, has_bad_type, is_deleted, staged_rows
+from varve.plans.common import ACCOUNT_DAY, BUSINESS_DATE, account_versions, has_bad_type, is_deleted, staged_rows
 from varve.session import materialize
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 from varve.sources.schemas import STAGED_TRANSACTIONS
 from varve.sources.table import Partitioning
 
-ACCOUNT_DAY = ("account_id", "transaction_date")
-
 
 def live_transactions(latest: DataFrame) -> DataFrame:
     """The rows that move money: not deleted, and with an account, an amount and a sound type."""
-    return latest.where(~is_deleted() & ~has_bad_type()).dropna(subset=["account_id", "amount"])
+    return latest.where(~is_deleted() & ~has_bad_type()).where(not_null("account_id", "amount"))
 
 
 def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's credits, debits and running balance per day, counting every transaction as last corrected."""
-    feed = Sources(spark, data_dir).read("raw_transactions").dropna(subset=[*TRANSACTION_KEY, LOADED_AT])
+    feed = Sources(spark, data_dir).read("raw_transactions").where(not_null(*TRANSACTION_KEY, LOADED_AT))
     daily = (
         live_transactions(greatest(feed, TRANSACTION_KEY, [LOADED_AT]))
-        .dropna(subset=["transaction_date"])
+        .where(not_null("transaction_date"))
         .groupBy("account_id", F.to_date("transaction_date").alias("balance_date"))
         .agg(_total_of("credit").alias("credits"), _total_of("debit").alias("debits"))
     )
@@ -57,9 +56,10 @@ def update_account_totals(summary: Summary, staged: DataFrame, batch: DataFrame,
     with summary.target.frozen(differences) as differences:
         # As a struct, the group matches even where its account or date is null.
         group = F.struct(*ACCOUNT_DAY).alias("group")
-        before = summary.target.read_around(differences).select(group, F.struct("row_count", "total_amount").alias("old"))
+        stored = summary.target.read_around(differences)
+        before = stored.select(group, F.struct("row_count", "total_amount").alias("old"))
         old_rows, old_amount = F.coalesce("old.row_count", F.lit(0)), F.coalesce("old.total_amount", F.lit(0))
-        report = lookup(differences.select("*", group), before, ["group"]).select(
+        report = differences.select("*", group).join(before, "group", "left").select(
             *ACCOUNT_DAY,
             old_rows.alias("old_row_count"),
             old_amount.alias("old_total_amount"),
@@ -89,7 +89,7 @@ def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, addressee = Sources(spark, data_dir), ("first_name", "last_name", "address")
     turnover = (
         staged_rows(sources)
-        .dropna(subset=list(ACCOUNT_DAY))
+        .where(not_null(*ACCOUNT_DAY))
         .groupBy("account_id", F.trunc("transaction_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -102,7 +102,7 @@ def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = turnover.withColumn("month_end", F.last_day("month_start"))
     columns = [*turnover.columns, *addressee]
     mart = Lake.scratch(spark).table("monthly_statements", Partitioning("month_start"))
-    mart.overwrite(as_of_daily(dated, holders, ["account_id"], "month_end", "start_date").select(*columns))
+    mart.overwrite(as_of(dated, holders, ["account_id"], "month_end", "start_date").select(*columns))
     return mart.read().select(*columns)
 
 

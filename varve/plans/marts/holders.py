@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import comparable_email, comparable_mobile
+from varve.operators.calendar import as_of, with_day_facts
 from varve.operators.components import linked_groups
-from varve.operators.joins import as_of, as_of_daily, lookup, splittable_join
-from varve.plans.common import account_versions, load_day, staged_rows
+from varve.operators.joins import lookup, skew_join
+from varve.plans.common import ACCOUNT_DAY, account_versions, load_day, staged_rows
 from varve.sources.registry import Sources
+from varve.sources.schemas import STAGED_TRANSACTIONS
 
 PAYMENT = ("transaction_id", "account_id", "transaction_date", "amount")
 
@@ -15,31 +18,30 @@ PAYMENT = ("transaction_id", "account_id", "transaction_date", "amount")
 def transactions_with_account_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the account details that were valid on the day it occurred."""
     sources = Sources(spark, data_dir)
-    payments = staged_rows(sources).select(*PAYMENT, "transaction_type")
+    feed = sources.read("raw_transactions", STAGED_TRANSACTIONS)
     versions = account_versions(sources).select(
         "account_id", F.col("start_date").alias("valid_from"), "last_name", "address", "email"
     )
-    return as_of(payments, versions, ["account_id"], "transaction_date", "valid_from")
+    in_force = as_of(_account_days(feed), versions, ["account_id"], "transaction_date", "valid_from")
+    return lookup(staged_rows(sources).select(*PAYMENT, "transaction_type"), in_force, ACCOUNT_DAY, keys_like=feed)
 
 
 def transactions_of_absent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions whose account was missing from the latest extract, and when it was last seen."""
-    sources = Sources(spark, data_dir)
-    extracts = sources.read("account_extracts")
+    sources, day = Sources(spark, data_dir), "transaction_date"
+    feed, extracts = sources.read("raw_transactions", STAGED_TRANSACTIONS), sources.read("account_extracts")
+    account_days = _account_days(feed)
     extract_days = extracts.select(load_day().alias("extract_date")).distinct()
     sightings = extracts.select("account_id", load_day().alias("last_seen_date")).distinct()
 
-    payments = staged_rows(sources).select(*PAYMENT)
-    days = payments.select("account_id", "transaction_date").dropna().distinct()
-    days = as_of_daily(days, sightings, ["account_id"], "transaction_date", "last_seen_date")
-    calendar = sources.read("raw_transactions").select(F.to_date("transaction_date").alias("transaction_date"))
-    in_force = as_of_daily(calendar.distinct(), extract_days, [], "transaction_date", "extract_date")
+    latest_extract = as_of(account_days.select(day).distinct(), extract_days, [], day, "extract_date")
+    last_seen = as_of(account_days, sightings, ["account_id"], day, "last_seen_date")
     absences = (
-        lookup(days, in_force, ["transaction_date"])
-        .dropna(subset=["extract_date"])
+        with_day_facts(last_seen, latest_extract, day)
+        .where(not_null("extract_date"))
         .where(~F.col("last_seen_date").eqNullSafe(F.col("extract_date")))
     )
-    found = splittable_join(payments, absences, ["account_id", "transaction_date"], "inner")
+    found = skew_join(staged_rows(sources), absences, ACCOUNT_DAY, "inner", keys_like=feed)
     return found.select(*PAYMENT, "extract_date", "last_seen_date")
 
 
@@ -50,5 +52,9 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.lit("mobile "), comparable_mobile(F.col("mobile"))),
     )
     holdings = Sources(spark, data_dir).read("raw_accounts").select("account_id", F.explode(contacts).alias("contact"))
-    groups = linked_groups(holdings, "account_id", "contact")
-    return lookup(groups, groups.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+    return linked_groups(holdings, "account_id", "contact")
+
+
+def _account_days(feed: DataFrame) -> DataFrame:
+    """Every account and day with a transaction. Replaced rows add a few more, which is cheaper than finding them."""
+    return feed.where(not_null(*ACCOUNT_DAY)).select(*ACCOUNT_DAY).distinct()

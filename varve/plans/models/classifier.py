@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.rows import literal_rows
+from varve.session import materialize
 
 # Tokens are hashed, so the model's size does not grow with the vocabulary.
 FEATURES = 2**15
@@ -39,7 +40,9 @@ def train(examples: DataFrame, tokens: Column, label: Column, model_path: str) -
     regression = LogisticRegression(
         weightCol="count", regParam=REGULARIZATION, standardization=False, maxIter=ITERATIONS, tol=1e-4
     )
-    regression.fit(_hashed(tallied.unionByName(prior), FEATURES)).write().save(model_path)
+    # Fitting reads its input several times before it caches anything.
+    stored = materialize(tallied.unionByName(prior), "examples")
+    regression.fit(_hashed(stored, FEATURES)).write().save(model_path)
 
 
 def score(rows: DataFrame, tokens: Column, model_path: str, column: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
+from varve.functions.nulls import not_null
 from varve.jobs import LOADED_AT
-from varve.operators.calendar import by_day
 from varve.plans.common import BUSINESS_DATE, has_bad_type, load_day
 from varve.plans.models.classifier import magnitude, score, token, train, words
 from varve.session import scratch_folder
@@ -31,36 +31,35 @@ def predict_transaction_type(spark: SparkSession, data_dir: str, train_before: d
 def predict_corrections(spark: SparkSession, data_dir: str, train_before: date | str = "2024-10-21") -> DataFrame:
     """Score new transactions by how likely a load of the following week is to replace them.
 
-    Only ids first loaded after every training outcome was known are scored, and only from their first day's rows.
+    Only ids first loaded after every training outcome was known are scored, and only from their first row.
     """
     cutoff, first_day = as_date(train_before), F.col("first_load_date")
-    firsts = first_deliveries(Sources(spark, data_dir).read("raw_transactions"))
+    outcomes_known = cutoff + timedelta(days=CORRECTION_DAYS)
+    feed = Sources(spark, data_dir).read("raw_transactions")
     circumstances = F.array(
         token("type", F.col("transaction_type")),
-        token("repeated", F.col("deliveries") > 1),
         token("age", magnitude(F.datediff(first_day, F.to_date("transaction_date")))),
         token("delay", magnitude(F.datediff(first_day, F.to_date("start_time")))),
     )
     tokens, model_path = F.concat(_payment_tokens(), circumstances), scratch_folder(spark, "correction_model")
-    train(firsts.where(first_day < cutoff), tokens, F.col("is_corrected"), model_path)
-    fresh = firsts.where(first_day >= cutoff + timedelta(days=CORRECTION_DAYS))
+    examples = first_deliveries(feed.where(load_day() < outcomes_known)).where(first_day < cutoff)
+    train(examples, tokens, F.col("is_corrected"), model_path)
+    fresh = first_deliveries(feed).where(first_day >= outcomes_known)
     scored = score(fresh, tokens, model_path, "correction_probability")
     return scored.select("transaction_id", "first_load_date", "correction_probability")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per id: its first load day, that day's last row and number of rows, and whether a correction followed."""
+    """One row per id: its earliest row, that row's ``first_load_date``, and whether a correction followed."""
     details = F.struct(LOADED_AT, "transaction_date", "amount", "transaction_type", "description", "start_time")
-    daily = (
-        feed.dropna(subset=["transaction_id", LOADED_AT])
-        .groupBy("transaction_id", load_day().alias("first_load_date"))
-        .agg(F.max(details).alias("row"), F.count("*").alias("deliveries"))
+    is_corrected = F.exists("load_days", lambda later: F.datediff(later, load_day()).between(1, CORRECTION_DAYS))
+    return (
+        feed.where(not_null("transaction_id", LOADED_AT))
+        .groupBy("transaction_id")
+        .agg(F.min(details).alias("earliest"), F.collect_set(load_day()).alias("load_days"))
+        .select("transaction_id", "earliest.*", "load_days")
+        .withColumns({"first_load_date": load_day(), "is_corrected": is_corrected})
     )
-    in_order = by_day("first_load_date", ["transaction_id"])
-    days_to_next = F.datediff(F.lead("first_load_date").over(in_order), "first_load_date")
-    marks = {"place": F.row_number().over(in_order), "is_corrected": (days_to_next <= CORRECTION_DAYS).eqNullSafe(True)}
-    firsts = daily.withColumns(marks).where(F.col("place") == 1)
-    return firsts.select("transaction_id", "first_load_date", "row.*", "deliveries", "is_corrected")
 
 
 def _payment_tokens() -> Column:

@@ -8,9 +8,10 @@ from shifting what counts as normal.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import all_labels
 from varve.jobs import LOADED_AT
 from varve.operators.calendar import fill_days
@@ -20,6 +21,7 @@ from varve.sources.registry import Sources
 
 SOURCE_KEYS = {"raw_transactions": "transaction_id", "raw_accounts": "account_id", "account_extracts": "account_id"}
 FAULT_SHARES = ("null_key_share", "repeated_key_share", "null_value_share")
+MEASURES = ("row_count", *FAULT_SHARES)
 
 WEEKS_FOR_WEEKDAY_PATTERN = 4
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -43,62 +45,58 @@ def profile_load_days(sources: Sources, keys: Mapping[str, str]) -> DataFrame:
 
 def score_load_days(profiles: DataFrame) -> DataFrame:
     """Add ``expected_rows``, ``anomaly_score``, ``hold_back`` and ``reasons`` to daily profiles."""
-    all_days = Window.partitionBy("source_name")
-    same_weekday = Window.partitionBy("source_name", F.dayofweek("load_date"))
-    has_pattern = F.count("*").over(same_weekday) >= WEEKS_FOR_WEEKDAY_PATTERN
-    measures = ("row_count", *FAULT_SHARES)
-    normal, deviation, score = ({name: F.col(f"{kind}_{name}") for name in measures} for kind in ("normal", "z", "score"))
-    rows = F.col("row_count")
-
-    deviations = {
-        "z_row_count": 2 * (F.sqrt(rows) - F.sqrt(normal["row_count"])),
-        **{f"z_{name}": 2 * F.sqrt(rows) * (F.asin(F.sqrt(name)) - F.asin(F.sqrt(normal[name]))) for name in FAULT_SHARES},
-    }
-    spread = {
-        name: F.greatest(DEVIATIONS_PER_MEDIAN * F.median(F.abs(deviation[name])).over(all_days), F.lit(1.0))
-        for name in measures
-    }
     scored = (
-        profiles.withColumns(
-            {
-                f"normal_{name}": F.when(has_pattern, F.median(name).over(same_weekday)).otherwise(
-                    F.median(name).over(all_days)
-                )
-                for name in measures
-            }
-        )
-        .withColumns(deviations)
-        .withColumns({f"score_{name}": deviation[name] / spread[name] for name in measures})
-    )
-
-    is_material = F.abs(rows - normal["row_count"]) >= LEAST_VOLUME_CHANGE * normal["row_count"]
-    reasons = all_labels(
-        {
-            "no_rows": (rows == 0) & (normal["row_count"] > 0),
-            "too_few_rows": (rows > 0) & is_material & (score["row_count"] < -SCORE_LIMIT),
-            "too_many_rows": is_material & (score["row_count"] > SCORE_LIMIT),
-            **{
-                f"high_{name}": (score[name] > SCORE_LIMIT) & (F.col(name) - normal[name] >= LEAST_SHARE_RISE)
-                for name in FAULT_SHARES
-            },
-        }
+        profiles.withColumns({f"normal_{name}": _normal(name) for name in MEASURES})
+        .withColumns({f"deviation_{name}": _deviation(name) for name in MEASURES})
+        .withColumns({f"score_{name}": _in_usual_spreads(F.col(f"deviation_{name}")) for name in MEASURES})
     )
+    rows, normal_rows, volume_score = F.col("row_count"), F.col("normal_row_count"), F.col("score_row_count")
+    is_material = F.abs(rows - normal_rows) >= LEAST_VOLUME_CHANGE * normal_rows
+    findings = {
+        "no_rows": (rows == 0) & (normal_rows > 0),
+        "too_few_rows": (rows > 0) & is_material & (volume_score < -SCORE_LIMIT),
+        "too_many_rows": is_material & (volume_score > SCORE_LIMIT),
+    }
+    for name in FAULT_SHARES:
+        rise = F.col(name) - F.col(f"normal_{name}")
+        findings[f"high_{name}"] = (F.col(f"score_{name}") > SCORE_LIMIT) & (rise >= LEAST_SHARE_RISE)
+    reasons = all_labels(findings)
     return scored.select(
         "source_name",
         "load_date",
         "row_count",
-        normal["row_count"].alias("expected_rows"),
+        normal_rows.alias("expected_rows"),
         *FAULT_SHARES,
-        F.greatest(F.abs(score["row_count"]), *[score[name] for name in FAULT_SHARES]).alias("anomaly_score"),
+        F.greatest(F.abs(volume_score), *[f"score_{name}" for name in FAULT_SHARES]).alias("anomaly_score"),
         reasons.isNotNull().alias("hold_back"),
         reasons.alias("reasons"),
     )
 
 
+def _normal(measure: str) -> Column:
+    all_days = Window.partitionBy("source_name")
+    same_weekday = Window.partitionBy("source_name", F.dayofweek("load_date"))
+    has_pattern = F.count("*").over(same_weekday) >= WEEKS_FOR_WEEKDAY_PATTERN
+    return F.when(has_pattern, F.median(measure).over(same_weekday)).otherwise(F.median(measure).over(all_days))
+
+
+def _deviation(measure: str) -> Column:
+    """The distance from normal, in standard deviations of pure sampling noise."""
+    observed, normal = F.sqrt(measure), F.sqrt(f"normal_{measure}")
+    if measure == "row_count":
+        return 2 * (observed - normal)
+    return 2 * F.sqrt("row_count") * (F.asin(observed) - F.asin(normal))
+
+
+def _in_usual_spreads(deviation: Column) -> Column:
+    spread = DEVIATIONS_PER_MEDIAN * F.median(F.abs(deviation)).over(Window.partitionBy("source_name"))
+    return deviation / F.greatest(spread, F.lit(1.0))
+
+
 def _profile(source_name: str, rows: DataFrame, key: str) -> DataFrame:
     nulls_in_row = sum(F.col(name).isNull().cast("int") for name in rows.columns)
     per_key = (
-        rows.dropna(subset=[LOADED_AT])
+        rows.where(not_null(LOADED_AT))
         .groupBy(load_day().alias("load_date"), key)
         .agg(F.count("*").alias("rows"), F.sum(nulls_in_row).alias("nulls"))
     )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
 from varve.jobs import LOADED_AT
 from varve.operators.rows import union_all
@@ -95,5 +96,5 @@ def check_history_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*group)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
         .select(*group, problem.alias("problem"), "row_count", "variant_count")
-        .dropna(subset=["problem"])
+        .where(not_null("problem"))
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
-from varve.operators.joins import as_of_daily
+from varve.jobs import LOADED_AT
+from varve.operators.calendar import as_of
 from varve.plans.common import load_day, staged_rows
 from varve.sources.registry import Sources
 from varve.sources.schemas import STAGED_TRANSACTIONS
@@ -17,7 +19,7 @@ def reconcile_lake_transactions(spark: SparkSession, data_dir: str) -> DataFrame
         staged_rows(sources)
         .withColumn("in_source", F.lit(True))
         .unionByName(sources.read("lake_transactions").withColumn("in_source", F.lit(False)))
-        .dropna(subset=["transaction_id"])
+        .where(not_null("transaction_id"))
     )
     outcome = first_label(
         {
@@ -45,9 +47,8 @@ def reconcile_history_with_extracts(spark: SparkSession, data_dir: str) -> DataF
     sources = Sources(spark, data_dir)
     extracted = (
         sources.read("account_extracts")
-        .select(load_day().alias("load_date"), "account_id", "start_date")
-        .dropna()
-        .groupBy("load_date", "account_id")
+        .where(not_null("account_id", "start_date", LOADED_AT))
+        .groupBy(load_day().alias("load_date"), "account_id")
         .agg(F.max("start_date").alias("extract_start_date"))
     )
     starts = sources.read("raw_accounts").select("account_id", F.col("start_date").alias("history_start_date"))
@@ -59,5 +60,5 @@ def reconcile_history_with_extracts(spark: SparkSession, data_dir: str) -> DataF
             "extract_behind": in_history > in_extract,
         }
     )
-    compared = as_of_daily(extracted, starts.distinct(), ["account_id"], "load_date", "history_start_date")
-    return compared.withColumn("outcome", outcome).dropna(subset=["outcome"])
+    compared = as_of(extracted, starts.distinct(), ["account_id"], "load_date", "history_start_date")
+    return compared.withColumn("outcome", outcome).where(not_null("outcome"))

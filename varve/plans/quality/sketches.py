@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import seconds_between
+from varve.functions.nulls import not_null
 from varve.jobs import LOADED_AT
 from varve.operators.calendar import by_day
 from varve.plans.common import load_day
@@ -29,7 +30,7 @@ SKETCHES_PER_TASK = 1000
 def store_key_sketches(transactions: DataFrame, sketches: Table) -> None:
     """Summarize whole load days in one row each, replacing the summaries of those days and no others."""
     daily = (
-        transactions.dropna(subset=[LOADED_AT])
+        transactions.where(not_null(LOADED_AT))
         .groupBy(load_day().alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -67,7 +68,7 @@ def approx_load_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Sources(spark, data_dir)
         .read("raw_transactions")
-        .dropna(subset=["transaction_date", LOADED_AT])
+        .where(not_null("transaction_date", LOADED_AT))
         .groupBy(load_day().alias("load_date"))
         .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(PERCENT_LEVELS)), quantiles).alias("lags"))
         .select("*", F.explode("lags").alias("percent_level", "lag_seconds"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import parse_date
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
 from varve.jobs import LOADED_AT
 from varve.operators.joins import lookup
@@ -39,7 +40,7 @@ def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             "ok": F.lit(True),
         }
     )
-    return lookup(lookup(runs, first_runs, BATCH), batch_sizes, ["run_id"]).select(
+    return runs.join(first_runs, [*BATCH], "left").join(batch_sizes, "run_id", "left").select(
         "run_id",
         "job_name",
         F.col("batch_date").alias("business_date"),
@@ -73,7 +74,7 @@ def rows_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(F.col("reason").isNotNull(), F.col("count"))).alias("missed_rows"),
             F.sum("count").alias("batch_rows"),
         )
-        .dropna(subset=["reason"])
+        .where(not_null("reason"))
     )
 
 

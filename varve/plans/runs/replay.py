@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import parse_date, time_literal
+from varve.functions.nulls import not_null
 from varve.jobs import ACCOUNT, LOADED_AT, TRANSACTION_KEY, account_history, account_snapshot, staged_transactions
-from varve.operators import history, snapshot
+from varve.operators import history
 from varve.operators.incremental import latest_batch
-from varve.operators.joins import splittable_join
+from varve.operators.joins import skew_join
 from varve.operators.screening import REASON, reject_conflicts
+from varve.operators.snapshot_replay import replay_runs
 from varve.plans.common import load_day
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
@@ -28,9 +30,10 @@ def stage_transactions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     written = batches_seen(feed, load_day(), runs)
     if full_load is not None:
-        everything = feed.where(_arrived_by(time_literal(full_load.run_ts))).withColumn("run_id", F.lit(full_load.run_id))
-        written = written.where(F.col("run_id") > full_load.run_id).unionByName(everything)
-    kept = latest_batch(written, TRANSACTION_KEY, F.col("run_id"))
+        run_id, run_time = full_load
+        everything = feed.where(_arrived_by(time_literal(run_time))).withColumn("run_id", F.lit(run_id))
+        written = written.where(F.col("run_id") > run_id).unionByName(everything)
+    kept = latest_batch(written, TRANSACTION_KEY, F.col("run_id"), keys_like=feed)
     staged = [F.col(column.name).cast(column.dataType) for column in STAGED_TRANSACTIONS]
     target.overwrite(kept.select(*staged, "run_id"))
     return target.read().select(*STAGED_TRANSACTIONS.names, "run_id")
@@ -39,7 +42,7 @@ def stage_transactions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all logged runs, which miss versions that came too late and ignore stale reruns."""
     sources, target = Sources(spark, data_dir), account_history(Lake.scratch(spark)).target
-    feed = sources.read("raw_accounts").dropna(subset=["account_id"])
+    feed = sources.read("raw_accounts").where(not_null("account_id"))
     seen = batches_seen(feed, F.col("start_date"), valid_runs(sources, "history", target))
     batches = reject_conflicts(seen.select(*ACCOUNT_VERSIONS.names, "run_id"), ["account_id", "run_id"]).accepted
     target.overwrite(history.backfill(history.advancing(batches, ACCOUNT, "run_id"), ACCOUNT))
@@ -51,7 +54,7 @@ def account_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, target = Sources(spark, data_dir), account_snapshot(Lake.scratch(spark)).target
     runs = valid_runs(sources, "snapshot", target)
     seen = batches_seen(sources.read("account_extracts"), load_day(), runs)
-    target.overwrite(snapshot.replay(seen, runs, ACCOUNT, "run_id", "run_ts"))
+    target.overwrite(replay_runs(seen, runs, ACCOUNT, "run_id", "run_ts"))
     return target.read().select("account_id", "valid_from", "valid_to", "end_reason", "run_id")
 
 
@@ -60,13 +63,13 @@ def valid_runs(sources: Sources, job_name: str, target: Table) -> DataFrame:
     runs = sources.read("load_runs").where(F.col("job_name") == job_name)
     batch_date = parse_date(F.col("business_date"))
     target.sibling("skipped_runs").overwrite(runs.where(batch_date.isNull()).withColumn(REASON, F.lit("bad_date")))
-    return runs.withColumn("batch_date", batch_date).dropna(subset=["batch_date"])
+    return runs.withColumn("batch_date", batch_date).where(not_null("batch_date"))
 
 
 def batches_seen(source: DataFrame, batch_date: Column, runs: DataFrame) -> DataFrame:
     """Each source row once for every run of its batch that it had arrived for, with that ``run_id``."""
     schedule = runs.select("batch_date", "run_id", "run_ts")
-    paired = splittable_join(source.withColumn("batch_date", batch_date), schedule, ["batch_date"], "inner")
+    paired = skew_join(source.withColumn("batch_date", batch_date), schedule, ["batch_date"], "inner")
     return paired.where(_arrived_by(F.col("run_ts"))).select(*source.columns, "run_id")
 
 

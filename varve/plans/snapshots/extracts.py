@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varve.functions.nulls import not_null
 from varve.functions.text import all_labels
 from varve.jobs import ACCOUNT, LOADED_AT
 from varve.operators import changes
@@ -27,8 +28,8 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts a snapshot with hard deletes would close on each day, to catch missing or cut extracts."""
     returns = (
         _extracts(spark, data_dir)
+        .where(not_null("account_id", LOADED_AT))
         .select("account_id", "load_date")
-        .dropna()
         .distinct()
         .withColumn("last_seen", F.lag("load_date").over(by_day("load_date", ["account_id"])))
         .groupBy("load_date", "last_seen")
@@ -55,7 +56,7 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that a timestamp snapshot misses, because holder fields changed while the change date did not."""
-    complete = _extracts(spark, data_dir).dropna(subset=["account_id", "start_date", LOADED_AT])
+    complete = _extracts(spark, data_dir).where(not_null("account_id", "start_date", LOADED_AT))
     daily = greatest(complete, ["account_id", "load_date"], ["start_date", LOADED_AT])
     previous = F.lag(F.struct("load_date", "start_date", *HOLDER_FIELDS)).over(by_day("load_date", ["account_id"]))
     before = F.col("before")
@@ -70,7 +71,7 @@ def silent_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             "start_date",
             changed_fields.alias("changed_fields"),
         )
-        .dropna(subset=["changed_fields"])
+        .where(not_null("changed_fields"))
     )
 
 

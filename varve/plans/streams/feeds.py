@@ -84,9 +84,7 @@ def balance_changes(weighted: DataFrame) -> DataFrame:
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep account balances current, taking back the amounts that are corrected, moved or deleted."""
-    lake = Lake.scratch(spark)
-    latest = lake.table("latest_transactions", Partitioning(LOADED_AT, "day"))
-    balances = Summary(lake.table("account_balances"), ["account_id"], count="transaction_count")
-    sink = sinks.retracting_sink(latest, TRANSACTION_KEY, LOADED_AT, balances, balance_changes)
+    balances = Summary(Lake.scratch(spark).table("account_balances"), ["account_id"], count="transaction_count")
+    sink = sinks.retracting_sink(balances, TRANSACTION_KEY, LOADED_AT, balance_changes)
     play_back(Sources(spark, data_dir).read("raw_transactions"), LOADED_AT, sink)
     return balances.target.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varve.functions.money import TOTAL_TYPE, total
+from varve.functions.nulls import not_null
 from varve.jobs import LOADED_AT
 from varve.operators.calendar import by_day, running_sum
 from varve.plans.common import load_day
@@ -53,7 +54,7 @@ def partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = (
         deliveries.withColumn("replaced_on", replaced_on)
         .select("partition_date", "count", F.posexplode(F.array("load_date", "replaced_on")).alias("step", "load_date"))
-        .dropna(subset=["load_date"])
+        .where(not_null("load_date"))
         .groupBy("load_date", "partition_date")
         .agg(
             F.sum(F.when(is_deletion, 0).otherwise(F.col("count"))).alias("rows_added"),
@@ -68,7 +69,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each date partition that has arrived after so many days, to tell when it is complete."""
     arrivals = (
         _loaded_rows(spark, data_dir)
-        .dropna(subset=["partition_date"])
+        .where(not_null("partition_date"))
         .groupBy("partition_date", F.datediff("load_date", "partition_date").alias("lag_days"))
         .agg(F.count("*").alias("row_count"))
     )
@@ -77,5 +78,5 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Sources(spark, data_dir).read("raw_transactions").dropna(subset=[LOADED_AT])
+    rows = Sources(spark, data_dir).read("raw_transactions").where(not_null(LOADED_AT))
     return rows.withColumns({"load_date": load_day(), "partition_date": F.to_date("start_time")})

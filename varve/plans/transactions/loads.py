@@ -24,7 +24,9 @@ def stage_transactions_first_run(
     return load.target.read()
 
 
-def stage_transactions_daily(spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE) -> DataFrame:
+def stage_transactions_daily(
+    spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE
+) -> DataFrame:
     """Load all that came before the business date in a first run, then let that day's rows replace their ids."""
     day = as_date(business_date)
     source = Sources(spark, data_dir).read("raw_transactions")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
 from varve.functions.money import total
+from varve.functions.nulls import not_null
 from varve.jobs import LOADED_AT, TRANSACTION_KEY
 from varve.loads.incremental import delete_keys, update_in_place
 from varve.loads.versions import VersionedTable
@@ -40,7 +41,7 @@ def upsert_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_accounts(records: DataFrame) -> DataFrame:
     """The accounts that an edit at their latest change time marks for deletion."""
-    edits = records.dropna(subset=["account_id", "start_time"])
+    edits = records.where(not_null("account_id", "start_time"))
     latest = greatest(edits.select("account_id", "start_time", is_deleted().alias("flagged")), ["account_id"])
     return latest.where("flagged").select("account_id")
 

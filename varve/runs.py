@@ -76,7 +76,8 @@ class _Job(ABC):
         before = journal.get(f"before-{run.load_id}") or after
 
         added = after["rows"] - before["rows"] if before.get("incoming") is None else before["incoming"]
-        figures = {"rows_added": added, "rows_ended": before["live"] + added - after["live"], "target_rows": after["rows"]}
+        ended = before["live"] + added - after["live"]
+        figures = {"rows_added": added, "rows_ended": ended, "target_rows": after["rows"]}
         journal.put(f"effect-{run.load_id}", figures)
         return Effect(self.name, run.day, **figures)
 

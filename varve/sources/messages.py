@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import parse_date, parse_time
 from varve.functions.formats import is_json_object, json_is_absent, json_members, json_value
+from varve.functions.nulls import not_null
 from varve.functions.text import first_label
-from varve.operators.joins import lookup
+from varve.operators.calendar import with_day_facts
 from varve.sources.schemas import ACCOUNT_RECORDS, HOLDER_FIELDS
 
 STATUS, OK = "message_status", "ok"
@@ -55,7 +56,7 @@ def field_presence(messages: DataFrame, declared: tuple[str, ...] = tuple(ACCOUN
     keys = F.array_distinct(F.json_object_keys("body"))
     # Senders use few layouts, so counting per layout first leaves little to explode.
     layouts = (
-        messages.where(is_json_object(F.col("body")))
+        messages.where(not_null("received_at") & is_json_object(F.col("body")))
         .groupBy(F.to_date("received_at").alias("received_date"), F.sort_array(keys).alias("_keys"))
         .count()
     )
@@ -66,7 +67,7 @@ def field_presence(messages: DataFrame, declared: tuple[str, ...] = tuple(ACCOUN
         .agg(F.sum(F.when(F.array_contains("_keys", name), F.col("count")).otherwise(0)).alias("present_count"))
     )
     totals = layouts.groupBy("received_date").agg(F.sum("count").alias("_messages"))
-    return lookup(fields, totals, ["received_date"]).select(
+    return with_day_facts(fields, totals, "received_date").select(
         "received_date",
         "field_name",
         name.isin(*declared).alias("is_declared"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import OPEN_END, as_date, as_time, time_literal
-from varve.sources.schemas import ACCOUNT_VERSIONS, ACCOUNTS, TRANSACTION_TYPES, TRANSACTIONS
+from varve.sources.schemas import ACCOUNTS, ACCOUNT_VERSIONS, TRANSACTIONS, TRANSACTION_TYPES
 
 ROWS_PER_TASK = 2_000_000
 

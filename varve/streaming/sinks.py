@@ -1,24 +1,26 @@
 """Ways to apply a stream to a table. Unless noted, the result does not depend on the order of arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from varve.functions.nulls import not_null
 from varve.loads.history import HistoryLoad
 from varve.loads.incremental import IncrementalLoad
-from varve.loads.quarantine import set_aside
+from varve.loads.quarantine import LOAD_ID, set_aside
 from varve.loads.snapshot import SnapshotLoad
 from varve.loads.summary import Summary
 from varve.operators import history
 from varve.operators.incremental import latest_batch
-from varve.operators.joins import with_keys, without_keys
+from varve.operators.joins import with_keys, within_key_range
 from varve.operators.rows import greatest, least
 from varve.operators.screening import require_values
 from varve.sources.lake import LakeTable
 from varve.sources.schemas import conform
-from varve.sources.table import Rework
+from varve.sources.table import Partitioning, Rework
 from varve.streaming.runner import TableSink
 
 LOAD_DATE = "load_date"
@@ -32,7 +34,8 @@ def incremental_sink(load: IncrementalLoad) -> TableSink:
         usable = set_aside(require_values(rows, (*load.key, load.loaded_at)), load.target, load_id)
         dated = usable.withColumn(LOAD_DATE, F.to_date(load.loaded_at))
         batch = conform(dated, schema, load.target.name, drop_extra=True)
-        _combine(load.target, batch, load.key, lambda known: latest_batch(known, load.key, F.col(LOAD_DATE)), load_id)
+        latest_day = partial(latest_batch, key=load.key, batch=F.col(LOAD_DATE), keys_like=rows)
+        _combine(load.target, batch, load.key, latest_day, load_id)
 
     return TableSink(load.target, apply)
 
@@ -77,29 +80,26 @@ def summary_sink(summary: Summary, summarize: Rework) -> TableSink:
     return TableSink(summary.target, lambda rows, load_id: summary.add(summarize(rows), load_id))
 
 
-def retracting_sink(
-    latest: LakeTable, key: Sequence[str], loaded_at: str, summary: Summary, summarize: Callable[[DataFrame], DataFrame]
-) -> TableSink:
+def retracting_sink(summary: Summary, key: Sequence[str], loaded_at: str, summarize: Rework) -> TableSink:
     """Keep a summary of each key's latest row, taking back what the row before it had contributed.
 
-    ``summarize`` receives rows with a ``weight``: 1 for a row that now counts, -1 for one that no longer does.
+    ``summarize`` receives postings: rows with a ``weight`` of 1 if they now count, and -1 if they no longer
+    do. They are also appended to SUMMARY_postings, where later micro-batches find a key's latest row.
     """
+    postings = summary.target.sibling("postings", Partitioning(LOAD_ID))
 
     def apply(rows: DataFrame, load_id: str) -> None:
-        batch = rows.dropna(subset=[*key, loaded_at])
-        before = with_keys(latest.read(), batch.select(*key)) if latest.exists() else batch.limit(0)
+        batch = rows.where(not_null(*key, loaded_at)).withColumn("weight", F.lit(1))
+        keys = batch.select(*key)
+        # Clearing what a failed try has posted makes a replay work out the same postings.
+        postings.put_slice(LOAD_ID, load_id, batch.limit(0))
+        posted = postings.read().where(F.col("weight") > 0).drop(LOAD_ID)
+        before = greatest(with_keys(within_key_range(posted, keys), keys), key, [loaded_at])
         after = greatest(batch.unionByName(before), key, [loaded_at])
-        weighted = after.withColumn("weight", F.lit(1)).unionByName(before.withColumn("weight", F.lit(-1)))
-        with latest.frozen(weighted) as moves:
-            # The summary goes first: until ``latest`` changes, a replay works out the same moves.
-            summary.add(summarize(moves), load_id)
-            winners = moves.where(F.col("weight") > 0).drop("weight")
-            if latest.exists():
-                latest.rewrite_keys(winners.select(*key), lambda _: winners, [load_id])
-            else:
-                latest.overwrite(winners, [load_id])
+        postings.append(after.unionByName(before.withColumn("weight", F.lit(-1))).withColumn(LOAD_ID, F.lit(load_id)))
+        summary.add(summarize(postings.read().where(F.col(LOAD_ID) == load_id)), load_id)
 
-    return TableSink(latest, apply)
+    return TableSink(summary.target, apply)
 
 
 def distinct_rows_sink(target: LakeTable) -> TableSink:
@@ -112,7 +112,8 @@ def distinct_rows_sink(target: LakeTable) -> TableSink:
         fresh = rows.distinct()
         if target.exists():
             whole = F.struct(*rows.columns).alias("_row")
-            fresh = without_keys(fresh.select(whole), target.read_around(rows).select(whole)).select("_row.*")
+            stored = target.read_around(rows).select(whole)
+            fresh = fresh.select(whole).join(stored, "_row", "left_anti").select("_row.*")
         # No load id is needed: a replay finds its rows stored, even if only some of them are.
         target.append(fresh)
 
