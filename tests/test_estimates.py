@@ -57,12 +57,20 @@ def test_hot_accounts_are_found_among_more_than_the_sketch_tracks(spark, data_ro
     statement = "SELECT account_id, count(*) FROM raw_transactions WHERE account_id IS NOT NULL GROUP BY 1"
     counts = dict(duckdb_over(folder).sql(statement).fetchall())
     total, found = sum(counts.values()), sketches.approx_hot_accounts(spark, str(folder)).collect()
-    assert len(counts) > sketches.TRACKED_ACCOUNTS
+    assert len(counts) > sketches.TRACKED_KEYS
     assert {key for key, count in counts.items() if count >= total / 100} <= {row.account_id for row in found}
     for account, estimate, total_rows in found:
         assert total_rows == total and counts[account] >= total / 200 >= abs(estimate - counts[account])
 
 
+def test_sketches_of_many_partitions_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_TASK", 3)
+    rows = spark.range(100_000, numPartitions=10).selectExpr("IF(id % 100 = 0, -1, IF(id % 250 = 1, -2, id)) AS key")
+    [(key, estimate, total_rows)] = sketches.frequent_keys(rows, "key").collect()
+    assert (key, total_rows) == (-1, 100_000) and estimate == pytest.approx(1000, abs=200)
+    assert sketches.frequent_keys(rows.limit(0), "key").isEmpty()
+
+
 def test_types_are_predicted_for_unseen_rows(spark, folder):
     rows = predict_transaction_type(spark, str(folder)).collect()
     [(expected,)] = duckdb_over(folder).sql(

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from varve.sources.lake import LakeTable
 
@@ -22,8 +23,7 @@ class Summary:
 
         Only the partitions that hold a touched group are rewritten.
         """
-        self.target.recover()
-        if self.target.has_loaded(load_id):
+        if self.has_added(load_id):
             return
         if self.target.exists():
             self.target.rewrite_partitions(
@@ -32,7 +32,29 @@ class Summary:
         else:
             self.target.overwrite(self._summed(differences), [load_id])
 
+    def has_added(self, load_id: str) -> bool:
+        self.target.recover()
+        return self.target.has_loaded(load_id)
+
+    def preview(self, differences: DataFrame) -> DataFrame:
+        """For one row of ``differences`` per group: the stored figures as old_*, 0 if absent, and their new values."""
+        # As a struct, a group matches even where some of its columns are null.
+        group, figures = F.struct(*self.group).alias("_group"), self._figures(differences)
+        stored = self.target.read_around(differences).select(group, F.struct(*figures).alias("_old"))
+        old = {name: F.coalesce(F.col("_old")[name], F.lit(0)) for name in figures}
+        return (
+            differences.select("*", group)
+            .join(stored, "_group", "left")
+            .select(
+                *self.group,
+                *[old[name].alias(f"old_{name}") for name in figures],
+                *[(old[name] + F.col(name)).cast(data_type).alias(name) for name, data_type in figures.items()],
+            )
+        )
+
     def _summed(self, rows: DataFrame) -> DataFrame:
-        figures = [field for field in rows.schema if field.name not in self.group]
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures]
+        sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in self._figures(rows).items()]
         return rows.groupBy(*self.group).agg(*sums).where(F.col(self.count) != 0)
+
+    def _figures(self, rows: DataFrame) -> dict[str, DataType]:
+        return {field.name: field.dataType for field in rows.schema if field.name not in self.group}

@@ -35,12 +35,11 @@ def bitemporal_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return knowledge_ranges(Sources(spark, data_dir).read("raw_accounts"), ACCOUNT, known_on=load_day())
 
 
-def open_versions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's growth on every calendar day: new and changed accounts, and the totals so far."""
+def history_growth(versions: DataFrame) -> DataFrame:
+    """One row per calendar day from the first version to the last, days without a version included."""
     is_first = F.row_number().over(by_day("start_date", ["account_id"])) == 1
     daily = (
-        account_versions(Sources(spark, data_dir))
-        .withColumn("is_first", is_first)
+        versions.withColumn("is_first", is_first)
         .groupBy(F.col("start_date").alias("calendar_date"))
         .agg(F.count_if("is_first").alias("new_accounts"), F.count_if(~F.col("is_first")).alias("changed_accounts"))
     )
@@ -54,3 +53,8 @@ def open_versions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
     )
+
+
+def open_versions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's growth on every calendar day: new and changed accounts, and the totals so far."""
+    return history_growth(account_versions(Sources(spark, data_dir)))

@@ -26,11 +26,11 @@ def live_transactions(latest: DataFrame) -> DataFrame:
     return latest.where(~is_deleted() & ~has_bad_type()).where(not_null("account_id", "amount"))
 
 
-def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's credits, debits and running balance per day, counting every transaction as last corrected."""
-    feed = Sources(spark, data_dir).read("raw_transactions").where(not_null(*TRANSACTION_KEY, LOADED_AT))
+def running_balances(feed: DataFrame) -> DataFrame:
+    """One row per account and day on which a live transaction occurred."""
+    latest = greatest(feed.where(not_null(*TRANSACTION_KEY, LOADED_AT)), TRANSACTION_KEY, [LOADED_AT])
     daily = (
-        live_transactions(greatest(feed, TRANSACTION_KEY, [LOADED_AT]))
+        live_transactions(latest)
         .where(not_null("transaction_date"))
         .groupBy("account_id", F.to_date("transaction_date").alias("balance_date"))
         .agg(_total_of("credit").alias("credits"), _total_of("debit").alias("debits"))
@@ -39,6 +39,11 @@ def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("balance", balance.cast(TOTAL_TYPE))
 
 
+def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's credits, debits and running balance per day, counting every transaction as last corrected."""
+    return running_balances(Sources(spark, data_dir).read("raw_transactions"))
+
+
 def account_totals(rows: DataFrame, weight: Column) -> DataFrame:
     """Rows and amount per account and day, each row counting ``weight`` times."""
     return rows.groupBy(*ACCOUNT_DAY).agg(
@@ -49,24 +54,12 @@ def account_totals(rows: DataFrame, weight: Column) -> DataFrame:
 def update_account_totals(summary: Summary, staged: DataFrame, batch: DataFrame, load_id: str) -> DataFrame:
     """Bring the summary of ``staged`` up to date with a batch that is about to be loaded into it.
 
-    Returns the groups that lose or gain a row, with their figures before and after.
+    Returns the groups that lose or gain a row, with their figures before and after; none if the batch is in already.
     """
     leaving = with_keys(staged, batch.select(*TRANSACTION_KEY)).withColumn("weight", F.lit(-1))
-    differences = account_totals(leaving.unionByName(batch.withColumn("weight", F.lit(1))), F.col("weight"))
-    with summary.target.frozen(differences) as differences:
-        # As a struct, the group matches even where its account or date is null.
-        group = F.struct(*ACCOUNT_DAY).alias("group")
-        stored = summary.target.read_around(differences)
-        before = stored.select(group, F.struct("row_count", "total_amount").alias("old"))
-        old_rows, old_amount = F.coalesce("old.row_count", F.lit(0)), F.coalesce("old.total_amount", F.lit(0))
-        report = differences.select("*", group).join(before, "group", "left").select(
-            *ACCOUNT_DAY,
-            old_rows.alias("old_row_count"),
-            old_amount.alias("old_total_amount"),
-            (old_rows + F.col("row_count")).alias("row_count"),
-            (old_amount + F.col("total_amount")).cast(TOTAL_TYPE).alias("total_amount"),
-        )
-        report = materialize(report, "touched_totals")
+    moves = leaving.unionByName(batch.withColumn("weight", F.lit(1))).where(F.lit(not summary.has_added(load_id)))
+    with summary.target.frozen(account_totals(moves, F.col("weight"))) as differences:
+        report = materialize(summary.preview(differences), "touched_totals")
         summary.add(differences, load_id)
     return report
 
@@ -84,12 +77,10 @@ def incremental_account_totals(
     return update_account_totals(summary, staged, batch, day.isoformat())
 
 
-def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mart of each account's monthly turnover, addressed to its holder as of the month's last day."""
-    sources, addressee = Sources(spark, data_dir), ("first_name", "last_name", "address")
+def statements(staged: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per account and month with staged rows, addressed to its holder as of the month's last day."""
     turnover = (
-        staged_rows(sources)
-        .where(not_null(*ACCOUNT_DAY))
+        staged.where(not_null(*ACCOUNT_DAY))
         .groupBy("account_id", F.trunc("transaction_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -97,13 +88,19 @@ def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
             _total_of("debit").alias("debits"),
             F.count_if(has_bad_type()).alias("untyped_rows"),
         )
+        .withColumn("month_end", F.last_day("month_start"))
     )
-    holders = account_versions(sources).select("account_id", "start_date", *addressee)
-    dated = turnover.withColumn("month_end", F.last_day("month_start"))
-    columns = [*turnover.columns, *addressee]
+    holders = versions.select("account_id", "start_date", "first_name", "last_name", "address")
+    return as_of(turnover, holders, ["account_id"], "month_end", "start_date").drop("month_end", "start_date")
+
+
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each account's monthly turnover and addressee as a mart, partitioned by month."""
+    sources = Sources(spark, data_dir)
+    rows = statements(staged_rows(sources), account_versions(sources))
     mart = Lake.scratch(spark).table("monthly_statements", Partitioning("month_start"))
-    mart.overwrite(as_of(dated, holders, ["account_id"], "month_end", "start_date").select(*columns))
-    return mart.read().select(*columns)
+    mart.overwrite(rows)
+    return mart.read().select(*rows.columns)
 
 
 def _total_of(transaction_type: str) -> Column:

@@ -15,33 +15,38 @@ from varve.sources.schemas import STAGED_TRANSACTIONS
 PAYMENT = ("transaction_id", "account_id", "transaction_date", "amount")
 
 
+def versions_in_force(transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every account and day with a transaction, the version that was valid then, its start as ``valid_from``."""
+    dated = versions.withColumnRenamed("start_date", "valid_from")
+    return as_of(_account_days(transactions), dated, ["account_id"], "transaction_date", "valid_from")
+
+
 def transactions_with_account_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction with the account details that were valid on the day it occurred."""
     sources = Sources(spark, data_dir)
     feed = sources.read("raw_transactions", STAGED_TRANSACTIONS)
-    versions = account_versions(sources).select(
-        "account_id", F.col("start_date").alias("valid_from"), "last_name", "address", "email"
-    )
-    in_force = as_of(_account_days(feed), versions, ["account_id"], "transaction_date", "valid_from")
-    return lookup(staged_rows(sources).select(*PAYMENT, "transaction_type"), in_force, ACCOUNT_DAY, keys_like=feed)
+    in_force = versions_in_force(feed, account_versions(sources))
+    enriched = lookup(staged_rows(sources), in_force, ACCOUNT_DAY, keys_like=feed)
+    return enriched.select(*PAYMENT, "transaction_type", "valid_from", "last_name", "address", "email")
 
 
-def transactions_of_absent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged transactions whose account was missing from the latest extract, and when it was last seen."""
-    sources, day = Sources(spark, data_dir), "transaction_date"
-    feed, extracts = sources.read("raw_transactions", STAGED_TRANSACTIONS), sources.read("account_extracts")
-    account_days = _account_days(feed)
+def absences(transactions: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The accounts and days with a transaction on which the latest extract lacked the account."""
+    account_days, day = _account_days(transactions), "transaction_date"
     extract_days = extracts.select(load_day().alias("extract_date")).distinct()
     sightings = extracts.select("account_id", load_day().alias("last_seen_date")).distinct()
-
-    latest_extract = as_of(account_days.select(day).distinct(), extract_days, [], day, "extract_date")
+    latest_extract = as_of(transactions.select(day).distinct(), extract_days, [], day, "extract_date")
     last_seen = as_of(account_days, sightings, ["account_id"], day, "last_seen_date")
-    absences = (
-        with_day_facts(last_seen, latest_extract, day)
-        .where(not_null("extract_date"))
-        .where(~F.col("last_seen_date").eqNullSafe(F.col("extract_date")))
-    )
-    found = skew_join(staged_rows(sources), absences, ACCOUNT_DAY, "inner", keys_like=feed)
+    is_absent = not_null("extract_date") & ~F.col("last_seen_date").eqNullSafe(F.col("extract_date"))
+    return with_day_facts(last_seen, latest_extract, day).where(is_absent)
+
+
+def transactions_of_absent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged transactions whose account was missing from the latest extract, and when it was last seen."""
+    sources = Sources(spark, data_dir)
+    feed = sources.read("raw_transactions", STAGED_TRANSACTIONS)
+    absent = absences(feed, sources.read("account_extracts"))
+    found = skew_join(staged_rows(sources), absent, ACCOUNT_DAY, "inner", keys_like=feed)
     return found.select(*PAYMENT, "extract_date", "last_seen_date")
 
 
@@ -55,6 +60,6 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(holdings, "account_id", "contact")
 
 
-def _account_days(feed: DataFrame) -> DataFrame:
-    """Every account and day with a transaction. Replaced rows add a few more, which is cheaper than finding them."""
-    return feed.where(not_null(*ACCOUNT_DAY)).select(*ACCOUNT_DAY).distinct()
+def _account_days(transactions: DataFrame) -> DataFrame:
+    """The raw feed will do here: its replaced rows add a few days, which costs less than weeding them out."""
+    return transactions.where(not_null(*ACCOUNT_DAY)).select(*ACCOUNT_DAY).distinct()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
@@ -42,11 +42,31 @@ def loading_rules(accounts: DataFrame) -> dict[str, Rule]:
     return {name: declared[name] for name in needed}
 
 
+def account_rules() -> dict[str, dict[str, Rule]]:
+    """What the rows of each account source are meant to satisfy."""
+    account_id, start_date, start_time = F.col("account_id"), F.col("start_date"), F.col("start_time")
+
+    def rules(start: Column, end: Column, once_per: Column) -> dict[str, Rule]:
+        return {
+            "null_id": Never(account_id.isNull()),
+            "null_start": Never(start.isNull()),
+            "null_load_timestamp": Never(F.col(LOADED_AT).isNull()),
+            "ends_before_start": Never(end < start),
+            "repeated_key": Unique([account_id, once_per]),
+        }
+
+    return {
+        "raw_accounts": rules(start_date, F.col("end_date"), once_per=start_date),
+        "account_extracts": rules(start_date, F.col("end_date"), once_per=load_day()),
+        "account_records": rules(start_time, F.col("end_time"), once_per=start_time),
+    }
+
+
 def check_source(sources: Sources, name: str, rules: Mapping[str, Rule]) -> DataFrame:
-    """Count each rule's violations. Extra columns are logged, and missing ones are an error."""
-    _, extra = column_differences(sources.read_as_stored(name), DECLARED[name])
-    if extra:
-        log.warning("%s has columns that are not declared: %s", name, extra)
+    """Count each rule's violations. Missing and extra columns are logged, and missing ones are an error too."""
+    missing, extra = column_differences(sources.read_as_stored(name), DECLARED[name])
+    if missing or extra:
+        log.warning("%s differs from its declaration: missing columns %s, extra columns %s", name, missing, extra)
     return count_violations(sources.read(name), rules)
 
 
@@ -64,6 +84,15 @@ def check_transactions_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_source(sources, "raw_transactions", transaction_rules(sources.read("raw_accounts")))
 
 
+def check_account_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the three account sources that break each of their rules."""
+    sources = Sources(spark, data_dir)
+    return union_all(
+        check_source(sources, name, rules).select(F.lit(name).alias("source_name"), "*")
+        for name, rules in account_rules().items()
+    )
+
+
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the transactions into a loadable table and a quarantine. Returns the latter, with each row's reasons."""
     sources = Sources(spark, data_dir)
@@ -73,9 +102,9 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
-def check_history_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, repeated and conflicting account keys in every history and snapshot batch. Nothing is written."""
-    sources, group = Sources(spark, data_dir), ("source_name", "batch_date", "account_id")
+def batch_key_problems(sources: Sources) -> DataFrame:
+    """One row per source, batch and account that has a problem, null being a value."""
+    group = ("source_name", "batch_date", "account_id")
     rows = union_all(
         sources.read(name).select(
             F.lit(name).alias("source_name"), F.to_date(column).alias("batch_date"), *ACCOUNT_VERSIONS.names
@@ -98,3 +127,8 @@ def check_history_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*group, problem.alias("problem"), "row_count", "variant_count")
         .where(not_null("problem"))
     )
+
+
+def check_history_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null, repeated and conflicting account keys in every history and snapshot batch. Nothing is written."""
+    return batch_key_problems(Sources(spark, data_dir))

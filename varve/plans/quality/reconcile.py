@@ -1,57 +1,57 @@
 """Where two tables that should agree do not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.nulls import not_null
 from varve.functions.text import first_label
-from varve.jobs import LOADED_AT
+from varve.jobs import LOADED_AT, TRANSACTION_KEY
 from varve.operators.calendar import as_of
 from varve.plans.common import load_day, staged_rows
 from varve.sources.registry import Sources
-from varve.sources.schemas import STAGED_TRANSACTIONS
 
 
-def reconcile_lake_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per transaction, whether the lake holds the same rows, equally often, as the source's latest delivery."""
-    sources, in_source = Sources(spark, data_dir), F.col("in_source")
-    both_sides = (
-        staged_rows(sources)
-        .withColumn("in_source", F.lit(True))
-        .unionByName(sources.read("lake_transactions").withColumn("in_source", F.lit(False)))
-        .where(not_null("transaction_id"))
-    )
+def compare_by_key(source: DataFrame, lake: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per non-null key: its rows on either side, and whether both hold the same rows equally often."""
+    both_sides = source.withColumn("_in_source", F.lit(True)).unionByName(lake.withColumn("_in_source", F.lit(False)))
     outcome = first_label(
         {
             "source_only": F.col("lake_rows") == 0,
             "lake_only": F.col("source_rows") == 0,
-            "equal": F.col("agree"),
+            "equal": F.col("_agree"),
             "differs": F.lit(True),
         }
     )
     return (
-        both_sides.groupBy(*STAGED_TRANSACTIONS.names)
-        .agg(F.count_if(in_source).alias("source_copies"), F.count_if(~in_source).alias("lake_copies"))
-        .groupBy("transaction_id")
+        both_sides.where(not_null(*key))
+        .groupBy(*source.columns)
+        .agg(F.count_if("_in_source").alias("_source_copies"), F.count_if(~F.col("_in_source")).alias("_lake_copies"))
+        .groupBy(*key)
         .agg(
-            F.sum("source_copies").alias("source_rows"),
-            F.sum("lake_copies").alias("lake_rows"),
-            F.bool_and(F.col("source_copies") == F.col("lake_copies")).alias("agree"),
+            F.sum("_source_copies").alias("source_rows"),
+            F.sum("_lake_copies").alias("lake_rows"),
+            F.bool_and(F.col("_source_copies") == F.col("_lake_copies")).alias("_agree"),
         )
-        .select("transaction_id", "source_rows", "lake_rows", outcome.alias("outcome"))
+        .select(*key, "source_rows", "lake_rows", outcome.alias("outcome"))
     )
 
 
-def reconcile_history_with_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which the change feed and the full extract disagree about an account's current version."""
+def reconcile_lake_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the staged lake table with the source's latest delivery, transaction by transaction."""
     sources = Sources(spark, data_dir)
+    return compare_by_key(staged_rows(sources), sources.read("lake_transactions"), TRANSACTION_KEY)
+
+
+def version_disagreements(feed: DataFrame, extracts: DataFrame) -> DataFrame:
+    """One row per extract day and account for which the two name different change dates."""
     extracted = (
-        sources.read("account_extracts")
-        .where(not_null("account_id", "start_date", LOADED_AT))
+        extracts.where(not_null("account_id", "start_date", LOADED_AT))
         .groupBy(load_day().alias("load_date"), "account_id")
         .agg(F.max("start_date").alias("extract_start_date"))
     )
-    starts = sources.read("raw_accounts").select("account_id", F.col("start_date").alias("history_start_date"))
+    starts = feed.select("account_id", F.col("start_date").alias("history_start_date"))
     in_history, in_extract = F.col("history_start_date"), F.col("extract_start_date")
     outcome = first_label(
         {
@@ -62,3 +62,9 @@ def reconcile_history_with_extracts(spark: SparkSession, data_dir: str) -> DataF
     )
     compared = as_of(extracted, starts.distinct(), ["account_id"], "load_date", "history_start_date")
     return compared.withColumn("outcome", outcome).where(not_null("outcome"))
+
+
+def reconcile_history_with_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the change feed and the full extract disagree about an account's current version."""
+    sources = Sources(spark, data_dir)
+    return version_disagreements(sources.read("raw_accounts"), sources.read("account_extracts"))

@@ -20,9 +20,9 @@ SKETCHED_KEYS = {"transaction_ids": "transaction_id", "account_ids": "account_id
 QUANTILE_ACCURACY = 2000
 PERCENT_LEVELS = (50, 90, 99)
 
-# Tracking this many accounts keeps each count within about 0.1% of all rows. The threshold lies halfway
-# between 1%, from which an account must be reported, and 0.5%, below which it must not.
-TRACKED_ACCOUNTS = 2000
+# Tracking this many keys keeps each count within about 0.1% of all rows. The threshold lies halfway
+# between 1%, from which a key must be reported, and 0.5%, below which it must not.
+TRACKED_KEYS = 2000
 HOT_SHARE = 0.0075
 SKETCHES_PER_TASK = 1000
 
@@ -61,14 +61,12 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_key_estimates(sketches.read())
 
 
-def approx_load_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each load day's typical and worst delays between a transaction and its arrival."""
+def load_lag_quantiles(transactions: DataFrame) -> DataFrame:
+    """Per load day and percent level, the lag in seconds at about that rank."""
     lag = seconds_between(F.col("transaction_date"), F.col(LOADED_AT))
     quantiles = F.percentile_approx(lag, [level / 100 for level in PERCENT_LEVELS], QUANTILE_ACCURACY)
     return (
-        Sources(spark, data_dir)
-        .read("raw_transactions")
-        .where(not_null("transaction_date", LOADED_AT))
+        transactions.where(not_null("transaction_date", LOADED_AT))
         .groupBy(load_day().alias("load_date"))
         .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(PERCENT_LEVELS)), quantiles).alias("lags"))
         .select("*", F.explode("lags").alias("percent_level", "lag_seconds"))
@@ -76,22 +74,31 @@ def approx_load_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with about 1% of the transactions or more, which will skew any work keyed by account."""
-    accounts = Sources(spark, data_dir).read("raw_transactions").select("account_id").dropna()
-    if accounts.isEmpty():
-        return accounts.withColumns(dict.fromkeys(("estimated_rows", "total_rows"), F.lit(0).cast("bigint")))
+def approx_load_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each load day's typical and worst delays between a transaction and its arrival."""
+    return load_lag_quantiles(Sources(spark, data_dir).read("raw_transactions"))
+
+
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose ``estimated_rows`` reach HOT_SHARE of ``total_rows``, the exact number of rows with a key."""
     # Sketches are merged in two steps, so that no task receives one from every input partition.
     partial = (
-        accounts.withColumn("merger", F.floor(F.spark_partition_id() / SKETCHES_PER_TASK))
+        rows.where(not_null(key))
+        .select(F.col(key).alias("item"), F.floor(F.spark_partition_id() / SKETCHES_PER_TASK).alias("merger"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(account_id, {TRACKED_ACCOUNTS}) AS sketch"), F.count("*").alias("rows"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch"), F.sum("rows").alias("total_rows")
+        .agg(F.expr(f"approx_top_k(item, {TRACKED_KEYS}, {TRACKED_KEYS}) AS top"), F.count("*").alias("rows"))
     )
+    # The exact row count travels along as the count of a null item.
+    with_row_count = F.array_append("top", F.struct(F.lit(None).alias("item"), F.col("rows").alias("count")))
+    merged = partial.select(F.inline(with_row_count)).groupBy("item").agg(F.sum("count").alias("estimated_rows"))
+    is_total, estimate = F.isnull("item"), F.col("estimated_rows")
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS})")), "total_rows")
-        .toDF("account_id", "estimated_rows", "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * HOT_SHARE)
+        merged.withColumn("total_rows", F.max(F.when(is_total, estimate)).over(Window.partitionBy()))
+        .where(~is_total & (estimate >= F.col("total_rows") * HOT_SHARE))
+        .withColumnRenamed("item", key)
     )
+
+
+def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts with about 1% of the transactions or more, which will skew any work keyed by account."""
+    return frequent_keys(Sources(spark, data_dir).read("raw_transactions"), "account_id")

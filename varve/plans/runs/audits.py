@@ -22,14 +22,14 @@ BATCH_SOURCES = {
 BATCH = ("job_name", "batch_date")
 
 
-def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every logged run's job and date, spot reruns, and count the rows that its batch had by then."""
-    sources = Sources(spark, data_dir)
+def judge_runs(sources: Sources) -> DataFrame:
+    """One row per logged run, with its status and the size of its batch."""
     runs = _dated_runs(sources)
-    batch_sizes = union_all(
+    rows_seen = union_all(
         batches_seen(sources.read(table), F.to_date(column), runs.where(F.col("job_name") == job)).select("run_id")
         for job, (table, column) in BATCH_SOURCES.items()
-    ).groupBy("run_id").count()
+    )
+    batch_sizes = rows_seen.groupBy("run_id").count()
     first_runs = runs.groupBy(*BATCH).agg(F.min("run_id").alias("first_run_id"))
     is_known, is_dated = F.col("job_name").isin(*JOB_NAMES), F.col("batch_date").isNotNull()
     status = first_label(
@@ -49,9 +49,13 @@ def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rows_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches with rows that no logged run picked up, and why, to know which days to load again."""
-    sources = Sources(spark, data_dir)
+def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every logged run's job and date, spot reruns, and count the rows that its batch had by then."""
+    return judge_runs(Sources(spark, data_dir))
+
+
+def missed_batches(sources: Sources) -> DataFrame:
+    """One row per job and batch that has missed rows. All of a batch's missed rows share one reason."""
     rows = union_all(
         sources.read(table).select(F.lit(job).alias("job_name"), F.to_date(column).alias("batch_date"), LOADED_AT)
         for job, (table, column) in BATCH_SOURCES.items()
@@ -78,5 +82,10 @@ def rows_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rows_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches with rows that no logged run picked up, and why, to know which days to load again."""
+    return missed_batches(Sources(spark, data_dir))
+
+
 def _dated_runs(sources: Sources) -> DataFrame:
     return sources.read("load_runs").withColumn("batch_date", parse_date(F.col("business_date")))

@@ -1,5 +1,7 @@
 """The tables that the logged runs left, with their skipped days and reruns, each rebuilt in one pass."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from varve.sources.registry import Sources
 from varve.sources.schemas import ACCOUNT_VERSIONS, HOLDER_FIELDS, STAGED_TRANSACTIONS
 from varve.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def stage_transactions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table after all logged runs, with the run that wrote each row.
@@ -62,7 +66,10 @@ def valid_runs(sources: Sources, job_name: str, target: Table) -> DataFrame:
     """The logged runs of a job, with their ``batch_date``. Those without a real date go to TARGET_skipped_runs."""
     runs = sources.read("load_runs").where(F.col("job_name") == job_name)
     batch_date = parse_date(F.col("business_date"))
-    target.sibling("skipped_runs").overwrite(runs.where(batch_date.isNull()).withColumn(REASON, F.lit("bad_date")))
+    skipped = target.sibling("skipped_runs")
+    skipped.overwrite(runs.where(batch_date.isNull()).withColumn(REASON, F.lit("bad_date")))
+    if count := skipped.read().count():
+        log.warning("skipped %d %s runs without a real date; see %s", count, job_name, skipped.name)
     return runs.withColumn("batch_date", batch_date).where(not_null("batch_date"))
 
 

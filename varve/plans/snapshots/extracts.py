@@ -24,11 +24,10 @@ def account_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.presence_spells(_extracts(spark, data_dir), ACCOUNT.key, "load_date")
 
 
-def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts a snapshot with hard deletes would close on each day, to catch missing or cut extracts."""
+def daily_losses(extracts: DataFrame) -> DataFrame:
+    """One row per calendar day of ``load_date``, counting the accounts lost since the extract before."""
     returns = (
-        _extracts(spark, data_dir)
-        .where(not_null("account_id", LOADED_AT))
+        extracts.where(not_null("account_id", LOADED_AT))
         .select("account_id", "load_date")
         .distinct()
         .withColumn("last_seen", F.lag("load_date").over(by_day("load_date", ["account_id"])))
@@ -54,9 +53,14 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silent_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that a timestamp snapshot misses, because holder fields changed while the change date did not."""
-    complete = _extracts(spark, data_dir).where(not_null("account_id", "start_date", LOADED_AT))
+def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts a snapshot with hard deletes would close on each day, to catch missing or cut extracts."""
+    return daily_losses(_extracts(spark, data_dir))
+
+
+def undated_edits(extracts: DataFrame) -> DataFrame:
+    """One row per account and ``load_date`` whose values differ from those last seen under the same change date."""
+    complete = extracts.where(not_null("account_id", "start_date", LOADED_AT))
     daily = greatest(complete, ["account_id", "load_date"], ["start_date", LOADED_AT])
     previous = F.lag(F.struct("load_date", "start_date", *HOLDER_FIELDS)).over(by_day("load_date", ["account_id"]))
     before = F.col("before")
@@ -75,5 +79,10 @@ def silent_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silent_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that a timestamp snapshot misses, because holder fields changed while the change date did not."""
+    return undated_edits(_extracts(spark, data_dir))
+
+
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).read("account_extracts").withColumn("load_date", load_day())

@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
 from varve.functions.money import TOTAL_TYPE
-from varve.jobs import LOADED_AT, NIGHTLY, account_snapshot
+from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, TRANSACTION_KEY, account_snapshot
 from varve.loads.quarantine import set_aside
 from varve.loads.snapshot import snapshot_table
 from varve.operators import snapshot
-from varve.operators.rows import greatest, least
+from varve.operators.rows import greatest, least, on_day
 from varve.operators.screening import require_values
 from varve.operators.sequences import NEXT, POSITION, PREVIOUS, with_neighbours
+from varve.operators.snapshot_replay import nightly_ranges
 from varve.operators.versioning import Versioning
-from varve.plans.common import BUSINESS_DATE, is_deleted, nightly_run_time
+from varve.plans.common import BUSINESS_DATE, is_deleted, load_day, nightly_run_time
+from varve.session import materialize
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 from varve.sources.schemas import HOLDER_FIELDS
 
+TRANSACTION = Versioning(TRANSACTION_KEY, LOADED_AT)
+
 
 def account_snapshot_first_run(
     spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE
@@ -57,24 +61,34 @@ def snapshot_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("account_id", *HOLDER_FIELDS, "valid_from", "valid_to", "scd_id")
 
 
+def numbered_versions(deliveries: DataFrame) -> DataFrame:
+    """One version per transaction id and load time, with its number, its range and its change in amount."""
+    versions = greatest(deliveries, TRANSACTION.version_key)
+    return with_neighbours(versions, TRANSACTION.key, LOADED_AT, carry=["amount"]).select(
+        "transaction_id",
+        F.col(POSITION).cast("int").alias("version_no"),
+        "account_id",
+        "amount",
+        "transaction_type",
+        "delete_flag",
+        F.col(LOADED_AT).alias("valid_from"),
+        F.col(NEXT)[LOADED_AT].alias("valid_to"),
+        (F.col("amount") - F.col(PREVIOUS)["amount"]).cast(TOTAL_TYPE).alias("amount_change"),
+    )
+
+
 def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every correction and soft delete of a transaction as a numbered version; the staged table forgets them."""
-    spec = Versioning("transaction_id", LOADED_AT)
-    target = snapshot_table(Lake.scratch(spark), "transaction_versions", spec)
+    """Store every correction and soft delete of a transaction as a version; the staged table forgets them."""
+    target = snapshot_table(Lake.scratch(spark), "transaction_versions", TRANSACTION)
     feed = Sources(spark, data_dir).read("raw_transactions")
-    usable = set_aside(require_values(feed, spec.version_key), target, "backfill")
-    versions = with_neighbours(greatest(usable, spec.version_key), spec.key, LOADED_AT, carry=["amount"])
-    target.overwrite(
-        versions.select(
-            "transaction_id",
-            F.col(POSITION).cast("int").alias("version_no"),
-            "account_id",
-            "amount",
-            "transaction_type",
-            "delete_flag",
-            F.col(LOADED_AT).alias("valid_from"),
-            F.col(NEXT)[LOADED_AT].alias("valid_to"),
-            (F.col("amount") - F.col(PREVIOUS)["amount"]).cast(TOTAL_TYPE).alias("amount_change"),
-        )
-    )
+    target.overwrite(numbered_versions(set_aside(require_values(feed, TRANSACTION.version_key), target, "backfill")))
     return target.read()
+
+
+def preview_snapshot_run(spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE) -> DataFrame:
+    """What the business date's snapshot run would insert, supersede and delete, to look at before it is applied."""
+    day = as_date(business_date)
+    extracts = Sources(spark, data_dir).read("account_extracts")
+    before = materialize(nightly_ranges(extracts.where(load_day() < day), ACCOUNT, LOADED_AT, NIGHTLY), "snapshot")
+    batch = snapshot.screen(on_day(extracts, LOADED_AT, day).select(*ACCOUNT.version_key), ACCOUNT).accepted
+    return snapshot.preview(before, batch, ACCOUNT, deleted_at=nightly_run_time(day))

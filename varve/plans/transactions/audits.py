@@ -11,11 +11,11 @@ from varve.plans.common import load_day
 from varve.sources.registry import Sources
 
 
-def load_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals for every daily load: its new and replaced ids, and the table's rows and amount after it."""
+def control_totals(feed: DataFrame) -> DataFrame:
+    """One row per load day. What a day deletes is exactly each of its ids' previous delivery."""
     has_id = F.col("transaction_id").isNotNull()
     deliveries = (
-        _loaded_rows(spark, data_dir)
+        _loaded_rows(feed)
         .groupBy("transaction_id", "load_date")
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
@@ -41,9 +41,14 @@ def load_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("amount_change")
 
 
-def partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions that each daily load must rewrite, with the rows it adds and deletes and those it leaves."""
-    deliveries = _loaded_rows(spark, data_dir).groupBy("transaction_id", "load_date", "partition_date").count()
+def load_audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals for every daily load: its new and replaced ids, and the table's rows and amount after it."""
+    return control_totals(Sources(spark, data_dir).read("raw_transactions"))
+
+
+def partition_moves(feed: DataFrame) -> DataFrame:
+    """One row per load day and partition. A row is added on its own day and deleted on its id's next."""
+    deliveries = _loaded_rows(feed).groupBy("transaction_id", "load_date", "partition_date").count()
     later_days = (
         Window.partitionBy("transaction_id")
         .orderBy(F.unix_date("load_date").desc())
@@ -65,10 +70,15 @@ def partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.withColumn("rows_after", rows_after).withColumn("emptied", F.col("rows_after") == 0)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each date partition that has arrived after so many days, to tell when it is complete."""
+def partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions that each daily load must rewrite, with the rows it adds and deletes and those it leaves."""
+    return partition_moves(Sources(spark, data_dir).read("raw_transactions"))
+
+
+def arrival_shares(feed: DataFrame) -> DataFrame:
+    """One row per partition and lag in days, with the share of the partition's rows that had come by then."""
     arrivals = (
-        _loaded_rows(spark, data_dir)
+        _loaded_rows(feed)
         .where(not_null("partition_date"))
         .groupBy("partition_date", F.datediff("load_date", "partition_date").alias("lag_days"))
         .agg(F.count("*").alias("row_count"))
@@ -77,6 +87,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.withColumn("arrived_share", arrived / F.sum("row_count").over(Window.partitionBy("partition_date")))
 
 
-def _loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Sources(spark, data_dir).read("raw_transactions").where(not_null(LOADED_AT))
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each date partition that has arrived after so many days, to tell when it is complete."""
+    return arrival_shares(Sources(spark, data_dir).read("raw_transactions"))
+
+
+def _loaded_rows(feed: DataFrame) -> DataFrame:
+    rows = feed.where(not_null(LOADED_AT))
     return rows.withColumns({"load_date": load_day(), "partition_date": F.to_date("start_time")})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.loads.quarantine import LOAD_ID, set_aside
 from varve.operators.screening import REASON, Screened
@@ -13,7 +13,10 @@ from varve.streaming.runner import TableSink
 
 
 def load_exports(landing: str, schema: StructType, lake: Lake, name: str, line_end: str = "\n") -> LakeTable:
-    """Load the files in ``landing`` that no earlier call has loaded, and quarantine their unreadable lines."""
+    """Load the files in ``landing`` that no earlier call has loaded, and quarantine their unreadable lines.
+
+    The table exists afterwards even if nothing has landed yet.
+    """
     target = lake.table(name, Partitioning(LOAD_ID))
 
     def apply(lines: DataFrame, load_id: str) -> None:
@@ -26,4 +29,6 @@ def load_exports(landing: str, schema: StructType, lake: Lake, name: str, line_e
             target.put_slice(LOAD_ID, load_id, set_aside(screened, target, load_id))
 
     TableSink(target, apply).drain(stream_lines(lake.spark, landing, line_end))
+    text = StringType()
+    target.create(StructType([StructField(FILE_NAME, text), *schema, StructField(LOAD_ID, text)]))
     return target
