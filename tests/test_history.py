@@ -54,7 +54,7 @@ def test_daily_loads_quarantine_bad_keys_and_can_be_rerun(spark, store):
     for business_date in ("2024-10-13", "2024-11-01", "2024-11-01"):
         load.run(source, business_date)
     assert bag(load.target.read(), *RANGES) == bag(AFTER_BOTH)
-    assert bag(quarantine_of(load.target).read(), "address", "reason", "load_id") == bag(
+    assert bag(quarantine_of(load.target).read(), "address", "reject_reason", "varve_load_id") == bag(
         [("X", "null_id", "2024-11-01"), ("Y", "conflict", "2024-11-01"), ("Z", "conflict", "2024-11-01")]
     )
 

@@ -73,7 +73,7 @@ def test_a_change_stopped_at_any_step_is_applied_exactly_once(spark, lake, table
     batch = frame(spark, COLUMNS, *BATCH)
     stop_at_journal_write(monkeypatch, write)
     with pytest.raises(Stopped):
-        table.delete_insert(batch, ["id"], ["day"])
+        table.rewrite_keys(table.freeze(batch).select("id"), lambda _: batch, ["day"])
 
     restarted = items(lake)
     restarted.recover()
@@ -114,6 +114,27 @@ def test_an_unfinished_first_write_does_not_count_as_a_table(spark, lake, monkey
     assert bag(restarted.read()) == bag(BATCH)
 
 
+@pytest.mark.parametrize("write", ["append", "put_slice"])
+def test_task_output_of_a_killed_write_is_not_adopted_by_the_next(spark, table, write):
+    orphan = f"{table.location}/_temporary/0/task_202411040000_0001_m_000000/on=2024-11-05"
+    frame(spark, "id bigint", (99,)).write.parquet(orphan)
+    rows = frame(spark, COLUMNS, (5, day("11-05")))
+    if write == "append":
+        table.append(rows)
+    else:
+        table.put_slice("on", day("11-05"), rows)
+    assert bag(table.read()) == bag([*ROWS, (5, day("11-05"))])
+
+
+def test_rows_of_a_stopped_append_do_not_stay_hidden(spark, lake, table, monkeypatch):
+    stop_at_journal_write(monkeypatch, 2)
+    with pytest.raises(Stopped):
+        table.append(frame(spark, COLUMNS, (5, day("11-05"))))
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (on = '2024-11-05')")
+    items(lake).recover()
+    assert bag(table.read()) == bag([*ROWS, (5, day("11-05"))])
+
+
 def test_a_view_is_not_a_target(spark, lake):
     lake.create_schema()
     spark.sql(f"CREATE VIEW {lake.schema}.items AS SELECT 1 AS id")

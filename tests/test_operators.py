@@ -87,7 +87,7 @@ def test_accepted_and_surplus_rows_together_are_the_input(spark):
     screened = require_values(rows, ["id"]).then(keep_greatest, ["id"])
     assert bag(screened.accepted) == bag([(1, 2), (2, 2), (3, 2), (4, 1)])
     assert bag(screened.accepted) + bag(screened.rejected, "id", "n") == bag(given)
-    assert set(bag(screened.rejected, "reason")) == {("null_id",), ("surplus",)}
+    assert set(bag(screened.rejected, "reject_reason")) == {("null_id",), ("surplus",)}
 
 
 def test_values_that_only_swap_places_are_a_conflict(spark):

@@ -84,6 +84,6 @@ def test_each_export_is_loaded_once_and_bad_lines_are_kept(lake, tmp_path):
 
     first = "first export+1.csv"
     assert bag(table.read(), "file_name", "id", "note") == {(first, 1, "a"): 2, ("second.csv", 3, None): 1}
-    assert bag(quarantine_of(table).read(), "file_name", "line_text", "reason") == bag(
+    assert bag(quarantine_of(table).read(), "file_name", "line_text", "reject_reason") == bag(
         [(first, "", "empty_line"), (first, "x,b", "bad_id"), (first, '2,"open', "bad_layout")]
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from varve.operators.screening import Screened
 from varve.sources.table import Partitioning, Table
 
-LOAD_ID = "load_id"
+LOAD_ID = "varve_load_id"
 
 
 def quarantine_of(target: Table) -> Table:

@@ -28,7 +28,7 @@ def skew_join(
     only where rows meet, never the result. It is taken at once, from ``keys_like`` if that is a cheaper
     table with about the same keys as ``left``.
     """
-    key_hash = F.xxhash64(*[F.col(name).try_cast(left.schema[name].dataType) for name in key])
+    key_hash = F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in left.select(*key).schema])
     sampled = left if keys_like is None else keys_like
     hot_hashes = [] if can_broadcast(sampled) or can_broadcast(right) else _hot_values(sampled, key_hash)
 

@@ -11,12 +11,12 @@ from varve.functions.text import first_label
 from varve.operators.joins import with_keys
 from varve.operators.rows import consensus, greatest, ranking
 
-REASON = "reason"
+REASON = "reject_reason"
 
 
 @dataclass(frozen=True)
 class Screened:
-    """``rejected`` holds rows as they came, with a ``reason``. Both sides are lazy."""
+    """``rejected`` holds rows as they came, with a REASON. Both sides are lazy."""
 
     accepted: DataFrame
     rejected: DataFrame

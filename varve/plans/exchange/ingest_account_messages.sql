@@ -18,12 +18,12 @@ WITH objects AS (
            END AS DATE) AS start_date,
            coalesce((doc -> 'delete_flag')::VARCHAR = 'true', false) AS delete_flag
     FROM objects
-), judged AS (
+), checked AS (
     SELECT message_id,
            CASE WHEN doc IS NULL THEN 'malformed' WHEN account_id IS NULL THEN 'bad_id'
                 WHEN start_date IS NULL OR year(start_date) < 1 THEN 'bad_start' ELSE 'ok' END AS message_status,
            * EXCLUDE (message_id, doc)
     FROM decoded
 )
-SELECT * FROM judged WHERE message_status = 'ok'
-UNION ALL BY NAME SELECT message_id, message_status FROM judged WHERE message_status <> 'ok'
+SELECT * FROM checked WHERE message_status = 'ok'
+UNION ALL BY NAME SELECT message_id, message_status FROM checked WHERE message_status <> 'ok'

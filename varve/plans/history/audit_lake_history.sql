@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN end_date >= start_date THEN max(end_date) OVER (
                   PARTITION BY account_id, end_date >= start_date ORDER BY start_date, end_date
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
@@ -11,6 +11,6 @@ SELECT account_id, count(*) AS row_count,
        count(*) FILTER (end_date < start_date) AS inverted_rows,
        count(*) FILTER (start_date <= covered_until) AS overlap_rows,
        count(*) FILTER (start_date > covered_until + 1) AS gap_rows
-FROM judged
+FROM checked
 GROUP BY account_id
 HAVING open_rows > 1 OR incomplete_rows + inverted_rows + overlap_rows + gap_rows > 0

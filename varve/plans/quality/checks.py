@@ -72,10 +72,10 @@ def check_source(sources: Sources, name: str, rules: Mapping[str, Rule]) -> Data
 
 def split_by_rules(rows: DataFrame, rules: Mapping[str, Rule], accepted: Table, quarantine: Table) -> None:
     """Replace both tables: the one by the rows that pass, with their ``load_date``, the other by the rest."""
-    with accepted.frozen(name_violations(rows, rules)) as judged:
+    with accepted.frozen(name_violations(rows, rules)) as checked:
         passes = F.col("reasons").isNull()
-        quarantine.overwrite(judged.where(~passes))
-        accepted.overwrite(judged.where(passes).drop("reasons").withColumn("load_date", load_day()))
+        quarantine.overwrite(checked.where(~passes))
+        accepted.overwrite(checked.where(passes).drop("reasons").withColumn("load_date", load_day()))
 
 
 def check_transactions_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ BATCH_SOURCES = {
 BATCH = ("job_name", "batch_date")
 
 
-def judge_runs(sources: Sources) -> DataFrame:
+def classify_runs(sources: Sources) -> DataFrame:
     """One row per logged run, with its status and the size of its batch."""
     runs = _dated_runs(sources)
     rows_seen = union_all(
@@ -51,7 +51,7 @@ def judge_runs(sources: Sources) -> DataFrame:
 
 def audit_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every logged run's job and date, spot reruns, and count the rows that its batch had by then."""
-    return judge_runs(Sources(spark, data_dir))
+    return classify_runs(Sources(spark, data_dir))
 
 
 def missed_batches(sources: Sources) -> DataFrame:

@@ -7,7 +7,7 @@ WITH logged AS (
     SELECT 'transactions' AS job_name, load_timestamp::DATE AS batch_date, load_timestamp FROM raw_transactions
     UNION ALL SELECT 'history', start_date, load_timestamp FROM raw_accounts
     UNION ALL SELECT 'snapshot', load_timestamp::DATE, load_timestamp FROM account_extracts
-), judged AS (
+), checked AS (
     SELECT job_name, batch_date,
            CASE WHEN batch_date IS NULL THEN 'no_date'
                 WHEN NOT EXISTS (SELECT 1 FROM logged r WHERE r.job_name = b.job_name AND r.batch_date = b.batch_date)
@@ -19,6 +19,6 @@ WITH logged AS (
     FROM batched b
 )
 SELECT job_name, batch_date, any_value(reason) AS reason, count(reason) AS missed_rows, count(*) AS batch_rows
-FROM judged
+FROM checked
 GROUP BY job_name, batch_date
 HAVING missed_rows > 0

@@ -169,7 +169,7 @@ def run_jobs(
     load_id = f"{day}-again-{time:%Y%m%dT%H%M%S}" if rerun or full_refresh else day.isoformat()
     run = _Run(day, time, full_refresh, load_id)
     jobs = _checked_jobs(sources, store, job_names, column_prefix)
-    return side_by_side(sources.spark, lambda job: job.run_once(run), jobs, threads)
+    return side_by_side(sources.spark, lambda job: job.run_once(run), jobs, _usable(threads, store))
 
 
 def backfill_jobs(
@@ -179,7 +179,11 @@ def backfill_jobs(
     jobs = _checked_jobs(sources, store, job_names, column_prefix)
     if existing := [job.target.name for job in jobs if job.target.exists()]:
         raise InvalidTarget(f"a backfill would replace {existing}")
-    side_by_side(sources.spark, lambda job: job.backfill(), jobs, threads)
+    side_by_side(sources.spark, lambda job: job.backfill(), jobs, _usable(threads, store))
+
+
+def _usable(threads: int, store: Store) -> int:
+    return threads if store.takes_parallel_loads else 1
 
 
 def _checked_jobs(sources: Sources, store: Store, job_names: Sequence[str], column_prefix: str) -> list[_Job]:

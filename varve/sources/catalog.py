@@ -1,6 +1,7 @@
 """The catalog statements behind lake tables. Files are only ever replaced or dropped by Spark, as table content."""
 
 import json
+import secrets
 from collections.abc import Collection
 from typing import Any
 
@@ -46,29 +47,31 @@ class FileTable:
         """List the partitions that lie in the table's location in the catalog."""
         self.spark.catalog.recoverPartitions(self.name)
 
+    def append(self, rows: DataFrame) -> None:
+        self._insert("INTO", rows)
+
     def overwrite_all(self, rows: DataFrame) -> None:
-        self._insert_overwrite(rows, "static")
+        self._insert("OVERWRITE", rows)
 
     def overwrite_partition(self, rows: DataFrame, column: str, value: Any) -> None:
-        self._insert_overwrite(rows.drop(column), "static", f"PARTITION (`{column}` = :value)", value=value)
+        self._insert("OVERWRITE", rows.drop(column), partition=f"PARTITION (`{column}` = :value)", value=value)
 
     def overwrite_partitions(self, rows: DataFrame, column: str, filled: list, emptied: list) -> None:
         """Overwrite the ``filled`` partitions, which are those of ``rows``, and drop the ``emptied`` ones."""
         if filled:
-            self._insert_overwrite(rows, "dynamic")
+            self._insert("OVERWRITE", rows, mode="dynamic")
         for value in emptied:
             self.overwrite_partition(rows.limit(0), column, value)
             statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{column}` = :value)"
             self.spark.sql(statement, args={"value": value})
 
-    def _insert_overwrite(self, rows: DataFrame, mode: str, partition: str = "", **values: Any) -> None:
-        statement = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = '{mode}') {partition} TABLE {{rows}}"
-        rows.sparkSession.sql(statement, args=values, rows=rows)
-        self.refresh_after(rows)
-
-    def refresh_after(self, written: DataFrame) -> None:
-        """A micro-batch belongs to a copy of the session, whose writes the original does not notice."""
-        if written.sparkSession is not self.spark:
+    def _insert(self, verb: str, rows: DataFrame, mode: str = "static", partition: str = "", **values: Any) -> None:
+        # Writes that share an attempt id share a work folder, and would commit the files that a killed one left there.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{1 + secrets.randbelow(2**30)}'"
+        statement = f"INSERT {verb} {self.name} WITH (partitionOverwriteMode = '{mode}', {attempt}) {partition}"
+        rows.sparkSession.sql(statement + " TABLE {rows}", args=values, rows=rows)
+        # A micro-batch belongs to a copy of the session, whose writes the original does not notice.
+        if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
 
@@ -78,6 +81,9 @@ class TransactionalTable(FileTable):
     def find_partitions(self) -> None:
         pass
 
+    def append(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).append()
+
     def overwrite_all(self, rows: DataFrame) -> None:
         rows.writeTo(self.name).overwrite(F.lit(True))
 
@@ -100,14 +106,21 @@ class Staging:
         self._spark = spark
         self._schema = schema
         self._stem = stem
+        self._in_use: str | None = None
 
     def fill(self, rows: DataFrame) -> str:
-        """Drop any table that a stopped run left, and store ``rows`` in a fresh one. Returns its name."""
+        """Drop any earlier table, and store ``rows`` in a fresh one. Returns its name."""
         self.drop()
-        name = unique_name(f"{self._schema}.{self._stem}")
-        rows.write.saveAsTable(name, "parquet")
-        return name
+        self._in_use = unique_name(self._stem).lower()
+        rows.write.saveAsTable(f"{self._schema}.{self._in_use}", "parquet")
+        return f"{self._schema}.{self._in_use}"
 
     def drop(self) -> None:
+        self._in_use = None
+        self.drop_leftovers()
+
+    def drop_leftovers(self) -> None:
+        """Drop the tables of stopped runs, but not the one in use."""
         for table in self._spark.sql(f"SHOW TABLES IN {self._schema} LIKE '{self._stem}_*'").collect():
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._schema}.{table.tableName}")
+            if table.tableName != self._in_use:
+                self._spark.sql(f"DROP TABLE IF EXISTS {self._schema}.{table.tableName}")

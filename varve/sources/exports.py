@@ -43,7 +43,7 @@ def stream_lines(spark: SparkSession, landing: str, line_end: str = "\n") -> Dat
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read lines strictly as ``schema``, skipping headers. Nothing is trimmed, and empty fields are null.
 
-    Returns FILE_NAME, the typed columns and ``reason``. A line that cannot be read has a reason, and
+    Returns FILE_NAME, the typed columns and REASON. A line that cannot be read has a reason, and
     keeps its LINE_TEXT.
     """
     line = F.col(LINE_TEXT)
@@ -59,5 +59,5 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         "bad_layout": F.col("_fields").isNull(),
         **{f"bad_{name}": text.isNotNull() & F.col(name).isNull() for name, text in texts.items()},
     }
-    judged = typed.withColumn(REASON, first_label(faults))
-    return judged.select(FILE_NAME, *schema.names, REASON, F.when(F.col(REASON).isNotNull(), line).alias(LINE_TEXT))
+    checked = typed.withColumn(REASON, first_label(faults))
+    return checked.select(FILE_NAME, *schema.names, REASON, F.when(F.col(REASON).isNotNull(), line).alias(LINE_TEXT))

@@ -14,7 +14,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ class Lake:
     schema: str = "lake"
     table_format: str = "parquet"
 
+    takes_parallel_loads: ClassVar[bool] = True
+
     @classmethod
     def scratch(cls, spark: SparkSession, table_format: str = "parquet") -> "Lake":
         """An empty lake in the cluster's shared scratch folder."""
@@ -95,8 +97,10 @@ class LakeTable(Table):
     def append(self, rows: DataFrame) -> None:
         self.recover()
         if self.exists():
-            self._laid_out(self._conformed(rows)).write.insertInto(self.name)
-            self._catalog.refresh_after(rows)
+            rows = self._laid_out(self._conformed(rows))
+            self.journal.put("pending", {"append": True})
+            self._catalog.append(rows)
+            self._mark_done(())
         else:
             self._create_from(self._laid_out(rows), ())
 
@@ -156,11 +160,20 @@ class LakeTable(Table):
         if change is None:
             return []
         log.warning("%s: settling a change that was stopped midway", self.name)
-        if change["staging"] is None:
-            self._forget_first_write(change["load_ids"])
-            return []
-        self._finish(**change)
-        return change["load_ids"]
+        self.lake.create_schema()
+        self._frozen_batch.drop_leftovers()
+        match change:
+            case {"publish": details}:
+                self._finish(**details)
+                return details["load_ids"]
+            case {"create": load_ids}:
+                self._forget_first_write(load_ids)
+            case {"append": _}:
+                # Its files may have reached new partitions that the catalog has not heard of.
+                if self.exists() and self.partitioning:
+                    self._catalog.find_partitions()
+                self._mark_done(())
+        return []
 
     def publish(self, staged: DataFrame, filled: list | None, emptied: list | None) -> None:
         """Step 3: overwrite the ``filled`` partitions and drop the ``emptied`` ones; with None, the whole table."""
@@ -196,7 +209,7 @@ class LakeTable(Table):
             raise InvalidTarget(f"{self.location} holds files that are not those of {self.name}")
         partition_column = self.partitioning and self.partitioning.column
         self.lake.create_schema()
-        self.journal.put("pending", {"staging": None, "load_ids": list(load_ids)})
+        self.journal.put("pending", {"create": list(load_ids)})
         self._catalog.declare(rows.schema, partition_column, self.location)
         self._catalog.overwrite_all(rows.select(*self.spark.table(self.name).columns))
         self.journal.put("layout", {"schema": rows.schema.jsonValue(), "partition_column": partition_column})
@@ -223,7 +236,7 @@ class LakeTable(Table):
             filled, emptied = list(reached), list(partitions - reached)
         location = describe(self.spark, staging)["location"]
         change = {"staging": location, "filled": filled, "emptied": emptied, "load_ids": list(load_ids)}
-        self.journal.put("pending", change)
+        self.journal.put("pending", {"publish": change})
         self._finish(**change)
 
     def _finish(self, staging: str, filled: list | None, emptied: list | None, load_ids: Sequence[str]) -> None:

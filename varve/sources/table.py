@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from typing import Any, Literal, Protocol
+from typing import Any, ClassVar, Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ class Journal(Protocol):
 class Store(Protocol):
     """A schema that holds target tables."""
 
+    takes_parallel_loads: ClassVar[bool]
+
     def table(self, name: str, partitioning: Partitioning | None = None) -> "Table": ...
 
     def beside(self, suffix: str) -> "Store": ...
@@ -88,7 +90,10 @@ class Table(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones, creating the table if needed."""
+        """Add rows without rewriting the stored ones, creating the table if needed.
+
+        On plain files, a stop at the very end of the write can leave only some of the rows added.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:

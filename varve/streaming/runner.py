@@ -26,7 +26,7 @@ class TableSink:
         if not self.target.has_loaded(load_id):
             self.apply(rows, load_id)
 
-    def start(self, stream: DataFrame, every: str | None = None, output_mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, such as '5 minutes'; without it, stop once all input is in.
 
         Progress is saved with the table's journal, because batch ids mean something only to both together.
@@ -34,7 +34,6 @@ class TableSink:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(self)
-            .outputMode(output_mode)
             .option("checkpointLocation", f"{self.target.journal_location}/stream")
             .trigger(**trigger)
             .start()
