@@ -135,6 +135,17 @@ def test_rows_of_a_stopped_append_do_not_stay_hidden(spark, lake, table, monkeyp
     assert bag(table.read()) == bag([*ROWS, (5, day("11-05"))])
 
 
+def test_staged_files_are_removed_only_by_the_process_that_made_them(spark, lake, table):
+    staging = Path(urlparse(lake.location).path) / "_staging"
+    rows, foreign = frame(spark, COLUMNS, *BATCH), "items__batch_0123456789abcdef"
+    rows.write.saveAsTable(f"{lake.schema}.{foreign}", path=str(staging / foreign))
+    lake.table("items__batch_notes").overwrite(rows)
+
+    table.delete_insert(rows, ["id"])
+    assert table_names(lake) == {"items", "items__batch_notes"}
+    assert [path.name for path in staging.iterdir()] == [foreign]
+
+
 def test_a_view_is_not_a_target(spark, lake):
     lake.create_schema()
     spark.sql(f"CREATE VIEW {lake.schema}.items AS SELECT 1 AS id")

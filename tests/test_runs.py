@@ -105,10 +105,21 @@ def test_retrying_a_stopped_day_adds_null_ids_once(spark, sources, lake, monkeyp
     assert amounts(load) == {(1, 11): 1, (None, 5): 1}
 
 
+def test_a_full_refresh_is_not_mistaken_for_the_retry_of_a_stopped_day(spark, sources, lake, monkeypatch):
+    load, source = staged_transactions(lake), sources.read("raw_transactions")
+    load.run(deliveries(spark, (7, 70, "11-03")), "2024-11-03")
+    stop_while_publishing(monkeypatch, "staged_transactions")
+    with pytest.raises(InterruptedError):
+        load.run(source, "2024-11-04")
+    load.run(source, "2024-11-04", full_refresh=True)
+    assert amounts(load) == bag(source, "transaction_id", "amount")
+
+
 def test_catching_up_starts_after_the_last_day_done(spark, store):
     load, early = staged_transactions(store), [(1, 10, "10-29"), (None, 1, "10-29"), (2, 20, "10-30")]
     load.backfill(deliveries(spark, *early))
     source = deliveries(spark, *early, (1, 11, "10-31"), (None, 2, "10-31"), (1, 12, "11-02"), (1, 13, "11-03"))
+    assert load.catch_up(source, through="2024-10-30") == []
     assert load.catch_up(source) == [day("10-31"), day("11-02"), day("11-03")]
     assert load.catch_up(source) == []
     assert amounts(load) == bag([(1, 13), (2, 20), (None, 1), (None, 2)])

@@ -4,8 +4,8 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -61,7 +61,7 @@ def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespa
 def _catch_up(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Load the transactions of all days since the last one done."""
     load = staged_transactions(settings.store(spark, options.target))
-    _report(loaded_days=load.catch_up(settings.sources(spark).read("raw_transactions")))
+    _report(loaded_days=load.catch_up(settings.sources(spark).read("raw_transactions"), options.through))
 
 
 def _check(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
@@ -108,31 +108,46 @@ def _report(**values) -> None:
     print(json.dumps(values, default=str))
 
 
+def _explained(parse: Callable) -> Callable:
+    """Let argparse show why ``parse`` refused a value."""
+
+    def parse_argument(text: str):
+        try:
+            return parse(text)
+        except ValueError as refusal:
+            raise argparse.ArgumentTypeError(refusal) from refusal
+
+    return parse_argument
+
+
 def _parser() -> argparse.ArgumentParser:
     configured, targeted, selective, timed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     configured.add_argument("--settings", default="settings.toml", help="TOML file that names sources and stores")
     targeted.add_argument("--target", help="store to write to, instead of the one that the settings name")
     selective.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=list(JOB_NAMES))
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    timed.add_argument("--run-time", type=as_time, default=now, help="yyyy-MM-dd HH:mm:ss; by default now, in UTC")
+    timed.add_argument("--run-time", type=_explained(as_time), default=now, help="yyyy-MM-dd HH:mm:ss; else now (UTC)")
 
     parser = argparse.ArgumentParser(prog="varve", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
         added.set_defaults(command=command)
         return added
 
     run = add("run", _run, configured, targeted, selective, timed)
-    run.add_argument("business_date", type=as_date, help="yyyy-MM-dd")
+    run.add_argument("business_date", type=_explained(as_date), help="yyyy-MM-dd")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the staged transactions from all rows")
     run.add_argument("--rerun", action="store_true", help="apply the date even if it is done")
 
     add("backfill", _backfill, configured, targeted, selective)
-    add("catch-up", _catch_up, configured, targeted)
     add("check", _check, configured)
 
+    catch_up = add("catch-up", _catch_up, configured, targeted)
+    yesterday = now.date() - timedelta(days=1)
+    catch_up.add_argument("--through", type=_explained(as_date), default=yesterday, help="last day; else yesterday")
+
     copy = add("copy", _copy, configured, targeted)
     copy.add_argument("source")
     copy.add_argument("table", nargs="?", help="by default the source's name")

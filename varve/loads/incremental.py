@@ -41,7 +41,7 @@ class IncrementalLoad:
         """
         day = as_date(business_date)
         load_id = load_id or day.isoformat()
-        if load_id in self.target.recover():
+        if load_id in self.target.recover() and not full_refresh:
             return
         if full_refresh or not self.target.exists():
             self.target.overwrite(self._shaped(source), [load_id])
@@ -55,15 +55,20 @@ class IncrementalLoad:
         rows = self._shaped(latest_batch(source, self.key, load_day))
         self.target.overwrite(rows, [last_day.isoformat()] if last_day else [])
 
-    def catch_up(self, source: DataFrame) -> list[date]:
+    def catch_up(self, source: DataFrame, through: date | str | None = None) -> list[date]:
         """Apply, in date order, the load days after the latest one that is done, and return them.
 
-        Earlier days are left alone even if they were skipped, since loading them now would undo newer
-        corrections. Each calendar month is one change to the target: its partitions are rewritten once
-        instead of thirty times, and a stop loses a month's work at most.
+        A day that is done is not looked at again, so if rows are still arriving, name the last complete day
+        in ``through``. Skipped days before the latest one are left alone, since loading them now would undo
+        newer corrections.
+
+        Each calendar month is one change to the target: its partitions are rewritten once instead of thirty
+        times, and a stop loses a month's work at most.
         """
         self.target.create(self.schema)
         load_day = F.to_date(self.loaded_at)
+        if through is not None:
+            source = source.where(load_day <= as_date(through))
         newest_first = sorted((row[0] for row in source.select(load_day).dropna().distinct().collect()), reverse=True)
         due = sorted(takewhile(lambda day: not self.target.has_loaded(day.isoformat()), newest_first))
         for _, group in groupby(due, key=lambda day: (day.year, day.month)):

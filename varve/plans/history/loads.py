@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import as_date
 from varve.jobs import account_feed, account_history
-from varve.loads.history import HistoryLoad
 from varve.loads.quarantine import set_aside
 from varve.operators import history
 from varve.operators.rows import greatest
@@ -73,7 +72,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same kind of history on orders: each customer's latest order, as it stood on every day."""
     spec = Versioning("o_custkey", "ordered_on")
     orders = Sources(spark, data_dir).read("orders").withColumn("ordered_on", F.to_date("o_orderdate"))
-    target = HistoryLoad.into(Lake.scratch(spark), "customer_order_history", spec).target
+    target = Lake.scratch(spark).table("customer_order_history")
     dated = set_aside(require_values(orders, spec.version_key), target, "backfill")
     target.overwrite(history.backfill(greatest(dated, spec.version_key, ["o_orderkey"]), spec))
     details = ("o_orderkey", "o_orderstatus", "o_totalprice", "o_orderpriority")

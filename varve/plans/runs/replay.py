@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import parse_date, time_literal
 from varve.functions.nulls import not_null
-from varve.jobs import ACCOUNT, LOADED_AT, TRANSACTION_KEY, account_history, account_snapshot, staged_transactions
+from varve.jobs import ACCOUNT, LOADED_AT, TRANSACTION_KEY, staged_transactions
+from varve.loads.snapshot import snapshot_schema
 from varve.operators import history
 from varve.operators.incremental import latest_batch
 from varve.operators.joins import skew_join
@@ -22,40 +23,44 @@ from varve.sources.table import Table
 log = logging.getLogger(__name__)
 
 
-def stage_transactions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged table after all logged runs, with the run that wrote each row.
-
-    Nothing before the last full load matters. From there on, each id keeps the rows of the last run that saw it.
-    """
-    sources, target = Sources(spark, data_dir), staged_transactions(Lake.scratch(spark)).target
-    feed, runs = sources.read("raw_transactions"), valid_runs(sources, "transactions", target)
+def replayed_transactions(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Nothing before the last full load matters. From there on, each id keeps the rows of the last run that saw it."""
     run = F.struct("run_id", "run_ts")
     full_load = runs.agg(F.coalesce(F.max(F.when(F.col("full_refresh"), run)), F.min(run))).first()[0]
-
     written = batches_seen(feed, load_day(), runs)
     if full_load is not None:
         run_id, run_time = full_load
         everything = feed.where(_arrived_by(time_literal(run_time))).withColumn("run_id", F.lit(run_id))
         written = written.where(F.col("run_id") > run_id).unionByName(everything)
     kept = latest_batch(written, TRANSACTION_KEY, F.col("run_id"), keys_like=feed)
-    staged = [F.col(column.name).cast(column.dataType) for column in STAGED_TRANSACTIONS]
-    target.overwrite(kept.select(*staged, "run_id"))
+    return kept.select(*[F.col(column.name).cast(column.dataType) for column in STAGED_TRANSACTIONS], "run_id")
+
+
+def stage_transactions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged table after all logged runs, with the run that wrote each row."""
+    sources, target = Sources(spark, data_dir), staged_transactions(Lake.scratch(spark)).target
+    runs = valid_runs(sources, "transactions", target)
+    target.overwrite(replayed_transactions(sources.read("raw_transactions"), runs))
     return target.read().select(*STAGED_TRANSACTIONS.names, "run_id")
 
 
+def replayed_history(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """A run adds a version exactly if it is later than all that the account's earlier runs accepted."""
+    seen = batches_seen(feed.where(not_null("account_id")), F.col("start_date"), runs)
+    batches = reject_conflicts(seen.select(*ACCOUNT_VERSIONS.names, "run_id"), ["account_id", "run_id"]).accepted
+    return history.backfill(history.advancing(batches, ACCOUNT, "run_id"), ACCOUNT)
+
+
 def account_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all logged runs, which miss versions that came too late and ignore stale reruns."""
-    sources, target = Sources(spark, data_dir), account_history(Lake.scratch(spark)).target
-    feed = sources.read("raw_accounts").where(not_null("account_id"))
-    seen = batches_seen(feed, F.col("start_date"), valid_runs(sources, "history", target))
-    batches = reject_conflicts(seen.select(*ACCOUNT_VERSIONS.names, "run_id"), ["account_id", "run_id"]).accepted
-    target.overwrite(history.backfill(history.advancing(batches, ACCOUNT, "run_id"), ACCOUNT))
+    sources, target = Sources(spark, data_dir), Lake.scratch(spark).table("account_history")
+    target.overwrite(replayed_history(sources.read("raw_accounts"), valid_runs(sources, "history", target)))
     return target.read().select("account_id", *HOLDER_FIELDS, "valid_from", "valid_to", "run_id")
 
 
 def account_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's ranges after all logged runs, among them runs on an empty extract and days out of order."""
-    sources, target = Sources(spark, data_dir), account_snapshot(Lake.scratch(spark)).target
+    sources, target = Sources(spark, data_dir), snapshot_schema(Lake.scratch(spark)).table("account_snapshot")
     runs = valid_runs(sources, "snapshot", target)
     seen = batches_seen(sources.read("account_extracts"), load_day(), runs)
     target.overwrite(replay_runs(seen, runs, ACCOUNT, "run_id", "run_ts"))

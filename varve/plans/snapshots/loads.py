@@ -9,7 +9,7 @@ from varve.functions.dates import as_date
 from varve.functions.money import TOTAL_TYPE
 from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, TRANSACTION_KEY, account_snapshot
 from varve.loads.quarantine import set_aside
-from varve.loads.snapshot import snapshot_table
+from varve.loads.snapshot import snapshot_schema
 from varve.operators import snapshot
 from varve.operators.rows import greatest, least, on_day
 from varve.operators.screening import require_values
@@ -54,7 +54,7 @@ def account_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account history with several changes a day. A flagged edit ends a version; a repeated time never overwrites."""
     spec = Versioning("account_id", "start_time")
-    target = snapshot_table(Lake.scratch(spark), "account_records", spec)
+    target = snapshot_schema(Lake.scratch(spark)).table("account_records")
     records = Sources(spark, data_dir).read("account_records")
     usable = set_aside(require_values(records, spec.version_key), target, "backfill")
     target.overwrite(snapshot.from_edits(least(usable, spec.version_key, [LOADED_AT]), spec, is_deleted()))
@@ -79,7 +79,7 @@ def numbered_versions(deliveries: DataFrame) -> DataFrame:
 
 def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every correction and soft delete of a transaction as a version; the staged table forgets them."""
-    target = snapshot_table(Lake.scratch(spark), "transaction_versions", TRANSACTION)
+    target = snapshot_schema(Lake.scratch(spark)).table("transaction_versions")
     feed = Sources(spark, data_dir).read("raw_transactions")
     target.overwrite(numbered_versions(set_aside(require_values(feed, TRANSACTION.version_key), target, "backfill")))
     return target.read()

@@ -16,6 +16,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# The pattern of what ``unique_name`` adds to a label.
+UNIQUE_ENDING = "_[0-9a-f]{16}"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""

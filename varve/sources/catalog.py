@@ -1,6 +1,5 @@
-"""The catalog statements behind lake tables. Files are only ever replaced or dropped by Spark, as table content."""
+"""The catalog statements behind lake tables."""
 
-import json
 import secrets
 from collections.abc import Collection
 from typing import Any
@@ -9,13 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.session import unique_name
-
-
-def describe(spark: SparkSession, name: str) -> dict:
-    """What the catalog knows of a table or view, such as its ``type``, ``location`` and ``partition_columns``."""
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
-
 
 def is_one_of(column: str, values: Collection) -> Column:
     """Like ``isin``, but None matches null."""
@@ -97,30 +89,3 @@ class TransactionalTable(FileTable):
 def catalog_table(spark: SparkSession, name: str, table_format: str) -> FileTable:
     kind = TransactionalTable if table_format in ("delta", "iceberg") else FileTable
     return kind(spark, name, table_format)
-
-
-class Staging:
-    """Managed tables named ``stem`` plus a unique ending, of which one is in use at a time."""
-
-    def __init__(self, spark: SparkSession, schema: str, stem: str):
-        self._spark = spark
-        self._schema = schema
-        self._stem = stem
-        self._in_use: str | None = None
-
-    def fill(self, rows: DataFrame) -> str:
-        """Drop any earlier table, and store ``rows`` in a fresh one. Returns its name."""
-        self.drop()
-        self._in_use = unique_name(self._stem).lower()
-        rows.write.saveAsTable(f"{self._schema}.{self._in_use}", "parquet")
-        return f"{self._schema}.{self._in_use}"
-
-    def drop(self) -> None:
-        self._in_use = None
-        self.drop_leftovers()
-
-    def drop_leftovers(self) -> None:
-        """Drop the tables of stopped runs, but not the one in use."""
-        for table in self._spark.sql(f"SHOW TABLES IN {self._schema} LIKE '{self._stem}_*'").collect():
-            if table.tableName != self._in_use:
-                self._spark.sql(f"DROP TABLE IF EXISTS {self._schema}.{table.tableName}")

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. It is created when the first file is written."""
+    """A folder on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -15,6 +15,12 @@ class Folder:
         """The location in full, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """What the folder holds directly; nothing if it is absent."""
         if not self._files.exists(self._path):

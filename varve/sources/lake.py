@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from varve.errors import InvalidTarget
 from varve.operators.joins import with_keys, within_key_range, without_keys
 from varve.session import scratch_folder, unique_name
-from varve.sources.catalog import Staging, catalog_table, describe, is_one_of
+from varve.sources.catalog import catalog_table, is_one_of
 from varve.sources.files import Folder
 from varve.sources.journal import FileJournal
 from varve.sources.schemas import conform
+from varve.sources.staging import Staging
 from varve.sources.table import Partitioning, Rework, Table, checked_name
 
 log = logging.getLogger(__name__)
@@ -77,8 +78,8 @@ class LakeTable(Table):
         self.journal_location = f"{lake.location}/_journal/{name}"
         self.journal = FileJournal(Folder(self.spark, self.journal_location))
         self._catalog = catalog_table(self.spark, self.name, checked_name(lake.table_format))
-        self._frozen_batch = Staging(self.spark, lake.schema, f"{name}__batch")
-        self._next_content = Staging(self.spark, lake.schema, f"{name}__next")
+        self._frozen_batch = Staging(self.spark, lake.schema, f"{name}__batch", f"{lake.location}/_staging")
+        self._next_content = Staging(self.spark, lake.schema, f"{name}__next", f"{lake.location}/_staging")
         self._is_checked = False
 
     def exists(self) -> bool:
@@ -145,7 +146,7 @@ class LakeTable(Table):
     def freeze(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in a staging table, which lasts until the next batch is frozen."""
         self.lake.create_schema()
-        return self.spark.table(self._frozen_batch.fill(rows))
+        return self._frozen_batch.fill(rows)
 
     @contextmanager
     def frozen(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -205,11 +206,13 @@ class LakeTable(Table):
 
     def _create_from(self, rows: DataFrame, load_ids: Sequence[str]) -> None:
         """Write a new table without staging: nothing is overwritten but an unfinished attempt at the same."""
-        if Folder(self.spark, self.location).names() and self.journal.get("abandoned") is None:
+        folder = Folder(self.spark, self.location)
+        if folder.names() and self.journal.get("abandoned") is None:
             raise InvalidTarget(f"{self.location} holds files that are not those of {self.name}")
         partition_column = self.partitioning and self.partitioning.column
         self.lake.create_schema()
         self.journal.put("pending", {"create": list(load_ids)})
+        folder.create()
         self._catalog.declare(rows.schema, partition_column, self.location)
         self._catalog.overwrite_all(rows.select(*self.spark.table(self.name).columns))
         self.journal.put("layout", {"schema": rows.schema.jsonValue(), "partition_column": partition_column})
@@ -227,14 +230,14 @@ class LakeTable(Table):
 
     def _replace(self, partitions: set | None, rows: DataFrame, load_ids: Sequence[str]) -> None:
         """Let ``rows`` replace ``partitions``, or everything if None. Other partitions only gain rows."""
-        staging = self._next_content.fill(self._laid_out(rows))
+        staged = self._next_content.fill(self._laid_out(rows))
         filled = emptied = None
         if partitions is not None:
-            reached = self._partitions_of(self.spark.table(staging))
+            reached = self._partitions_of(staged)
             if gaining := reached - partitions:
-                self._stored(gaining).write.insertInto(staging)
+                self._next_content.add(self._stored(gaining))
             filled, emptied = list(reached), list(partitions - reached)
-        location = describe(self.spark, staging)["location"]
+        location = self._next_content.location
         change = {"staging": location, "filled": filled, "emptied": emptied, "load_ids": list(load_ids)}
         self.journal.put("pending", {"publish": change})
         self._finish(**change)

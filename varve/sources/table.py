@@ -112,7 +112,10 @@ class Table(ABC):
 
     @abstractmethod
     def rewrite_keys(self, keys: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
-        """Replace the rows that match a row of ``keys`` in all its columns. Null matches nothing."""
+        """Replace the rows that match a row of ``keys`` in all its columns. Null matches nothing.
+
+        ``keys`` is read more than once, so freeze it first if its source can change.
+        """
 
     @abstractmethod
     def frozen(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
