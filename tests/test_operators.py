@@ -3,9 +3,11 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, day, frame
+from varve.operators import sequences
 from varve.operators import rows as row_operators
 from varve.operators.calendar import as_of, fill_days, next_after
 from varve.operators.components import linked_groups
@@ -97,7 +99,10 @@ def test_values_that_only_swap_places_are_a_conflict(spark):
     assert bag(screened.rejected) == bag([(1, "x", None, "conflict"), (1, None, "x", "conflict")])
 
 
-def test_neighbours_equal_sorting_each_key(spark):
+@pytest.mark.parametrize("hot_keys", [[], [1]], ids=["plain", "minute_by_minute"])
+def test_neighbours_equal_sorting_each_key(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(sequences, "can_broadcast", lambda rows: False)
+    monkeypatch.setattr(sequences, "hot_key_hashes", lambda rows, key: hot_keys)
     dice, start = random.Random(4), at("11-03 23:55")
     edits = {(dice.choice([1, 1, 1, 2]), start + timedelta(seconds=dice.randrange(900))) for _ in range(120)}
     edits |= {(3, start), (1, start - timedelta(days=30_000))}

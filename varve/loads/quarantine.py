@@ -14,5 +14,6 @@ def quarantine_of(target: Table) -> Table:
 
 def set_aside(screened: Screened, target: Table, load_id: str) -> DataFrame:
     """Store the rejected rows, in place of those of an earlier try at this load, and return the accepted ones."""
-    quarantine_of(target).put_slice(LOAD_ID, load_id, screened.rejected)
+    # Without rebalancing, every task that met a bad row would leave a tiny file.
+    quarantine_of(target).put_slice(LOAD_ID, load_id, screened.rejected.hint("rebalance"))
     return screened.accepted

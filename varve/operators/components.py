@@ -15,10 +15,10 @@ from varve.session import materialize
 
 def linked_groups(holdings: DataFrame, entity: str, value: str) -> DataFrame:
     """One row per entity, with ``group_id``, the least entity of its group, and ``group_size``. Null links nothing."""
-    held = holdings.select(entity, value).where(not_null(entity, value)).distinct()
     # Linking each holder of a value to the least one needs a link per holder, not one per pair.
-    hubs = held.groupBy(value).agg(F.min(entity).alias("low"), F.count("*").alias("_holders")).where("_holders > 1")
-    spokes = lookup(held, hubs, [value], keys_like=holdings).select(F.col(entity).alias("high"), "low")
+    spans = holdings.where(not_null(value)).groupBy(value).agg(F.min(entity).alias("low"), F.max(entity).alias("_top"))
+    hubs = spans.where("low < _top").drop("_top")
+    spokes = lookup(holdings, hubs, [value]).select(F.col(entity).alias("high"), "low")
 
     links = materialize(spokes.where("high > low").distinct(), "links")
     while not _only_stars(links):

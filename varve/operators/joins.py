@@ -5,11 +5,11 @@ Where the left side has few rows per key, a plain ``join`` is the better choice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from varve.session import can_broadcast, shuffle_tasks
+from varve.session import can_broadcast, materialize, shuffle_tasks
 
 SAMPLE_SHARE = 0.001
 HOT_KEY_ROWS = 20_000
@@ -20,27 +20,20 @@ SALTED_KEYS = 200
 def skew_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join that spreads the hot keys of ``left``. Null keys match nothing.
+    """An inner, left, semi or anti equi-join that never sends a hot key of ``left`` to one task.
 
-    If a side is small enough for Spark to broadcast, nothing more is needed. Otherwise a sample finds the
-    hot keys; their rows are dealt out over all tasks, and their partners are copied to each. Adaptive
-    execution alone would miss groups of copies, because it goes by compressed size. The sample affects
-    only where rows meet, never the result. It is taken at once, from ``keys_like`` if that is a cheaper
-    table with about the same keys as ``left``.
+    If neither side is known to be small, this does some work at once. ``right`` is stored to learn its true
+    size, which often lets Spark broadcast it and leave ``left`` unshuffled. Failing that, hot keys are
+    salted; adaptive execution alone would miss groups of copies, because it goes by compressed size.
+    ``keys_like`` may name a cheaper table to size and sample, with about the same keys as ``left``.
     """
-    key_hash = F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in left.select(*key).schema])
-    sampled = left if keys_like is None else keys_like
-    hot_hashes = [] if can_broadcast(sampled) or can_broadcast(right) else _hot_values(sampled, key_hash)
-
-    # Even unsalted, the extra join column gives both sides a shuffle of their own, without which
-    # adaptive execution cannot split a partition.
-    left_salt = right_salt = key_hash
-    if hot_hashes:
-        is_hot, tasks = key_hash.isin(hot_hashes), shuffle_tasks(left.sparkSession)
-        left_salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-        right_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-    joined = left.withColumn("_salt", left_salt).join(right.withColumn("_salt", right_salt), [*key, "_salt"], how)
-    return joined.select(*left.columns, *[name for name in joined.columns if name not in (*left.columns, "_salt")])
+    sampled, hot_hashes = left if keys_like is None else keys_like, []
+    if not can_broadcast(sampled) and not can_broadcast(right):
+        right = materialize(right, "join_side")
+        if not can_broadcast(right):
+            hot_hashes = hot_key_hashes(sampled, key)
+    joined = _salted_join(left, right, key, how, hot_hashes) if hot_hashes else left.join(right, [*key], how)
+    return joined.select(*left.columns, *[name for name in joined.columns if name not in left.columns])
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], *, keys_like: DataFrame | None = None) -> DataFrame:
@@ -58,6 +51,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``with_keys`` and ``without_keys`` together, sizing and sampling the sides only once."""
+    marked = lookup(rows, keys.distinct().withColumn("_matched", F.lit(True)), keys.columns)
+    return marked.where(F.isnotnull("_matched")).drop("_matched"), marked.where(F.isnull("_matched")).drop("_matched")
+
+
 def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Narrow ``rows`` to the range that each integer column of ``keys`` spans, which loses no match.
 
@@ -72,7 +71,20 @@ def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.select(value.alias("value")).sample(SAMPLE_SHARE, seed=0).groupBy("value").count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).limit(SALTED_KEYS)
-    return [row.value for row in hottest.collect()]
+def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the keys that a sample finds most often. They decide where rows meet, never a result."""
+    sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(SAMPLE_SHARE, seed=0)
+    hot = sample.groupBy("key_hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
+    return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()]
+
+
+def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot_hashes: list[int]) -> DataFrame:
+    """Deal the rows of hot keys out over all tasks, and copy their partners to each.
+
+    The salt is a row's input partition. Unlike a random number, that is the same when a lost task runs again.
+    """
+    key_hash = F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in left.select(*key).schema])
+    is_hot, tasks = key_hash.isin(hot_hashes), shuffle_tasks(left.sparkSession)
+    dealt = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")

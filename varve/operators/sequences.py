@@ -1,24 +1,37 @@
-"""Neighbours and positions along a key's timeline, for keys with any number of rows.
-
-A plain window would sort all rows of a key in one task. Here they are sorted minute by minute, and a
-second window links only the first and last row of each minute. Times must be distinct within a key,
-which bounds both: the one by the microseconds in a minute, the other by the minutes in the calendar.
-"""
+"""Neighbours and positions along a key's timeline, for keys with any number of rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.operators.joins import hot_key_hashes
+from varve.session import can_broadcast
+
 PREVIOUS, NEXT, POSITION = "_previous", "_next", "_position"
 
 
-def with_neighbours(rows: DataFrame, key: Sequence[str], time: str, carry: Sequence[str] = ()) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, key: Sequence[str], time: str, carry: Sequence[str] = (), *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add PREVIOUS and NEXT, structs of a neighbour's ``time`` and ``carry`` columns, and POSITION from 1.
 
+    Times must be distinct within a key. Hot keys are looked for at once, in ``keys_like`` if that is given.
+    """
+    seen, sampled = F.struct(time, *carry), rows if keys_like is None else keys_like
+    if not can_broadcast(sampled) and hot_key_hashes(sampled, key):
+        return _minute_by_minute(rows, key, time, seen)
+    in_order = Window.partitionBy(*key).orderBy(time)
+    links = {PREVIOUS: F.lag(seen), NEXT: F.lead(seen), POSITION: F.count("*")}
+    return rows.withColumns({name: link.over(in_order) for name, link in links.items()})
+
+
+def _minute_by_minute(rows: DataFrame, key: Sequence[str], time: str, seen: Column) -> DataFrame:
+    """Sort each minute of a key in a task of its own, then link only the minutes' first and last rows.
+
+    The one window is bounded by the microseconds in a minute, the other by the minutes in the calendar.
     POSITION costs a third shuffle, which Spark leaves out if the column is not used.
     """
-    seen = F.struct(time, *carry)
     minute = F.unix_date(F.to_date(time)).cast("bigint") * 1440 + F.hour(time) * 60 + F.minute(time)
     in_minute = Window.partitionBy(*key, "_minute").orderBy(time)
     local = rows.withColumn("_minute", minute).withColumns(

@@ -11,7 +11,7 @@ from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, TRANSACTION_KEY, account_sna
 from varve.loads.quarantine import set_aside
 from varve.loads.snapshot import snapshot_schema
 from varve.operators import snapshot
-from varve.operators.rows import greatest, least, on_day
+from varve.operators.rows import greatest, on_day
 from varve.operators.screening import require_values
 from varve.operators.sequences import NEXT, POSITION, PREVIOUS, with_neighbours
 from varve.operators.snapshot_replay import nightly_ranges
@@ -57,14 +57,14 @@ def snapshot_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     target = snapshot_schema(Lake.scratch(spark)).table("account_records")
     records = Sources(spark, data_dir).read("account_records")
     usable = set_aside(require_values(records, spec.version_key), target, "backfill")
-    target.overwrite(snapshot.from_edits(least(usable, spec.version_key, [LOADED_AT]), spec, is_deleted()))
+    target.overwrite(snapshot.from_edits(usable, spec, is_deleted(), tie_break=[LOADED_AT]))
     return target.read().select("account_id", *HOLDER_FIELDS, "valid_from", "valid_to", "scd_id")
 
 
 def numbered_versions(deliveries: DataFrame) -> DataFrame:
     """One version per transaction id and load time, with its number, its range and its change in amount."""
     versions = greatest(deliveries, TRANSACTION.version_key)
-    return with_neighbours(versions, TRANSACTION.key, LOADED_AT, carry=["amount"]).select(
+    return with_neighbours(versions, TRANSACTION.key, LOADED_AT, carry=["amount"], keys_like=deliveries).select(
         "transaction_id",
         F.col(POSITION).cast("int").alias("version_no"),
         "account_id",

@@ -60,9 +60,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage by writing ``rows`` to the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the Parquet copy can be read by column and tells the optimizer its true size.
+    Dictionaries and strong codecs could make a table that is too large to broadcast look tiny, so it has neither.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

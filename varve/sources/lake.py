@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import InvalidTarget
-from varve.operators.joins import with_keys, within_key_range, without_keys
-from varve.session import scratch_folder, unique_name
+from varve.operators.joins import split_by_keys, with_keys, within_key_range
+from varve.session import can_broadcast, materialize, scratch_folder, unique_name
 from varve.sources.catalog import catalog_table, is_one_of
 from varve.sources.files import Folder
 from varve.sources.journal import FileJournal
@@ -132,10 +132,10 @@ class LakeTable(Table):
 
     def rewrite_keys(self, keys: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         self.recover()
-        partitions = self._partitions_holding(keys)
+        partitions, keys = self._locate(keys)
         stored = self._read(partitions)
-        reworked = conform(rework(with_keys(stored, keys)), stored.schema, self.name)
-        self._replace(partitions, without_keys(stored, keys).unionByName(reworked), load_ids)
+        matched, others = split_by_keys(stored, keys)
+        self._replace(partitions, others.unionByName(conform(rework(matched), stored.schema, self.name)), load_ids)
 
     def rewrite_partitions(self, touched: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         """Replace all rows of the partitions that the rows of ``touched`` would fall into."""
@@ -262,10 +262,19 @@ class LakeTable(Table):
         stored = self._stored(partitions)
         return self.partitioning.hide_in(stored) if self.partitioning else stored
 
-    def _partitions_holding(self, keys: DataFrame) -> set | None:
+    def _locate(self, keys: DataFrame) -> tuple[set | None, DataFrame]:
+        """The partitions that hold any of ``keys``, and the keys to look for there.
+
+        Most keys of a large batch are new, so those that are really stored make a much smaller join side.
+        """
         if self.partitioning is None:
-            return None
-        return self._partitions_of(with_keys(within_key_range(self._stored(None), keys), keys))
+            return None, keys
+        found = with_keys(within_key_range(self._stored(None), keys), keys)
+        if not can_broadcast(keys):
+            columns = dict.fromkeys([*keys.columns, self.partitioning.column])
+            found = materialize(found.select(*columns).distinct(), "stored_keys")
+            keys = found.select(*keys.columns)
+        return self._partitions_of(found), keys
 
     def _partitions_of(self, rows: DataFrame) -> set | None:
         """The partitions that ``rows`` fall into: no more values than the catalog will list for the table."""
