@@ -40,7 +40,8 @@ def classify_runs(sources: Sources) -> DataFrame:
             "ok": F.lit(True),
         }
     )
-    return runs.join(first_runs, [*BATCH], "left").join(batch_sizes, "run_id", "left").select(
+    counted = runs.join(first_runs, [*BATCH], "left").join(batch_sizes, "run_id", "left")
+    return counted.select(
         "run_id",
         "job_name",
         F.col("batch_date").alias("business_date"),

@@ -2,13 +2,20 @@
 
 import secrets
 from collections.abc import Collection
-from typing import Any
+from itertools import takewhile
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+class Description(NamedTuple):
+    is_view: bool
+    table_format: str
+    partition_columns: list[str]
+
+
 def is_one_of(column: str, values: Collection) -> Column:
     """Like ``isin``, but None matches null."""
     listed = F.col(column).isin([value for value in values if value is not None])
@@ -32,8 +39,12 @@ class FileTable:
         statement = f"CREATE TABLE {self.name} ({columns}) USING {self.table_format} {layout} LOCATION :location"
         self.spark.sql(statement, args={"location": location})
 
-    def partition_columns(self) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+    def describe(self) -> Description:
+        lines = [row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()]
+        details, labels = dict(lines), [label for label, _ in lines]
+        # Partition columns are listed under a heading of their own, up to the next blank line.
+        listed = labels[labels.index("# col_name") + 1 :] if "# col_name" in labels else []
+        return Description(details.get("Type") == "VIEW", details.get("Provider", ""), list(takewhile(bool, listed)))
 
     def find_partitions(self) -> None:
         """List the partitions that lie in the table's location in the catalog."""

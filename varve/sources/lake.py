@@ -188,9 +188,12 @@ class LakeTable(Table):
 
     def _check_layout(self) -> None:
         """Overwriting some partitions of a table that is laid out otherwise would wipe out the rest."""
-        if self.spark.catalog.getTable(self.name).tableType == "VIEW":
+        found = self._catalog.describe()
+        if found.is_view:
             raise InvalidTarget(f"{self.name} is a view, not a table")
-        if self.partitioning and self._catalog.partition_columns() != [self.partitioning.column]:
+        if found.table_format.lower() != self.lake.table_format.lower():
+            raise InvalidTarget(f"{self.name} is stored as {found.table_format}, not {self.lake.table_format}")
+        if self.partitioning and found.partition_columns != [self.partitioning.column]:
             raise InvalidTarget(f"{self.name} is not partitioned by {self.partitioning.column}")
 
     def _declare_again(self) -> bool:

@@ -1,6 +1,6 @@
-"""Feeding a stream from a table, to build up its target before live data takes over."""
+"""Feeding a stream from a table, to see what a sink makes of past arrivals."""
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,20 @@ from varve.streaming.runner import TableSink
 def play_back(rows: DataFrame, loaded_at: str, sink: TableSink, deliveries: int = 3) -> None:
     """Land all ``rows`` in several deliveries of whole load days, oldest first, and stream each into ``sink``.
 
-    The stream stops after each delivery and resumes from its saved progress, so it never sees half of
-    one. Rows without a load time come with the last.
+    The stream stops after each delivery and resumes from its saved progress, so it never sees half of one.
     """
-    spark, day = rows.sparkSession, F.to_date(loaded_at)
-    landing = scratch_folder(spark, "landing")
+    landing = scratch_folder(rows.sparkSession, "landing")
+    for delivery in _split_by_load_day(rows, loaded_at, deliveries):
+        delivery.write.mode("append").parquet(landing)
+        sink.drain(rows.sparkSession.readStream.schema(rows.schema).parquet(landing))
+
+
+def _split_by_load_day(rows: DataFrame, loaded_at: str, parts: int) -> Iterator[DataFrame]:
+    """Equal spans of days. Rows without a load time come with the last."""
+    day = F.to_date(loaded_at)
     first, last = rows.agg(F.min(day), F.max(day)).first()
-    cuts = [first + (last - first) * step / deliveries for step in range(1, deliveries)] if first else []
-    for after, until in pairwise([None, *cuts, None]):
-        is_due = F.lit(True) if after is None else day > after
-        is_due = is_due | F.col(loaded_at).isNull() if until is None else is_due & (day <= until)
-        rows.where(is_due).write.mode("append").parquet(landing)
-        sink.drain(spark.readStream.schema(rows.schema).parquet(landing))
+    for step in range(1, parts if first else 1):
+        cut = first + (last - first) * step / parts
+        yield rows.where(day <= cut)
+        rows = rows.where((day > cut) | F.isnull(loaded_at))
+    yield rows
