@@ -147,6 +147,7 @@ def varve(spark, database, tmp_path, monkeypatch, capsys):
         raw_transactions = {{ store = "operations", table = "transactions" }}
         raw_accounts = {{ store = "operations", table = "accounts" }}
         account_extracts = {{ store = "operations", table = "accounts" }}
+        kept_so_far = {{ store = "operations", table = "account_history" }}
     """)
 
     def call(*arguments):
@@ -175,6 +176,18 @@ def test_seeding_checking_and_loading_from_the_command_line(varve):
     assert varve("check")[0] == RULES_BROKEN
 
 
+def test_a_history_that_was_kept_elsewhere_is_continued(varve):
+    varve("seed", "--accounts", "5", "--transactions", "1", "--run-time", "2024-11-12 12:00:00")
+    varve("run", "2024-10-13", "--jobs", "history", "--target", "operations")
+    assert varve("adopt", "snapshot", "kept_so_far") == (REFUSED, [])
+    assert varve("adopt", "history", "kept_so_far")[1][0]["rows"] == 5
+    assert varve("adopt", "history", "kept_so_far") == (REFUSED, [])
+
+    varve("seed", "--accounts", "2", "--transactions", "1", "--run-time", "2024-11-20 12:00:00")
+    [effect] = varve("run", "2024-10-21", "--jobs", "history")[1]
+    assert (effect["rows_added"], effect["rows_ended"], effect["target_rows"]) == (2, 2, 7)
+
+
 def test_unknown_stores_and_unset_variables_are_refused(varve, monkeypatch):
     assert varve("catch-up", "--target", "elsewhere") == (REFUSED, [])
     monkeypatch.delenv("TEST_DATABASE_URL")

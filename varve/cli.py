@@ -13,7 +13,7 @@ from varve.functions.dates import as_date, as_time
 from varve.jobs import account_feed, staged_transactions
 from varve.plans import all_plans
 from varve.plans.quality.checks import check_source, transaction_rules
-from varve.runs import JOB_NAMES, backfill_jobs, run_jobs
+from varve.runs import JOB_NAMES, adopt_table, backfill_jobs, run_jobs
 from varve.session import build_session
 from varve.settings import Settings
 from varve.sources.mock import mock_extract, mock_transactions
@@ -58,6 +58,13 @@ def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespa
     _report(backfilled=options.jobs)
 
 
+def _adopt(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Create a job's target from a table that was kept elsewhere."""
+    sources, store = settings.sources(spark), settings.store(spark, options.target)
+    table = adopt_table(sources, store, options.job, sources.read(options.source), column_prefix=settings.column_prefix)
+    _report(table=table.name, rows=table.read().count())
+
+
 def _catch_up(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Load the transactions of all days since the last one done."""
     load = staged_transactions(settings.store(spark, options.target))
@@ -144,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, configured, targeted, selective)
     add("check", _check, configured)
 
+    adopt = add("adopt", _adopt, configured, targeted)
+    adopt.add_argument("job", choices=JOB_NAMES)
+    adopt.add_argument("source", help="name of the source that holds the table so far")
+
     catch_up = add("catch-up", _catch_up, configured, targeted)
     yesterday = now.date() - timedelta(days=1)
     catch_up.add_argument("--through", type=_explained(as_date), default=yesterday, help="last day; else yesterday")

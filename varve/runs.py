@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.errors import InvalidTarget
 from varve.functions.dates import as_date, as_time
 from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, account_feed, account_history, account_snapshot, staged_transactions
-from varve.operators import history
+from varve.operators import history, snapshot
 from varve.operators.rows import on_day
 from varve.operators.versioning import Versioning
 from varve.session import side_by_side
 from varve.sources.registry import Sources
+from varve.sources.schemas import conform
 from varve.sources.table import Store, Table
 
 log = logging.getLogger(__name__)
@@ -53,6 +55,9 @@ class _Job(ABC):
     @abstractmethod
     def backfill(self) -> None: ...
 
+    @abstractmethod
+    def target_schema(self) -> StructType: ...
+
     @abstractmethod
     def is_live(self) -> Column:
         """Whether a stored row has not ended yet."""
@@ -101,6 +106,9 @@ class _Transactions(_Job):
     def backfill(self) -> None:
         self.load.backfill(self.source)
 
+    def target_schema(self) -> StructType:
+        return self.load.schema
+
     def is_live(self) -> Column:
         return F.lit(True)
 
@@ -122,6 +130,9 @@ class _History(_Job):
     def backfill(self) -> None:
         self.load.backfill(self.source)
 
+    def target_schema(self) -> StructType:
+        return history.opened(self.source, self.load.spec).schema
+
     def is_live(self) -> Column:
         return history.is_open(self.load.spec)
 
@@ -139,6 +150,9 @@ class _Snapshot(_Job):
     def backfill(self) -> None:
         self.load.backfill(self.source, runs_at=NIGHTLY)
 
+    def target_schema(self) -> StructType:
+        return snapshot.opened(self.source, self.load.spec).schema
+
     def is_live(self) -> Column:
         return F.col(self.load.spec.valid_to).isNull()
 
@@ -177,11 +191,25 @@ def backfill_jobs(
 ) -> None:
     """Create the named jobs' targets from all days of their sources. A target that exists is refused."""
     jobs = _checked_jobs(sources, store, job_names, column_prefix)
-    if existing := [job.target.name for job in jobs if job.target.exists()]:
-        raise InvalidTarget(f"a backfill would replace {existing}")
+    _require_new(jobs)
     side_by_side(sources.spark, lambda job: job.backfill(), jobs, _usable(threads, store))
 
 
+def adopt_table(sources: Sources, store: Store, job_name: str, rows: DataFrame, *, column_prefix: str = "") -> Table:
+    """Create a job's target from a table that was kept elsewhere, so that the job continues it."""
+    [job] = _checked_jobs(sources, store, [job_name], column_prefix)
+    _require_new([job])
+    job.target.overwrite(conform(rows, job.target_schema().toNullable(), job.target.name))
+    return job.target
+
+
+def _require_new(jobs: Sequence[_Job]) -> None:
+    for job in jobs:
+        job.target.recover()
+        if job.target.exists():
+            raise InvalidTarget(f"{job.target.name} exists already and would be replaced")
+
+
 def _usable(threads: int, store: Store) -> int:
     return threads if store.takes_parallel_loads else 1
 

@@ -109,13 +109,14 @@ def distinct_rows_sink(target: LakeTable) -> TableSink:
     """
 
     def apply(rows: DataFrame, load_id: str) -> None:
-        fresh = rows.distinct()
+        whole = F.struct(*rows.columns).alias("_row")
+        fresh = rows.select(whole).distinct()
         if target.exists():
-            whole = F.struct(*rows.columns).alias("_row")
-            stored = target.read_around(rows).select(whole)
-            fresh = fresh.select(whole).join(stored, "_row", "left_anti").select("_row.*")
+            # The first join can broadcast a small micro-batch, and so spare the stored rows a shuffle.
+            known = target.read_around(rows).select(whole).join(fresh, "_row", "left_semi")
+            fresh = fresh.join(known, "_row", "left_anti")
         # No load id is needed: a replay finds its rows stored, even if only some of them are.
-        target.append(fresh)
+        target.append(fresh.select("_row.*"))
 
     return TableSink(target, apply)
 
