@@ -44,7 +44,7 @@ def test_times_that_daylight_saving_skips_stay_where_they_are(spark):
 
 
 def test_seconds_between_goes_down_on_both_sides_of_zero(spark):
-    start = dates.time_literal(at("03-10 01:00"))
+    start = dates.literal(at("03-10 01:00"))
     lags = {at("03-10 04:00:00.9"): 10800, at("03-10 00:59:59.999999"): -1, at("03-10 01:00"): 0}
     assert_maps(spark, "timestamp_ntz", lambda end: dates.seconds_between(start, end), lags)
 

@@ -167,6 +167,8 @@ def test_a_table_with_another_layout_is_refused(spark, lake):
     lake.table("items").overwrite(frame(spark, COLUMNS, *ROWS))
     with pytest.raises(InvalidTarget, match="partitioned"):
         items(lake).delete_insert(frame(spark, COLUMNS, *BATCH), ["id"])
+    with pytest.raises(InvalidTarget, match="lies in"):
+        replace(lake, root=f"{lake.root}/trial").table("items").overwrite(frame(spark, COLUMNS, *BATCH))
     with pytest.raises(InvalidTarget, match="stored as parquet"):
         replace(lake, table_format="orc").table("items").append(frame(spark, COLUMNS, *BATCH))
     assert bag(lake.table("items").read()) == bag(ROWS)

@@ -67,6 +67,19 @@ def test_a_stream_that_fails_within_a_write_resumes(spark, awkward_dir, monkeypa
     assert failures
 
 
+@pytest.mark.parametrize("plan", [feeds.stream_account_balances, feeds.stream_distinct_deliveries])
+def test_a_running_stream_sees_what_its_earlier_micro_batches_wrote(spark, awkward_dir, tmp_path, monkeypatch, plan):
+    def deliver_without_stopping(rows, loaded_at, sink):
+        rows.repartition(3).write.parquet(str(tmp_path / "landing"))
+        arrivals = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+        query = sink.start(arrivals.parquet(str(tmp_path / "landing")))
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] == 2
+
+    monkeypatch.setattr(feeds, "play_back", deliver_without_stopping)
+    assert_plan_is_right(spark, plan, awkward_dir)
+
+
 def test_a_stream_refuses_hard_deletes(lake):
     with pytest.raises(ValueError, match="hard deletes"):
         sinks.snapshot_sink(account_snapshot(lake, hard_deletes=True))

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +38,11 @@ def as_time(value: datetime | str) -> datetime:
     raise ValueError(f"expected a time written yyyy-MM-dd HH:mm:ss without a zone, got {value!r}")
 
 
-def time_literal(value: datetime) -> Column:
-    """A zone-less literal. ``F.lit`` would read the value in the machine's time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def literal(value: Any) -> Column:
+    """Like ``F.lit``, which however reads times in the machine's zone and fails on years before 1000."""
+    if isinstance(value, date):
+        return F.lit(value.isoformat()).cast("timestamp_ntz" if isinstance(value, datetime) else "date")
+    return F.lit(value)
 
 
 def parse_date(text: Column) -> Column:

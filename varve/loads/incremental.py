@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.functions.dates import as_date
+from varve.functions.dates import as_date, literal
 from varve.loads.quarantine import LOAD_ID, set_aside
+from varve.operators.calendar import days_in
 from varve.operators.incremental import OUTCOME, latest_batch, merge_update, resolve_updates
 from varve.operators.joins import lookup, with_keys
 from varve.operators.rows import greatest, on_day
@@ -69,11 +70,12 @@ class IncrementalLoad:
         load_day = F.to_date(self.loaded_at)
         if through is not None:
             source = source.where(load_day <= as_date(through))
-        newest_first = sorted((row[0] for row in source.select(load_day).dropna().distinct().collect()), reverse=True)
+        newest_first = reversed(days_in(source, self.loaded_at))
         due = sorted(takewhile(lambda day: not self.target.has_loaded(day.isoformat()), newest_first))
         for _, group in groupby(due, key=lambda day: (day.year, day.month)):
             month = list(group)
-            batch = latest_batch(source.where(load_day.between(month[0], month[-1])), self.key, load_day)
+            rows = source.where(load_day.between(literal(month[0]), literal(month[-1])))
+            batch = latest_batch(rows, self.key, load_day)
             self.target.delete_insert(self._shaped(batch), self.key, [day.isoformat() for day in month])
         return due
 

@@ -1,6 +1,7 @@
 """Work on rows that are unique in key and day, so that the calendar bounds how many a key can have."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from varve.functions.nulls import not_null
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct days of a date or timestamp column, in order."""
+    return sorted(row[0] for row in rows.where(not_null(column)).select(F.to_date(column)).distinct().collect())
+
+
 def by_day(day: str, key: Sequence[str] = ()) -> WindowSpec:
     """The days of each key in order. Use it only on rows that are unique in key and day."""
     return Window.partitionBy(*key).orderBy(day)

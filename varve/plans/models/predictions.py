@@ -50,7 +50,10 @@ def predict_corrections(spark: SparkSession, data_dir: str, train_before: date |
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per id: its earliest row, that row's ``first_load_date``, and whether a correction followed."""
+    """One row per id: its earliest row, that row's ``first_load_date``, and whether a correction followed.
+
+    However many rows an id has, only one of them and its distinct load days are kept while aggregating.
+    """
     details = F.struct(LOADED_AT, "transaction_date", "amount", "transaction_type", "description", "start_time")
     is_corrected = F.exists("load_days", lambda later: F.datediff(later, load_day()).between(1, CORRECTION_DAYS))
     return (

@@ -91,6 +91,7 @@ def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     # The exact row count travels along as the count of a null item.
     with_row_count = F.array_append("top", F.struct(F.lit(None).alias("item"), F.col("rows").alias("count")))
     merged = partial.select(F.inline(with_row_count)).groupBy("item").agg(F.sum("count").alias("estimated_rows"))
+    # What the window below sees is only the content of the sketches.
     is_total, estimate = F.isnull("item"), F.col("estimated_rows")
     return (
         merged.withColumn("total_rows", F.max(F.when(is_total, estimate)).over(Window.partitionBy()))

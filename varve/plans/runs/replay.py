@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.dates import parse_date, time_literal
+from varve.functions.dates import literal, parse_date
 from varve.functions.nulls import not_null
 from varve.jobs import ACCOUNT, LOADED_AT, TRANSACTION_KEY, staged_transactions
 from varve.loads.snapshot import snapshot_schema
@@ -30,7 +30,7 @@ def replayed_transactions(feed: DataFrame, runs: DataFrame) -> DataFrame:
     written = batches_seen(feed, load_day(), runs)
     if full_load is not None:
         run_id, run_time = full_load
-        everything = feed.where(_arrived_by(time_literal(run_time))).withColumn("run_id", F.lit(run_id))
+        everything = feed.where(_arrived_by(literal(run_time))).withColumn("run_id", F.lit(run_id))
         written = written.where(F.col("run_id") > run_id).unionByName(everything)
     kept = latest_batch(written, TRANSACTION_KEY, F.col("run_id"), keys_like=feed)
     return kept.select(*[F.col(column.name).cast(column.dataType) for column in STAGED_TRANSACTIONS], "run_id")

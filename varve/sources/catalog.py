@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.functions.dates import literal
+
 
 class Description(NamedTuple):
     is_view: bool
     table_format: str
+    location: str
     partition_columns: list[str]
 
 
 def is_one_of(column: str, values: Collection) -> Column:
     """Like ``isin``, but None matches null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    listed = F.col(column).isin([literal(value) for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 
@@ -44,7 +47,12 @@ class FileTable:
         details, labels = dict(lines), [label for label, _ in lines]
         # Partition columns are listed under a heading of their own, up to the next blank line.
         listed = labels[labels.index("# col_name") + 1 :] if "# col_name" in labels else []
-        return Description(details.get("Type") == "VIEW", details.get("Provider", ""), list(takewhile(bool, listed)))
+        return Description(
+            is_view=details.get("Type") == "VIEW",
+            table_format=details.get("Provider", ""),
+            location=details.get("Location", ""),
+            partition_columns=list(takewhile(bool, listed)),
+        )
 
     def find_partitions(self) -> None:
         """List the partitions that lie in the table's location in the catalog."""
@@ -57,7 +65,8 @@ class FileTable:
         self._insert("OVERWRITE", rows)
 
     def overwrite_partition(self, rows: DataFrame, column: str, value: Any) -> None:
-        self._insert("OVERWRITE", rows.drop(column), partition=f"PARTITION (`{column}` = :value)", value=value)
+        partition = f"PARTITION (`{column}` = :value)"
+        self._insert("OVERWRITE", rows.drop(column), partition=partition, value=_partition_text(value))
 
     def overwrite_partitions(self, rows: DataFrame, column: str, filled: list, emptied: list) -> None:
         """Overwrite the ``filled`` partitions, which are those of ``rows``, and drop the ``emptied`` ones."""
@@ -66,7 +75,7 @@ class FileTable:
         for value in emptied:
             self.overwrite_partition(rows.limit(0), column, value)
             statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{column}` = :value)"
-            self.spark.sql(statement, args={"value": value})
+            self.spark.sql(statement, args={"value": _partition_text(value)})
 
     def _insert(self, verb: str, rows: DataFrame, mode: str = "static", partition: str = "", **values: Any) -> None:
         # Writes that share an attempt id share a work folder, and would commit the files that a killed one left there.
@@ -100,3 +109,7 @@ class TransactionalTable(FileTable):
 def catalog_table(spark: SparkSession, name: str, table_format: str) -> FileTable:
     kind = TransactionalTable if table_format in ("delta", "iceberg") else FileTable
     return kind(spark, name, table_format)
+
+
+def _partition_text(value: Any) -> str | None:
+    return None if value is None else str(value)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import InvalidTarget
+from varve.functions.dates import literal
 from varve.operators.joins import split_by_keys, with_keys, within_key_range
 from varve.session import can_broadcast, materialize, scratch_folder, unique_name
 from varve.sources.catalog import catalog_table, is_one_of
@@ -85,6 +86,8 @@ class LakeTable(Table):
     def exists(self) -> bool:
         if not self._is_checked and (self.spark.catalog.tableExists(self.name) or self._declare_again()):
             self._check_layout()
+            # Another process may have written since this session last listed the files.
+            self.spark.catalog.refreshTable(self.name)
             self._is_checked = True
         return self._is_checked
 
@@ -116,7 +119,7 @@ class LakeTable(Table):
         if self.partitioning != Partitioning(column):
             raise InvalidTarget(f"{self.name} is not partitioned by {column}")
         self.recover()
-        labelled = rows.withColumn(column, F.lit(value))
+        labelled = rows.withColumn(column, literal(value))
         if self.exists():
             self._catalog.overwrite_partition(self._conformed(labelled), column, value)
         else:
@@ -126,7 +129,7 @@ class LakeTable(Table):
         self.recover()
         can_prune = self.partitioning and self.partitioning.source == column
         partitions = {self.partitioning.partition_of(value)} if can_prune else None
-        stored, inside = self._read(partitions), F.col(column).eqNullSafe(value)
+        stored, inside = self._read(partitions), F.col(column).eqNullSafe(literal(value))
         reworked = conform(rework(stored.where(inside)), stored.schema, self.name)
         self._replace(partitions, reworked.unionByName(stored.where(~inside)), load_ids)
 
@@ -187,10 +190,12 @@ class LakeTable(Table):
         return self.lake.table(f"{self.short_name}_{suffix}", partitioning)
 
     def _check_layout(self) -> None:
-        """Overwriting some partitions of a table that is laid out otherwise would wipe out the rest."""
+        """Make sure that the name means this table. Overwriting partitions of another could wipe out all of it."""
         found = self._catalog.describe()
         if found.is_view:
             raise InvalidTarget(f"{self.name} is a view, not a table")
+        if Folder(self.spark, found.location).uri() != self.location:
+            raise InvalidTarget(f"{self.name} lies in {found.location}, not in {self.location}")
         if found.table_format.lower() != self.lake.table_format.lower():
             raise InvalidTarget(f"{self.name} is stored as {found.table_format}, not {self.lake.table_format}")
         if self.partitioning and found.partition_columns != [self.partitioning.column]:

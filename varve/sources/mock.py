@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.dates import OPEN_END, as_date, as_time, time_literal
+from varve.functions.dates import OPEN_END, as_date, as_time, literal
 from varve.sources.schemas import ACCOUNTS, ACCOUNT_VERSIONS, TRANSACTIONS, TRANSACTION_TYPES
 
 ROWS_PER_TASK = 2_000_000
@@ -50,7 +50,7 @@ def mock_extract(spark: SparkSession, count: int, run_time: datetime | str, seed
     """The same accounts as a full extract loaded at ``run_time``, which the snapshot can read too."""
     run_time = as_time(run_time)
     accounts = mock_accounts(spark, count, run_time.date(), seed)
-    return accounts.withColumns({"end_date": F.lit(OPEN_END), "load_timestamp": time_literal(run_time)}).to(ACCOUNTS)
+    return accounts.withColumns({"end_date": F.lit(OPEN_END), "load_timestamp": literal(run_time)}).to(ACCOUNTS)
 
 
 def mock_transactions(
@@ -59,7 +59,7 @@ def mock_transactions(
     """Transactions 1 to ``count``: made 2 to 5 days before ``run_time``, active from then, loaded a day later."""
     if accounts < 1:
         raise ValueError("transactions need at least one account")
-    now, draw = time_literal(as_time(run_time)), _Dice(seed)
+    now, draw = literal(as_time(run_time)), _Dice(seed)
     sentence = _words(
         draw.choice("kind", _PAYMENT_KINDS),
         F.lit("for"),

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.dates import literal
+from varve.operators.calendar import days_in
 from varve.session import scratch_folder
 from varve.streaming.runner import TableSink
 
@@ -21,11 +23,9 @@ def play_back(rows: DataFrame, loaded_at: str, sink: TableSink, deliveries: int
 
 
 def _split_by_load_day(rows: DataFrame, loaded_at: str, parts: int) -> Iterator[DataFrame]:
-    """Equal spans of days. Rows without a load time come with the last."""
-    day = F.to_date(loaded_at)
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    for step in range(1, parts if first else 1):
-        cut = first + (last - first) * step / parts
-        yield rows.where(day <= cut)
-        rows = rows.where((day > cut) | F.isnull(loaded_at))
+    """Parts with equally many load days. Rows without a load time come with the last."""
+    day, days = F.to_date(loaded_at), days_in(rows, loaded_at)
+    for last_day in sorted({days[(len(days) - 1) * step // parts] for step in range(1, parts) if days}):
+        yield rows.where(day <= literal(last_day))
+        rows = rows.where((day > literal(last_day)) | F.isnull(loaded_at))
     yield rows
