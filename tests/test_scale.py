@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, day, executed_plan, frame, spark_settings
 from varve.jobs import ACCOUNT, LOADED_AT, account_feed
-from varve.operators import history
+from varve.operators import history, joins
 from varve.operators.incremental import latest_batch
 from varve.operators.joins import skew_join, within_key_range
 from varve.operators.rows import on_day
-from varve.operators.screening import keep_greatest, reject_conflicts
+from varve.operators.screening import keep_greatest, reject_conflicts, require_values
 from varve.operators.sequences import with_neighbours
 from varve.plans import all_plans
 from varve.sources.registry import Sources
@@ -85,6 +85,12 @@ def test_one_keys_timeline_is_sorted_by_many_tasks(spark, shuffled):
     assert largest_task_share(with_neighbours(edits, ["key"], "time")) < 0.12
 
 
+def test_taking_only_the_accepted_rows_prepares_no_quarantine(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(joins, "materialize", lambda *_: pytest.fail("a join side was stored"))
+    screened = require_values(a_third_in_copies(spark, hot_key=None), ["key"]).then(reject_conflicts, ["key"])
+    assert screened.accepted.count() == ROWS * 2 // 3
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, lake):
     table = lake.table("items", Partitioning("on"))
     with spark_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):

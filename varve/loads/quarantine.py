@@ -12,8 +12,13 @@ def quarantine_of(target: Table) -> Table:
     return target.sibling("quarantine", Partitioning(LOAD_ID))
 
 
-def set_aside(screened: Screened, target: Table, load_id: str) -> DataFrame:
-    """Store the rejected rows, in place of those of an earlier try at this load, and return the accepted ones."""
+def quarantine(rejected: DataFrame, target: Table, load_id: str) -> None:
+    """Store rejected rows, in place of those of an earlier try at this load."""
     # Without rebalancing, every task that met a bad row would leave a tiny file.
-    quarantine_of(target).put_slice(LOAD_ID, load_id, screened.rejected.hint("rebalance"))
+    quarantine_of(target).put_slice(LOAD_ID, load_id, rejected.hint("rebalance"))
+
+
+def set_aside(screened: Screened, target: Table, load_id: str) -> DataFrame:
+    """Quarantine the rejected rows and return the accepted ones."""
+    quarantine(screened.rejected, target, load_id)
     return screened.accepted

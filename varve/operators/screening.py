@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,50 +17,61 @@ REASON = "reject_reason"
 
 @dataclass(frozen=True)
 class Screened:
-    """``rejected`` holds rows as they came, with a REASON. Both sides are lazy."""
+    """The two sides of a check. Finding the rejected rows can take a join, so that waits until they are asked for."""
 
     accepted: DataFrame
-    rejected: DataFrame
+    find_rejected: Callable[[], DataFrame]
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The rejected rows as they came, with a REASON."""
+        return self.find_rejected()
 
     def then(self, check: Callable[..., "Screened"], *arguments) -> "Screened":
         """Put the accepted rows through a further check."""
         further = check(self.accepted, *arguments)
-        return Screened(further.accepted, self.rejected.unionByName(further.rejected))
+        return Screened(further.accepted, lambda: self.rejected.unionByName(further.rejected))
 
 
 def reject_where(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
     """Reject the rows that have one of the named faults; the first that applies is the reason."""
     reason = first_label(faults)
-    return Screened(rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn(REASON, reason))
+    return Screened(rows.where(reason.isNull()), lambda: rows.where(reason.isNotNull()).withColumn(REASON, reason))
 
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> Screened:
     """Reject the rows with a null in one of ``columns``, as 'null_COLUMN'."""
     is_complete, reason = not_null(*columns), first_label({f"null_{name}": F.isnull(name) for name in columns})
-    return Screened(rows.where(is_complete), rows.where(~is_complete).withColumn(REASON, reason))
+    return Screened(rows.where(is_complete), lambda: rows.where(~is_complete).withColumn(REASON, reason))
 
 
 def reject_conflicts(rows: DataFrame, key: Sequence[str]) -> Screened:
     """Accept one row per key whose rows are all equal, and reject every row of the others as 'conflict'."""
     groups = consensus(rows, key, "_row")
-    accepted = groups.where(F.col("_row").isNotNull()).select(*key, "_row.*").select(*rows.columns)
-    rejected = with_keys(rows, groups.where(F.col("_row").isNull()).select(*key))
-    return Screened(accepted, rejected.withColumn(REASON, F.lit("conflict")))
+    accepted = groups.where(F.isnotnull("_row")).select(*key, "_row.*").select(*rows.columns)
+    conflicting = groups.where(F.isnull("_row")).select(*key)
+    return Screened(accepted, lambda: with_keys(rows, conflicting).withColumn(REASON, F.lit("conflict")))
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Screened:
     """Accept each key's greatest row, and reject its other rows, exact repeats included, as 'surplus'."""
+    return Screened(greatest(rows, key, order), lambda: _surplus(rows, key, order).withColumn(REASON, F.lit("surplus")))
+
+
+def _surplus(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows but each key's greatest.
+
+    A knockout in two stages keeps a hot key out of any one task: rows first compete with those of their
+    own input partition, and only the winners of these heats meet in the final.
+    """
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
     best_first = ranking(rows, key, order).desc()
-    # A knockout in two stages keeps a hot key out of any one task: rows first compete with those
-    # of their own input partition, and only the winners of these heats meet in the final.
     heat = Window.partitionBy(*key, "_heat").orderBy(best_first)
     final = Window.partitionBy(*key, F.when(~F.col("_won_heat"), F.col("_heat"))).orderBy(best_first)
-    surplus = (
+    return (
         with_keys(rows.withColumn("_heat", F.spark_partition_id()), repeated)
         .withColumn("_won_heat", F.row_number().over(heat) == 1)
         .withColumn("_won_final", F.col("_won_heat") & (F.row_number().over(final) == 1))
         .where(~F.col("_won_final"))
-        .select(*rows.columns, F.lit("surplus").alias(REASON))
+        .select(*rows.columns)
     )
-    return Screened(greatest(rows, key, order), surplus)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.loads.quarantine import LOAD_ID, quarantine_of, set_aside
-from varve.operators.screening import REASON, Screened
+from varve.loads.quarantine import LOAD_ID, quarantine, quarantine_of
+from varve.operators.screening import REASON
 from varve.session import scratch_folder
 from varve.sources.exports import land_lines
 from varve.sources.lake import Lake
@@ -26,9 +26,8 @@ def load_messages(messages: DataFrame, target: Table, load_id: str) -> None:
     """Store the sound messages under ``load_id``, and quarantine the others with their status and body."""
     with target.frozen(parse_messages(messages)) as parsed:
         is_ok = F.col(STATUS) == OK
-        rejected = parsed.where(~is_ok).select("message_id", "body", F.col(STATUS).alias(REASON))
-        accepted = set_aside(Screened(parsed.where(is_ok).drop(STATUS, "body"), rejected), target, load_id)
-        target.put_slice(LOAD_ID, load_id, accepted)
+        quarantine(parsed.where(~is_ok).select("message_id", "body", F.col(STATUS).alias(REASON)), target, load_id)
+        target.put_slice(LOAD_ID, load_id, parsed.where(is_ok).drop(STATUS, "body"))
 
 
 def ingest_account_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.loads.quarantine import LOAD_ID, set_aside
-from varve.operators.screening import REASON, Screened
+from varve.loads.quarantine import LOAD_ID, quarantine
+from varve.operators.screening import REASON
 from varve.sources.exports import FILE_NAME, LINE_TEXT, parse_lines, stream_lines
 from varve.sources.lake import Lake, LakeTable
 from varve.sources.table import Partitioning
@@ -22,11 +22,8 @@ def load_exports(landing: str, schema: StructType, lake: Lake, name: str, line_e
     def apply(lines: DataFrame, load_id: str) -> None:
         with target.frozen(parse_lines(lines, schema)) as parsed:
             is_sound = F.col(REASON).isNull()
-            screened = Screened(
-                parsed.where(is_sound).select(FILE_NAME, *schema.names),
-                parsed.where(~is_sound).select(FILE_NAME, LINE_TEXT, REASON),
-            )
-            target.put_slice(LOAD_ID, load_id, set_aside(screened, target, load_id))
+            quarantine(parsed.where(~is_sound).select(FILE_NAME, LINE_TEXT, REASON), target, load_id)
+            target.put_slice(LOAD_ID, load_id, parsed.where(is_sound).select(FILE_NAME, *schema.names))
 
     TableSink(target, apply).drain(stream_lines(lake.spark, landing, line_end))
     text = StringType()
