@@ -147,6 +147,13 @@ def test_staged_files_are_removed_only_by_the_process_that_made_them(spark, lake
     assert [path.name for path in staging.iterdir()] == [foreign]
 
 
+def test_a_journal_without_its_table_is_not_taken_for_an_empty_table(lake, table):
+    lost = lake.table("lost", Partitioning("on"))
+    lost.journal.put("layout", table.journal.get("layout"))
+    with pytest.raises(InvalidTarget, match="are gone"):
+        lost.exists()
+
+
 def test_a_view_is_not_a_target(spark, lake):
     lake.create_schema()
     spark.sql(f"CREATE VIEW {lake.schema}.items AS SELECT 1 AS id")

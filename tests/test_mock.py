@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import at, bag, day
-from varve.plans.exchange.load_tests import generate_mock_accounts, generate_mock_transactions
+from varve.plans.exchange.mock_sources import generate_mock_accounts, generate_mock_transactions
 from varve.sources import mock
 from varve.sources.registry import Sources
 

@@ -5,11 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, bag, day, frame
+from tests.support import at, bag, day, frame, spark_settings
 from varve.cli import REFUSED, RULES_BROKEN, main
 from varve.errors import SchemaMismatch
 from varve.jobs import staged_transactions
-from varve.loads.incremental import update_in_place
+from varve.loads.incremental import IncrementalLoad, update_in_place
 from varve.runs import JOB_NAMES, run_jobs
 from varve.session import unique_name
 from varve.sources.lake import LakeTable
@@ -125,6 +125,12 @@ def test_catching_up_starts_after_the_last_day_done(spark, store):
     assert amounts(load) == bag([(1, 13), (2, 20), (None, 1), (None, 2)])
 
 
+@pytest.mark.parametrize("key", ["transaction_id", [], ["id"]])
+def test_a_key_that_is_no_list_of_columns_is_refused(lake, key):
+    with pytest.raises(ValueError, match="key"):
+        IncrementalLoad(lake.table("items"), TRANSACTIONS, key, "load_timestamp")
+
+
 def test_ambiguous_updates_are_set_aside(spark, store):
     target, columns = store.table("items"), "id int, amount int"
     target.overwrite(frame(spark, columns, (1, 10), (2, 20)))
@@ -154,7 +160,10 @@ def varve(spark, database, tmp_path, monkeypatch, capsys):
         code = main([*arguments, "--settings", str(tmp_path / "settings.toml")])
         return code, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
-    return call
+    # The command line moves the shared session to UTC, which must not reach other tests.
+    zone = "spark.sql.session.timeZone"
+    with spark_settings(spark, {zone: spark.conf.get(zone)}):
+        yield call
 
 
 def test_seeding_checking_and_loading_from_the_command_line(varve):

@@ -33,6 +33,10 @@ class IncrementalLoad:
     key: Sequence[str]
     loaded_at: str
 
+    def __post_init__(self) -> None:
+        if isinstance(self.key, str) or not self.key or not set(self.key) <= set(self.schema.names):
+            raise ValueError(f"the key must be a list of the target's columns, not {self.key!r}")
+
     def run(
         self, source: DataFrame, business_date: date | str, *, full_refresh: bool = False, load_id: str | None = None
     ) -> None:

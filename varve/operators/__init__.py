@@ -3,7 +3,9 @@
 Any key may hold a large share of all rows, so every operator keeps to three rules:
 
 * Rows are aggregated before they are shuffled.
-* A window covers one key only once the calendar bounds its rows, such as one row per key and day.
-  Finer histories go through ``sequences``, which splits a key's rows over many tasks.
+* A window covers a whole key only where the calendar bounds its rows, such as one row per key and day.
+  Finer histories go through ``sequences``, which splits a hot key's rows over many tasks.
 * Rows whose keys can repeat without bound are joined through ``joins``, which salts hot keys.
+
+On large inputs those two modules measure and sample as soon as they are called; all else is lazy.
 """

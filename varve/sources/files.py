@@ -15,6 +15,9 @@ class Folder:
         """The location in full, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -23,7 +26,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """What the folder holds directly; nothing if it is absent."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 

@@ -7,6 +7,8 @@ from varve.sources.files import Folder
 
 
 class FileJournal:
+    """Entries are only ever written whole, never renamed, so this works on object stores too."""
+
     def __init__(self, folder: Folder):
         self._folder = folder
 

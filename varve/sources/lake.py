@@ -67,7 +67,7 @@ class Lake:
 
 
 class LakeTable(Table):
-    """Without ``partitioning``, every change rewrites the whole table."""
+    """A table in a lake. Without ``partitioning``, every change rewrites the whole table."""
 
     def __init__(self, lake: Lake, name: str, partitioning: Partitioning | None = None):
         self.lake = lake
@@ -206,6 +206,8 @@ class LakeTable(Table):
         layout = self.journal.get("layout")
         if layout is None:
             return False
+        if not Folder(self.spark, self.location).exists():
+            raise InvalidTarget(f"the files of {self.name} are gone; to start over, remove {self.journal_location} too")
         self.lake.create_schema()
         self._catalog.declare(StructType.fromJson(layout["schema"]), layout["partition_column"], self.location)
         if layout["partition_column"]:
