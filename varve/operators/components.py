@@ -19,10 +19,7 @@ def linked_groups(holdings: DataFrame, entity: str, value: str) -> DataFrame:
     spans = holdings.where(not_null(value)).groupBy(value).agg(F.min(entity).alias("low"), F.max(entity).alias("_top"))
     hubs = spans.where("low < _top").drop("_top")
     spokes = lookup(holdings, hubs, [value]).select(F.col(entity).alias("high"), "low")
-
-    links = materialize(spokes.where("high > low").distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links), highs_like=links), "links")
+    links = link_to_least(spokes)
 
     entities = holdings.select(entity).where(not_null(entity)).distinct()
     sizes = links.groupBy("low").agg((F.count("*") + 1).alias("_size"))
@@ -32,6 +29,14 @@ def linked_groups(holdings: DataFrame, entity: str, value: str) -> DataFrame:
     )
 
 
+def link_to_least(links: DataFrame) -> DataFrame:
+    """Turn links from a ``high`` to a ``low`` entity into one link from each entity to the least of its group."""
+    links = materialize(links.where("high > low").distinct(), "links")
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links), highs_like=links), "links")
+    return links
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to the least neighbour of that end."""
     onward = links.groupBy(F.col("high").alias("_via")).agg(F.min("low").alias("_least"))

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark can reach."""
+"""Small files on whichever file system Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +41,10 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, text: str) -> None:
-        """Create a file, or replace its text."""
+    def write(self, name: str, content: str | bytes) -> None:
+        """Create a file, or replace its content."""
         stream = self._files.create(self._path_class(self._path, name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
