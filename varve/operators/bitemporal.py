@@ -1,6 +1,8 @@
 """History on two time axes: when a version was valid, and when that was known."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import last_day_before
@@ -12,8 +14,8 @@ from varve.operators.versioning import Versioning
 def knowledge_ranges(feed: DataFrame, spec: Versioning, known_on: Column) -> DataFrame:
     """One row per version and end date that it has ever had, with ``known_from`` and ``known_to``, inclusive.
 
-    A version's end moves only on a day on which it or its successor becomes known, so a key yields at
-    most two rows per version. Its versions are gathered as bare dates, one per calendar day at most.
+    On the day that a version becomes known, it gets an end from the next version known by then, and gives a new
+    end to the previous one. No end moves otherwise, so there are at most two rows per version.
     """
     versions = (
         feed.select(*spec.key, F.col(spec.changed_at).alias("starts"), known_on.alias("known"))
@@ -21,21 +23,47 @@ def knowledge_ranges(feed: DataFrame, spec: Versioning, known_on: Column) -> Dat
         .groupBy(*spec.key, "starts")
         .agg(F.min("known").alias("known"))
     )
-    timelines = versions.groupBy(*spec.key).agg(F.sort_array(F.collect_list(F.struct("starts", "known"))).alias("_all"))
-
-    day, visible = F.col("known_from"), F.col("_visible")
-    links = F.transform(visible, lambda this, at: F.struct(this.alias("this"), F.get(visible, at + 1).alias("next")))
-    new_links = F.filter(links, lambda link: (link["this"]["known"] == day) | (link["next"]["known"] == day))
+    own = F.struct(F.col("starts").alias("this"), F.col("_next.starts").alias("next"))
+    shortened = F.struct(F.col("_previous.starts").alias("this"), F.col("starts").alias("next"))
+    links = F.array_compact(F.array(own, F.when(F.col("_previous.known") < F.col("known"), shortened)))
     beliefs = (
-        timelines.withColumn("known_from", F.explode(F.array_distinct("_all.known")))
-        .select(*spec.key, day, F.filter("_all", lambda version: version["known"] <= day).alias("_visible"))
-        .select(*spec.key, day, F.inline_outer(new_links))
+        _with_known_neighbours(versions, spec.key)
+        .select(*spec.key, "known", F.inline(links))
         .select(
             *spec.key,
-            F.col("this.starts").alias(spec.valid_from),
-            last_day_before(F.col("next.starts")).alias(spec.valid_to),
-            day,
+            F.col("this").alias(spec.valid_from),
+            last_day_before(F.col("next")).alias(spec.valid_to),
+            F.col("known").alias("known_from"),
         )
     )
-    revised_on = F.lead(day).over(by_day("known_from", (*spec.key, spec.valid_from)))
+    revised_on = F.lead("known_from").over(by_day("known_from", (*spec.key, spec.valid_from)))
     return beliefs.withColumn("known_to", last_day_before(revised_on))
+
+
+def _with_known_neighbours(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_previous`` and ``_next``: the nearest versions by start that were known no later than this one.
+
+    A key's load days are numbered, and at each level grouped into blocks of 2 ** level. The versions of a block's
+    later half look among those of its earlier half, and at level 0 among those of their own day. That covers every
+    earlier day once, in n log n steps for n versions.
+    """
+    level, day = F.col("_level"), F.col("_day")
+    last_level = F.length(F.bin(F.max(day).over(Window.partitionBy(*key))))
+    leveled = (
+        versions.withColumn("_day", F.dense_rank().over(Window.partitionBy(*key).orderBy("known")) - 1)
+        .withColumn("_last_level", last_level)
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), "_last_level")))
+    )
+    in_later_half = F.getbit(2 * day, level) == 1
+    block = Window.partitionBy(*key, level, F.expr("shiftright(_day, _level)"))
+    offered = F.when(~in_later_half, F.struct("starts", "known"))
+
+    def nearest(order: Column) -> Column:
+        passed = block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.when(in_later_half | (level == 0), F.last(offered, ignorenulls=True).over(passed))
+
+    return (
+        leveled.withColumns({"_previous": nearest(F.asc("starts")), "_next": nearest(F.desc("starts"))})
+        .groupBy(*key, "starts", "known")
+        .agg(F.max("_previous").alias("_previous"), F.min("_next").alias("_next"))
+    )
