@@ -124,3 +124,21 @@ def test_the_missing_and_the_cut_extract_are_held_back(spark, data_root):
     held = {(row.source_name, row.load_date) for row in scored if row.hold_back}
     assert {on for source, on in held if source == "account_extracts"} == {day("10-31"), day("11-08")}
     assert len(held) <= len(scored) / 10
+
+
+@pytest.mark.parametrize("length", [10, 21, 28])
+def test_clean_weeks_hold_nothing_back_however_few(spark, length):
+    days = [day("09-02") + timedelta(days=number) for number in range(length)]
+    rows = [("feed", on, int((4000 if on.weekday() > 4 else 10_000) + 90 * math.sin(on.day))) for on in days]
+    profiles = frame(spark, "source_name string, load_date date, row_count bigint", *rows)
+    scored = anomalies.score_load_days(profiles.selectExpr("*", *[f"0.01D {name}" for name in anomalies.FAULT_SHARES]))
+    assert scored.where("hold_back").isEmpty()
+
+
+@pytest.mark.parametrize(("last_load", "through"), [("10-31", None), ("10-30", "2024-10-31")])
+def test_the_missing_extract_is_held_back_on_its_own_night(spark, data_root, last_load, through):
+    whole = Sources(spark, str(data_root / "sf0.001"))
+    cut = {name: whole.read(name).where(load_day() <= day(last_load)) for name in anomalies.SOURCE_KEYS}
+    sources = Sources(spark, readers={name: lambda rows=rows: rows for name, rows in cut.items()})
+    scored = anomalies.score_load_days(anomalies.profile_load_days(sources, anomalies.SOURCE_KEYS, through))
+    assert scored.where("source_name = 'account_extracts' AND load_date = '2024-10-31'").first().reasons == "no_rows"

@@ -1,29 +1,33 @@
 """Flagging load days that look unlike the others, before they are merged.
 
-Normal is a source's median day, or its median day of the same weekday once there are enough of those.
-Deviations are put on a common scale by the square-root and arcsine transforms, which give sampling noise
-a spread of 1, and then divided by the spread that the source really shows. Medians keep the abnormal days
-from shifting what counts as normal.
+Each day is judged by the eight weeks before it alone, so its verdict is the same on the night itself and later on.
+A normal volume lies between the lower and the upper median of the same weekday's earlier loads; a weekday's first
+load has nothing to be compared with, and is held back only if it is empty. Normal fault shares are the medians of
+all earlier days. Deviations are put on a common scale by the square-root and arcsine transforms, which give
+sampling noise a spread of 1, and then divided by the spread that the source shows from one day to the next.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from varve.functions.dates import as_date, literal
 from varve.functions.nulls import not_null
 from varve.functions.text import all_labels
 from varve.jobs import LOADED_AT
-from varve.operators.calendar import fill_days
+from varve.operators.calendar import by_day, fill_days
 from varve.operators.rows import union_all
 from varve.plans.common import load_day
+from varve.session import materialize
 from varve.sources.registry import Sources
 
 SOURCE_KEYS = {"raw_transactions": "transaction_id", "raw_accounts": "account_id", "account_extracts": "account_id"}
 FAULT_SHARES = ("null_key_share", "repeated_key_share", "null_value_share")
 MEASURES = ("row_count", *FAULT_SHARES)
 
-WEEKS_FOR_WEEKDAY_PATTERN = 4
+WEEKS_REMEMBERED = 8
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 DEVIATIONS_PER_MEDIAN = 1.4826
 SCORE_LIMIT = 4.0
@@ -32,28 +36,37 @@ LEAST_VOLUME_CHANGE = 0.05
 LEAST_SHARE_RISE = 0.01
 
 
-def detect_abnormal_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every load day of the three feeds, and say which batches to hold back and why."""
-    return score_load_days(profile_load_days(Sources(spark, data_dir), SOURCE_KEYS))
+def detect_abnormal_loads(spark: SparkSession, data_dir: str, business_date: date | str | None = None) -> DataFrame:
+    """Score every load day of the three feeds up to the business date, and say which batches to hold back and why."""
+    return score_load_days(profile_load_days(Sources(spark, data_dir), SOURCE_KEYS, business_date))
 
 
-def profile_load_days(sources: Sources, keys: Mapping[str, str]) -> DataFrame:
-    """Volume and fault shares of each source on every calendar day, including days on which nothing came."""
-    daily = union_all(_profile(name, sources.read(name), key) for name, key in keys.items())
-    return fill_days(daily, "load_date", ["source_name"]).fillna({"row_count": 0})
+def profile_load_days(sources: Sources, keys: Mapping[str, str], through: date | str | None = None) -> DataFrame:
+    """Volume and fault shares of each source on every calendar day, including days on which nothing came.
+
+    The days run from a source's first to ``through``, by default the last day of any source.
+    """
+    daily = materialize(union_all(_profile(name, sources.read(name), key) for name, key in keys.items()), "profiles")
+    last_day = literal(as_date(through) if through else daily.agg(F.max("load_date")).first()[0]).cast("date")
+    daily = daily.where(F.col("load_date") <= last_day)
+    behind = daily.groupBy("source_name").agg(F.max("load_date").alias("latest")).where(F.col("latest") < last_day)
+    padded = daily.unionByName(behind.select("source_name", last_day.alias("load_date")), allowMissingColumns=True)
+    return fill_days(padded, "load_date", ["source_name"]).fillna({"row_count": 0})
 
 
 def score_load_days(profiles: DataFrame) -> DataFrame:
     """Add ``expected_rows``, ``anomaly_score``, ``hold_back`` and ``reasons`` to daily profiles."""
     scored = (
-        profiles.withColumns({f"normal_{name}": _normal(name) for name in MEASURES})
-        .withColumns({f"deviation_{name}": _deviation(name) for name in MEASURES})
-        .withColumns({f"score_{name}": _in_usual_spreads(F.col(f"deviation_{name}")) for name in MEASURES})
+        profiles.withColumn("normal_row_count", _normal_volume())
+        .withColumns({f"normal_{name}": _median(F.col(name), _earlier_days()) for name in FAULT_SHARES})
+        .withColumns({f"before_{name}": F.lag(name).over(by_day("load_date", ["source_name"])) for name in MEASURES})
+        .withColumns({f"score_{name}": _score(name) for name in MEASURES})
     )
+    was_due = F.coalesce(*[_median(F.col("row_count"), days) for days in (_earlier_weekdays(), _earlier_days())]) > 0
     rows, normal_rows, volume_score = F.col("row_count"), F.col("normal_row_count"), F.col("score_row_count")
     is_material = F.abs(rows - normal_rows) >= LEAST_VOLUME_CHANGE * normal_rows
     findings = {
-        "no_rows": (rows == 0) & (normal_rows > 0),
+        "no_rows": (rows == 0) & was_due,
         "too_few_rows": (rows > 0) & is_material & (volume_score < -SCORE_LIMIT),
         "too_many_rows": is_material & (volume_score > SCORE_LIMIT),
     }
@@ -67,30 +80,48 @@ def score_load_days(profiles: DataFrame) -> DataFrame:
         "row_count",
         normal_rows.alias("expected_rows"),
         *FAULT_SHARES,
-        F.greatest(F.abs(volume_score), *[f"score_{name}" for name in FAULT_SHARES]).alias("anomaly_score"),
+        F.greatest(F.lit(0.0), F.abs(volume_score), *[f"score_{name}" for name in FAULT_SHARES]).alias("anomaly_score"),
         reasons.isNotNull().alias("hold_back"),
         reasons.alias("reasons"),
     )
 
 
-def _normal(measure: str) -> Column:
-    all_days = Window.partitionBy("source_name")
+def _earlier_days() -> WindowSpec:
+    return by_day("load_date", ["source_name"]).rowsBetween(-7 * WEEKS_REMEMBERED, -1)
+
+
+def _earlier_weekdays() -> WindowSpec:
     same_weekday = Window.partitionBy("source_name", F.dayofweek("load_date"))
-    has_pattern = F.count("*").over(same_weekday) >= WEEKS_FOR_WEEKDAY_PATTERN
-    return F.when(has_pattern, F.median(measure).over(same_weekday)).otherwise(F.median(measure).over(all_days))
+    return same_weekday.orderBy("load_date").rowsBetween(-WEEKS_REMEMBERED, -1)
 
 
-def _deviation(measure: str) -> Column:
-    """The distance from normal, in standard deviations of pure sampling noise."""
-    observed, normal = F.sqrt(measure), F.sqrt(f"normal_{measure}")
-    if measure == "row_count":
-        return 2 * (observed - normal)
-    return 2 * F.sqrt("row_count") * (F.asin(observed) - F.asin(normal))
+def _middle_values(value: Column, days: WindowSpec) -> list[Column]:
+    """The lower and the upper median of the values that are not null."""
+    values = F.sort_array(F.collect_list(value).over(days))
+    return [F.get(values, F.shiftright(F.size(values) - less, 1)) for less in (1, 0)]
+
+
+def _median(value: Column, days: WindowSpec) -> Column:
+    return sum(_middle_values(value, days)) / 2
 
 
-def _in_usual_spreads(deviation: Column) -> Column:
-    spread = DEVIATIONS_PER_MEDIAN * F.median(F.abs(deviation)).over(Window.partitionBy("source_name"))
-    return deviation / F.greatest(spread, F.lit(1.0))
+def _normal_volume() -> Column:
+    """The normal volume that is nearest to the day's own; null if its weekday has had no load."""
+    lower, upper = _middle_values(F.nullifzero("row_count"), _earlier_weekdays())
+    return F.when(lower.isNotNull(), F.greatest(lower, F.least(upper, "row_count"))).cast("double")
+
+
+def _score(measure: str) -> Column:
+    """The deviation from normal, in units of the usual one between successive days."""
+    usual = _median(F.abs(_deviation(measure, f"before_{measure}")), _earlier_days())
+    return _deviation(measure, f"normal_{measure}") / F.greatest(DEVIATIONS_PER_MEDIAN * usual, F.lit(1.0))
+
+
+def _deviation(measure: str, other: str) -> Column:
+    """The distance from another value of the measure, in standard deviations of pure sampling noise."""
+    if measure == "row_count":
+        return 2 * (F.sqrt(measure) - F.sqrt(other))
+    return 2 * F.sqrt("row_count") * (F.asin(F.sqrt(measure)) - F.asin(F.sqrt(other)))
 
 
 def _profile(source_name: str, rows: DataFrame, key: str) -> DataFrame:
