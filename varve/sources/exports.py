@@ -1,6 +1,7 @@
 """CSV exports in a landing folder.
 
 The folder holds either one file per export, or one folder ``file_name=NAME`` per export with any number of parts.
+The first line of every file is a header, whatever it says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql.types import StructType
 
 from varve.functions.formats import csv_fields, csv_text, parse_value
 from varve.functions.text import first_label
+from varve.operators.joins import without_keys
 from varve.operators.screening import REASON
 from varve.sources.files import Folder
 
 FILE_NAME, LINE_TEXT = "file_name", "line_text"
+LINES_PER_PART = 1_000_000
 
 
 def header_line(schema: StructType) -> str:
@@ -20,28 +23,42 @@ def header_line(schema: StructType) -> str:
 
 
 def land_lines(lines: DataFrame, landing: str, schema: StructType) -> None:
-    """Write rows of FILE_NAME, ``line_no`` and LINE_TEXT as exports. A long export is written in parts.
+    """Write rows of FILE_NAME, ``line_no`` and LINE_TEXT as exports.
 
-    Line 1 is a header whatever it says; unless it is the declared one, it is left out.
+    A long export is written in parts, and a part that does not hold line 1 gets the declared header.
     """
-    kept = lines.where((F.col("line_no") > 1) | (F.col(LINE_TEXT) == header_line(schema)))
-    ordered = kept.repartitionByRange(FILE_NAME, "line_no").sortWithinPartitions(FILE_NAME, "line_no")
-    ordered.select(FILE_NAME, LINE_TEXT).write.mode("append").partitionBy(FILE_NAME).text(landing)
+    parts = lines.where("line_no >= 1").withColumn("part", F.floor((F.col("line_no") - 1) / LINES_PER_PART))
+    headless = parts.groupBy(FILE_NAME, "part").agg(F.min("line_no").alias("line_no")).where("line_no > 1")
+    headers = headless.withColumns({"line_no": F.lit(1), LINE_TEXT: F.lit(header_line(schema))})
+    files = parts.unionByName(headers).repartition(FILE_NAME, "part").sortWithinPartitions(FILE_NAME, "part", "line_no")
+    files.select(FILE_NAME, "part", LINE_TEXT).write.mode("append").partitionBy(FILE_NAME, "part").text(landing)
 
 
 def stream_lines(spark: SparkSession, landing: str, line_end: str = "\n") -> DataFrame:
-    """FILE_NAME and LINE_TEXT of every line, as a stream, so that Spark reads each file once only."""
+    """FILE_NAME, LINE_TEXT and ``split`` of every line, as a stream, so that Spark reads each file once only."""
     reader = spark.readStream.option("lineSep", line_end)
     if any(name.startswith(f"{FILE_NAME}=") for name in Folder(spark, landing).names()):
         lines, name = reader.schema(f"value string, {FILE_NAME} string").text(landing), F.col(FILE_NAME)
     else:
         escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
         lines, name = reader.text(landing), F.url_decode(escaped)
-    return lines.select(F.coalesce(name, F.lit("")).alias(FILE_NAME), F.col("value").alias(LINE_TEXT))
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return lines.select(F.coalesce(name, F.lit("")).alias(FILE_NAME), F.col("value").alias(LINE_TEXT), split)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``position`` to a micro-batch of ``stream_lines``. It rises within a split; store it before using it."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def without_headers(numbered: DataFrame) -> DataFrame:
+    """All lines but the first of each file, which is the first of the split that starts at byte 0."""
+    firsts = numbered.where("split.file_block_start = 0").groupBy("split").agg(F.min("position").alias("position"))
+    return without_keys(numbered, firsts.select("position"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Read lines strictly as ``schema``, skipping headers. Nothing is trimmed, and empty fields are null.
+    """Read lines strictly as ``schema``. Nothing is trimmed, and empty fields are null.
 
     Returns FILE_NAME, the typed columns and REASON. A line that cannot be read has a reason, and
     keeps its LINE_TEXT.
@@ -49,8 +66,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line = F.col(LINE_TEXT)
     texts = {column.name: F.col(f"_text_{place}") for place, column in enumerate(schema)}
     typed = (
-        lines.where(line != header_line(schema))
-        .withColumn("_fields", csv_fields(line, len(schema)))
+        lines.withColumn("_fields", csv_fields(line, len(schema)))
         .withColumns({f"_text_{place}": csv_text(F.get("_fields", place)) for place in range(len(schema))})
         .withColumns({column.name: parse_value(texts[column.name], column.dataType) for column in schema})
     )

@@ -6,7 +6,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.loads.quarantine import LOAD_ID, quarantine
 from varve.operators.screening import REASON
-from varve.sources.exports import FILE_NAME, LINE_TEXT, parse_lines, stream_lines
+from varve.session import materialize
+from varve.sources.exports import FILE_NAME, LINE_TEXT, number_lines, parse_lines, stream_lines, without_headers
 from varve.sources.lake import Lake, LakeTable
 from varve.sources.table import Partitioning
 from varve.streaming.runner import TableSink
@@ -20,7 +21,8 @@ def load_exports(landing: str, schema: StructType, lake: Lake, name: str, line_e
     target = lake.table(name, Partitioning(LOAD_ID))
 
     def apply(lines: DataFrame, load_id: str) -> None:
-        with target.frozen(parse_lines(lines, schema)) as parsed:
+        records = without_headers(materialize(number_lines(lines), "lines"))
+        with target.frozen(parse_lines(records, schema)) as parsed:
             is_sound = F.col(REASON).isNull()
             quarantine(parsed.where(~is_sound).select(FILE_NAME, LINE_TEXT, REASON), target, load_id)
             target.put_slice(LOAD_ID, load_id, parsed.where(is_sound).select(FILE_NAME, *schema.names))
