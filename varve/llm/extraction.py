@@ -70,7 +70,7 @@ def extract(pages: DataFrame, weights: Mapping[str, float], *, html_col: str = "
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
     tokens = page_tokens(html)
-    start, end = best_region(weights[token.kind] * (token.words if token.text else 1) for token in tokens)
+    start, end = best_region(_score(token, weights) for token in tokens)
     # A block is kept whole, even if it starts or ends with a link.
     while 0 < start < end and tokens[start - 1].kind in WITHIN_A_BLOCK:
         start -= 1
@@ -91,6 +91,12 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return best
 
 
+def _score(token: Token, weights: Mapping[str, float]) -> float:
+    """Within a landmark, boxes and furniture only separate blocks, and cost no more than paragraphs do."""
+    kind = "paragraph" if token.marked and token.kind in ("box", "furniture") else token.kind
+    return weights[kind] * (token.words if token.text else 1)
+
+
 def _labels(tokens: Sequence[Token], content: str) -> list[bool]:
     """Which tokens are content: the region that agrees best with the known text, else what the page marks."""
     if not content:

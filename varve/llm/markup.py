@@ -127,6 +127,6 @@ def _without_furniture(tokens: list[Token], furniture: list[tuple[Element, int]]
         holds_most = 2 * (words_before[min(end, len(tokens))] - words_before[start]) > words_before[-1]
         spared = holds_title and (tokens[start].marked or holds_most and name != "header")
         if start >= position - 1 and end > position and not spared:
-            kept += [*tokens[position:start], Token("furniture", False)]
+            kept += [*tokens[position:start], Token("furniture", tokens[start].marked)]
             position = end
     return kept + tokens[position:]
