@@ -56,14 +56,15 @@ JSON_MEMBERS = {
     "consent": [{"mobile": True}],
 }
 DAMAGED_BODIES = [None, "", "null", "[{}]", "42", '{"account_id":1', '{"account_id":1} x', "{}{}", "{'account_id':1}"]
-TEXT_FEEDS = ("transaction_dump", "account_messages")
+MADE_BY_HAND = ("transaction_dump", "account_messages", "lake_snapshot")
 ROW_COUNTS = {"raw_transactions": 400, "raw_accounts": 220, "account_extracts": 420, "load_runs": 90}
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> Path:
     dice = random.Random(seed)
-    tables = {name: _random_rows(dice, name) for name in DECLARED if name not in TEXT_FEEDS}
+    tables = {name: _random_rows(dice, name) for name in DECLARED if name not in MADE_BY_HAND}
     tables["load_runs"] = [{**run, "run_id": 3 * number} for number, run in enumerate(tables["load_runs"])]
+    tables["lake_snapshot"] = _snapshot_versions(random.Random(seed), tables["account_extracts"])
     tables["transaction_dump"] = _export_lines(dice)
     tables["account_messages"] = _messages(dice)
     for name, rows in tables.items():
@@ -84,6 +85,20 @@ def _random_rows(dice: random.Random, table: str) -> list[dict]:
     return rows + dice.choices(rows, k=len(rows) // 6)
 
 
+def _snapshot_versions(dice: random.Random, extracts: list[dict]) -> list[dict]:
+    versions = {(row["account_id"], row["start_date"]): row for row in dice.sample(extracts, 60)}
+    return [
+        {
+            **row,
+            "scd_id": f"{key}|{starts}",
+            **dict.fromkeys(["updated_at", "valid_from"], datetime.combine(starts, time())),
+            "valid_to": dice.choice([None, row["load_timestamp"], *dice.sample(MOMENTS, 5)]),
+        }
+        for (key, starts), row in versions.items()
+        if key is not None and starts
+    ]
+
+
 def _export_lines(dice: random.Random) -> list[dict]:
     def line() -> str:
         return ",".join(dice.choice(CSV_FIELDS[column.dataType.simpleString()]) for column in TRANSACTIONS)
@@ -134,4 +149,5 @@ def _order_tables(dice: random.Random) -> dict[str, dict[str, list]]:
             "l_quantity": some([1.0, 2.0]),
             "l_shipdate": some(MOMENTS[:15]),
         },
+        "events": {"ts": some(MOMENTS), "user_id": some([1, 2, 3, 4, 5]), "event_type": some(["view", "click"])},
     }

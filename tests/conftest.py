@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,8 +47,9 @@ def lake(spark) -> Lake:
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    return Database.embedded(spark)
+def database(spark) -> Iterator[Database]:
+    with Database.embedded(spark) as database:
+        yield database
 
 
 @pytest.fixture(params=["lake", "database"])

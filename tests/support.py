@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# DuckDB's types that have another name in Spark. It sums integers in 128 bits.
+SPARK_TYPES = {"HUGEINT": "bigint", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
+
 
 def day(month_and_day: str) -> date:
     return date.fromisoformat(f"2024-{month_and_day}")
@@ -52,9 +55,10 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(columns: list[str], rows: list, statement: str, folder: Path) -> None:
+def assert_matches_sql(types: list[tuple[str, str]], rows: list, statement: str, folder: Path) -> None:
+    """Compare names, types and rows. ``types`` are a DataFrame's ``dtypes``."""
     expected = duckdb_over(folder).sql(statement)
-    assert columns == expected.columns
+    assert types == [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
     assert bag(rows) == bag(expected.fetchall())
 
 

@@ -83,11 +83,19 @@ def test_late_versions_are_fitted_in_once(spark, store):
         ("A1", day("10-20"), day("10-31")),
     ]
 
-    assert bag(load.add_late_versions(late), *RANGES) == bag(changed)
-    assert load.add_late_versions(late).isEmpty()
+    assert bag(load.add_late_versions(late, "late"), *RANGES) == bag(changed)
+    assert load.add_late_versions(late, "late").isEmpty()
     assert bag(load.target.read(), *RANGES) == bag(changed + AFTER_BOTH[1:])
 
 
+def test_two_late_loads_keep_both_sets_of_rejects(spark, lake):
+    load = HistoryLoad.into(lake, "history", SPEC)
+    load.backfill(frame(spark, COLUMNS, *FIRST))
+    for load_id in ("monday", "tuesday"):
+        load.add_late_versions(frame(spark, COLUMNS, (None, load_id, day("10-01"))), load_id)
+    assert bag(quarantine_of(load.target).read(), "address") == bag([("monday",), ("tuesday",)])
+
+
 def test_any_payload_a_compound_key_and_a_column_prefix_are_carried(spark, lake):
     spec = Versioning(["bank", "id"], "since", prefix="etl_")
     rows = [

@@ -5,15 +5,17 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, data_files, day, frame, spark_settings, table_names
 from varve.errors import InvalidTarget
-from varve.loads.versions import VersionedTable
+from varve.operators.joins import with_keys
 from varve.session import scratch_folder
+from varve.sources.catalog import FileTable
 from varve.sources.journal import FileJournal
 from varve.sources.lake import Lake, LakeTable
 from varve.sources.memory import MemoryTable
-from varve.sources.table import Partitioning
+from varve.sources.table import KeyRanges, Partitioning
 
 COLUMNS = "id bigint, on date"
 ROWS = [(1, day("11-01")), (2, day("11-02")), (3, day("11-03")), (4, None)]
@@ -91,14 +93,16 @@ def test_partitions_lost_while_publishing_come_back_in_a_new_catalog(spark, lake
         publish(self, staged.limit(0), [], filled)
         raise Stopped
 
+    bystander = (5, day("11-02"))
+    table.append(frame(spark, COLUMNS, bystander))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(LakeTable, "publish", lose_partitions)
         table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"], ["day"])
-    assert ROWS[2] not in bag(table.read())
+    assert bystander not in bag(table.read())
     spark.sql(f"DROP TABLE {table.name}")
 
     assert items(lake).recover() == ["day"]
-    assert bag(items(lake).read()) == bag(AFTER_BATCH)
+    assert bag(items(lake).read()) == bag([*AFTER_BATCH, bystander])
 
 
 @pytest.mark.parametrize("write", [1, 2, 3, 4])
@@ -203,27 +207,82 @@ def test_a_memory_table_is_cached_by_name_until_dropped(spark):
     assert not spark.catalog.tableExists("held") and not rows.storageLevel.useMemory
 
 
-@pytest.mark.parametrize("table_format", ["parquet", "orc"])
-def test_every_version_can_be_read_back(spark, table_format):
-    versions = VersionedTable(Lake.scratch(spark, table_format), "items", ["id"])
-    versions.overwrite(frame(spark, COLUMNS, *ROWS), "initial")
-    versions.delete_insert(frame(spark, COLUMNS, *BATCH), "day")
-    versions.delete_insert(frame(spark, COLUMNS, *BATCH), "day")
-    versions.rewrite_keys(frame(spark, "id bigint", (1,), (3,)), lambda rows: rows.where("id = 3"), "delete")
-    assert bag(versions.read()) == bag(AFTER_BATCH[1:])
-    versions.restore(2, "undo the delete")
+def test_partitions_that_only_gain_rows_keep_their_files(spark, table):
+    before = {name for name in data_files(table) if "11-03" in name}
+    table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"])
+    assert before and before < {name for name in data_files(table) if "11-03" in name}
 
-    assert [commit.base for commit in versions.commits()] == [1, 1, 1, 4]
-    assert [bag(versions.read(version)) for version in (1, 2, 4)] == [bag(ROWS), bag(AFTER_BATCH), bag(AFTER_BATCH)]
 
+def test_one_old_correction_rewrites_one_range_of_a_large_table(spark, lake):
+    table = lake.table("items", Partitioning("on", ranges=KeyRanges("id", bits=12)))
+    table.overwrite(spark.range(120_000).withColumn("on", F.date_add(F.lit(day("11-01")), F.expr("int(id / 60000)"))))
+    before = set(table.read().inputFiles())
+    batch = frame(spark, COLUMNS, (7, day("11-02")), *[(number, day("11-02")) for number in range(120_000, 120_100)])
+    assert table.read_near(batch.select("id")).count() == 1
 
-def test_a_commit_that_did_not_finish_is_never_seen(spark, lake, monkeypatch):
-    versions = VersionedTable(lake, "items", ["id"])
-    versions.overwrite(frame(spark, COLUMNS, *ROWS), "initial")
-    stop_at_journal_write(monkeypatch, 1)
+    table.delete_insert(batch, ["id"])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 4095 + 101
+    assert table.read().count() == 120_100 and bag(table.read().where("id = 7")) == bag([(7, day("11-02"))])
+
+
+def test_a_day_whose_ranges_all_empty_disappears(spark, lake):
+    table = lake.table("items", Partitioning("on", ranges=KeyRanges("id", bits=1)))
+    table.overwrite(frame(spark, COLUMNS, *ROWS, (9, day("11-01"))))
+    table.delete_insert(frame(spark, COLUMNS, *BATCH, (9, day("11-04"))), ["id"])
+    assert bag(table.read()) == bag([*AFTER_BATCH, (9, day("11-04"))])
+    days = {path.name for path in Path(urlparse(table.location).path).glob("on=*")}
+    assert days == {"on=2024-11-01", "on=2024-11-03", "on=2024-11-04"}
+
+
+@pytest.mark.parametrize("stops", [1, 2])
+def test_gains_that_were_partly_appended_arrive_once(spark, lake, table, monkeypatch, stops):
+    append, publish = FileTable.append, LakeTable.publish
+
+    def append_some(catalog, rows):
+        append(catalog, rows.where("id IS NOT NULL"))
+        raise Stopped
+
+    def lose_partitions(self, staged, filled, emptied):
+        publish(self, staged.limit(0), [], filled)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileTable, "append", append_some)
+        patch.setattr(LakeTable, "publish", lose_partitions)
+        for _ in range(stops):
+            with pytest.raises(Stopped):
+                table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"], ["day"])
+    assert items(lake).recover() == ["day"]
+    assert bag(items(lake).read()) == bag(AFTER_BATCH) and table_names(lake) == {"items"}
+
+
+@pytest.mark.parametrize("write", [1, 2, 3, 4])
+def test_a_stopped_rebuild_leaves_the_old_table_or_the_new(spark, lake, table, monkeypatch, write):
+    rebuilt = frame(spark, "note string, on date", ("new", day("11-09")))
+    stop_at_journal_write(monkeypatch, write)
     with pytest.raises(Stopped):
-        versions.delete_insert(frame(spark, COLUMNS, (1, None), (9, None)), "lost")
-    assert bag(versions.read()) == bag(ROWS)
+        table.rebuild(rebuilt, ["refresh"])
+    spark.sql(f"DROP TABLE {table.name}")
+    items(lake).recover()
+    assert bag(items(lake).read()) == bag(ROWS if write == 1 else rebuilt)
+    assert len(data_files(table)) == (4 if write == 1 else 1)
 
-    assert versions.delete_insert(frame(spark, COLUMNS, *BATCH), "day").version == 2
-    assert bag(versions.read()) == bag(AFTER_BATCH)
+
+def test_a_tracked_row_count_follows_every_change(spark, table):
+    assert table.row_count() == 4
+    table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"])
+    assert table.journal.get("size") == {"rows": 5}
+    table.append(frame(spark, COLUMNS, *BATCH))
+    assert table.row_count() == 8
+    table.put_slice("on", day("11-04"), frame(spark, COLUMNS))
+    assert table.row_count() == 4
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Lake(spark, "/lake")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        with_keys(spark.range(1), spark.range(1))

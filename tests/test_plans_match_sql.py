@@ -21,7 +21,7 @@ def results(request, spark, folders):
 
     def run(name, tables):
         result = PLANS[name](spark, str(folders[tables]))
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -32,6 +32,6 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_its_sql(results, folders, name, tables):
-    columns, rows = results[name, tables].result()
+    types, rows = results[name, tables].result()
     assert rows, "an empty result would prove nothing"
-    assert_matches_sql(columns, rows, sql_for(PLANS[name]), folders[tables])
+    assert_matches_sql(types, rows, sql_for(PLANS[name]), folders[tables])

@@ -1,6 +1,7 @@
 """The daily jobs from end to end: through the library and through the command line."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -10,11 +11,12 @@ from varve.cli import REFUSED, RULES_BROKEN, main
 from varve.errors import SchemaMismatch
 from varve.jobs import staged_transactions
 from varve.loads.incremental import IncrementalLoad, update_in_place
-from varve.runs import JOB_NAMES, run_jobs
+from varve.operators.incremental import delete_insert
+from varve.runs import JOB_NAMES, backfill_jobs, run_jobs
 from varve.session import unique_name
 from varve.sources.lake import LakeTable
 from varve.sources.registry import Sources
-from varve.sources.schemas import ACCOUNTS, TRANSACTIONS
+from varve.sources.schemas import ACCOUNTS, STAGED_TRANSACTIONS, TRANSACTIONS
 
 
 def deliveries(spark, *rows):
@@ -117,7 +119,7 @@ def test_a_full_refresh_is_not_mistaken_for_the_retry_of_a_stopped_day(spark, so
 
 def test_catching_up_starts_after_the_last_day_done(spark, store):
     load, early = staged_transactions(store), [(1, 10, "10-29"), (None, 1, "10-29"), (2, 20, "10-30")]
-    load.backfill(deliveries(spark, *early))
+    load.backfill(deliveries(spark, *early), through="2024-10-30")
     source = deliveries(spark, *early, (1, 11, "10-31"), (None, 2, "10-31"), (1, 12, "11-02"), (1, 13, "11-03"))
     assert load.catch_up(source, through="2024-10-30") == []
     assert load.catch_up(source) == [day("10-31"), day("11-02"), day("11-03")]
@@ -125,6 +127,45 @@ def test_catching_up_starts_after_the_last_day_done(spark, store):
     assert amounts(load) == bag([(1, 13), (2, 20), (None, 1), (None, 2)])
 
 
+def test_a_backfill_at_noon_leaves_that_day_to_its_run(spark, store):
+    morning = [(1, 10, "11-03"), (None, 1, "11-03"), (2, 20, "11-04"), (None, 2, "11-04")]
+    sources = Sources(spark, readers={"raw_transactions": lambda: deliveries(spark, *morning)})
+    backfill_jobs(sources, store, ["transactions"])
+    sources.readers["raw_transactions"] = lambda: deliveries(spark, *morning, (1, 11, "11-04"), (3, 30, "11-04"))
+    [effect] = run_jobs(sources, store, ["transactions"], "2024-11-04", "2024-11-04 23:00:00")
+    assert effect[2:] == (4, 1, 5)
+    assert amounts(staged_transactions(store)) == bag([(1, 11), (2, 20), (3, 30), (None, 1), (None, 2)])
+
+
+def test_a_catch_up_that_was_stopped_mid_write_is_finished_once(spark, lake, monkeypatch):
+    source = deliveries(spark, (1, 10, "10-30"), (None, 1, "10-31"), (1, 11, "11-02"), (None, 2, "11-03"))
+    stop_while_publishing(monkeypatch, "staged_transactions")
+    with pytest.raises(InterruptedError):
+        staged_transactions(lake).catch_up(source)
+    assert staged_transactions(lake).catch_up(source) == [day("11-02"), day("11-03")]
+    assert amounts(staged_transactions(lake)) == bag([(1, 11), (None, 1), (None, 2)])
+
+
+def test_the_stored_load_equals_the_operator(spark, awkward_dir, store):
+    sources, load = Sources(spark, str(awkward_dir)), staged_transactions(store)
+    before, feed = sources.read("lake_transactions"), sources.read("raw_transactions")
+    load.target.overwrite(before)
+    load.run(feed, "2024-11-04")
+    batch = feed.where("date(load_timestamp) = '2024-11-04'").to(STAGED_TRANSACTIONS)
+    assert bag(load.target.read()) == bag(delete_insert(before, batch, load.key))
+
+
+def test_only_a_full_refresh_changes_the_columns(spark, store):
+    source = deliveries(spark, (1, 10, "11-03"), (1, 11, "11-04"))
+    staged_transactions(store).run(source, "2024-11-03")
+    load = replace(staged_transactions(store), schema=TRANSACTIONS[:4].add("start_time", "date"))
+    with pytest.raises(SchemaMismatch, match="description.*transaction_date"):
+        load.run(source, "2024-11-04")
+    load.run(source, "2024-11-03", full_refresh=True)
+    load.run(source, "2024-11-04")
+    assert bag(load.target.read()) == bag([(1, 1, at("11-04 08:00"), 11, day("11-04"))])
+
+
 @pytest.mark.parametrize("key", ["transaction_id", [], ["id"]])
 def test_a_key_that_is_no_list_of_columns_is_refused(lake, key):
     with pytest.raises(ValueError, match="key"):
@@ -134,7 +175,8 @@ def test_a_key_that_is_no_list_of_columns_is_refused(lake, key):
 def test_ambiguous_updates_are_set_aside(spark, store):
     target, columns = store.table("items"), "id int, amount int"
     target.overwrite(frame(spark, columns, (1, 10), (2, 20)))
-    update_in_place(target, frame(spark, columns, (1, 11), (2, 21), (2, 22), (3, 31), (3, 32)), ["id"], ["amount"])
+    updates = frame(spark, columns, (1, 11), (2, 21), (2, 22), (3, 31), (3, 32))
+    update_in_place(target, updates, ["id"], ["amount"], "today")
     assert bag(target.read()) == bag([(1, 11), (2, 20)])
     assert bag(target.sibling("ambiguous").read(), "id", "amount") == bag([(2, 21), (2, 22)])
 

@@ -51,9 +51,9 @@ def test_an_updated_summary_equals_one_made_afresh(sources, lake):
 
 def test_upserting_again_changes_neither_target_nor_quarantine(sources, store):
     feed, load = sources.read("raw_transactions"), staged_from_lake(sources, store)
-    load.upsert(feed, "delete_flag")
+    load.upsert(feed, "delete_flag", "today")
     once = bag(load.target.read())
-    load.upsert(feed, "delete_flag")
+    load.upsert(feed, "delete_flag", "today")
     assert bag(load.target.read()) == once
     unusable = feed.where("transaction_id IS NULL OR load_timestamp IS NULL")
     assert bag(quarantine_of(load.target).read(), *feed.columns) == bag(unusable)

@@ -1,15 +1,21 @@
 """Streams under disorder, replays and failures. The damaged lines here are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_sql, bag, frame
-from varve.jobs import account_snapshot
+from tests.support import assert_matches_sql, bag, data_files, frame, spark_settings
+from varve.jobs import BY_ACCOUNT, account_snapshot
 from varve.loads.quarantine import quarantine_of
+from varve.loads.summary import Summary
 from varve.plans import sql_for
 from varve.plans.streams import feeds
+from varve.session import materialize
+from varve.sources import exports
 from varve.sources.lake import LakeTable
 from varve.streaming import sinks
 from varve.streaming.exports import load_exports
@@ -18,7 +24,7 @@ from varve.streaming.runner import TableSink
 
 def assert_plan_is_right(spark, plan, folder):
     result = plan(spark, str(folder))
-    assert_matches_sql(result.columns, result.collect(), sql_for(plan), folder)
+    assert_matches_sql(result.dtypes, result.collect(), sql_for(plan), folder)
 
 
 @pytest.mark.parametrize(
@@ -30,6 +36,8 @@ def assert_plan_is_right(spark, plan, folder):
         feeds.stream_load_monitor,
         feeds.stream_distinct_deliveries,
         feeds.stream_account_balances,
+        feeds.transactions_backfill_to_stream,
+        feeds.history_backfill_to_stream,
     ],
 )
 def test_neither_order_of_arrival_nor_replays_matter(spark, awkward_dir, monkeypatch, plan):
@@ -42,7 +50,15 @@ def test_neither_order_of_arrival_nor_replays_matter(spark, awkward_dir, monkeyp
     assert_plan_is_right(spark, plan, awkward_dir)
 
 
-@pytest.mark.parametrize("plan", [feeds.stream_account_balances, feeds.stream_account_snapshot])
+@pytest.mark.parametrize(
+    "plan",
+    [
+        feeds.stream_account_balances,
+        feeds.stream_account_snapshot,
+        feeds.stream_account_history,
+        feeds.stream_stage_transactions,
+    ],
+)
 def test_a_stream_that_fails_within_a_write_resumes(spark, awkward_dir, monkeypatch, plan):
     publish, drain, failures = LakeTable.publish, TableSink.drain, []
 
@@ -100,3 +116,47 @@ def test_each_export_is_loaded_once_and_bad_lines_are_kept(lake, tmp_path):
     assert bag(quarantine_of(table).read(), "file_name", "line_text", "reject_reason") == bag(
         [(first, "", "empty_line"), (first, "x,b", "bad_id"), (first, '2,"open', "bad_layout")]
     )
+
+
+def test_any_first_line_is_skipped_and_a_later_header_is_quarantined(spark, lake, tmp_path):
+    (tmp_path / "shouting.csv").write_text("ID,NOTE\n1,a\nid,note\n")
+    (tmp_path / "long.csv").write_text("".join(f"{number},b\n" for number in range(5000)))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = load_exports(str(tmp_path), StructType.fromDDL("id bigint, note string"), lake, "exports")
+    assert bag(table.read(), "id", "note") == bag([(1, "a"), *[(number, "b") for number in range(1, 5000)]])
+    assert bag(quarantine_of(table).read(), "line_text") == bag([("id,note",)])
+
+
+def test_an_export_that_lands_in_parts_loses_only_line_one(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_PART", 4)
+    schema = StructType.fromDDL("id bigint")
+    lines = spark.range(1, 11).selectExpr("'a.csv' AS file_name", "id AS line_no", "string(id) AS line_text")
+    exports.land_lines(lines, str(tmp_path), schema)
+    assert bag(load_exports(str(tmp_path), schema, lake, "exports").read(), "id") == bag(spark.range(2, 11))
+
+
+def test_a_micro_batch_rewrites_only_the_ranges_of_keys_that_change(spark, lake):
+    target = lake.table("current", BY_ACCOUNT)
+    sink = sinks.latest_row_sink(target, ["account_id"], ["edit"])
+    sink(spark.range(10_000).selectExpr("id AS account_id", "5 AS edit"), 0)
+    before = data_files(target)
+    sink(frame(spark, "account_id bigint, edit int", (1, 6), (5000, 5), (9000, 4)), 1)
+    assert len(before) == 10 and len(before - data_files(target)) == 1
+    assert bag(target.read().where("edit != 5")) == bag([(1, 6)])
+
+
+def test_the_ledger_of_a_summary_keeps_one_row_per_key(spark, lake):
+    summary = Summary(lake.table("totals"), ["edit"], count="n")
+    sink = sinks.retracting_sink(
+        summary, ["id"], "edit", lambda rows: rows.groupBy("edit").agg(F.sum("weight").alias("n"))
+    )
+    for edit in range(3):
+        sink(spark.range(50).withColumn("edit", F.lit(edit)), edit)
+    assert bag(summary.target.read()) == bag([(2, 50)]) and summary.target.sibling("latest").read().count() == 50
+
+
+def test_a_micro_batch_leaves_no_scratch_copy(spark, lake):
+    files = []
+    sink = TableSink(lake.table("items"), lambda rows, _: files.extend(materialize(rows, "copy").inputFiles()))
+    sink(spark.range(9), 0)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)

@@ -1,3 +1,3 @@
 """Incremental loads, type-2 histories and snapshots for Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -39,29 +39,38 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
     effects = run_jobs(
         settings.sources(spark),
         settings.store(spark, options.target),
-        options.jobs,
+        _job_names(settings, options),
         options.business_date,
         options.run_time,
         full_refresh=options.full_refresh,
         rerun=options.rerun,
         column_prefix=settings.column_prefix,
         threads=settings.threads,
+        declared=settings.loads,
     )
     for effect in effects:
         _report(**effect._asdict())
 
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Create the targets from all days at once."""
-    sources, store = settings.sources(spark), settings.store(spark, options.target)
-    backfill_jobs(sources, store, options.jobs, column_prefix=settings.column_prefix, threads=settings.threads)
-    _report(backfilled=options.jobs)
+    """Create the targets from all complete days at once."""
+    backfill_jobs(
+        settings.sources(spark),
+        settings.store(spark, options.target),
+        _job_names(settings, options),
+        options.through,
+        column_prefix=settings.column_prefix,
+        threads=settings.threads,
+        declared=settings.loads,
+    )
+    _report(backfilled=_job_names(settings, options), through=options.through)
 
 
 def _adopt(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Create a job's target from a table that was kept elsewhere."""
     sources, store = settings.sources(spark), settings.store(spark, options.target)
-    table = adopt_table(sources, store, options.job, sources.read(options.source), column_prefix=settings.column_prefix)
+    rows, prefix = sources.read(options.source), settings.column_prefix
+    table = adopt_table(sources, store, options.job, rows, column_prefix=prefix, declared=settings.loads)
     _report(table=table.name, rows=table.read().count())
 
 
@@ -111,6 +120,10 @@ def _plan(spark: SparkSession, settings: Settings, options: argparse.Namespace)
         result.show(truncate=40)
 
 
+def _job_names(settings: Settings, options: argparse.Namespace) -> list[str]:
+    return options.jobs or list(settings.loads or JOB_NAMES)
+
+
 def _report(**values) -> None:
     print(json.dumps(values, default=str))
 
@@ -128,12 +141,14 @@ def _explained(parse: Callable) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    configured, targeted, selective, timed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    configured, targeted, selective, timed, bounded = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     configured.add_argument("--settings", default="settings.toml", help="TOML file that names sources and stores")
     targeted.add_argument("--target", help="store to write to, instead of the one that the settings name")
-    selective.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=list(JOB_NAMES))
+    selective.add_argument("--jobs", nargs="+", help=f"else the declared loads, or if there are none {JOB_NAMES}")
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     timed.add_argument("--run-time", type=_explained(as_time), default=now, help="yyyy-MM-dd HH:mm:ss; else now (UTC)")
+    yesterday = now.date() - timedelta(days=1)
+    bounded.add_argument("--through", type=_explained(as_date), default=yesterday, help="last day; else yesterday")
 
     parser = argparse.ArgumentParser(prog="varve", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -148,16 +163,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--full-refresh", action="store_true", help="rebuild the staged transactions from all rows")
     run.add_argument("--rerun", action="store_true", help="apply the date even if it is done")
 
-    add("backfill", _backfill, configured, targeted, selective)
+    add("backfill", _backfill, configured, targeted, selective, bounded)
     add("check", _check, configured)
 
     adopt = add("adopt", _adopt, configured, targeted)
-    adopt.add_argument("job", choices=JOB_NAMES)
+    adopt.add_argument("job")
     adopt.add_argument("source", help="name of the source that holds the table so far")
 
-    catch_up = add("catch-up", _catch_up, configured, targeted)
-    yesterday = now.date() - timedelta(days=1)
-    catch_up.add_argument("--through", type=_explained(as_date), default=yesterday, help="last day; else yesterday")
+    add("catch-up", _catch_up, configured, targeted, bounded)
 
     copy = add("copy", _copy, configured, targeted)
     copy.add_argument("source")

@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame
 
 from varve.loads.history import HistoryLoad
 from varve.loads.incremental import IncrementalLoad
-from varve.loads.snapshot import SnapshotLoad, snapshot_table
+from varve.loads.snapshot import SnapshotLoad, snapshot_schema, snapshot_table
 from varve.operators.versioning import Versioning
 from varve.sources.registry import Sources
 from varve.sources.schemas import ACCOUNT_VERSIONS, STAGED_TRANSACTIONS
-from varve.sources.table import Partitioning, Store
+from varve.sources.table import KeyRanges, Partitioning, Store
 
 LOADED_AT = "load_timestamp"
 TRANSACTION_KEY = ("transaction_id",)
 ACCOUNT = Versioning("account_id", "start_date")
 
+# A late correction rewrites one range of about a million ids, not its whole day.
+TRANSACTION_RANGES = KeyRanges("transaction_id")
+# For tables with one row per account: a change to one rewrites a thousandth of a large table.
+BY_ACCOUNT = Partitioning(ranges=KeyRanges("account_id", bits=10, count=1024))
+
 # Nightly runs start this long after their business date began.
 NIGHTLY = timedelta(hours=23)
 
 
 def staged_transactions(store: Store, name: str = "staged_transactions") -> IncrementalLoad:
     """The load that keeps each transaction's latest delivery, partitioned by the day it became active."""
-    return IncrementalLoad(
-        store.table(name, Partitioning("start_time")), STAGED_TRANSACTIONS, TRANSACTION_KEY, LOADED_AT
-    )
+    target = store.table(name, Partitioning("start_time", ranges=TRANSACTION_RANGES))
+    return IncrementalLoad(target, STAGED_TRANSACTIONS, TRANSACTION_KEY, LOADED_AT)
 
 
 def account_history(store: Store, name: str = "account_history", spec: Versioning = ACCOUNT) -> HistoryLoad:
@@ -36,7 +40,7 @@ def account_snapshot(
     store: Store, name: str = "account_snapshot", spec: Versioning = ACCOUNT, *, hard_deletes: bool = True
 ) -> SnapshotLoad:
     """The load that turns daily full extracts of the accounts into a snapshot."""
-    return SnapshotLoad(snapshot_table(store, name, spec), spec, LOADED_AT, hard_deletes)
+    return SnapshotLoad(snapshot_table(snapshot_schema(store), name, spec), spec, LOADED_AT, hard_deletes)
 
 
 def account_feed(sources: Sources) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keyed loads into a stored table."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.errors import SchemaMismatch
 from varve.functions.dates import as_date, literal
 from varve.loads.quarantine import LOAD_ID, set_aside
 from varve.operators.calendar import days_in
@@ -17,7 +19,8 @@ from varve.operators.joins import lookup, with_keys
 from varve.operators.rows import greatest, on_day
 from varve.operators.screening import REASON, require_values
 from varve.session import materialize
-from varve.sources.schemas import conform
+from varve.sources.lake import LakeTable
+from varve.sources.schemas import column_types, conform
 from varve.sources.table import Partitioning, Table
 
 
@@ -42,23 +45,31 @@ class IncrementalLoad:
     ) -> None:
         """Apply one day. The first run and a full refresh take the whole source instead, unfiltered.
 
-        Running a day that is done applies it again. Running one that was stopped only finishes it.
+        Only a full refresh may change the target's columns. Running a day that is done applies it again. Running
+        one that was stopped only finishes it.
         """
         day = as_date(business_date)
         load_id = load_id or day.isoformat()
         if load_id in self.target.recover() and not full_refresh:
             return
         if full_refresh or not self.target.exists():
-            self.target.overwrite(self._shaped(source), [load_id])
+            self.target.rebuild(self._shaped(source), [load_id])
         else:
+            self._require_stored_columns()
             self.target.delete_insert(self._shaped(on_day(source, self.loaded_at, day)), self.key, [load_id])
 
-    def backfill(self, source: DataFrame) -> None:
-        """Replace the target by what running every load day in order would leave in an empty one."""
+    def backfill(self, source: DataFrame, through: date | str | None = None) -> None:
+        """Replace the target by what running every complete load day in order would leave in an empty one.
+
+        ``through`` names the last complete day. Without it, the source's latest day may still be arriving, and
+        is left to a daily run or to ``catch_up``.
+        """
+        days = days_in(source, self.loaded_at)
+        complete = days[:-1] if through is None else [day for day in days if day <= as_date(through)]
         load_day = F.to_date(self.loaded_at)
-        last_day = source.agg(F.max(load_day)).first()[0]
-        rows = self._shaped(latest_batch(source, self.key, load_day))
-        self.target.overwrite(rows, [last_day.isoformat()] if last_day else [])
+        rows = source.where(load_day <= literal(complete[-1])) if complete else source.limit(0)
+        done = [day.isoformat() for day in complete[-1:]]
+        self.target.overwrite(self._shaped(latest_batch(rows, self.key, load_day)), done)
 
     def catch_up(self, source: DataFrame, through: date | str | None = None) -> list[date]:
         """Apply, in date order, the load days after the latest one that is done, and return them.
@@ -71,6 +82,7 @@ class IncrementalLoad:
         times, and a stop loses a month's work at most.
         """
         self.target.create(self.schema)
+        self._require_stored_columns()
         load_day = F.to_date(self.loaded_at)
         if through is not None:
             source = source.where(load_day <= as_date(through))
@@ -83,19 +95,30 @@ class IncrementalLoad:
             self.target.delete_insert(self._shaped(batch), self.key, [day.isoformat() for day in month])
         return due
 
-    def upsert(self, source: DataFrame, delete_flag: str, load_id: str = "upsert") -> None:
+    def upsert(self, source: DataFrame, delete_flag: str, load_id: str) -> None:
         """Give each key in the source its one latest row, or none if that row's ``delete_flag`` is true."""
         usable = set_aside(require_values(source, (*self.key, self.loaded_at)), self.target, load_id)
         with self.target.frozen(greatest(usable, self.key, [self.loaded_at])) as latest:
             live = self._shaped(latest.where(~F.col(delete_flag).eqNullSafe(True)))
             self.target.rewrite_keys(latest.select(*self.key), lambda _: live, [load_id])
 
+    def _require_stored_columns(self) -> None:
+        stored, declared = column_types(self.target.schema()), column_types(self.schema)
+        if changed := sorted({name for name, _ in stored.items() ^ declared.items()}):
+            raise SchemaMismatch(f"{self.target.name}: only a full refresh can change the columns {changed}")
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, self.target.name, drop_extra=True)
 
 
+def last_complete_day(target: LakeTable) -> date | None:
+    """The latest day that a backfill, a daily run or a catch-up has recorded as done."""
+    days = sorted((name for name in target.load_ids() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)), reverse=True)
+    return next((as_date(day) for day in days if target.has_loaded(day)), None)
+
+
 def update_in_place(
-    target: Table, updates: DataFrame, key: Sequence[str], assigned: Sequence[str], load_id: str = "update"
+    target: Table, updates: DataFrame, key: Sequence[str], assigned: Sequence[str], load_id: str
 ) -> DataFrame:
     """Give matched rows the ``assigned`` values of their key's update. Returns the target with an ``outcome``.
 

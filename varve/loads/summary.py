@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from varve.session import materialize
 from varve.sources.lake import LakeTable
 
 
@@ -21,16 +22,24 @@ class Summary:
     def add(self, differences: DataFrame, load_id: str) -> None:
         """Add ``differences`` once, however often this is called. Groups whose count falls to 0 disappear.
 
-        Only the partitions that hold a touched group are rewritten.
+        Only the touched groups are summed anew, and only the partitions that hold one of them are rewritten.
         """
         if self.has_added(load_id):
             return
-        if self.target.exists():
-            self.target.rewrite_partitions(
-                differences, lambda stored: self._summed(stored.unionByName(differences)), [load_id]
-            )
-        else:
+        if not self.target.exists():
             self.target.overwrite(self._summed(differences), [load_id])
+            return
+        differences = materialize(differences, "differences")
+        touched = differences.select(self._as_one())
+
+        def joined(stored: DataFrame, how: str) -> DataFrame:
+            return stored.select("*", self._as_one()).join(touched, "_group", how).drop("_group")
+
+        def updated(stored: DataFrame) -> DataFrame:
+            changed = self._summed(joined(stored, "left_semi").unionByName(differences))
+            return joined(stored, "left_anti").unionByName(changed)
+
+        self.target.rewrite_partitions(joined(self.target.read_around(differences), "left_semi"), updated, [load_id])
 
     def has_added(self, load_id: str) -> bool:
         self.target.recover()
@@ -38,8 +47,7 @@ class Summary:
 
     def preview(self, differences: DataFrame) -> DataFrame:
         """For one row of ``differences`` per group: the stored figures as old_*, 0 if absent, and their new values."""
-        # As a struct, a group matches even where some of its columns are null.
-        group, figures = F.struct(*self.group).alias("_group"), self._figures(differences)
+        group, figures = self._as_one(), self._figures(differences)
         stored = self.target.read_around(differences).select(group, F.struct(*figures).alias("_old"))
         old = {name: F.coalesce(F.col("_old")[name], F.lit(0)) for name in figures}
         return (
@@ -52,6 +60,10 @@ class Summary:
             )
         )
 
+    def _as_one(self) -> Column:
+        """As a struct, a group matches even where some of its columns are null."""
+        return F.struct(*self.group).alias("_group")
+
     def _summed(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in self._figures(rows).items()]
         return rows.groupBy(*self.group).agg(*sums).where(F.col(self.count) != 0)

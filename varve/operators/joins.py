@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from varve.session import can_broadcast, materialize, shuffle_tasks
+from varve.session import can_broadcast, materialize, shared_folder, shuffle_tasks
 
 SAMPLE_SHARE = 0.001
 HOT_KEY_ROWS = 20_000
@@ -27,13 +27,16 @@ def skew_join(
     salted; adaptive execution alone would miss groups of copies, because it goes by compressed size.
     ``keys_like`` may name a cheaper table to size and sample, with about the same keys as ``left``.
     """
+    # A session that could not store a large side is refused on small ones too.
+    shared_folder(left.sparkSession)
     sampled, hot_hashes = left if keys_like is None else keys_like, []
     if not can_broadcast(sampled) and not can_broadcast(right):
         right = materialize(right, "join_side")
         if not can_broadcast(right):
             hot_hashes = hot_key_hashes(sampled, key)
     joined = _salted_join(left, right, key, how, hot_hashes) if hot_hashes else left.join(right, [*key], how)
-    return joined.select(*left.columns, *[name for name in joined.columns if name not in left.columns])
+    names = [*left.columns, *[name for name in joined.columns if name not in left.columns]]
+    return joined.select(*[f"`{name.replace('`', '``')}`" for name in names])
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], *, keys_like: DataFrame | None = None) -> DataFrame:
@@ -57,18 +60,18 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return marked.where(F.isnotnull("_matched")).drop("_matched"), marked.where(F.isnull("_matched")).drop("_matched")
 
 
-def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def within_key_range(rows: DataFrame, keys: DataFrame, per: str | None = None) -> DataFrame:
     """Narrow ``rows`` to the range that each integer column of ``keys`` spans, which loses no match.
 
-    Ids grow with time, so the file statistics of a long table let the scan skip most of it.
+    Ids grow with time, so the file statistics of a long table let the scan skip most of it. ``per`` may name one
+    of those columns that has few values. Each value then gets ranges of its own, which one stray old id cannot widen.
     """
     integers = [column.name for column in keys.schema if isinstance(column.dataType, IntegralType)]
     if not integers:
         return rows
-    bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in integers]).first()
-    for name, (low, high) in zip(integers, bounds):
-        rows = rows.where(F.col(name).between(low, high))
-    return rows
+    bounds = [F.concat(F.lit(f"`{name}` BETWEEN "), F.min(name), F.lit(" AND "), F.max(name)) for name in integers]
+    spans = keys.dropna().groupBy([per] if per else []).agg(F.concat_ws(" AND ", *bounds).alias("_span"))
+    return rows.where(" OR ".join(row["_span"] for row in spans.collect()) or "false")
 
 
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -85,6 +88,7 @@ def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     """
     key_hash = F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in left.select(*key).schema])
     is_hot, tasks = key_hash.isin(hot_hashes), shuffle_tasks(left.sparkSession)
-    dealt = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = unique_name("salt")
+    dealt = left.withColumn(salt, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    copied = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return dealt.join(copied, [*key, salt], how).drop(salt)

@@ -79,7 +79,7 @@ def _extreme(rows: DataFrame, key: Sequence[str], order: Sequence[str], best: Ca
 
 
 def _ranked_columns(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
-    return [*order, *[name for name in rows.columns if name not in (*key, *order)]]
+    return [*dict.fromkeys(order), *[name for name in rows.columns if name not in (*key, *order)]]
 
 
 def _has_order(data_type: T.DataType) -> bool:

@@ -64,7 +64,7 @@ def account_history_late_versions(spark: SparkSession, data_dir: str, since: dat
     is_new = (load_day() >= as_date(since)).eqNullSafe(True)
     load = account_history(Lake.scratch(spark))
     load.backfill(feed.where(~is_new).to(ACCOUNT_VERSIONS))
-    changes = load.add_late_versions(feed.where(is_new).to(ACCOUNT_VERSIONS))
+    changes = load.add_late_versions(feed.where(is_new).to(ACCOUNT_VERSIONS), f"late-{since}")
     return changes.select("account_id", *HOLDER_FIELDS, "valid_from", "valid_to", "old_valid_to", "change_kind")
 
 

@@ -18,7 +18,7 @@ from varve.session import materialize
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 from varve.sources.schemas import STAGED_TRANSACTIONS
-from varve.sources.table import Partitioning
+from varve.sources.table import KeyRanges, Partitioning
 
 
 def live_transactions(latest: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def incremental_account_totals(
     """Store a summary of the lake table by account and day, then update just the groups that a daily load touches."""
     day, sources = as_date(business_date), Sources(spark, data_dir)
     staged = sources.read("lake_transactions")
-    table = Lake.scratch(spark).table("account_totals", Partitioning("transaction_date", "month"))
+    layout = Partitioning("transaction_date", ranges=KeyRanges("account_id"))
+    table = Lake.scratch(spark).table("account_totals", layout)
     summary = Summary(table, ACCOUNT_DAY, count="row_count")
     summary.add(account_totals(staged, F.lit(1)), "initial")
     batch = on_day(sources.read("raw_transactions"), LOADED_AT, day).to(STAGED_TRANSACTIONS)

@@ -1,13 +1,19 @@
-"""All three jobs, day after day."""
+"""The three standard jobs, day after day, and jobs that only a settings file declares."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varve.operators.rows import literal_rows
+from varve.declared import Declaration
+from varve.functions.dates import OPEN_END
+from varve.operators.rows import literal_rows, union_all
 from varve.plans.common import BUSINESS_DATE, nightly_run_time
-from varve.runs import JOB_NAMES, run_jobs
+from varve.runs import JOB_NAMES, backfill_jobs, run_jobs
+from varve.settings import Settings
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 
@@ -27,3 +33,23 @@ def run_business_date(
         for effect in run_jobs(sources, lake, JOB_NAMES, day, nightly_run_time(day), threads=len(JOB_NAMES))
     ]
     return literal_rows(spark, effects, EFFECT_COLUMNS)
+
+
+def run_declared_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the loads of declared_loads.toml, and list each stored row's key, change time and end."""
+    settings, lake = Settings.from_file(Path(__file__).with_name("declared_loads.toml")), Lake.scratch(spark)
+    # Schemas are known to the whole session, so a scratch run puts its own name before them.
+    loads = {name: replace(load, schema=f"{lake.schema}_{load.schema}") for name, load in settings.loads.items()}
+    sources = Sources(spark, data_dir)
+    tables = backfill_jobs(sources, lake, list(loads), OPEN_END, threads=settings.threads, declared=loads)
+    return union_all(_outline(load, table.read()) for load, table in zip(loads.values(), tables))
+
+
+def _outline(load: Declaration, stored: DataFrame) -> DataFrame:
+    ends = {"incremental": F.lit(None), "history": F.nullif("valid_to", F.lit(OPEN_END)), "snapshot": F.col("valid_to")}
+    return stored.select(
+        F.lit(load.name).alias("load_name"),
+        F.col(load.key).cast("bigint").alias("key_value"),
+        F.col(load.changed_at).cast("timestamp_ntz").alias("changed_at"),
+        ends[load.strategy].cast("timestamp_ntz").alias("ended_at"),
+    )

@@ -51,6 +51,14 @@ def account_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.target.read()
 
 
+def reopen_snapshot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen the accounts that a cut extract closed in a stored snapshot. Returns all versions, with former ends."""
+    sources, load = Sources(spark, data_dir), account_snapshot(Lake.scratch(spark))
+    load.target.overwrite(sources.read("lake_snapshot"))
+    reopened, versions = load.reopen(sources.read("account_extracts"), "repair"), load.target.read()
+    return versions.join(reopened, [*ACCOUNT.version_key], "left").select(*versions.columns, "old_valid_to")
+
+
 def snapshot_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account history with several changes a day. A flagged edit ends a version; a repeated time never overwrites."""
     spec = Versioning("account_id", "start_time")

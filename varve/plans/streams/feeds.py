@@ -1,17 +1,21 @@
 """Streaming versions of the loads. Each stream is stopped and resumed between deliveries."""
 
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from varve.functions.dates import start_of_hour
+from varve.functions.dates import as_date, literal, start_of_hour
 from varve.functions.money import total
-from varve.jobs import LOADED_AT, TRANSACTION_KEY, account_history, account_snapshot, staged_transactions
+from varve.jobs import BY_ACCOUNT, LOADED_AT, TRANSACTION_KEY, account_history, account_snapshot, staged_transactions
 from varve.loads.summary import Summary
-from varve.plans.common import has_bad_type, is_deleted
+from varve.plans.common import BUSINESS_DATE, EFFECTIVE_DATE, has_bad_type, is_deleted, load_day
 from varve.plans.marts.balances import live_transactions
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
-from varve.sources.schemas import HOLDER_FIELDS, STAGED_TRANSACTIONS
+from varve.sources.schemas import ACCOUNT_VERSIONS, HOLDER_FIELDS, STAGED_TRANSACTIONS
 from varve.sources.table import Partitioning
 from varve.streaming import sinks
 from varve.streaming.playback import play_back
@@ -19,16 +23,47 @@ from varve.streaming.playback import play_back
 
 def stream_stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staged table current as rows land: a later load day replaces, the same day adds up."""
-    load = staged_transactions(Lake.scratch(spark))
+    schema = StructType([*STAGED_TRANSACTIONS, StructField(sinks.LOAD_DATE, DateType())])
+    load = replace(staged_transactions(Lake.scratch(spark)), schema=schema)
     play_back(Sources(spark, data_dir).read("raw_transactions"), LOADED_AT, sinks.incremental_sink(load))
-    return load.target.read().select(*STAGED_TRANSACTIONS.names, sinks.LOAD_DATE)
+    return load.target.read().select(*schema.names)
+
+
+def transactions_backfill_to_stream(
+    spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE
+) -> DataFrame:
+    """Fill one staged table by a backfill at noon, that day's run, and then a stream of the whole source.
+
+    The backfill leaves the unfinished day to the run, and the stream skips the days that those two completed.
+    """
+    day, source = as_date(business_date), Sources(spark, data_dir).read("raw_transactions")
+    load = staged_transactions(Lake.scratch(spark))
+    at_noon = source.where(F.col(LOADED_AT) < literal(datetime.combine(day, time(12))))
+    load.backfill(at_noon, through=day - timedelta(days=1))
+    load.run(source, day)
+    play_back(source, LOADED_AT, sinks.incremental_sink(load))
+    return load.target.read()
 
 
 def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the account history from the change feed, including versions that arrive out of order."""
     load = account_history(Lake.scratch(spark))
-    play_back(Sources(spark, data_dir).read("raw_accounts"), LOADED_AT, sinks.history_sink(load, LOADED_AT))
-    return load.target.read().drop("end_date", LOADED_AT)
+    sink = sinks.history_sink(load, LOADED_AT, ACCOUNT_VERSIONS.names)
+    play_back(Sources(spark, data_dir).read("raw_accounts"), LOADED_AT, sink)
+    return load.target.read()
+
+
+def history_backfill_to_stream(
+    spark: SparkSession, data_dir: str, business_date: date | str = EFFECTIVE_DATE
+) -> DataFrame:
+    """Build the account history by a backfill and a daily run, then stream in all that those could not see."""
+    day, feed = as_date(business_date), Sources(spark, data_dir).read("raw_accounts")
+    was_seen = ((F.col("start_date") <= day) & (F.isnull(LOADED_AT) | (load_day() <= day))).eqNullSafe(True)
+    load, seen = account_history(Lake.scratch(spark)), feed.where(was_seen).to(ACCOUNT_VERSIONS)
+    load.backfill(seen.where(F.col("start_date") < day))
+    load.run(seen, day)
+    play_back(feed.where(~was_seen), LOADED_AT, sinks.history_sink(load, LOADED_AT, ACCOUNT_VERSIONS.names))
+    return load.target.read()
 
 
 def stream_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +75,7 @@ def stream_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per account from a stream of edits, honouring deletions and ignoring stale edits."""
-    target = Lake.scratch(spark).table("current_accounts")
+    target = Lake.scratch(spark).table("current_accounts", BY_ACCOUNT)
     sink = sinks.latest_row_sink(target, ["account_id"], order=["start_time", LOADED_AT])
     play_back(Sources(spark, data_dir).read("account_records"), LOADED_AT, sink)
     return target.read().where(~is_deleted()).select("account_id", *HOLDER_FIELDS, "start_time", LOADED_AT)
@@ -59,7 +94,8 @@ def hourly_figures(transactions: DataFrame) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the arriving transactions hour by hour. No row is dropped for being late."""
-    summary = Summary(Lake.scratch(spark).table("load_monitor"), ["load_hour"], count="row_count")
+    table = Lake.scratch(spark).table("load_monitor", Partitioning("load_hour", "month"))
+    summary = Summary(table, ["load_hour"], count="row_count")
     play_back(Sources(spark, data_dir).read("raw_transactions"), LOADED_AT, sinks.summary_sink(summary, hourly_figures))
     return summary.target.read()
 
@@ -84,7 +120,8 @@ def balance_changes(weighted: DataFrame) -> DataFrame:
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep account balances current, taking back the amounts that are corrected, moved or deleted."""
-    balances = Summary(Lake.scratch(spark).table("account_balances"), ["account_id"], count="transaction_count")
+    table = Lake.scratch(spark).table("account_balances", BY_ACCOUNT)
+    balances = Summary(table, ["account_id"], count="transaction_count")
     sink = sinks.retracting_sink(balances, TRANSACTION_KEY, LOADED_AT, balance_changes)
     play_back(Sources(spark, data_dir).read("raw_transactions"), LOADED_AT, sink)
     return balances.target.read()

@@ -1,11 +1,14 @@
 """The delete-and-insert load: first run, daily run, full refresh and backfill."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from varve.functions.dates import as_date
+from varve.errors import SchemaMismatch
+from varve.functions.dates import OPEN_END, as_date
 from varve.functions.money import total
 from varve.jobs import LOADED_AT, staged_transactions
 from varve.loads.incremental import IncrementalLoad
@@ -14,6 +17,12 @@ from varve.session import materialize
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
 
+MIGRATED_COLUMNS = (
+    "transaction_id bigint, account_id bigint, transaction_date timestamp_ntz, amount decimal(20,4), "
+    "transaction_type string, start_time date, end_time timestamp_ntz, delete_flag boolean, "
+    "load_timestamp timestamp_ntz"
+)
+
 
 def stage_transactions_first_run(
     spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE
@@ -59,10 +68,27 @@ def stage_transactions_full_refresh(
     )
 
 
+def migrate_staged_columns(spark: SparkSession, data_dir: str, business_date: date | str = BUSINESS_DATE) -> DataFrame:
+    """Give an existing staged table other columns and types, then load the days from the business date on.
+
+    The redefined load is refused as a daily run, so it starts with a full refresh.
+    """
+    day, sources = as_date(business_date), Sources(spark, data_dir)
+    source, schema = sources.read("raw_transactions"), StructType.fromDDL(MIGRATED_COLUMNS)
+    load = replace(staged_from_lake(sources, Lake.scratch(spark)), schema=schema)
+    so_far, eve = source.where(F.isnull(LOADED_AT) | (load_day() < day)), day - timedelta(days=1)
+    try:
+        load.run(so_far, eve)
+    except SchemaMismatch:
+        load.run(so_far, eve, full_refresh=True)
+    load.catch_up(source.where(load_day() >= day))
+    return load.target.read().select(*schema.names)
+
+
 def stage_transactions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staged table for all load days at once: each id keeps the rows of its latest day."""
+    """Build the staged table from a source whose days are all complete: each id keeps the rows of its latest."""
     load = staged_transactions(Lake.scratch(spark))
-    load.backfill(Sources(spark, data_dir).read("raw_transactions"))
+    load.backfill(Sources(spark, data_dir).read("raw_transactions"), through=OPEN_END)
     return load.target.read()
 
 
@@ -70,5 +96,6 @@ def lineitem_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same load on order lines, with a two-column key that is not unique and ship dates as batches."""
     lines = Sources(spark, data_dir).read("lineitem")
     target = Lake.scratch(spark).table("lineitem")
-    IncrementalLoad(target, lines.schema, key=("l_orderkey", "l_linenumber"), loaded_at="l_shipdate").backfill(lines)
+    load = IncrementalLoad(target, lines.schema, key=("l_orderkey", "l_linenumber"), loaded_at="l_shipdate")
+    load.backfill(lines, through=OPEN_END)
     return target.read()

@@ -1,4 +1,4 @@
-"""Other ways to change the staged table: update, upsert, delete, and versioned commits."""
+"""Other ways to change the staged table: update, upsert and delete, in any table format."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from varve.functions.dates import as_date
 from varve.functions.money import total
 from varve.functions.nulls import not_null
-from varve.jobs import LOADED_AT, TRANSACTION_KEY
+from varve.jobs import TRANSACTION_KEY
 from varve.loads.incremental import delete_keys, update_in_place
-from varve.loads.versions import VersionedTable
-from varve.operators.incremental import OUTCOME, merge_update, resolve_updates
-from varve.operators.rows import greatest, on_day, union_all
+from varve.operators.rows import greatest, literal_rows
 from varve.plans.common import BUSINESS_DATE, is_deleted, load_day, staged_from_lake
 from varve.session import materialize
 from varve.sources.lake import Lake
 from varve.sources.registry import Sources
-from varve.sources.schemas import STAGED_TRANSACTIONS
 
 CORRECTABLE = ("amount", "transaction_type", "description")
 TABLE_FORMAT_SETTING = "spark.varve.tableFormat"
@@ -28,14 +25,14 @@ def merge_update_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct staged rows in place from the source, inserting nothing and leaving ambiguous matches alone."""
     sources = Sources(spark, data_dir)
     target = staged_from_lake(sources, Lake.scratch(spark)).target
-    return update_in_place(target, sources.read("raw_transactions"), TRANSACTION_KEY, CORRECTABLE)
+    return update_in_place(target, sources.read("raw_transactions"), TRANSACTION_KEY, CORRECTABLE, "corrections")
 
 
 def upsert_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the source in as a true upsert: one latest row per id, and none where that is soft-deleted."""
     sources = Sources(spark, data_dir)
     load = staged_from_lake(sources, Lake.scratch(spark))
-    load.upsert(sources.read("raw_transactions"), delete_flag="delete_flag")
+    load.upsert(sources.read("raw_transactions"), delete_flag="delete_flag", load_id="backlog")
     return load.target.read()
 
 
@@ -62,30 +59,24 @@ def transactional_lake_table(
     data_dir: str,
     business_dates: Sequence[date | str] = (BUSINESS_DATE - timedelta(days=1), BUSINESS_DATE),
 ) -> DataFrame:
-    """Commit the lake table, its daily loads and a merge of later corrections, each as a version.
+    """Apply the lake table, its daily loads and a merge of later corrections, each completely or not at all.
 
-    Returns every version's totals, read back afterwards. ``spark.varve.tableFormat`` chooses the format.
+    Returns the table's totals after each. ``spark.varve.tableFormat`` chooses the format; keeping old versions
+    readable is left to those that can.
     """
     days = sorted(map(as_date, business_dates))
     sources = Sources(spark, data_dir)
     feed = sources.read("raw_transactions")
-    lake = Lake.scratch(spark, spark.conf.get(TABLE_FORMAT_SETTING, "parquet"))
-    table = VersionedTable(lake, "staged_transactions", TRANSACTION_KEY)
+    load = staged_from_lake(sources, Lake.scratch(spark, spark.conf.get(TABLE_FORMAT_SETTING, "parquet")))
+    versions = []
 
-    table.overwrite(sources.read("lake_transactions"), "initial load")
+    def record(operation: str) -> None:
+        versions.append((len(versions) + 1, operation, *load.target.read().agg(F.count("*"), total("amount")).first()))
+
+    record("initial load")
     for day in days:
-        table.delete_insert(on_day(feed, LOADED_AT, day).to(STAGED_TRANSACTIONS), f"daily load {day}")
-    corrections = resolve_updates(feed.where(load_day() > days[-1]), TRANSACTION_KEY, CORRECTABLE)
-    table.rewrite_keys(
-        corrections, lambda rows: merge_update(rows, corrections, TRANSACTION_KEY).drop(OUTCOME), "merge corrections"
-    )
-
-    return union_all(
-        table.read(commit.version).select(
-            F.lit(commit.version).alias("version"),
-            F.lit(commit.label).alias("operation"),
-            F.count("*").alias("row_count"),
-            total("amount").alias("total_amount"),
-        )
-        for commit in table.commits()
-    )
+        load.run(feed, day)
+        record(f"daily load {day}")
+    update_in_place(load.target, feed.where(load_day() > days[-1]), TRANSACTION_KEY, CORRECTABLE, "corrections")
+    record("merge corrections")
+    return literal_rows(spark, versions, "version int, operation string, row_count bigint, total_amount decimal(28,2)")

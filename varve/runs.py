@@ -2,18 +2,22 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.declared import Declaration
 from varve.errors import InvalidTarget
-from varve.functions.dates import as_date, as_time
-from varve.jobs import ACCOUNT, LOADED_AT, NIGHTLY, account_feed, account_history, account_snapshot, staged_transactions
+from varve.functions.dates import OPEN_END, as_date, as_time
+from varve.jobs import ACCOUNT, NIGHTLY, account_feed, account_history, account_snapshot, staged_transactions
+from varve.loads.history import HistoryLoad
+from varve.loads.incremental import IncrementalLoad
+from varve.loads.snapshot import SnapshotLoad
 from varve.operators import history, snapshot
 from varve.operators.rows import on_day
 from varve.operators.versioning import Versioning
@@ -24,6 +28,9 @@ from varve.sources.table import Store, Table
 
 log = logging.getLogger(__name__)
 
+# The jobs that need no declaration.
+JOB_NAMES = ("transactions", "history", "snapshot")
+
 
 class Effect(NamedTuple):
     """What a job did to its target. Rows end by being deleted or closed."""
@@ -46,21 +53,21 @@ class _Run:
 class _Job(ABC):
     """A load together with its source."""
 
-    name: str
-    target: Table
+    def __init__(self, name: str, load: IncrementalLoad | HistoryLoad | SnapshotLoad, source: DataFrame):
+        self.name, self.load, self.source, self.target = name, load, source, load.target
 
     @abstractmethod
     def apply(self, run: _Run) -> None: ...
 
     @abstractmethod
-    def backfill(self) -> None: ...
+    def backfill(self, through: date | None) -> None: ...
 
     @abstractmethod
     def target_schema(self) -> StructType: ...
 
     @abstractmethod
-    def is_live(self) -> Column:
-        """Whether a stored row has not ended yet."""
+    def live_rows(self) -> int:
+        """How many stored rows have not ended yet. No ended row is read for this."""
 
     def incoming_rows(self, run: _Run) -> int | None:
         """How many rows the run will add; None if the job deletes none, so that the target's growth tells."""
@@ -89,76 +96,57 @@ class _Job(ABC):
     def _tally(self) -> dict[str, int]:
         if not self.target.exists():
             return {"rows": 0, "live": 0}
-        counts = self.target.read().agg(F.count("*").alias("rows"), F.count_if(self.is_live()).alias("live"))
-        return counts.first().asDict()
-
+        return {"rows": self.target.row_count(), "live": self.live_rows()}
 
-class _Transactions(_Job):
-    name = "transactions"
-
-    def __init__(self, sources: Sources, store: Store, accounts: Versioning):
-        self.load, self.source = staged_transactions(store), sources.read("raw_transactions")
-        self.target = self.load.target
 
+class _Incremental(_Job):
     def apply(self, run: _Run) -> None:
         self.load.run(self.source, run.day, full_refresh=run.full_refresh, load_id=run.load_id)
 
-    def backfill(self) -> None:
-        self.load.backfill(self.source)
+    def backfill(self, through: date | None) -> None:
+        self.load.backfill(self.source, through)
 
     def target_schema(self) -> StructType:
         return self.load.schema
 
-    def is_live(self) -> Column:
-        return F.lit(True)
+    def live_rows(self) -> int:
+        return self.target.row_count()
 
     def incoming_rows(self, run: _Run) -> int:
         takes_all = run.full_refresh or not self.target.exists()
-        return (self.source if takes_all else on_day(self.source, LOADED_AT, run.day)).count()
+        return (self.source if takes_all else on_day(self.source, self.load.loaded_at, run.day)).count()
 
 
 class _History(_Job):
-    name = "history"
-
-    def __init__(self, sources: Sources, store: Store, accounts: Versioning):
-        self.load, self.source = account_history(store, spec=accounts), account_feed(sources)
-        self.target = self.load.target
-
     def apply(self, run: _Run) -> None:
         self.load.run(self.source, run.day, load_id=run.load_id)
 
-    def backfill(self) -> None:
-        self.load.backfill(self.source)
+    def backfill(self, through: date | None) -> None:
+        self.load.backfill(_up_to(self.source, self.load.spec.changed_at, through))
 
     def target_schema(self) -> StructType:
         return history.opened(self.source, self.load.spec).schema
 
-    def is_live(self) -> Column:
-        return history.is_open(self.load.spec)
+    def live_rows(self) -> int:
+        return self.target.read_slice(self.load.spec.valid_to, OPEN_END).count()
 
 
 class _Snapshot(_Job):
-    name = "snapshot"
-
-    def __init__(self, sources: Sources, store: Store, accounts: Versioning):
-        self.load, self.source = account_snapshot(store, spec=accounts), sources.read("account_extracts")
-        self.target = self.load.target
+    def __init__(self, name: str, load: SnapshotLoad, source: DataFrame, runs_at: timedelta):
+        super().__init__(name, load, source)
+        self.runs_at = runs_at
 
     def apply(self, run: _Run) -> None:
         self.load.run(self.source, run.day, run.time, load_id=run.load_id)
 
-    def backfill(self) -> None:
-        self.load.backfill(self.source, runs_at=NIGHTLY)
+    def backfill(self, through: date | None) -> None:
+        self.load.backfill(_up_to(self.source, self.load.loaded_at, through), self.runs_at)
 
     def target_schema(self) -> StructType:
         return snapshot.opened(self.source, self.load.spec).schema
 
-    def is_live(self) -> Column:
-        return F.col(self.load.spec.valid_to).isNull()
-
-
-_JOBS = {job.name: job for job in (_Transactions, _History, _Snapshot)}
-JOB_NAMES = tuple(_JOBS)
+    def live_rows(self) -> int:
+        return self.target.read_slice(self.load.spec.valid_to, None).count()
 
 
 def run_jobs(
@@ -172,32 +160,56 @@ def run_jobs(
     rerun: bool = False,
     column_prefix: str = "",
     threads: int = 1,
+    declared: Mapping[str, Declaration] | None = None,
 ) -> list[Effect]:
     """Run the named jobs for one business date. Arguments, sources and targets are checked before any write.
 
     A job that has finished this date is not applied again, so a stopped run is resumed by repeating the
     call. A ``rerun`` or ``full_refresh`` is a run of its own, known by its run time, and is resumed likewise.
-    A full refresh rebuilds the staged transactions only: histories hold what their sources have forgotten.
+    A full refresh rebuilds incremental tables only: histories hold what their sources have forgotten.
+
+    A name means one of the ``declared`` loads, or else one of ``JOB_NAMES``.
     """
     day, time = as_date(business_date), as_time(run_time)
     load_id = f"{day}-again-{time:%Y%m%dT%H%M%S}" if rerun or full_refresh else day.isoformat()
     run = _Run(day, time, full_refresh, load_id)
-    jobs = _checked_jobs(sources, store, job_names, column_prefix)
+    jobs = _checked_jobs(sources, store, job_names, column_prefix, declared or {})
     return side_by_side(sources.spark, lambda job: job.run_once(run), jobs, _usable(threads, store))
 
 
 def backfill_jobs(
-    sources: Sources, store: Store, job_names: Sequence[str], *, column_prefix: str = "", threads: int = 1
-) -> None:
-    """Create the named jobs' targets from all days of their sources. A target that exists is refused."""
-    jobs = _checked_jobs(sources, store, job_names, column_prefix)
+    sources: Sources,
+    store: Store,
+    job_names: Sequence[str],
+    through: date | str | None = None,
+    *,
+    column_prefix: str = "",
+    threads: int = 1,
+    declared: Mapping[str, Declaration] | None = None,
+) -> list[Table]:
+    """Create and return the named jobs' targets. A target that exists is refused.
+
+    ``through`` names the last complete day; later ones are left to daily runs. Without it, histories and snapshots
+    take all days, and incremental loads all but their source's latest.
+    """
+    last_day = through and as_date(through)
+    jobs = _checked_jobs(sources, store, job_names, column_prefix, declared or {})
     _require_new(jobs)
-    side_by_side(sources.spark, lambda job: job.backfill(), jobs, _usable(threads, store))
+    side_by_side(sources.spark, lambda job: job.backfill(last_day), jobs, _usable(threads, store))
+    return [job.target for job in jobs]
 
 
-def adopt_table(sources: Sources, store: Store, job_name: str, rows: DataFrame, *, column_prefix: str = "") -> Table:
+def adopt_table(
+    sources: Sources,
+    store: Store,
+    job_name: str,
+    rows: DataFrame,
+    *,
+    column_prefix: str = "",
+    declared: Mapping[str, Declaration] | None = None,
+) -> Table:
     """Create a job's target from a table that was kept elsewhere, so that the job continues it."""
-    [job] = _checked_jobs(sources, store, [job_name], column_prefix)
+    [job] = _checked_jobs(sources, store, [job_name], column_prefix, declared or {})
     _require_new([job])
     job.target.overwrite(conform(rows, job.target_schema().toNullable(), job.target.name))
     return job.target
@@ -214,11 +226,40 @@ def _usable(threads: int, store: Store) -> int:
     return threads if store.takes_parallel_loads else 1
 
 
-def _checked_jobs(sources: Sources, store: Store, job_names: Sequence[str], column_prefix: str) -> list[_Job]:
-    if unknown := [name for name in job_names if name not in _JOBS]:
-        raise ValueError(f"unknown jobs {unknown}; known are {list(JOB_NAMES)}")
-    accounts = Versioning(ACCOUNT.key, ACCOUNT.changed_at, column_prefix)
-    jobs = [_JOBS[name](sources, store, accounts) for name in dict.fromkeys(job_names)]
+def _up_to(rows: DataFrame, column: str, last_day: date | None) -> DataFrame:
+    """Rows without a day stay, so that the load can quarantine them."""
+    return rows if last_day is None else rows.where((F.to_date(column) <= last_day) | F.isnull(column))
+
+
+def _checked_jobs(
+    sources: Sources, store: Store, job_names: Sequence[str], column_prefix: str, declared: Mapping[str, Declaration]
+) -> list[_Job]:
+    known = [*JOB_NAMES, *declared]
+    if unknown := [name for name in job_names if name not in known]:
+        raise ValueError(f"unknown jobs {unknown}; known are {known}")
+    jobs = [
+        _declared_job(declared[name], sources, store, column_prefix)
+        if name in declared
+        else _standard_job(name, sources, store, column_prefix)
+        for name in dict.fromkeys(job_names)
+    ]
     for job in jobs:
         log.info("%s: %s %s", job.name, "continuing" if job.target.exists() else "creating", job.target.name)
     return jobs
+
+
+def _standard_job(name: str, sources: Sources, store: Store, column_prefix: str) -> _Job:
+    accounts = Versioning(ACCOUNT.key, ACCOUNT.changed_at, column_prefix)
+    if name == "transactions":
+        return _Incremental(name, staged_transactions(store), sources.read("raw_transactions"))
+    if name == "history":
+        return _History(name, account_history(store, spec=accounts), account_feed(sources))
+    return _Snapshot(name, account_snapshot(store, spec=accounts), sources.read("account_extracts"), NIGHTLY)
+
+
+def _declared_job(declaration: Declaration, sources: Sources, store: Store, column_prefix: str) -> _Job:
+    source = declaration.rows(sources)
+    load = declaration.load(source, store, column_prefix)
+    if isinstance(load, SnapshotLoad):
+        return _Snapshot(declaration.name, load, source, timedelta(hours=declaration.run_hour))
+    return (_History if isinstance(load, HistoryLoad) else _Incremental)(declaration.name, load, source)

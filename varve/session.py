@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Writes count on adaptive execution to split hot partitions and size their files.
+from varve.sources.files import Folder
+
 SESSION_DEFAULTS = {
+    # In any other zone, a JVM shifts the timestamps that it sends to some databases.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
+    "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
+    # Writes count on adaptive execution to split hot partitions and size their files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +26,8 @@ SESSION_DEFAULTS = {
 # The pattern of what ``unique_name`` adds to a label.
 UNIQUE_ENDING = "_[0-9a-f]{16}"
 
+_short_lived: ContextVar[list[Folder] | None] = ContextVar("short_lived", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
@@ -42,7 +51,12 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may leave the setting out.
     """
@@ -53,7 +67,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="varve-")
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{unique_name(label)}"
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -63,10 +77,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Dictionaries and strong codecs could make a table that is too large to broadcast look tiny, so it has neither.
     """
     folder = scratch_folder(rows.sparkSession, label)
+    if (copies := _short_lived.get()) is not None:
+        copies.append(Folder(rows.sparkSession, folder))
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes within the block at its end, so that a stream leaves none."""
+    copies = []
+    outer = _short_lived.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in copies:
+            folder.remove()
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable, threads: int) -> list:
     """Call ``work`` on independent items, up to ``threads`` at once, so that their Spark jobs share the cluster."""
     if threads <= 1:

@@ -1,8 +1,9 @@
 """The catalog statements behind lake tables."""
 
 import secrets
-from collections.abc import Collection
-from itertools import takewhile
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from itertools import takewhile, zip_longest
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,22 @@ def is_one_of(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def in_partitions(columns: Sequence[str], partitions: Collection[Sequence]) -> Column:
+    """Whether a row lies in one of ``partitions``, each of which has a value for each of one or two ``columns``."""
+    if len(columns) == 1 or not partitions:
+        return is_one_of(columns[0], [partition[0] for partition in partitions])
+    firsts = defaultdict(list)
+    for first, second in partitions:
+        firsts[second].append(first)
+    return _any_of([is_one_of(columns[0], firsts[second]) & is_one_of(columns[1], [second]) for second in firsts])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """As a balanced tree, because the optimizer recurses through a chain."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 class FileTable:
     """A catalog table of plain files, such as Parquet or ORC. Rows must come in the table's column order.
 
@@ -36,8 +53,8 @@ class FileTable:
         self.name = name
         self.table_format = table_format
 
-    def declare(self, schema: StructType, partition_column: str | None, location: str) -> None:
-        layout = f"PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    def declare(self, schema: StructType, partition_columns: Sequence[str], location: str) -> None:
+        layout = f"PARTITIONED BY (`{'`, `'.join(partition_columns)}`)" if partition_columns else ""
         columns = schema.toNullable().toDDL()
         statement = f"CREATE TABLE {self.name} ({columns}) USING {self.table_format} {layout} LOCATION :location"
         self.spark.sql(statement, args={"location": location})
@@ -64,18 +81,22 @@ class FileTable:
     def overwrite_all(self, rows: DataFrame) -> None:
         self._insert("OVERWRITE", rows)
 
-    def overwrite_partition(self, rows: DataFrame, column: str, value: Any) -> None:
-        partition = f"PARTITION (`{column}` = :value)"
-        self._insert("OVERWRITE", rows.drop(column), partition=partition, value=_partition_text(value))
+    def overwrite_partition(self, rows: DataFrame, columns: Sequence[str], partition: Sequence) -> None:
+        clause, values = _partition_clause(columns, partition)
+        self._insert("OVERWRITE", rows.drop(*columns[: len(partition)]), partition=clause, **values)
 
-    def overwrite_partitions(self, rows: DataFrame, column: str, filled: list, emptied: list) -> None:
+    def overwrite_partitions(self, rows: DataFrame, columns: Sequence[str], filled: list, emptied: list) -> None:
         """Overwrite the ``filled`` partitions, which are those of ``rows``, and drop the ``emptied`` ones."""
         if filled:
             self._insert("OVERWRITE", rows, mode="dynamic")
-        for value in emptied:
-            self.overwrite_partition(rows.limit(0), column, value)
-            statement = f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{column}` = :value)"
-            self.spark.sql(statement, args={"value": _partition_text(value)})
+        for partition in emptied:
+            self.overwrite_partition(rows.limit(0), columns, partition)
+            clause, values = _partition_clause(columns, partition)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}", args=values)
+        # An outer partition whose last inner one is gone would linger as an empty folder.
+        for outer in {partition[0] for partition in emptied} if len(columns) > 1 else ():
+            if self.spark.table(self.name).where(is_one_of(columns[0], [outer])).isEmpty():
+                self.overwrite_partition(rows.limit(0), columns, [outer])
 
     def _insert(self, verb: str, rows: DataFrame, mode: str = "static", partition: str = "", **values: Any) -> None:
         # Writes that share an attempt id share a work folder, and would commit the files that a killed one left there.
@@ -99,11 +120,11 @@ class TransactionalTable(FileTable):
     def overwrite_all(self, rows: DataFrame) -> None:
         rows.writeTo(self.name).overwrite(F.lit(True))
 
-    def overwrite_partition(self, rows: DataFrame, column: str, value: Any) -> None:
-        self.overwrite_partitions(rows, column, [value], [])
+    def overwrite_partition(self, rows: DataFrame, columns: Sequence[str], partition: Sequence) -> None:
+        self.overwrite_partitions(rows, columns, [partition], [])
 
-    def overwrite_partitions(self, rows: DataFrame, column: str, filled: list, emptied: list) -> None:
-        rows.writeTo(self.name).overwrite(is_one_of(column, filled + emptied))
+    def overwrite_partitions(self, rows: DataFrame, columns: Sequence[str], filled: list, emptied: list) -> None:
+        rows.writeTo(self.name).overwrite(in_partitions(columns, filled + emptied))
 
 
 def catalog_table(spark: SparkSession, name: str, table_format: str) -> FileTable:
@@ -111,5 +132,8 @@ def catalog_table(spark: SparkSession, name: str, table_format: str) -> FileTabl
     return kind(spark, name, table_format)
 
 
-def _partition_text(value: Any) -> str | None:
-    return None if value is None else str(value)
+def _partition_clause(columns: Sequence[str], partition: Sequence) -> tuple[str, dict[str, str | None]]:
+    """The PARTITION clause of a statement, and the values of its parameters. Inner levels may be left open."""
+    values = {f"level{level}": None if value is None else str(value) for level, value in enumerate(partition)}
+    levels = [f"`{column}` = :{name}" if name else f"`{column}`" for column, name in zip_longest(columns, values)]
+    return f"PARTITION ({', '.join(levels)})", values

@@ -1,7 +1,7 @@
 """A table's durable notes, such as which loads are done, kept as one small JSON file per entry."""
 
 import json
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from varve.sources.files import Folder
 
@@ -24,6 +24,10 @@ class FileJournal:
         """Set the entry's content; None clears it."""
         self._folder.write(self._file_name(entry), json.dumps(content, default=str))
 
+    def entries(self) -> list[str]:
+        """The names of all entries that were ever put, cleared ones too."""
+        return [unquote(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
+
     @staticmethod
     def _file_name(entry: str) -> str:
         return f"{quote(entry, safe='')}.json"

@@ -2,17 +2,20 @@
 
 Plain file tables have no UPDATE or DELETE, so a change goes in three steps:
 
-1. The new content of the affected partitions is written to a staging table. The target is untouched.
-2. The journal notes that this staging table is complete. From here on, the change will happen.
-3. The partitions are overwritten from the staging table, which can be repeated any number of times.
-
-A run that stops before step 2 has changed nothing; after step 2, the next run finishes step 3 first.
+1. The new content of the partitions that lose rows, and the rows that other partitions gain, are written to a
+   staging table. The target is untouched.
+2. The journal notes that this staging table is complete, and which files the gaining partitions hold. From here on,
+   the change will happen.
+3. The gains are appended, and the other partitions overwritten, from the staging table.
+
+A run that stops before step 2 has changed nothing; after step 2, the next run finishes step 3 first. As an append
+cannot be repeated, that run overwrites the gaining partitions too, with the noted files' rows and their gains.
 """
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any, ClassVar
 
@@ -23,11 +26,11 @@ from pyspark.sql.types import StructType
 from varve.errors import InvalidTarget
 from varve.functions.dates import literal
 from varve.operators.joins import split_by_keys, with_keys, within_key_range
-from varve.session import can_broadcast, materialize, scratch_folder, unique_name
-from varve.sources.catalog import catalog_table, is_one_of
+from varve.session import can_broadcast, materialize, scratch_folder, shared_folder, unique_name
+from varve.sources.catalog import catalog_table, in_partitions, is_one_of
 from varve.sources.files import Folder
 from varve.sources.journal import FileJournal
-from varve.sources.schemas import conform
+from varve.sources.schemas import column_types, conform
 from varve.sources.staging import Staging
 from varve.sources.table import Partitioning, Rework, Table, checked_name
 
@@ -45,6 +48,10 @@ class Lake:
 
     takes_parallel_loads: ClassVar[bool] = True
 
+    def __post_init__(self) -> None:
+        # Only a large load needs scratch space, and it must not find that out halfway.
+        shared_folder(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession, table_format: str = "parquet") -> "Lake":
         """An empty lake in the cluster's shared scratch folder."""
@@ -59,13 +66,33 @@ class Lake:
 
     def beside(self, suffix: str) -> "Lake":
         """The schema SCHEMA_suffix under the same root."""
-        return replace(self, schema=f"{self.schema}_{suffix}")
+        return self.in_schema(f"{self.schema}_{suffix}")
+
+    def in_schema(self, schema: str) -> "Lake":
+        return replace(self, schema=checked_name(schema))
 
     def create_schema(self) -> None:
         statement = f"CREATE SCHEMA IF NOT EXISTS {checked_name(self.schema)} LOCATION :location"
         self.spark.sql(statement, args={"location": self.location})
 
 
+@dataclass(frozen=True)
+class _Change:
+    """A staged change as the journal holds it. Without ``filled``, it replaces the whole table.
+
+    ``schema`` is set if the columns change, and ``row_count`` if the table's size is being tracked.
+    """
+
+    staging: str
+    load_ids: Sequence[str]
+    filled: list | None = None
+    emptied: list | None = None
+    gaining: Sequence = ()
+    old_files: Sequence[str] = ()
+    schema: dict | None = None
+    row_count: int | None = None
+
+
 class LakeTable(Table):
     """A table in a lake. Without ``partitioning``, every change rewrites the whole table."""
 
@@ -81,6 +108,8 @@ class LakeTable(Table):
         self._catalog = catalog_table(self.spark, self.name, checked_name(lake.table_format))
         self._frozen_batch = Staging(self.spark, lake.schema, f"{name}__batch", f"{lake.location}/_staging")
         self._next_content = Staging(self.spark, lake.schema, f"{name}__next", f"{lake.location}/_staging")
+        self._redone_content = Staging(self.spark, lake.schema, f"{name}__redo", f"{lake.location}/_staging")
+        self._partition_columns = partitioning.columns if partitioning else []
         self._is_checked = False
 
     def exists(self) -> bool:
@@ -98,6 +127,26 @@ class LakeTable(Table):
         """The stored rows of the partitions that ``rows`` would fall into."""
         return self._read(self._partitions_of(rows))
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """All stored rows that match a row of ``keys``, and as few others as the table's layout allows."""
+        return self._visible(self._near(keys))
+
+    def read_slice(self, column: str, value: Any) -> DataFrame:
+        return self._visible(self._around_slice(column, value)).where(F.col(column).eqNullSafe(literal(value)))
+
+    def row_count(self) -> int:
+        """Counted on the first call. From then on, each change of partitions adds its difference in the journal."""
+        self.recover()
+        if (size := self.journal.get("size")) is None:
+            size = {"rows": self._stored(None).count()}
+            self.journal.put("size", size)
+        return size["rows"]
+
+    def load_ids(self) -> list[str]:
+        """The ids that the journal knows. Ask ``has_loaded`` whether one of them still counts."""
+        stem = self._loaded_entry("")
+        return [entry.removeprefix(stem) for entry in self.journal.entries() if entry.startswith(stem)]
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         if self.exists():
@@ -115,20 +164,31 @@ class LakeTable(Table):
         else:
             self._create_from(self._laid_out(rows), load_ids)
 
+    def rebuild(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:
+        self.recover()
+        if self.exists() and column_types(rows.schema) != column_types(self.schema()):
+            staged = self._next_content.fill(self._laid_out(rows))
+            self._commit(_Change(self._next_content.location, load_ids, schema=staged.schema.jsonValue()))
+        else:
+            self.overwrite(rows, load_ids)
+
     def put_slice(self, column: str, value: Any, rows: DataFrame) -> None:
         if self.partitioning != Partitioning(column):
             raise InvalidTarget(f"{self.name} is not partitioned by {column}")
         self.recover()
         labelled = rows.withColumn(column, literal(value))
         if self.exists():
-            self._catalog.overwrite_partition(self._conformed(labelled), column, value)
+            self._note_size(None)
+            self._catalog.overwrite_partition(self._conformed(labelled), [column], [value])
         else:
             self._create_from(labelled, ())
 
     def rewrite_slice(self, column: str, value: Any, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         self.recover()
-        can_prune = self.partitioning and self.partitioning.source == column
-        partitions = {self.partitioning.partition_of(value)} if can_prune else None
+        if self.partitioning and self.partitioning.source == column and not self.partitioning.ranges:
+            partitions = {(self.partitioning.partition_of(value),)}
+        else:
+            partitions = self._partitions_of(self._around_slice(column, value))
         stored, inside = self._read(partitions), F.col(column).eqNullSafe(literal(value))
         reworked = conform(rework(stored.where(inside)), stored.schema, self.name)
         self._replace(partitions, reworked.unionByName(stored.where(~inside)), load_ids)
@@ -168,7 +228,7 @@ class LakeTable(Table):
         self._frozen_batch.drop_leftovers()
         match change:
             case {"publish": details}:
-                self._finish(**details)
+                self._redo(_Change(**details))
                 return details["load_ids"]
             case {"create": load_ids}:
                 self._forget_first_write(load_ids)
@@ -184,7 +244,7 @@ class LakeTable(Table):
         if filled is None:
             self._catalog.overwrite_all(staged)
         else:
-            self._catalog.overwrite_partitions(staged, self.partitioning.column, filled, emptied)
+            self._catalog.overwrite_partitions(staged, self._partition_columns, filled, emptied)
 
     def sibling(self, suffix: str, partitioning: Partitioning | None = None) -> "LakeTable":
         return self.lake.table(f"{self.short_name}_{suffix}", partitioning)
@@ -198,8 +258,8 @@ class LakeTable(Table):
             raise InvalidTarget(f"{self.name} lies in {found.location}, not in {self.location}")
         if found.table_format.lower() != self.lake.table_format.lower():
             raise InvalidTarget(f"{self.name} is stored as {found.table_format}, not {self.lake.table_format}")
-        if self.partitioning and found.partition_columns != [self.partitioning.column]:
-            raise InvalidTarget(f"{self.name} is not partitioned by {self.partitioning.column}")
+        if self.partitioning and found.partition_columns != self._partition_columns:
+            raise InvalidTarget(f"{self.name} is not partitioned by {', '.join(self._partition_columns)}")
 
     def _declare_again(self) -> bool:
         """Bring a stored table back into a catalog that does not outlive its session."""
@@ -209,8 +269,10 @@ class LakeTable(Table):
         if not Folder(self.spark, self.location).exists():
             raise InvalidTarget(f"the files of {self.name} are gone; to start over, remove {self.journal_location} too")
         self.lake.create_schema()
-        self._catalog.declare(StructType.fromJson(layout["schema"]), layout["partition_column"], self.location)
-        if layout["partition_column"]:
+        # Tables from version 0.1 have one partition column at most, under another key.
+        columns = layout.get("partition_columns") or list(filter(None, [layout.get("partition_column")]))
+        self._catalog.declare(StructType.fromJson(layout["schema"]), columns, self.location)
+        if columns:
             self._catalog.find_partitions()
         return True
 
@@ -219,13 +281,12 @@ class LakeTable(Table):
         folder = Folder(self.spark, self.location)
         if folder.names() and self.journal.get("abandoned") is None:
             raise InvalidTarget(f"{self.location} holds files that are not those of {self.name}")
-        partition_column = self.partitioning and self.partitioning.column
         self.lake.create_schema()
         self.journal.put("pending", {"create": list(load_ids)})
         folder.create()
-        self._catalog.declare(rows.schema, partition_column, self.location)
+        self._catalog.declare(rows.schema, self._partition_columns, self.location)
         self._catalog.overwrite_all(rows.select(*self.spark.table(self.name).columns))
-        self.journal.put("layout", {"schema": rows.schema.jsonValue(), "partition_column": partition_column})
+        self._note_layout(rows.schema.jsonValue())
         self._mark_done(load_ids)
         self._is_checked = True
 
@@ -241,37 +302,94 @@ class LakeTable(Table):
     def _replace(self, partitions: set | None, rows: DataFrame, load_ids: Sequence[str]) -> None:
         """Let ``rows`` replace ``partitions``, or everything if None. Other partitions only gain rows."""
         staged = self._next_content.fill(self._laid_out(rows))
-        filled = emptied = None
+        change = _Change(self._next_content.location, load_ids)
         if partitions is not None:
             reached = self._partitions_of(staged)
-            if gaining := reached - partitions:
-                self._next_content.add(self._stored(gaining))
-            filled, emptied = list(reached), list(partitions - reached)
-        location = self._next_content.location
-        change = {"staging": location, "filled": filled, "emptied": emptied, "load_ids": list(load_ids)}
-        self.journal.put("pending", {"publish": change})
-        self._finish(**change)
-
-    def _finish(self, staging: str, filled: list | None, emptied: list | None, load_ids: Sequence[str]) -> None:
-        self.publish(self.spark.read.schema(self._stored(None).schema).parquet(staging), filled, emptied)
-        self._mark_done(load_ids)
+            others = reached - partitions
+            old_files = {path.rpartition("/")[2] for path in self._stored(others).inputFiles()} if others else set()
+            gaining = others if old_files else set()
+            filled, emptied = list(reached - gaining), list(partitions - reached)
+            change = replace(change, filled=filled, emptied=emptied, gaining=list(gaining), old_files=list(old_files))
+            if size := self.journal.get("size"):
+                change = replace(change, row_count=size["rows"] + staged.count() - self._stored(partitions).count())
+        self._commit(change)
+
+    def _commit(self, change: _Change) -> None:
+        self.journal.put("pending", {"publish": asdict(change)})
+        self._finish(change)
+
+    def _finish(self, change: _Change) -> None:
+        if change.schema:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._catalog.declare(StructType.fromJson(change.schema), self._partition_columns, self.location)
+            self._note_layout(change.schema)
+        staged = self._staged(change)
+        if change.gaining:
+            is_gain = in_partitions(self._partition_columns, change.gaining)
+            self._catalog.append(staged.where(is_gain))
+            staged = staged.where(~is_gain.eqNullSafe(True))
+        self.publish(staged, change.filled, change.emptied)
+        self._mark_done(change.load_ids, change.row_count)
         self._next_content.drop()
 
-    def _mark_done(self, load_ids: Sequence[str]) -> None:
+    def _redo(self, change: _Change) -> None:
+        """Finish a stopped change, of whose gains any part may have been appended.
+
+        The stopped change stays in the journal until the end, and what is staged for it here is noted beside it.
+        """
+        if change.gaining:
+            redo = self.journal.get("redo") or {}
+            if redo.get("of") != change.staging:
+                if self.exists():
+                    self._catalog.find_partitions()
+                is_old = F.substring_index(F.input_file_name(), "/", -1).isin(change.old_files)
+                self._redone_content.fill(self._stored(change.gaining).where(is_old).union(self._staged(change)))
+                redo = {"of": change.staging, "staging": self._redone_content.location}
+                self.journal.put("redo", redo)
+            change = replace(change, staging=redo["staging"], filled=[*change.filled, *change.gaining], gaining=())
+        self._finish(change)
+        self._redone_content.drop()
+
+    def _staged(self, change: _Change) -> DataFrame:
+        staged = self.spark.read.schema(self._stored(None).schema).parquet(change.staging)
+        return self.partitioning.in_file_order(staged) if self.partitioning else staged
+
+    def _mark_done(self, load_ids: Sequence[str], row_count: int | None = None) -> None:
+        self._note_size(row_count)
         for load_id in load_ids:
             self.journal.put(self._loaded_entry(load_id), {})
         self.journal.put("pending", None)
 
+    def _note_size(self, row_count: int | None) -> None:
+        if self.journal.get("size"):
+            self.journal.put("size", None if row_count is None else {"rows": row_count})
+
+    def _note_layout(self, schema: dict) -> None:
+        self.journal.put("layout", {"schema": schema, "partition_columns": self._partition_columns})
+
     def _stored(self, partitions: Collection | None) -> DataFrame:
         if not self.exists():
             raise InvalidTarget(f"{self.name} does not exist")
         stored = self.spark.table(self.name)
-        return stored if partitions is None else stored.where(is_one_of(self.partitioning.column, partitions))
+        return stored if partitions is None else stored.where(in_partitions(self._partition_columns, partitions))
 
     def _read(self, partitions: Collection | None) -> DataFrame:
-        stored = self._stored(partitions)
+        return self._visible(self._stored(partitions))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
         return self.partitioning.hide_in(stored) if self.partitioning else stored
 
+    def _around_slice(self, column: str, value: Any) -> DataFrame:
+        if not self.partitioning or self.partitioning.source != column:
+            return self._stored(None)
+        return self._stored(None).where(is_one_of(self._partition_columns[0], [self.partitioning.partition_of(value)]))
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        ranges = self.partitioning and self.partitioning.ranges
+        if ranges and ranges.source in keys.columns:
+            return within_key_range(self._stored(None), keys.withColumn(ranges.column, ranges.value()), ranges.column)
+        return within_key_range(self._stored(None), keys)
+
     def _locate(self, keys: DataFrame) -> tuple[set | None, DataFrame]:
         """The partitions that hold any of ``keys``, and the keys to look for there.
 
@@ -279,9 +397,9 @@ class LakeTable(Table):
         """
         if self.partitioning is None:
             return None, keys
-        found = with_keys(within_key_range(self._stored(None), keys), keys)
+        found = with_keys(self._near(keys), keys)
         if not can_broadcast(keys):
-            columns = dict.fromkeys([*keys.columns, self.partitioning.column])
+            columns = dict.fromkeys([*keys.columns, *self._partition_columns])
             found = materialize(found.select(*columns).distinct(), "stored_keys")
             keys = found.select(*keys.columns)
         return self._partitions_of(found), keys
@@ -290,14 +408,14 @@ class LakeTable(Table):
         """The partitions that ``rows`` fall into: no more values than the catalog will list for the table."""
         if self.partitioning is None:
             return None
-        return {row[0] for row in self.partitioning.add_to(rows).select(self.partitioning.column).distinct().collect()}
+        return set(map(tuple, self.partitioning.add_to(rows).select(*self._partition_columns).distinct().collect()))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.read().schema, self.name)
+        return conform(rows, self.schema(), self.name)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few, large files. Rebalancing splits a hot one over many tasks."""
         if self.partitioning is None:
             return rows
-        column = self.partitioning.column
-        return self.partitioning.add_to(rows).hint("rebalance", column).sortWithinPartitions(column)
+        gathered = self.partitioning.add_to(rows).hint("rebalance", *self._partition_columns)
+        return self.partitioning.in_file_order(gathered)

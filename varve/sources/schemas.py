@@ -1,6 +1,7 @@
 """The declared columns of the account and transaction tables, and checks against them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varve.errors import SchemaMismatch
@@ -28,6 +29,9 @@ ACCOUNT_VERSIONS = T.StructType(_HOLDER + _columns(start_date=_DATE))
 ACCOUNT_RANGES = T.StructType(_HOLDER + _columns(start_date=_DATE, end_date=_DATE))
 ACCOUNTS = T.StructType(_HOLDER + _columns(start_date=_DATE, end_date=_DATE, load_timestamp=_TIME))
 ACCOUNT_RECORDS = T.StructType(_HOLDER + _RECORD_STATE)
+ACCOUNT_SNAPSHOT = T.StructType(
+    ACCOUNTS.fields + _columns(scd_id=_TEXT, updated_at=_TIME, valid_from=_TIME, valid_to=_TIME)
+)
 
 DECLARED = {
     "raw_transactions": TRANSACTIONS,
@@ -36,6 +40,7 @@ DECLARED = {
     "account_records": ACCOUNT_RECORDS,
     "lake_transactions": STAGED_TRANSACTIONS,
     "lake_accounts": ACCOUNT_RANGES,
+    "lake_snapshot": ACCOUNT_SNAPSHOT,
     "transaction_dump": T.StructType(_columns(file_name=_TEXT, line_no=_ID, line_text=_TEXT)),
     "account_messages": T.StructType(_columns(message_id=_ID, received_at=_TIME, body=_TEXT)),
     "load_runs": T.StructType(
@@ -53,10 +58,34 @@ def column_differences(rows: DataFrame, schema: T.StructType) -> tuple[list[str]
 
 
 def conform(rows: DataFrame, schema: T.StructType, table: str, *, drop_extra: bool = False) -> DataFrame:
-    """Match columns to ``schema`` by name, and convert their types as an INSERT would."""
+    """Match columns to ``schema`` by name, and convert their types as an INSERT would.
+
+    Money is never rounded: a value with more decimals than its column has fails the job that reads it.
+    """
     missing, extra = column_differences(rows, schema)
     if missing:
         raise SchemaMismatch(f"{table}: missing columns {missing}")
     if extra and not drop_extra:
         raise SchemaMismatch(f"{table}: unexpected columns {extra}")
-    return rows.to(schema)
+    exact = {
+        column.name: _unrounded(column, table)
+        for column in schema
+        if _can_round(column.dataType, next(own for own in rows.schema if own.name.lower() == column.name.lower()))
+    }
+    return (rows.withColumns(exact) if exact else rows).to(schema)
+
+
+def column_types(schema: T.StructType) -> dict[str, str]:
+    """What two schemas must have in common to describe the same table; order, case and nullability aside."""
+    return {column.name.lower(): column.dataType.simpleString() for column in schema}
+
+
+def _can_round(wanted: T.DataType, found: T.StructField) -> bool:
+    is_fraction = isinstance(wanted, T.DecimalType) and isinstance(found.dataType, T.FractionalType)
+    return is_fraction and not (isinstance(found.dataType, T.DecimalType) and found.dataType.scale <= wanted.scale)
+
+
+def _unrounded(column: T.StructField, table: str) -> Column:
+    value = F.col(column.name)
+    refusal = F.concat(F.lit(f"{table}: {column.simpleString()} would round "), value.cast("string"))
+    return F.when(value.cast(column.dataType) != value, F.raise_error(refusal)).otherwise(value.cast(column.dataType))

@@ -10,14 +10,11 @@ from varve.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# The folders that this process has made, by table. No others are ever removed.
-_own_folders: dict[str, Folder] = {}
-
 
 class Staging:
     """External tables named ``stem`` plus a unique ending, each in a new folder under ``root``.
 
-    One of them is in use at a time.
+    One of them is in use at a time. No folder is ever removed but those that this object has made.
     """
 
     def __init__(self, spark: SparkSession, schema: str, stem: str, root: str):
@@ -26,6 +23,7 @@ class Staging:
         self._stem = stem.lower()
         self._root = root
         self._in_use: str | None = None
+        self._own_folders: dict[str, Folder] = {}
 
     @property
     def location(self) -> str:
@@ -35,25 +33,22 @@ class Staging:
         """Drop any earlier table, store ``rows`` in a fresh one, and return them as read from there."""
         self.drop()
         self._in_use = unique_name(self._stem)
-        _own_folders[self._in_use] = Folder(self._spark, self.location)
+        self._own_folders[self._in_use] = Folder(self._spark, self.location)
         rows.write.saveAsTable(f"{self._schema}.{self._in_use}", "parquet", path=self.location)
         return self._spark.table(f"{self._schema}.{self._in_use}")
 
-    def add(self, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self._schema}.{self._in_use}", "parquet", mode="append")
-
     def drop(self) -> None:
         self._in_use = None
         self.drop_leftovers()
 
     def drop_leftovers(self) -> None:
-        """Drop all tables but the one in use. Those of other processes leave the catalog but keep their files."""
+        """Drop all tables but the one in use. Those of other runs leave the catalog but keep their files."""
         for table in self._spark.sql(f"SHOW TABLES IN {self._schema} LIKE '{self._stem}_*'").collect():
             name = table.tableName
             if name == self._in_use or not re.fullmatch(self._stem + UNIQUE_ENDING, name):
                 continue
             self._spark.sql(f"DROP TABLE IF EXISTS {self._schema}.{name}")
-            if folder := _own_folders.pop(name, None):
+            if folder := self._own_folders.pop(name, None):
                 folder.remove()
             else:
                 log.warning("%s/%s was left by a stopped run and is no longer needed", self._root, name)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, ClassVar, Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,29 +26,62 @@ def checked_name(name: str) -> str:
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """Splits a table by the values of ``source``, or by their day or month in a column that readers do not see."""
+class KeyRanges:
+    """Runs of 2 ** ``bits`` consecutive values of an integer column, dealt in turn to ``count`` partitions.
+
+    New ids are neighbours and reach few partitions, while no spread of ids can make more than ``count``. Null
+    counts as 0.
+    """
 
     source: str
-    grain: Literal["day", "month"] | None = None
+    bits: int = 20
+    count: int = 256
 
     @property
     def column(self) -> str:
-        return f"{self.source}_{self.grain}" if self.grain else self.source
+        """Named after its settings, so that a table that was laid out with others is refused."""
+        return f"{self.source}_range_{self.bits}_{self.count}"
+
+    def value(self) -> Column:
+        return F.pmod(F.shiftright(F.coalesce(self.source, F.lit(0)), self.bits), F.lit(self.count)).cast("int")
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Splits a table by the values of ``source``, or by their day or month, and then by ``ranges`` of a key.
+
+    Either level may be left out. Readers do not see the columns that are added for them.
+    """
+
+    source: str | None = None
+    grain: Literal["day", "month"] | None = None
+    ranges: KeyRanges | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        first = f"{self.source}_{self.grain}" if self.grain else self.source
+        return [name for name in (first, self.ranges and self.ranges.column) if name]
 
     def partition_of(self, value: Any) -> Any:
+        """The first level's value for one of ``source``."""
         if self.grain is None or value is None:
             return value
         return date(value.year, value.month, value.day if self.grain == "day" else 1)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
-        if self.column in rows.columns:
-            return rows
-        day = F.to_date(self.source)
-        return rows.withColumn(self.column, day if self.grain == "day" else F.trunc(day, "month"))
+        if self.grain and self.columns[0] not in rows.columns:
+            day = F.to_date(self.source)
+            rows = rows.withColumn(self.columns[0], day if self.grain == "day" else F.trunc(day, "month"))
+        if self.ranges and self.ranges.column not in rows.columns:
+            rows = rows.withColumn(self.ranges.column, self.ranges.value())
+        return rows
 
     def hide_in(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self.column) if self.grain else rows
+        return rows.drop(*[name for name in self.columns if name != self.source])
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Files that are sorted by key let a search for a few keys skip most of their pages."""
+        return rows.sortWithinPartitions(*self.columns, *([self.ranges.source] if self.ranges else []))
 
 
 class Journal(Protocol):
@@ -68,6 +101,8 @@ class Store(Protocol):
 
     def beside(self, suffix: str) -> "Store": ...
 
+    def in_schema(self, schema: str) -> "Store": ...
+
 
 class Table(ABC):
     """A stored table with one writer at a time.
@@ -88,6 +123,14 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The stored rows. The result is lazy, so it is valid only until the next change."""
 
+    @abstractmethod
+    def read_slice(self, column: str, value: Any) -> DataFrame:
+        """The rows whose ``column`` has ``value``, which may be None."""
+
+    @abstractmethod
+    def row_count(self) -> int:
+        """The number of stored rows, without moving them."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones, creating the table if needed.
@@ -99,6 +142,10 @@ class Table(ABC):
     def overwrite(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:
         """Create the table from ``rows``, or replace all its rows. ``rows`` may be read from it."""
 
+    @abstractmethod
+    def rebuild(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:
+        """Like ``overwrite``, but the table also takes on the columns and types of ``rows``."""
+
     @abstractmethod
     def put_slice(self, column: str, value: Any, rows: DataFrame) -> None:
         """Store ``rows`` under ``column = value``, in place of any stored there, creating the table if needed.
@@ -129,6 +176,10 @@ class Table(ABC):
     def sibling(self, suffix: str, partitioning: Partitioning | None = None) -> "Table":
         """The table NAME_suffix next to this one."""
 
+    def schema(self) -> StructType:
+        """The stored columns."""
+        return self.read().schema
+
     def create(self, schema: StructType) -> None:
         """Create the table empty; if it is there already, leave its rows alone."""
         self.recover()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.session import short_lived_copies
 from varve.sources.lake import LakeTable
 
 
@@ -24,7 +25,8 @@ class TableSink:
         load_id = f"batch-{batch_id}"
         self.target.recover()
         if not self.target.has_loaded(load_id):
-            self.apply(rows, load_id)
+            with short_lived_copies():
+                self.apply(rows, load_id)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, such as '5 minutes'; without it, stop once all input is in.

@@ -1,58 +1,85 @@
-"""Ways to apply a stream to a table. Unless noted, the result does not depend on the order of arrival."""
+"""Ways to apply a stream to a table. Unless noted, the result does not depend on the order of arrival.
+
+What a sink must remember beyond the target's own columns is kept in a ledger beside it, with one row per key. So a
+stream can continue a table that backfills and daily runs have filled. In both, only changed keys are rewritten.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import IntegralType
 
+from varve.functions.dates import literal
 from varve.functions.nulls import not_null
 from varve.loads.history import HistoryLoad
-from varve.loads.incremental import IncrementalLoad
-from varve.loads.quarantine import LOAD_ID, set_aside
+from varve.loads.incremental import IncrementalLoad, last_complete_day
+from varve.loads.quarantine import LOAD_ID, quarantine, set_aside
 from varve.loads.snapshot import SnapshotLoad
 from varve.loads.summary import Summary
 from varve.operators import history
-from varve.operators.incremental import latest_batch
-from varve.operators.joins import with_keys, within_key_range
-from varve.operators.rows import greatest, least
-from varve.operators.screening import require_values
+from varve.operators.joins import with_keys, without_keys
+from varve.operators.rows import greatest, least, ranking
+from varve.operators.screening import REASON, require_values
+from varve.session import materialize
 from varve.sources.lake import LakeTable
 from varve.sources.schemas import conform
-from varve.sources.table import Partitioning, Rework
+from varve.sources.table import KeyRanges, Partitioning, Rework
 from varve.streaming.runner import TableSink
 
 LOAD_DATE = "load_date"
+DISPLACED = "displaced"
 
 
 def incremental_sink(load: IncrementalLoad) -> TableSink:
-    """Each key holds all rows of its latest load day, which is stored with them as LOAD_DATE."""
-    schema = StructType([*load.schema, StructField(LOAD_DATE, DateType())])
+    """Each key holds all rows of its latest load day, which the load's schema may declare as LOAD_DATE.
+
+    Rows of the days that batch loads have completed change nothing. The ledger TARGET_days has each key's day.
+    """
+    target, key = load.target, load.key
 
     def apply(rows: DataFrame, load_id: str) -> None:
-        usable = set_aside(require_values(rows, (*load.key, load.loaded_at)), load.target, load_id)
+        if done := last_complete_day(target):
+            rows = rows.where((F.to_date(load.loaded_at) > literal(done)) | F.isnull(load.loaded_at))
+        usable = set_aside(require_values(rows, (*key, load.loaded_at)), target, load_id)
         dated = usable.withColumn(LOAD_DATE, F.to_date(load.loaded_at))
-        batch = conform(dated, schema, load.target.name, drop_extra=True)
-        latest_day = partial(latest_batch, key=load.key, batch=F.col(LOAD_DATE), keys_like=rows)
-        _combine(load.target, batch, load.key, latest_day, load_id)
+        days = _post(_ledger(target, "days", rows, key), dated.select(*key, LOAD_DATE), key, [LOAD_DATE], load_id)
+        batch = conform(with_keys(dated, days.select(*key, LOAD_DATE)), load.schema, target.name, drop_extra=True)
+        if target.exists():
+            target.rewrite_keys(days.where(F.col(LOAD_ID) == load_id).select(*key), lambda _: batch, [load_id])
+        else:
+            target.overwrite(batch, [load_id])
 
-    return TableSink(load.target, apply)
+    return TableSink(target, apply)
 
 
-def history_sink(load: HistoryLoad, loaded_at: str) -> TableSink:
-    """Fit every version into the history, however late. Of several rows for one date, the first loaded counts."""
-    spec = load.spec
+def history_sink(load: HistoryLoad, loaded_at: str, columns: Sequence[str]) -> TableSink:
+    """Fit every version, made of ``columns``, into the history, however late it comes.
 
-    def rebuilt(known: DataFrame) -> DataFrame:
-        return history.backfill(least(history.versions_in(known, spec), spec.version_key, [loaded_at]), spec)
+    A version that a batch load has stored stays as it is. Of several streamed rows for another date, the first
+    loaded counts; the ledger TARGET_streamed has those.
+    """
+    target, spec = load.target, load.spec
+    key, version_key = [*spec.key], [*spec.version_key]
 
     def apply(rows: DataFrame, load_id: str) -> None:
         history.require_day_grain(rows, spec)
-        usable = set_aside(require_values(rows, spec.version_key), load.target, load_id)
-        _combine(load.target, history.opened(usable, spec), spec.key, rebuilt, load_id)
+        screened = require_values(rows, version_key)
+        quarantine(screened.rejected.select(*columns, REASON), target, load_id)
+        usable, ledger = screened.accepted, _ledger(target, "streamed", rows, key)
+        target.create(history.opened(rows.select(*columns), spec).schema)
+        stored = target.read_near(usable.select(*key))
+        settled = stored.select(*version_key)
+        if ledger.exists():
+            settled = settled.join(ledger.read_near(usable.select(*key)), version_key, "left_anti")
+        candidates = materialize(without_keys(usable, settled), "candidates")
+        entries = _post(ledger, candidates, version_key, [loaded_at], load_id, lowest=True)
+
+        fresh = entries.where(F.col(LOAD_ID) == load_id).select(*columns)
+        others = with_keys(stored, fresh.select(*key)).join(fresh, version_key, "left_anti")
+        target.delete_insert(history.late_changes(others, fresh, spec).select(*stored.columns), version_key, [load_id])
 
-    return TableSink(load.target, apply)
+    return TableSink(target, apply)
 
 
 def snapshot_sink(load: SnapshotLoad) -> TableSink:
@@ -70,7 +97,7 @@ def latest_row_sink(target: LakeTable, key: Sequence[str], order: Sequence[str])
 
     def apply(rows: DataFrame, load_id: str) -> None:
         usable = set_aside(require_values(rows, (*key, order[0])), target, load_id)
-        _combine(target, usable, key, lambda known: greatest(known, key, order), load_id)
+        _upsert(target, _winners(target, usable, key, order).drop(DISPLACED), key, load_id)
 
     return TableSink(target, apply)
 
@@ -83,21 +110,16 @@ def summary_sink(summary: Summary, summarize: Rework) -> TableSink:
 def retracting_sink(summary: Summary, key: Sequence[str], loaded_at: str, summarize: Rework) -> TableSink:
     """Keep a summary of each key's latest row, taking back what the row before it had contributed.
 
-    ``summarize`` receives postings: rows with a ``weight`` of 1 if they now count, and -1 if they no longer
-    do. They are also appended to SUMMARY_postings, where later micro-batches find a key's latest row.
+    ``summarize`` receives rows with a ``weight`` of 1 if they now count, and -1 if they no longer do. The ledger
+    SUMMARY_latest has each key's latest row.
     """
-    postings = summary.target.sibling("postings", Partitioning(LOAD_ID))
 
     def apply(rows: DataFrame, load_id: str) -> None:
-        batch = rows.where(not_null(*key, loaded_at)).withColumn("weight", F.lit(1))
-        keys = batch.select(*key)
-        # Clearing what a failed try has posted makes a replay work out the same postings.
-        postings.put_slice(LOAD_ID, load_id, batch.limit(0))
-        posted = postings.read().where(F.col("weight") > 0).drop(LOAD_ID)
-        before = greatest(with_keys(within_key_range(posted, keys), keys), key, [loaded_at])
-        after = greatest(batch.unionByName(before), key, [loaded_at])
-        postings.append(after.unionByName(before.withColumn("weight", F.lit(-1))).withColumn(LOAD_ID, F.lit(load_id)))
-        summary.add(summarize(postings.read().where(F.col(LOAD_ID) == load_id)), load_id)
+        ledger, batch = _ledger(summary.target, "latest", rows, key), rows.where(not_null(*key, loaded_at))
+        changed = _post(ledger, batch, key, [loaded_at], load_id).where(F.col(LOAD_ID) == load_id)
+        given = changed.select(*rows.columns, F.lit(1).alias("weight"))
+        taken_back = changed.where(not_null(DISPLACED)).select(f"{DISPLACED}.*", F.lit(-1).alias("weight"))
+        summary.add(summarize(given.unionByName(taken_back)), load_id)
 
     return TableSink(summary.target, apply)
 
@@ -121,9 +143,40 @@ def distinct_rows_sink(target: LakeTable) -> TableSink:
     return TableSink(target, apply)
 
 
-def _combine(target: LakeTable, batch: DataFrame, key: Sequence[str], settle: Rework, load_id: str) -> None:
-    """Give the keys in the batch what ``settle`` makes of their stored and their new rows together."""
-    if target.exists():
-        target.rewrite_keys(batch.select(*key), lambda stored: settle(batch.unionByName(stored)), [load_id])
+def _ledger(target: LakeTable, suffix: str, rows: DataFrame, key: Sequence[str]) -> LakeTable:
+    """The ledger TARGET_suffix, in ranges of the key if that is an integer, with any stopped change settled."""
+    has_ranges = isinstance(rows.schema[key[0]].dataType, IntegralType)
+    ledger = target.sibling(suffix, Partitioning(ranges=KeyRanges(key[0], bits=16, count=4096)) if has_ranges else None)
+    ledger.recover()
+    return ledger
+
+
+def _post(
+    ledger: LakeTable, batch: DataFrame, key: Sequence[str], order: Sequence[str], load_id: str, lowest: bool = False
+) -> DataFrame:
+    """Enter the batch's winners under ``load_id``, once, and return at least the entries of all the batch's keys.
+
+    The ledger changes before the target. A replay after a stop between the two finds the same entries there.
+    """
+    if not ledger.has_loaded(load_id):
+        _upsert(ledger, _winners(ledger, batch, key, order, lowest).withColumn(LOAD_ID, F.lit(load_id)), key, load_id)
+    return ledger.read_near(batch.select(*key))
+
+
+def _winners(
+    table: LakeTable, batch: DataFrame, key: Sequence[str], order: Sequence[str], lowest: bool = False
+) -> DataFrame:
+    """Each key's greatest batch row, or its ``lowest``, if that beats the stored one, which is added as DISPLACED."""
+    keys, rank = batch.select(*key), ranking(batch, key, order)
+    stored = with_keys(table.read_near(keys), keys) if table.exists() else batch.limit(0)
+    holders = stored.select(*key, F.struct(*batch.columns).alias(DISPLACED), rank.alias("_to_beat"))
+    beats = rank < F.col("_to_beat") if lowest else rank > F.col("_to_beat")
+    contests = (least if lowest else greatest)(batch, key, order).join(holders, [*key], "left")
+    return contests.where(F.isnull(DISPLACED) | beats).select(*batch.columns, DISPLACED)
+
+
+def _upsert(table: LakeTable, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
+    if table.exists():
+        table.delete_insert(rows, key, [load_id])
     else:
-        target.overwrite(settle(batch), [load_id])
+        table.overwrite(rows, [load_id])
