@@ -90,6 +90,8 @@ def test_a_secret_in_plain_sight_is_not_listed_again_for_other_layers():
 
 def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
     class Echo:
+        unused_data = b""
+
         def decompress(self, data, max_length):
             return data
 
@@ -97,6 +99,16 @@ def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
     assert [(layer.text, whole) for layer, whole in layers.unwrap("echo!")] == [("echo!", True)]
 
 
+def test_a_second_stream_behind_a_path_is_found():
+    streams = base64.b64encode(gzip.compress(b"nothing here") + gzip.compress(KEY.encode())).decode()
+    assert [secret.kind for secret in find_secrets(f"https://files.test/some/path/{streams}")] == ["access"]
+
+
+def test_an_embedded_image_is_scanned_once_and_found_clean():
+    page = f"<img src='data:image/png;base64,{base64.b64encode(random.Random(0).randbytes(300_000)).decode()}'>"
+    assert len(list(layers.unwrap(page))) == 5 and not find_secrets(page)
+
+
 def test_a_decompression_bomb_is_reported_as_unread():
     bomb = base64.b64encode(bz2.compress(b"." * 2 * layers.DECODED_ALLOWANCE)).decode().rstrip("=")
     assert ("unread", 4, 4 + len(bomb)) in [secret[:3] for secret in find_secrets(f"see {bomb}")]

@@ -32,6 +32,8 @@ NAMED_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", "&amp;": "&", "&apos;":
 # Both base64 alphabets. Long lines may continue on the next, as they do in mail and key files.
 BASE64_DIGIT, SHORTEST_BASE64 = "[A-Za-z0-9+/_-]", 16
 BASE64_RUN = re.compile(rf"{BASE64_DIGIT}{{{SHORTEST_BASE64},}}(?:(?<={BASE64_DIGIT}{{60}})\r?\n{BASE64_DIGIT}+)*")
+# How many meaningless bytes may come first, from digits that only led up to the base64, as those of a path do.
+LEAD_IN = 256
 # The first bytes of each kind of compressed stream.
 DECOMPRESSORS = {
     "\x1f\x8b\x08": partial(zlib.decompressobj, 31),
@@ -94,12 +96,20 @@ def unwrap(text: str) -> Iterator[tuple[Layer, bool]]:
 
 
 def _decodings(layer: Layer, max_length: int) -> Iterator[Layer]:
-    yield from _rewritten(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
-    yield from _rewritten(layer, "unicode", UNICODE_DISGUISE, _undisguise)
+    if not _is_binary(layer):
+        yield from _rewritten(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
+        yield from _rewritten(layer, "unicode", UNICODE_DISGUISE, _undisguise)
     yield from _base64_runs(layer)
     yield from _decompressed(layer, max_length)
 
 
+def _is_binary(layer: Layer) -> bool:
+    """Whether a decoded layer is far from being UTF-8, as an image is. What looks like an escape there is chance."""
+    if layer.encoding not in ("base64", "compressed"):
+        return False
+    return layer.text.encode("latin-1").decode(errors="replace").count("\ufffd") > LEAD_IN + len(layer.text) / 4
+
+
 def _undisguise(found: str) -> str:
     if found in NAMED_ESCAPES:
         return NAMED_ESCAPES[found]
@@ -156,10 +166,14 @@ def _digit_range(places: range | list[int], skipped: int, start: int, end: int)
 
 def _decompressed(layer: Layer, max_length: int) -> Iterator[Layer]:
     """What a layer holds if it is a compressed stream, even a cut one. Any part of it maps to the whole stream."""
-    for magic, decompressor in DECOMPRESSORS.items():
-        if layer.text.startswith(magic):
-            try:
-                content = decompressor().decompress(layer.text.encode("latin-1", "replace"), max_length)
-            except (zlib.error, lzma.LZMAError, OSError):
-                return
-            yield Layer(content.decode("latin-1"), "compressed", layer, lambda start, end: (0, len(layer.text)))
+    for magic, new_stream in DECOMPRESSORS.items():
+        if (first := layer.text.find(magic, 0, len(magic) + LEAD_IN * bool(layer.parent))) < 0:
+            continue
+        stream = new_stream()
+        try:
+            content = stream.decompress(layer.text[first:].encode("latin-1", "replace"), max_length)
+        except (zlib.error, lzma.LZMAError, OSError):
+            continue
+        # What follows the stream's end may be another stream.
+        for part in (content, stream.unused_data):
+            yield Layer(part.decode("latin-1"), "compressed", layer, lambda start, end: (0, len(layer.text)))
