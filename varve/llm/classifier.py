@@ -68,7 +68,8 @@ class QualityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         ridge = self.base_rate + self.features(document_statistics(texts)) @ self.weights
         rank = np.interp(ridge, [LOWEST_SCORE, HIGHEST_SCORE], [0, 1])
-        return (1 - TIE_BREAK) * np.interp(ridge, self.knots, self.levels) + TIE_BREAK * rank
+        # The last digits of a matrix product depend on the batch, and would tell equal texts apart.
+        return ((1 - TIE_BREAK) * np.interp(ridge, self.knots, self.levels) + TIE_BREAK * rank).round(9)
 
 
 def fit(

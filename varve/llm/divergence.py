@@ -15,7 +15,7 @@ from varve.llm.measures import Measures
 from varve.session import materialize
 
 EDGE_PUNCTUATION = ".,;:!?\"'()¿¡«»“”„"
-MAX_LANGUAGES = 2_000
+MAX_REFERENCES = 2_000
 SHARE_STEPS = 1_000
 VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -61,7 +61,7 @@ def fit_references(
     Class shares are the median document's, to a thousandth, so a minority of junk does not move them. The common
     words are the most frequent ones of up to ``longest_word`` characters; ties go to the first in order. A null
     label counts as the label "", and texts without a word are left out. Only the references reach the calling
-    process, and more than ``MAX_LANGUAGES`` labels are refused.
+    process. Should there be over ``MAX_REFERENCES`` labels, the rarest get none, and are judged by the others'.
     """
     texts = docs.select(whole_text(text_col).alias("text"), whole_text(lang_col).alias("lang"))
     schema = "lang string, word string, class int, share int, n long"
@@ -84,10 +84,9 @@ def fit_references(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
     )
-    languages = medians.join(totals, "lang").join(commonest, "lang", "left").orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values, so it cannot be a language label")
-    return [_reference(language) for language in languages]
+    languages = medians.join(totals, "lang").join(commonest, "lang", "left")
+    largest = languages.orderBy(F.desc("documents"), "lang").take(MAX_REFERENCES)
+    return sorted(map(_reference, largest), key=lambda reference: reference.lang)
 
 
 def judge(
