@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from varve.operators.rows import unused_column
 from varve.session import can_broadcast, materialize, shared_folder, shuffle_tasks
 
 SAMPLE_SHARE = 0.001
@@ -88,7 +89,7 @@ def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     """
     key_hash = F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in left.select(*key).schema])
     is_hot, tasks = key_hash.isin(hot_hashes), shuffle_tasks(left.sparkSession)
-    salt = unique_name("salt")
+    salt = unused_column("_salt", left, right)
     dealt = left.withColumn(salt, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     copied = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     return dealt.join(copied, [*key, salt], how).drop(salt)

@@ -51,6 +51,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.Struct
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(T.ArrayType(schema))))
 
 
+def unused_column(label: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {name.lower() for rows in tables for name in rows.columns}
+    while label in taken:
+        label = f"_{label}"
+    return label
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, whose columns are matched by name."""
     return reduce(lambda left, right: left.unionByName(right), parts)

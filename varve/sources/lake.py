@@ -134,6 +134,10 @@ class LakeTable(Table):
     def read_slice(self, column: str, value: Any) -> DataFrame:
         return self._visible(self._around_slice(column, value)).where(F.col(column).eqNullSafe(literal(value)))
 
+    def read_with_value(self, column: str) -> DataFrame:
+        can_prune = self.partitioning and self.partitioning.source == column
+        return self._visible(self._stored(None).where(F.isnotnull(self._partition_columns[0] if can_prune else column)))
+
     def row_count(self) -> int:
         """Counted on the first call. From then on, each change of partitions adds its difference in the journal."""
         self.recover()

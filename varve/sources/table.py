@@ -180,6 +180,10 @@ class Table(ABC):
         """The stored columns."""
         return self.read().schema
 
+    def read_with_value(self, column: str) -> DataFrame:
+        """The rows whose ``column`` is not null."""
+        return self.read().where(F.isnotnull(column))
+
     def create(self, schema: StructType) -> None:
         """Create the table empty; if it is there already, leave its rows alone."""
         self.recover()

@@ -97,7 +97,7 @@ def latest_row_sink(target: LakeTable, key: Sequence[str], order: Sequence[str])
 
     def apply(rows: DataFrame, load_id: str) -> None:
         usable = set_aside(require_values(rows, (*key, order[0])), target, load_id)
-        _upsert(target, _winners(target, usable, key, order).drop(DISPLACED), key, load_id)
+        _enter(target, _winners(target, usable, key, order), rows.columns, key, load_id)
 
     return TableSink(target, apply)
 
@@ -159,7 +159,8 @@ def _post(
     The ledger changes before the target. A replay after a stop between the two finds the same entries there.
     """
     if not ledger.has_loaded(load_id):
-        _upsert(ledger, _winners(ledger, batch, key, order, lowest).withColumn(LOAD_ID, F.lit(load_id)), key, load_id)
+        winners = _winners(ledger, batch, key, order, lowest).withColumn(LOAD_ID, F.lit(load_id))
+        _enter(ledger, winners, winners.columns, key, load_id)
     return ledger.read_near(batch.select(*key))
 
 
@@ -175,8 +176,15 @@ def _winners(
     return contests.where(F.isnull(DISPLACED) | beats).select(*batch.columns, DISPLACED)
 
 
-def _upsert(table: LakeTable, rows: DataFrame, key: Sequence[str], load_id: str) -> None:
-    if table.exists():
-        table.delete_insert(rows, key, [load_id])
-    else:
-        table.overwrite(rows, [load_id])
+def _enter(table: LakeTable, winners: DataFrame, columns: Sequence[str], key: Sequence[str], load_id: str) -> None:
+    """Store the winners' ``columns``. The rows that they displace tell which partitions must be rewritten."""
+    if not table.exists():
+        table.overwrite(winners.select(*columns), [load_id])
+        return
+    winners = materialize(winners, "winners")
+    displaced = winners.where(not_null(DISPLACED)).select(f"{DISPLACED}.*")
+
+    def entered(stored: DataFrame) -> DataFrame:
+        return stored.join(displaced, [*key], "left_anti").unionByName(winners.select(*columns))
+
+    table.rewrite_partitions(displaced, entered, [load_id])
