@@ -57,9 +57,9 @@ def profile_load_days(sources: Sources, keys: Mapping[str, str], through: date |
 def score_load_days(profiles: DataFrame) -> DataFrame:
     """Add ``expected_rows``, ``anomaly_score``, ``hold_back`` and ``reasons`` to daily profiles."""
     scored = (
-        profiles.withColumn("normal_row_count", _normal_volume())
+        profiles.withColumns({f"before_{name}": F.lag(name).over(_all_days()) for name in MEASURES})
+        .withColumn("normal_row_count", _normal_volume())
         .withColumns({f"normal_{name}": _median(F.col(name), _earlier_days()) for name in FAULT_SHARES})
-        .withColumns({f"before_{name}": F.lag(name).over(by_day("load_date", ["source_name"])) for name in MEASURES})
         .withColumns({f"score_{name}": _score(name) for name in MEASURES})
     )
     was_due = F.coalesce(*[_median(F.col("row_count"), days) for days in (_earlier_weekdays(), _earlier_days())]) > 0
@@ -86,8 +86,12 @@ def score_load_days(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _all_days() -> WindowSpec:
+    return by_day("load_date", ["source_name"])
+
+
 def _earlier_days() -> WindowSpec:
-    return by_day("load_date", ["source_name"]).rowsBetween(-7 * WEEKS_REMEMBERED, -1)
+    return _all_days().rowsBetween(-7 * WEEKS_REMEMBERED, -1)
 
 
 def _earlier_weekdays() -> WindowSpec:
@@ -106,8 +110,12 @@ def _median(value: Column, days: WindowSpec) -> Column:
 
 
 def _normal_volume() -> Column:
-    """The normal volume that is nearest to the day's own; null if its weekday has had no load."""
-    lower, upper = _middle_values(F.nullifzero("row_count"), _earlier_weekdays())
+    """The normal volume that is nearest to the day's own; null if its weekday has had no load.
+
+    A source's very first load often holds its whole backlog, so that one sets no standard.
+    """
+    volume = F.when(not_null("before_row_count"), F.nullifzero("row_count"))
+    lower, upper = _middle_values(volume, _earlier_weekdays())
     return F.when(lower.isNotNull(), F.greatest(lower, F.least(upper, "row_count"))).cast("double")
 
 
