@@ -18,7 +18,7 @@ from varve.session import materialize
 
 HASH_SEED = 42
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-FINGERPRINTS_PER_SLICE = 2_000
+FINGERPRINTS_PER_SLICE, FINGERPRINTS_PER_TASK = 2_000, 500_000
 # Crowded keys are found in a sample that holds about this many fingerprints of a full bucket.
 SAMPLED_PER_BUCKET = 64
 
@@ -111,7 +111,10 @@ def _buckets(fingerprints: DataFrame, bucket_size: int) -> DataFrame:
     others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
     paired = F.transform(others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
     bucket = F.explode(F.when(F.isnull("slices"), F.array("key")).otherwise(paired))
-    return lookup(_keyed(fingerprints), crowded, ["key"]).select(bucket.alias("bucket"), "fingerprint")
+    # Each fingerprint becomes some 90 rows, far too many for the few tasks that would read so narrow a table.
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+    keyed = _keyed(fingerprints.repartition(max(fingerprints.count() // FINGERPRINTS_PER_TASK, cores)))
+    return lookup(keyed, crowded, ["key"]).select(bucket.alias("bucket"), "fingerprint")
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
