@@ -31,7 +31,6 @@ BYTE_CHARACTERS = "".join(
 
 # The first bytes of all white space in UTF-8.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-TRAILING_MARKS = ".,!"
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The two layouts of a tokenizer that are known to treat a word the same in any context.
@@ -121,8 +120,8 @@ def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
     spaces = np.flatnonzero(at == ord(" "))
     inner_cuts[spaces[~MAY_START_SPACE[after[spaces]] & ~inner_cuts[spaces + 1]]] = True
-    marks = np.flatnonzero(np.logical_or.reduce([at == mark for mark in TRAILING_MARKS.encode()]))
-    inner_cuts[marks[(before[marks] >= ord("a")) & (before[marks] <= ord("z"))]] = True
+    marks = np.flatnonzero(_between(at, "!", "."))
+    inner_cuts[marks[_between(before[marks], "a", "z") | _between(before[marks], "A", "Z")]] = True
     breaks = np.flatnonzero(at == ord("\n"))
     inner_cuts[breaks[(before[breaks] == ord(".")) & ~MAY_START_SPACE[after[breaks]]] + 1] = True
     return np.flatnonzero(is_cut)
@@ -165,3 +164,7 @@ def known_layout(settings: dict) -> dict | None:
             if layout.items() <= settings.items():
                 return layout
     return None
+
+
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
