@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -34,14 +35,22 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark):
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_word_by_word_changes_nothing_even_while_words_are_forgotten(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "MEMO_WORDS", 50)
+    monkeypatch.setattr(tokenization, "MEMO_BYTES", 100_000)
     latin = [f"x{chr(point)}x {chr(point)}" for point in range(0x180)]
     texts = [*ODD_TEXTS[1:], *scrambles(6000), *latin, prose(2, 5000)]
     encode = tokenization.library_encoder(Path(tokenizer_file(name)).read_text())
-    assert encode(pa.array(texts)).to_pylist() == library_ids(name, texts)
+    parts = [encode(pa.array(texts[start : start + 200])) for start in range(0, len(texts), 200)]
+    assert pa.concat_arrays(parts).to_pylist() == library_ids(name, texts)
     assert encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+def test_words_with_one_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(tokenization, "hash_runs", lambda _, lengths: np.zeros(len(lengths), np.uint64))
+    memo = tokenization.WordMemo(lambda word: list(word.encode()))
+    for text in ("one two", "two one three"):
+        assert memo.encode(pa.array([text])).to_pylist() == [list(text.encode())]
+
+
 def test_no_cut_falls_inside_a_pre_token():
     texts, splitter = scrambles(6000), Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).pre_tokenizer
     lengths = [len(token) for text in texts for token, _ in splitter.pre_tokenize_str(text)]

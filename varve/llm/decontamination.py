@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import flat_map, matrix_rows, offsets_of, whole_text
+from varve.llm.batches import flat_map, matrix_rows, whole_text
+from varve.llm.hashing import hash_runs, mix
 from varve.llm.measures import CHARACTER_CLASSES, class_table, code_points
 from varve.operators.joins import lookup, skew_join, without_keys
 from varve.session import materialize
@@ -141,7 +142,7 @@ def _seed_slice(seeding: Seeding, padding: int, keep: Callable | None, texts: pa
     tokens, offsets = _token_hashes(texts)
     seeds, starts = [], []
     for number, mask in enumerate(seeding.masks):
-        factors = _mix(np.arange(len(mask), dtype=np.uint64) + (number + 1 << 8)) | 1
+        factors = mix(np.arange(len(mask), dtype=np.uint64) + (number + 1 << 8)) | 1
         hashed = np.zeros(max(len(tokens) - len(mask) + 1, 0), np.uint64)
         for place in _hashed_places(mask):
             hashed += tokens[place:][: len(hashed)] * factors[place]
@@ -169,18 +170,7 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     continues[offsets] = False
     starts = np.flatnonzero(in_token & ~continues[:-1])
     lengths = np.flatnonzero(in_token & ~continues[1:]) + 1 - starts
-
-    bounds = offsets_of(lengths)
-    places = np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
-    sums = np.add.reduceat(_mix((places << 21 | points[in_token]).view(np.uint64)), bounds[:-1])
-    return _mix(sums), np.searchsorted(starts, offsets)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
+    return hash_runs(points[in_token], lengths), np.searchsorted(starts, offsets)
 
 
 def _bloom_filter(seeds: DataFrame, words: int) -> np.ndarray:

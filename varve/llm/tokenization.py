@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -16,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from varve.llm.batches import annotate, as_lists, cut_bytes, joined_bytes, whole_text
+from varve.llm.hashing import hash_runs
 
 MAX_TOKENIZER_BYTES = 64 << 20
-# Each distinct word of a slice costs a look-up in Python, so slices are larger here than elsewhere.
+# Each distinct word of a slice costs a look-up, so slices are larger here than elsewhere.
 TEXT_SLICE = 1 << 21
-MEMO_WORDS, LONGEST_MEMO_WORD = 600_000, 40
+MEMO_BYTES = 48 << 20
 
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as the characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -85,32 +85,49 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_col: str = "text"
     return annotate(docs, [whole_text(text_col)], lengths, "n_tokens long", TEXT_SLICE)
 
 
-class WordMemo(dict):
-    """The packed ids of up to ``MEMO_WORDS`` words, filled on demand by ``encode_word``."""
+class WordMemo:
+    """Encodes texts word by word, and calls ``encode_word`` only for words that it does not remember.
+
+    Words and ids lie in flat arrays behind a sorted index of hashes, which takes a third of a dict's memory and
+    time. Once they outgrow ``MEMO_BYTES``, the memo starts afresh.
+    """
 
     def __init__(self, encode_word: Callable[[str], list[int]]):
-        super().__init__()
         self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._encode_word(word)).tobytes()
-        if len(self) >= MEMO_WORDS:
-            # Frequent words were met early, so the newest are the ones to forget.
-            for _ in range(MEMO_WORDS // 10):
-                self.popitem()
-        if len(word) <= LONGEST_MEMO_WORD:
-            self[word] = ids
-        return ids
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = joined_bytes(texts)
         cuts = word_cuts(data, text_offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        packed, offsets = joined_bytes(pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()))
-        ids = as_lists(packed.view(np.int32), offsets // 4).take(words.indices)
+        ids = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
+        data, offsets = joined_bytes(words)
+        hashes = hash_runs(data, np.diff(offsets))
+        by_hash, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        places[by_hash] = self._places[slots]
+        # Comparing the words themselves makes a clash of hashes a mere miss.
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[by_hash]
+
+        new = by_hash[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        added = words.take(new)
+        encoded = pa.array(list(map(self._encode_word, added.to_numpy(zero_copy_only=False))), self._ids.type)
+        self._words, self._ids = pa.concat_arrays([self._words, added]), pa.concat_arrays([self._ids, encoded])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        """Keep only the empty word, under the greatest hash, so that every search ends at some entry."""
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
 
 def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets at which both known layouts start a new token, whatever comes further before or after."""
