@@ -24,6 +24,9 @@ LAYOUTS = {
     "form around all": f'<body class="nav-open"><form><div class="has-sidebar">{BODY}</div></form></body>',
     "own header": f"<article><header><h1>A title</h1></header>{BODY[16:]}<form><p>{OTHER}</p></form></article>",
     "unclosed": f"<nav><ul><li>One<li>Two</nav><h1>A title</h1><p><b>{FIRST}<br><p>{SECOND}<p>End.<footer>{OTHER}",
+    "advert in an open paragraph": BODY.replace("</p><p>", f"<b><br><aside><p>{OTHER}</p></aside><p>", 1),
+    "open anchor": f"<a name=top><nav><a href=/>Home</a> {OTHER}</nav><article>{BODY}</article>",
+    "titled comments": f"<main>{BODY}<section class=comments><h1>Comments</h1><p>{OTHER * 9}</section></main>",
     "unseen text": f'<title>{OTHER}</title><SCRIPT>"</p>{OTHER}"</SCRIPT>{BODY}<!-- <p>{OTHER} --><p hidden>{OTHER}',
 }
 

@@ -1,7 +1,8 @@
 """A web page as a flat sequence of tags and runs of text. Broken markup is read as far as it goes, in linear time."""
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -22,8 +23,8 @@ NUMERIC_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # HTML elements by the part they play in a page. Any other element is a "box".
 TAG_KINDS = {
-    "inline": "abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike "
-    "strong sub sup time tt u var wbr".split(),
+    "inline": "abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q s samp "
+    "select small span strike strong sub sup svg time tt u var wbr".split(),
     "link": ["a"],
     "paragraph": [*HEADINGS, "blockquote", "br", "p", "pre"],
     "list": ["dd", "dl", "dt", "li", "ol", "ul"],
@@ -62,36 +63,84 @@ class Element(NamedTuple):
 
 def page_tokens(html: str) -> list[Token]:
     """The page without comments, scripts and styles. Each piece of furniture shrinks to one "furniture" tag."""
-    tokens, furniture, titles = [], [], set()
-    stack, open_counts = [], Counter()
-
-    def close(name: str) -> None:
-        while open_counts[name]:
-            element = stack.pop()
-            open_counts[element.name] -= 1
-            if element.is_furniture:
-                furniture.append((element, len(tokens) + (element.name == name)))
-            if element.name == name:
-                break
-
+    page = _Page()
     for text, tag in _texts_and_tags(html):
         if text:
-            text = unescape(NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            marked = bool(open_counts["article"] or open_counts["main"])
-            tokens.append(Token("link text" if open_counts["a"] else "text", marked, text, len(text.split())))
-        if not (tag and tag["name"]):
-            continue
-        name = tag["name"].lower()
-        if tag["closing"] or name in ("a", "p") or name == "li" and stack and stack[-1].name == name:
-            close(name)
-        tokens.append(Token(KIND_OF_TAG.get(name, "box"), bool(open_counts["article"] or open_counts["main"])))
-        if not tag["closing"] and name not in VOID_TAGS and not tag["attributes"].endswith("/"):
-            stack.append(Element(name, len(tokens) - 1, _is_furniture(name, tag["attributes"])))
-            open_counts[name] += 1
-            if name in ("h1", "main"):
-                titles.add(len(tokens) - 1)
-    furniture += [(element, len(tokens)) for element in stack if element.is_furniture]
-    return _without_furniture(tokens, furniture, titles)
+            page.add_text(unescape(NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+        if tag and tag["closing"]:
+            page.end_tag(tag["name"].lower())
+        elif tag and tag["name"]:
+            page.start_tag(tag["name"].lower(), tag["attributes"])
+    return page.without_furniture()
+
+
+class _Page:
+    """Collects a page's tokens, and the ranges of them that are furniture."""
+
+    def __init__(self):
+        self._tokens, self._furniture = [], []
+        self._open, self._open_counts, self._in_link = [], defaultdict(int), False
+        self._starts = {"h1": [], "main": [], "article": []}
+
+    def add_text(self, text: str) -> None:
+        self._add("link text" if self._in_link else "text", text, len(text.split()))
+
+    def start_tag(self, name: str, attributes: str) -> None:
+        kind = KIND_OF_TAG.get(name, "box")
+        is_block = kind not in ("inline", "link") and name != "br" and not self._open_counts["svg"]
+        if is_block:
+            self._close("p")
+        if name == "li" and self._open and self._open[-1].name == name:
+            self._close(name)
+        if name == "a":
+            self._in_link = "href" in attributes.lower()
+
+        element = Element(name, len(self._tokens), _is_furniture(name, attributes))
+        self._starts.get(name, []).append(element.start)
+        self._add(kind)
+        # Plain inline elements are not tracked: they are often left open, and closing one late would end blocks.
+        matters = is_block or element.is_furniture or self._open_counts[name]
+        if matters and name not in VOID_TAGS and not attributes.endswith("/"):
+            self._open.append(element)
+            self._open_counts[name] += 1
+
+    def end_tag(self, name: str) -> None:
+        self._in_link &= name != "a"
+        if not self._close(name):
+            self._add(KIND_OF_TAG.get(name, "box"))
+
+    def without_furniture(self) -> list[Token]:
+        """Spares what only looks like furniture: an article's own header, and a form or box around all of it."""
+        tokens, starts = self._tokens, self._starts
+        while self._open:
+            self._close(self._open[-1].name)
+        headline = [start for start in starts["h1"] if tokens[start].marked][:1]
+        titles = headline or sorted(starts["h1"] + starts["main"]) or starts["article"][:1]
+        words_before = [0, *accumulate(token.words for token in tokens)]
+
+        kept, position = [], 0
+        for start, end, name in sorted(self._furniture):
+            holds_title = bisect_left(titles, start) < bisect_left(titles, end)
+            holds_most = 2 * (words_before[end] - words_before[start]) > words_before[-1]
+            spared = holds_title and (tokens[start].marked or holds_most and name != "header")
+            if start >= position and not spared:
+                kept += [*tokens[position:start], Token("furniture", tokens[start].marked)]
+                position = end
+        return kept + tokens[position:]
+
+    def _add(self, kind: str, text: str = "", words: int = 0) -> None:
+        self._tokens.append(Token(kind, bool(self._open_counts["article"] or self._open_counts["main"]), text, words))
+
+    def _close(self, name: str) -> bool:
+        """End the innermost open element of that name, if any, with all inside it. Returns whether it was furniture."""
+        while self._open_counts[name]:
+            element = self._open.pop()
+            self._open_counts[element.name] -= 1
+            if element.is_furniture:
+                self._furniture.append((element.start, len(self._tokens), element.name))
+            if element.name == name:
+                return element.is_furniture
+        return False
 
 
 def _texts_and_tags(html: str) -> Iterator[tuple[str, re.Match | None]]:
@@ -115,18 +164,3 @@ def _is_furniture(name: str, attributes: str) -> bool:
 @lru_cache(maxsize=4096)
 def _names_furniture(value: str) -> bool:
     return not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", DESCRIBING_CLASS.sub("", value)))
-
-
-def _without_furniture(tokens: list[Token], furniture: list[tuple[Element, int]], titles: set[int]) -> list[Token]:
-    """Spare what only looks like furniture: an article's own header, and a form or box around the whole article."""
-    words_before = [0, *accumulate(token.words for token in tokens)]
-    titles_before = [0, *accumulate(position in titles for position in range(len(tokens)))]
-    kept, position = [], 0
-    for (name, start, _), end in sorted(furniture, key=lambda piece: piece[0].start):
-        holds_title = titles_before[min(end, len(tokens))] > titles_before[start]
-        holds_most = 2 * (words_before[min(end, len(tokens))] - words_before[start]) > words_before[-1]
-        spared = holds_title and (tokens[start].marked or holds_most and name != "header")
-        if start >= position - 1 and end > position and not spared:
-            kept += [*tokens[position:start], Token("furniture", tokens[start].marked)]
-            position = end
-    return kept + tokens[position:]
