@@ -15,10 +15,11 @@ from varve.sources.registry import Sources
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts, after learning from the ``labels`` table."""
-    docs = on_all_cores(docs, "doc_id")
-    model = classifier.fit(docs, training_labels(spark, sf_dir))
-    return classifier.score(_wrapped(docs), model, text_col="doc.text").where("predicted = 1").select("doc.*")
+    """The documents that the classifier accepts. It learns from ``labels`` and the ``documents`` that they describe."""
+    labelled = on_all_cores(Sources(spark, sf_dir).read("documents"), "doc_id")
+    model = classifier.fit(labelled, training_labels(spark, sf_dir))
+    scored = classifier.score(_wrapped(on_all_cores(docs, "doc_id")), model, text_col="doc.text")
+    return scored.where("predicted = 1").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

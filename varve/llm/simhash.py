@@ -52,11 +52,12 @@ def fingerprint_components(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and no link is missed. Equal ones are
     folded before the search, and a key that more than about ``bucket_size`` others share is spread over tasks.
-    Repeated rows all come back. A null id is never a component's id unless the component has no other.
+    Repeated rows all come back. A null fingerprint counts as 0. A null id is never a component's id unless the
+    component has no other.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys only guarantee distances from 0 to {golay.MAX_DISTANCE}")
-    rows = materialize(rows.select(id_col, "fingerprint"), "fingerprints")
+    rows = materialize(rows.select(id_col, "fingerprint").fillna({"fingerprint": 0}), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(id_col).alias("least_id")), "distinct_fingerprints")
 
     buckets = _buckets(distinct.select("fingerprint"), bucket_size).repartition("bucket").sortWithinPartitions("bucket")
