@@ -1,10 +1,10 @@
 """Spaced seeds, held against a comparison of every alignment."""
 
 import random
-import re
 
 import pytest
 
+from tests.llm.plain import plain_overlaps
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import bag, frame, spark_settings
 from varve.llm.decontamination import Seeding, find_overlaps, flag_contaminated, remove_contaminated
@@ -12,21 +12,6 @@ from varve.llm.decontamination import Seeding, find_overlaps, flag_contaminated,
 ITEMS = "item_id long, text string"
 
 
-def plain_overlaps(texts, items):
-    found = []
-    for doc_id, doc in enumerate(re.findall(r"[^\W_]+", text.lower()) for text in texts):
-        for item_id, item in enumerate(re.findall(r"[^\W_]+", text.lower()) for text in items):
-            covered = set()
-            for shift in range(-len(item), len(doc)) if len(item) >= 7 else ():
-                agreeing = [shift + at for at, token in enumerate(item) if doc[max(shift + at, -1) :][:1] == [token]]
-                agreeing = [place for place in agreeing if place >= 0]
-                for start in agreeing:
-                    window = [place for place in agreeing if start <= place < start + 13]
-                    covered |= set(window) if len(window) >= min(11, len(item)) else set()
-            found += [(doc_id, item_id, min(covered), max(covered))] if covered else []
-    return found
-
-
 @pytest.mark.parametrize("filter_words", [1, 1 << 20])
 def test_overlaps_equal_those_of_every_alignment(spark, filter_words):
     dice, items, texts = random.Random(0), [prose(seed, 5 + seed) for seed in range(16)], []

@@ -6,11 +6,11 @@ import gzip
 import itertools
 import lzma
 import random
-import re
 import zlib
 
 import pytest
 
+from tests.llm.plain import plain_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing
 from varve.llm import layers, secret_scan
 from varve.llm.secret_scan import find_secrets
@@ -30,22 +30,6 @@ ENCODERS = {
 }
 
 
-def plain_spans(text):
-    keyword = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "(password|passwd|secret|token|api_?key)")
-    kinds = [
-        ("assign", keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        ("access", "AKIA[A-Z0-9]+", 0, 20),
-        ("hex", "[0-9a-f]+", 0, 24),
-    ]
-    spans = [
-        (kind, *match.span(group))
-        for kind, pattern, group, least in kinds
-        for match in re.finditer(pattern, text)
-        if len(match[group]) >= least
-    ]
-    return sorted(spans, key=lambda span: span[1])
-
-
 def test_secrets_in_plain_sight_equal_a_plain_search(spark):
     pieces = [*'ToKen to\u212aen api_key = " AKIA A1B2C3D4 0123456789ab é\U0001f600 %3D'.split(), " : ", " "]
     dice = random.Random(0)

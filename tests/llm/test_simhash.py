@@ -1,14 +1,13 @@
 """SimHash fingerprints, Golay keys and components, held against plain versions."""
 
 import random
-import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
+from tests.llm.plain import plain_components, plain_fingerprint, signed
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing
 from tests.support import bag, frame, spark_settings
 from varve.llm import golay, simhash
@@ -16,25 +15,6 @@ from varve.llm import golay, simhash
 PRINTS = "doc_id long, fingerprint long"
 
 
-def signed(bits):
-    return (bits + 2**63) % 2**64 - 2**63
-
-
-def plain_fingerprint(text):
-    words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
-    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), seed=42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
-
-
-def plain_components(prints, max_distance):
-    bits = np.array(prints).view(np.uint64)
-    near, labels = np.bitwise_count(bits[:, None] ^ bits) <= max_distance, np.arange(len(prints))
-    while not np.array_equal(least := np.where(near, labels, len(prints)).min(axis=1), labels):
-        labels = least
-    return labels.tolist()
-
-
 def flipped(dice, bits, count, among=64):
     return signed(bits ^ sum(1 << bit * 64 // among for bit in dice.sample(range(among), count)))
 
