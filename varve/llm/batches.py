@@ -1,6 +1,7 @@
 """Running vectorised functions inside Spark tasks, on Arrow slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from varve.session import scratch_folder, unique_name
+from varve.operators.rows import unused_column
+from varve.session import scratch_folder
 from varve.sources.files import Folder
 
 SLICE_SIZE = 1 << 18
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 LIBRARY_ARCHIVE = "varve-library.zip"
 
+_shipping = threading.Lock()
+
 
 def whole_text(column: str) -> Column:
     """The column as valid UTF-8, empty where it is null."""
@@ -30,7 +35,7 @@ def annotate(
     rows: DataFrame, inputs: Sequence[Column], compute: Callable, schema: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
     """Add the columns of ``schema``. ``compute`` gets one array per input and returns one per new column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -41,7 +46,7 @@ def annotate(
                 yield pa.record_batch(list(compute(*columns)), schema=arrow_schema).to_struct_array()
 
     # Behind a generator the function runs once, even if a filter on its result follows.
-    result = unique_name("result")
+    result = unused_column("_result", rows)
     annotated = rows.withColumn(result, F.explode(F.array(computed(F.struct(*inputs)))))
     return annotated.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
@@ -60,15 +65,25 @@ def flat_map(rows: DataFrame, compute: Callable, schema: str, slice_size: int =
 
 def map_partitions(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, unless the job was itself started from an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and small batches unless the session has chosen a size of its own.
+
+    By default a batch holds 10,000 documents, which both the JVM and the worker buffer several times over.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        # A job that was started from an archive has had it sent by Spark.
+        if package.is_dir() and not any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            _ship(spark, package)
+
+
+def _ship(spark: SparkSession, package: Path) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
