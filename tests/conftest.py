@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, each of which these two make a little cheaper.
+        # The tests run thousands of tiny jobs, each of which these three make a little cheaper.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -213,6 +213,14 @@ def test_partitions_that_only_gain_rows_keep_their_files(spark, table):
     assert before and before < {name for name in data_files(table) if "11-03" in name}
 
 
+def test_a_format_that_commits_at_once_gets_no_separate_append(spark, table, monkeypatch):
+    monkeypatch.setattr(FileTable, "commits_at_once", True)
+    monkeypatch.delattr(FileTable, "append")
+    table.row_count()
+    table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"])
+    assert bag(table.read()) == bag(AFTER_BATCH) and table.row_count() == len(AFTER_BATCH)
+
+
 def test_one_old_correction_rewrites_one_range_of_a_large_table(spark, lake):
     table = lake.table("items", Partitioning("on", ranges=KeyRanges("id", bits=12)))
     table.overwrite(spark.range(120_000).withColumn("on", F.date_add(F.lit(day("11-01")), F.expr("int(id / 60000)"))))

@@ -48,6 +48,8 @@ class FileTable:
     Every statement names its overwrite mode, so the session's own setting makes no difference.
     """
 
+    commits_at_once = False
+
     def __init__(self, spark: SparkSession, name: str, table_format: str):
         self.spark = spark
         self.name = name
@@ -111,6 +113,8 @@ class FileTable:
 class TransactionalTable(FileTable):
     """A Delta or Iceberg table, which keeps track of its partitions and replaces them in one commit."""
 
+    commits_at_once = True
+
     def find_partitions(self) -> None:
         pass
 

@@ -309,13 +309,18 @@ class LakeTable(Table):
         change = _Change(self._next_content.location, load_ids)
         if partitions is not None:
             reached = self._partitions_of(staged)
-            others = reached - partitions
-            old_files = {path.rpartition("/")[2] for path in self._stored(others).inputFiles()} if others else set()
-            gaining = others if old_files else set()
+            gaining = reached - partitions
+            if gaining and self._catalog.commits_at_once:
+                # A separate append would be a second commit, and readers could see the change halfway.
+                self._next_content.add(self._stored(gaining))
+                partitions, gaining = partitions | gaining, set()
+            old_files = {path.rpartition("/")[2] for path in self._stored(gaining).inputFiles()} if gaining else set()
+            gaining = gaining if old_files else set()
             filled, emptied = list(reached - gaining), list(partitions - reached)
             change = replace(change, filled=filled, emptied=emptied, gaining=list(gaining), old_files=list(old_files))
             if size := self.journal.get("size"):
-                change = replace(change, row_count=size["rows"] + staged.count() - self._stored(partitions).count())
+                growth = self._staged(change).count() - self._stored(partitions).count()
+                change = replace(change, row_count=size["rows"] + growth)
         self._commit(change)
 
     def _commit(self, change: _Change) -> None:
