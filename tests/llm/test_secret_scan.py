@@ -9,6 +9,7 @@ import random
 import zlib
 
 import pytest
+import zstandard
 
 from tests.llm.plain import plain_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing
@@ -27,6 +28,7 @@ ENCODERS = {
     "zlib": lambda text: base64.b64encode(zlib.compress(text.encode())).decode(),
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
+    "zstd": lambda text: base64.b64encode(zstandard.compress(text.encode())).decode(),
 }
 
 
@@ -93,8 +95,32 @@ def test_an_embedded_image_is_scanned_once_and_found_clean():
     assert len(list(layers.unwrap(page))) == 5 and not find_secrets(page)
 
 
-def test_a_decompression_bomb_is_reported_as_unread():
-    bomb = base64.b64encode(bz2.compress(b"." * 2 * layers.DECODED_ALLOWANCE)).decode().rstrip("=")
+@pytest.mark.parametrize("compress", [gzip.compress, lzma.compress, zstandard.compress])
+def test_a_stream_is_unpacked_behind_another_of_its_kind(compress):
+    streams = compress(prose(1, 300).encode()) + compress(f"{prose(2, 300)} {KEY}".encode())
+    [found] = find_secrets(base64.b64encode(streams).decode())
+    assert (found.kind, found.encodings[-1]) == ("access", "compressed")
+
+
+@pytest.mark.parametrize(
+    "compress", [gzip.compress, bz2.compress, lzma.compress, zstandard.ZstdCompressor(write_checksum=True).compress]
+)
+def test_a_damaged_end_does_not_hide_what_a_stream_holds(compress):
+    # The stream's last bytes are corrupted on purpose.
+    damaged = compress(f"{prose(1, 300)} {KEY}".encode())[:-3] + b"\xff" * 3
+    assert [secret.kind for secret in find_secrets(base64.b64encode(damaged).decode())] == ["access"]
+
+
+@pytest.mark.parametrize("magic", layers.DECOMPRESSORS)
+def test_noise_that_starts_like_a_stream_is_clean(magic):
+    dice = random.Random(0)
+    blobs = [magic.encode("latin-1") + dice.randbytes(length) for length in range(200)]
+    assert not any(find_secrets(base64.b64encode(blob).decode()) for blob in blobs)
+
+
+@pytest.mark.parametrize("compress", [bz2.compress, zstandard.compress])
+def test_a_decompression_bomb_is_reported_as_unread(compress):
+    bomb = base64.b64encode(compress(b"." * 2 * layers.DECODED_ALLOWANCE)).decode().rstrip("=")
     assert ("unread", 4, 4 + len(bomb)) in [secret[:3] for secret in find_secrets(f"see {bomb}")]
 
 

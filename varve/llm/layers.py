@@ -9,12 +9,14 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
+import zstandard
+
 Span = tuple[int, int]
 
 # A text may unwrap into this many characters, plus this many times its length.
@@ -40,7 +42,10 @@ DECOMPRESSORS = {
     **dict.fromkeys(["\x78\x01", "\x78\x5e", "\x78\x9c", "\x78\xda"], zlib.decompressobj),
     "BZh": bz2.BZ2Decompressor,
     "\xfd7zXZ": lzma.LZMADecompressor,
+    "\x28\xb5\x2f\xfd": lambda: _ZstandardStream(),
 }
+# So many bytes of a Zstandard stream unpack to two megabytes at most.
+ZSTANDARD_STEP = 64
 # A text in which this finds nothing has no layer but itself.
 ANY_ENCODING = "|".join(
     [
@@ -165,15 +170,39 @@ def _digit_range(places: range | list[int], skipped: int, start: int, end: int)
 
 
 def _decompressed(layer: Layer, max_length: int) -> Iterator[Layer]:
-    """What a layer holds if it is a compressed stream, even a cut one. Any part of it maps to the whole stream."""
+    """What a layer holds if it is a compressed stream, up to any cut or damage. Each part maps to the whole stream."""
     for magic, new_stream in DECOMPRESSORS.items():
         if (first := layer.text.find(magic, 0, len(magic) + LEAD_IN * bool(layer.parent))) < 0:
             continue
-        stream = new_stream()
-        try:
-            content = stream.decompress(layer.text[first:].encode("latin-1", "replace"), max_length)
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        # What follows the stream's end may be another stream.
-        for part in (content, stream.unused_data):
+        data = layer.text[first:].encode("latin-1", "replace")
+        unpack = partial(_unpacked, new_stream, data, max_length)
+        parts = unpack(len(data))
+        # Two given bytes also occur by chance, and the noise behind them could unpack to what looks like a secret.
+        if not parts and len(magic) > 2:
+            parts = unpack(bisect_left(range(len(data)), True, key=lambda length: not unpack(length)) - 1)
+        for part in parts:
             yield Layer(part.decode("latin-1"), "compressed", layer, lambda start, end: (0, len(layer.text)))
+
+
+def _unpacked(new_stream: Callable, data: bytes, max_length: int, length: int) -> tuple[bytes, ...]:
+    """What the first ``length`` bytes hold and what follows the stream, which may be another; nothing if damaged."""
+    stream = new_stream()
+    try:
+        return stream.decompress(data[:length], max_length), stream.unused_data
+    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        return ()
+
+
+class _ZstandardStream:
+    """Stops at a given length, as the standard library's decompressors do."""
+
+    unused_data = b""
+
+    def decompress(self, data: bytes, max_length: int) -> bytes:
+        stream, content, position = zstandard.ZstdDecompressor().decompressobj(), bytearray(), 0
+        while position < len(data) and len(content) < max_length and not stream.eof:
+            content += stream.decompress(data[position : position + ZSTANDARD_STEP])
+            position += ZSTANDARD_STEP
+        if stream.eof:
+            self.unused_data = stream.unused_data + data[position:]
+        return bytes(content[:max_length])
