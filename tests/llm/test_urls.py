@@ -4,9 +4,10 @@ import random
 import re
 
 from tests.llm.support import with_clashing
-from tests.support import bag, frame
-from varve.llm.queries import SITE_RULES
+from tests.support import assert_matches_sql, bag, frame
+from varve.llm.queries import SITE_RULES, url_verdicts
 from varve.llm.urls import Rule, Vocabulary, judge_urls
+from varve.plans import sql_for
 
 
 def pages(spark, urls):
@@ -56,3 +57,8 @@ def test_tied_rules_no_vocabulary_and_empty_tables(spark):
     rules = [Rule("allow", "test", "/"), Rule("block", "test", "/")]
     assert judge_urls(pages(spark, ["http://a.test/"]), rules, Vocabulary([], {})).first().verdict == "block"
     assert judge_urls(pages(spark, []), rules).isEmpty()
+
+
+def test_the_verdicts_on_the_sample_pages_equal_their_sql(spark, data_root):
+    verdicts = url_verdicts(spark, str(data_root / "sf0.01"))
+    assert_matches_sql(verdicts.dtypes, verdicts.collect(), sql_for(url_verdicts), data_root / "sf0.01")
