@@ -2,6 +2,10 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet in the shared folder and read again
 by the next, so a lost executor never costs more than part of one stage.
+
+All stages read whole texts, however long, and give an empty result for an empty table. They go by ``doc_id`` and
+``text`` alone. All but the last pass the other columns through, null or not and whatever their names. Rows that
+repeat each other, id included, stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,10 @@ from varve.sources.registry import Sources
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts. It learns from ``labels`` and the ``documents`` that they describe."""
+    """The documents that the classifier accepts. It learns from ``labels`` and the ``documents`` that they describe.
+
+    A score of exactly the threshold is accepted, and a null text is scored as the empty one.
+    """
     labelled = on_all_cores(Sources(spark, sf_dir).read("documents"), "doc_id")
     model = classifier.fit(labelled, training_labels(spark, sf_dir))
     scored = classifier.score(_wrapped(on_all_cores(docs, "doc_id")), model, text_col="doc.text")
@@ -23,12 +30,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of exact and near copies."""
+    """The document with the least id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. A row without an id stays.
+    """
     return simhash.remove_near_duplicates(docs, simhash.near_duplicates(docs, shingle_words=4, max_distance=4))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the ``benchmark`` table."""
+    """The documents that hold no passage of the ``benchmark`` table. Null and empty texts stay, as do null ids."""
     overlaps = decontamination.find_overlaps(docs, Sources(spark, sf_dir).read("benchmark"))
     return decontamination.remove_contaminated(docs, overlaps)
 
