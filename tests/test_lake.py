@@ -294,3 +294,28 @@ def test_a_cluster_without_a_shared_folder_is_refused_at_any_size(spark, monkeyp
         Lake(spark, "/lake")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         with_keys(spark.range(1), spark.range(1))
+
+
+@pytest.mark.parametrize("layout", [Partitioning("on"), Partitioning("on", "day", KeyRanges("id"))])
+def test_compaction_rewrites_only_partitions_with_many_small_files(spark, lake, layout):
+    table = lake.table("items", layout)
+    for rows in (ROWS, ROWS[1:], ROWS[2:]):
+        table.append(frame(spark, COLUMNS, *rows))
+    untouched = {name for name in data_files(table) if "=2024-11-01" in name or "=2024-11-02" in name}
+    assert table.compact(tolerated=2, small_bytes=1) == 0 and table.row_count() == 9
+
+    assert table.compact(tolerated=2) == 2
+    assert len(untouched) == 3 and untouched < data_files(table) and len(data_files(table)) == 5
+    assert bag(table.read()) == bag(ROWS + ROWS[1:] + ROWS[2:]) and table.row_count() == 9
+    assert table.compact(tolerated=2) == 0
+
+
+def test_a_stopped_compaction_of_an_unpartitioned_table_is_finished(spark, lake, monkeypatch):
+    table = lake.table("items")
+    for _ in range(2):
+        table.append(frame(spark, COLUMNS, *ROWS))
+    stop_at_journal_write(monkeypatch, 2)
+    with pytest.raises(Stopped):
+        table.compact(tolerated=1)
+    assert lake.table("items").compact(tolerated=1) == 0
+    assert bag(table.read()) == bag(ROWS * 2) and len(data_files(table)) == 1

@@ -227,6 +227,15 @@ def test_seeding_checking_and_loading_from_the_command_line(varve):
     assert varve("check")[0] == RULES_BROKEN
 
 
+def test_small_files_are_compacted_from_the_command_line(varve):
+    varve("seed", "--accounts", "2", "--transactions", "1", "--run-time", "2024-11-12 12:00:00")
+    assert varve("compact") == (0, [])
+    varve("run", "2024-11-13", "--jobs", "transactions")
+    assert [report["partitions_rewritten"] for report in varve("compact")[1]] == [0]
+    assert [report["partitions_rewritten"] for report in varve("compact", "--tolerated", "0")[1]] == [1]
+    assert varve("compact", "--target", "operations") == (REFUSED, [])
+
+
 def test_a_history_that_was_kept_elsewhere_is_continued(varve):
     varve("seed", "--accounts", "5", "--transactions", "1", "--run-time", "2024-11-12 12:00:00")
     varve("run", "2024-10-13", "--jobs", "history", "--target", "operations")

@@ -13,9 +13,10 @@ from varve.functions.dates import as_date, as_time
 from varve.jobs import account_feed, staged_transactions
 from varve.plans import all_plans
 from varve.plans.quality.checks import check_source, transaction_rules
-from varve.runs import JOB_NAMES, adopt_table, backfill_jobs, run_jobs
+from varve.runs import JOB_NAMES, adopt_table, backfill_jobs, compact_targets, run_jobs
 from varve.session import build_session
 from varve.settings import Settings
+from varve.sources.lake import TOLERATED_SMALL_FILES
 from varve.sources.mock import mock_extract, mock_transactions
 
 RULES_BROKEN, REFUSED = 1, 2
@@ -80,6 +81,20 @@ def _catch_up(spark: SparkSession, settings: Settings, options: argparse.Namespa
     _report(loaded_days=load.catch_up(settings.sources(spark).read("raw_transactions"), options.through))
 
 
+def _compact(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Rewrite the partitions of the targets that have collected many small files."""
+    rewritten = compact_targets(
+        settings.sources(spark),
+        settings.store(spark, options.target),
+        _job_names(settings, options),
+        options.tolerated,
+        column_prefix=settings.column_prefix,
+        declared=settings.loads,
+    )
+    for table, partitions in rewritten.items():
+        _report(table=table, partitions_rewritten=partitions)
+
+
 def _check(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Count the transactions that break a declared rule; fails if there are any."""
     sources = settings.sources(spark)
@@ -172,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("catch-up", _catch_up, configured, targeted, bounded)
 
+    compact = add("compact", _compact, configured, targeted, selective)
+    compact.add_argument("--tolerated", type=int, default=TOLERATED_SMALL_FILES, help="small files per partition")
+
     copy = add("copy", _copy, configured, targeted)
     copy.add_argument("source")
     copy.add_argument("table", nargs="?", help="by default the source's name")

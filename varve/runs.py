@@ -22,6 +22,7 @@ from varve.operators import history, snapshot
 from varve.operators.rows import on_day
 from varve.operators.versioning import Versioning
 from varve.session import side_by_side
+from varve.sources.lake import TOLERATED_SMALL_FILES, Lake
 from varve.sources.registry import Sources
 from varve.sources.schemas import conform
 from varve.sources.table import Store, Table
@@ -215,6 +216,22 @@ def adopt_table(
     return job.target
 
 
+def compact_targets(
+    sources: Sources,
+    store: Store,
+    job_names: Sequence[str],
+    tolerated: int = TOLERATED_SMALL_FILES,
+    *,
+    column_prefix: str = "",
+    declared: Mapping[str, Declaration] | None = None,
+) -> dict[str, int]:
+    """Merge the small files of the named jobs' targets. Returns how many partitions of each were rewritten."""
+    if not isinstance(store, Lake):
+        raise InvalidTarget("only the tables of a lake have files to compact")
+    targets = [job.target for job in _checked_jobs(sources, store, job_names, column_prefix, declared or {})]
+    return {target.name: target.compact(tolerated) for target in targets if target.exists()}
+
+
 def _require_new(jobs: Sequence[_Job]) -> None:
     for job in jobs:
         job.target.recover()

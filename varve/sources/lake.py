@@ -36,6 +36,10 @@ from varve.sources.table import Partitioning, Rework, Table, checked_name
 
 log = logging.getLogger(__name__)
 
+# Below this size, Spark reckons that opening a file costs more than reading it.
+SMALL_FILE_BYTES = 4 << 20
+TOLERATED_SMALL_FILES = 4
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -210,6 +214,21 @@ class LakeTable(Table):
         partitions = self._partitions_of(touched)
         self._replace(partitions, self._conformed(rework(self._read(partitions))), load_ids)
 
+    def compact(self, tolerated: int = TOLERATED_SMALL_FILES, small_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Rewrite the partitions in which appends have left more than ``tolerated`` small files, and count them.
+
+        No row changes, and the search opens only the small files. A table without partitions counts as one.
+        """
+        self.recover()
+        small = self._stored(None).where(F.col("_metadata.file_size") < small_bytes)
+        files = small.groupBy(*self._partition_columns).agg(F.count_distinct("_metadata.file_path").alias("_files"))
+        crowded = set(map(tuple, files.where(F.col("_files") > tolerated).drop("_files").collect()))
+        if crowded and self.partitioning:
+            self._replace(crowded, self._read(crowded), ())
+        elif crowded:
+            self._replace(None, self.read().hint("rebalance"), ())
+        return len(crowded)
+
     def freeze(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in a staging table, which lasts until the next batch is frozen."""
         self.lake.create_schema()
