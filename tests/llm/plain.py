@@ -67,3 +67,20 @@ def plain_spans(text):
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def plain_credits(texts, items, window=13, needed=11):
+    """Give every window of every text to the first item that it overlaps at any alignment."""
+
+    def windows(words):
+        starts = range(1 - window, len(words))
+        return {s: {(at - s, word) for at, word in enumerate(words) if s <= at < s + window} for s in starts}
+
+    wanted, agreeing = [(min(len(words), needed), windows(words).values()) for words in map(str.split, items)], {}
+    for number, text in enumerate(texts):
+        for start, own in windows(text.split()).items():
+            for item, (enough, theirs) in enumerate(wanted):
+                if places := [start + at for other in theirs if len(own & other) >= enough for at, _ in own & other]:
+                    agreeing.setdefault((number, item), []).extend(places)
+                    break
+    return [(*pair, min(places), max(places)) for pair, places in agreeing.items()]

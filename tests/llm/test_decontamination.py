@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from tests.llm.plain import plain_overlaps
+from tests.llm.plain import plain_credits, plain_overlaps
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import bag, frame, spark_settings
+from varve.llm import decontamination
 from varve.llm.decontamination import Seeding, find_overlaps, flag_contaminated, remove_contaminated
 
 ITEMS = "item_id long, text string"
@@ -25,6 +26,35 @@ def test_overlaps_equal_those_of_every_alignment(spark, filter_words):
     assert found == bag(plain_overlaps(texts, items)) and 100 < len(found) < 250
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 128])
+def test_a_window_that_many_items_share_is_credited_to_the_least(spark, crowd):
+    dice, template = random.Random(1), prose(1, 16).split()
+
+    def variant(rate):
+        words = [word if dice.random() >= rate else dice.choice("abc") for word in template[: dice.randint(7, 18)]]
+        before, after = (dice.choices("abc", k=dice.randint(0, most)) for most in (2, 3))
+        return " ".join([*before, *words, *after])
+
+    items, texts = [variant(0.1) for _ in range(40)], [variant(0.15) for _ in range(100)]
+    found = bag(find_overlaps(documents(spark, texts), frame(spark, ITEMS, *enumerate(items)), crowd=crowd))
+    assert found == bag(plain_credits(texts, items)) and 20 < len({row[0] for row in found}) < 90
+
+
+def test_a_common_template_does_not_pair_every_item_with_every_document(spark, monkeypatch):
+    template, compared, verified = prose(1, 20), [], decontamination._verified
+
+    def counted(hits, seeding):
+        compared.append(hits.count())
+        return verified(hits, seeding)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    docs = documents(spark, [f"{template} reply{number}" for number in range(20)])
+    for size in (200, 600):
+        benchmark = frame(spark, ITEMS, *[(number, f"{template} question{number}") for number in range(size)])
+        assert bag(find_overlaps(docs, benchmark)) == bag((number, 0, 0, 19) for number in range(20))
+    assert compared[0] == compared[1]
+
+
 def test_odd_rows_have_defined_results(spark):
     item, ideographs = prose(1, 20), "春眠不覺曉處處聞啼鳥夜來風雨聲"
     words, long_text = item.split(), f"{prose(2, 150_000)} {item}"

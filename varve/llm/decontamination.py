@@ -7,6 +7,7 @@ nearly all of the documents' seeds out of the shuffle, so the benchmark itself m
 A token is a run of letters and digits, or one Chinese or Japanese character, in lower case.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,13 +17,13 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.llm.batches import flat_map, matrix_rows, whole_text
 from varve.llm.hashing import hash_runs, mix
 from varve.llm.measures import CHARACTER_CLASSES, class_table, code_points
-from varve.operators.joins import lookup, skew_join, without_keys
+from varve.operators.joins import lookup, skew_join, split_by_keys, without_keys
 from varve.session import materialize
 
 # Kana and the common ideographs, which are written without spaces.
@@ -61,6 +62,21 @@ class Seeding:
         """How many tokens before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def needed(self) -> int:
+        """How many tokens of a window must agree."""
+        return self.window - self.substitutions
+
+    def agreements(self, mask: str) -> list[int]:
+        """The smallest sets of places that hold a seed of ``mask`` and make an overlap, as bits of its context."""
+        hashed, found = {self.lead + place for place in _hashed_places(mask)}, set()
+        for start in range(self.lead + 1):
+            window = range(start, start + self.window)
+            short_items = [window[:length] for length in range(len(mask), self.needed)]
+            choices = filter(hashed.issubset, [*combinations(window, self.needed), *short_items])
+            found |= {sum(1 << place for place in places) for places in choices}
+        return sorted(found)
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -70,39 +86,32 @@ def find_overlaps(
     id_col: str = "doc_id",
     text_col: str = "text",
     filter_words: int = 1 << 20,
+    crowd: int = 128,
 ) -> DataFrame:
-    """One row per document and item of ``benchmark``, a table of ``item_id`` and ``text``, that overlap.
+    """One row per document and item of ``benchmark``, a table of ``item_id`` and ``text``, that it overlaps.
 
     The row has the document's id, ``item_id``, and the document's tokens from ``first_token`` to ``last_token``,
-    which are the outermost ones that agree in an overlapping window. A passage that several items share is credited
-    to the least of them. Null and empty texts overlap nothing, repeated rows add nothing, and a null id is reported
-    like any other. The filter takes 8 * ``filter_words`` bytes and never changes the result; a word for every
-    benchmark token is plenty.
+    which are the outermost ones that agree in an overlapping window. A window that overlaps several items, as a
+    common instruction does, is credited to the least of them, null first. Null and empty texts overlap nothing,
+    repeated rows add nothing, and a null id is reported like any other.
+
+    The filter takes 8 * ``filter_words`` bytes; a word for every benchmark token is plenty. A seed that the benchmark
+    has in over ``crowd`` contexts is joined on longer keys. Neither setting ever changes the result.
     """
     seeding = seeding or Seeding()
     wanted = _seeds(benchmark, "item_id", "text", seeding, padding=-1)
-    needed = F.least("tokens", F.lit(seeding.window - seeding.substitutions)).alias("needed")
-    wanted = wanted.groupBy("seed", F.col("context").alias("item_context"), needed).agg(F.min("id").alias("item_id"))
-    wanted = materialize(wanted, "benchmark_seeds")
+    needed = F.least("tokens", F.lit(seeding.needed)).alias("needed")
+    contexts = wanted.groupBy("seed", "mask", F.col("context").alias("item_context"), needed)
+    wanted = materialize(contexts.agg(F.min(F.struct("id"))["id"].alias("item_id")), "benchmark_seeds")
 
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, filter_words))
     found = _seeds(docs, id_col, text_col, seeding, padding=-2, keep=lambda seeds: _passing(bloom.value, seeds))
-    hits = skew_join(materialize(found.drop("tokens"), "document_seeds"), wanted, ["seed"], "inner")
-
-    covered, context_start = F.col("covered"), F.col("position") - seeding.lead
-    windows = _verified(hits, seeding).select(
-        "id",
-        "item_id",
-        (context_start + F.bit_count(covered.bitwiseAND(-covered) - 1)).alias("first_token"),
-        (context_start + F.length(F.bin(covered)) - 1).alias("last_token"),
-    )
-    return windows.groupBy(F.col("id").alias(id_col), "item_id").agg(
-        F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
-    )
+    hits = _hits(materialize(found.drop("mask", "tokens"), "document_seeds"), _partners(wanted, seeding, crowd))
+    return _credited(_verified(hits, seeding)).withColumnRenamed("id", id_col)
 
 
 def flag_contaminated(docs: DataFrame, overlaps: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """Add ``contaminated`` and ``n_items``, the number of benchmark items overlapped. A null id matches no overlap."""
+    """Add ``contaminated`` and ``n_items``, the number of benchmark items credited. A null id matches no overlap."""
     items = overlaps.groupBy(id_col).agg(F.count("*").alias("n_items"))
     counted = lookup(docs.drop("n_items"), items, [id_col])
     return counted.withColumns({"contaminated": F.isnotnull("n_items"), "n_items": F.coalesce("n_items", F.lit(0))})
@@ -117,16 +126,66 @@ def _hashed_places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "#"]
 
 
+def _partners(wanted: DataFrame, seeding: Seeding, crowd: int) -> DataFrame:
+    """The benchmark's contexts under join keys, of which none has more than ``crowd``.
+
+    The key is the seed, unless that is crowded. Then each set of ``places`` whose agreement would be an overlap
+    makes a key of the tokens there, and keeps only its least item. So items with a common template are never all
+    paired with all documents that quote it.
+    """
+    crowded, rare = split_by_keys(wanted, wanted.groupBy("seed").count().where(F.col("count") > crowd).select("seed"))
+    by_mask = F.from_json(F.lit(json.dumps(list(map(seeding.agreements, seeding.masks)))), "array<array<long>>")
+    chosen = crowded.withColumn("places", F.explode(by_mask[F.col("mask")]))
+    inside = chosen.where((F.bit_count("places") == F.col("needed")) & (F.array_min(_at_places("item_context")) >= 0))
+    item = ["item_id", "item_context", "needed"]
+    least = inside.groupBy("seed", "places", _key("item_context")).agg(F.min(F.struct(*item)).alias("least"))
+    plain = rare.select(F.col("seed").alias("key"), *item)
+    keyed = least.select("seed", "places", "key", "least.*").unionByName(plain, allowMissingColumns=True)
+    return materialize(keyed, "benchmark_keys")
+
+
+def _hits(found: DataFrame, partners: DataFrame) -> DataFrame:
+    """Join the documents' seeds to their partners. A crowded seed tries each set of places that has a key."""
+    choices = partners.where(F.isnotnull("places")).groupBy("seed").agg(F.collect_set("places").alias("choices"))
+    chosen = lookup(found, choices, ["seed"]).withColumn("places", F.explode_outer("choices"))
+    probes = chosen.select("id", "position", "context", _key("context"))
+    return skew_join(probes, partners.drop("seed", "places"), ["key"], "inner")
+
+
+def _key(context: str) -> Column:
+    longer = F.xxhash64("seed", "places", _at_places(context))
+    return F.when(F.isnull("places"), F.col("seed")).otherwise(longer).alias("key")
+
+
+def _at_places(context: str) -> Column:
+    return F.filter(context, lambda _, place: F.bit_get("places", place) == 1)
+
+
 def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
-    """Keep the hits inside an overlapping window. ``covered`` has a bit for each agreeing token of such windows."""
+    """A row for each overlapping window around a hit, with the first and last of its tokens that agree."""
     agreeing = [
         F.shiftleft((F.col("context")[place] == F.col("item_context")[place]).cast("long"), place)
         for place in range(seeding.lead + seeding.window)
     ]
     windows = [F.col("agreeing").bitwiseAND((1 << seeding.window) - 1 << start) for start in range(seeding.lead + 1)]
-    overlapping = [F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows]
     compared = hits.withColumn("agreeing", F.explode(F.array(reduce(add, agreeing))))
-    return compared.withColumn("covered", reduce(lambda a, b: a.bitwiseOR(b), overlapping)).where("covered != 0")
+    windowed = compared.select("*", F.posexplode(F.array(*windows)).alias("start", "covered"))
+    covered, context_start = F.col("covered"), F.col("position") - seeding.lead
+    return windowed.where(F.bit_count(covered) >= F.col("needed")).select(
+        "id",
+        "item_id",
+        (context_start + F.col("start")).alias("window_start"),
+        (context_start + F.bit_count(covered.bitwiseAND(-covered) - 1)).alias("first_token"),
+        (context_start + F.length(F.bin(covered)) - 1).alias("last_token"),
+    )
+
+
+def _credited(windows: DataFrame) -> DataFrame:
+    """Give each window to its least item, and span the windows of each document and item."""
+    span = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
+    rank = F.row_number().over(Window.partitionBy("id", "window_start").orderBy("item_id"))
+    least = windows.groupBy("id", "window_start", "item_id").agg(*span).withColumn("rank", rank).where("rank = 1")
+    return least.groupBy("id", "item_id").agg(*span)
 
 
 def _seeds(
@@ -134,7 +193,7 @@ def _seeds(
 ) -> DataFrame:
     """A row per seed, with the hashes of the tokens around it; ``padding`` stands for those beyond the text's ends."""
     texts = rows.select(whole_text(text_col).alias("text"), F.col(id_col).alias("id"))
-    schema = f"id {dict(texts.dtypes)['id']}, seed long, position long, tokens long, context array<int>"
+    schema = f"id {dict(texts.dtypes)['id']}, seed long, mask int, position long, tokens long, context array<int>"
     return flat_map(texts, partial(_seed_slice, seeding, padding, keep), schema)
 
 
@@ -151,13 +210,14 @@ def _seed_slice(seeding: Seeding, padding: int, keep: Callable | None, texts: pa
         seeds.append(hashed[chosen].view(np.int64))
         starts.append(chosen)
 
+    masks = np.repeat(np.arange(len(starts), dtype=np.int32), list(map(len, starts)))
     starts = np.concatenate(starts)
     owners = np.searchsorted(offsets, starts, "right") - 1
     first, end = offsets[owners], offsets[owners + 1]
     around = starts[:, None] + np.arange(-seeding.lead, seeding.window)
     inside = (around >= first[:, None]) & (around < end[:, None])
     context = np.where(inside, (tokens.take(around, mode="clip") >> 33).astype(np.int32), padding)
-    return [ids.take(owners), np.concatenate(seeds), starts - first, end - first, matrix_rows(context)]
+    return [ids.take(owners), np.concatenate(seeds), masks, starts - first, end - first, matrix_rows(context)]
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
