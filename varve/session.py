@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     # Writes count on adaptive execution to split hot partitions and size their files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small change to many partitions costs by its files, not its bytes, and should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Else each start of a stream gets a class loader of its own, and compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

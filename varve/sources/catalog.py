@@ -96,7 +96,8 @@ class FileTable:
             clause, values = _partition_clause(columns, partition)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}", args=values)
         # An outer partition whose last inner one is gone would linger as an empty folder.
-        for outer in {partition[0] for partition in emptied} if len(columns) > 1 else ():
+        maybe_empty = {partition[0] for partition in emptied} - {partition[0] for partition in filled}
+        for outer in maybe_empty if len(columns) > 1 else ():
             if self.spark.table(self.name).where(is_one_of(columns[0], [outer])).isEmpty():
                 self.overwrite_partition(rows.limit(0), columns, [outer])
 
