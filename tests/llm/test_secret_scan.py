@@ -7,6 +7,7 @@ import itertools
 import lzma
 import random
 import zlib
+from urllib.parse import quote
 
 import pytest
 import zstandard
@@ -30,6 +31,7 @@ ENCODERS = {
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
     "zstd": lambda text: base64.b64encode(zstandard.compress(text.encode())).decode(),
 }
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
 
 
 def test_secrets_in_plain_sight_equal_a_plain_search(spark):
@@ -90,6 +92,41 @@ def test_a_second_stream_behind_a_path_is_found():
     assert [secret.kind for secret in find_secrets(f"https://files.test/some/path/{streams}")] == ["access"]
 
 
+def test_streams_deep_in_a_text_are_redacted_and_nothing_else(spark):
+    spellings = [quote, lambda data: "".join(f"\\x{byte:02x}" for byte in data), lambda data: data.decode("latin-1")]
+    hidden = [spell(compress(f"{KEY} ".encode() * 9)) for compress in COMPRESSORS for spell in spellings]
+    page = f"{prose(1, 500)} <{{0}}> {prose(2)} <{{0}}>"
+    rows = by_id(secret_scan.redact(documents(spark, list(map(page.format, hidden)))))
+    assert [row.redacted for row in rows.values()] == [page.format("[REDACTED]")] * len(hidden)
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_stream_deep_in_a_blob_maps_to_its_own_digits(compress):
+    stream = compress(f"{prose(1, 2000)} {KEY}".encode())
+    noise = random.Random(0).randbytes(2994)
+    blob = base64.b64encode(stream[:6] + noise + stream + noise).decode()
+    assert find_secrets(blob) == [("access", 4000, 4000 + (len(stream) * 4 + 2) // 3, ["base64", "compressed"])]
+
+
+def test_the_streams_of_a_layer_share_one_allowance():
+    text = zstandard.compress(b"." * (layers.DECODED_ALLOWANCE // 4)).decode("latin-1") * 12
+    unwrapped = list(layers.unwrap(text))
+    assert sum(len(layer.text) for layer, _ in unwrapped) < 1.1 * layers.DECODED_ALLOWANCE
+    assert unwrapped[0] == (layers.Layer(text), False)
+
+
+def test_endless_stream_headers_are_reported_as_unread():
+    # Made-up gzip headers, each of which takes all that follows for its file name.
+    text = "\x1f\x8b\x08\x08" * 50_000
+    assert find_secrets(text) == [("unread", 0, len(text), [])]
+
+
+def test_a_formula_is_no_stream_but_a_cut_stream_is():
+    assert not find_secrets("so x^2=of2xaxwhere") and not find_secrets("so x^nb2xand")
+    cut = zlib.compress(f"{KEY} {prose(1)}".encode(), 5)[:-20]
+    assert cut.startswith(b"x^") and [secret.kind for secret in find_secrets(f"{prose(2)} {quote(cut)}")] == ["access"]
+
+
 def test_an_embedded_image_is_scanned_once_and_found_clean():
     page = f"<img src='data:image/png;base64,{base64.b64encode(random.Random(0).randbytes(300_000)).decode()}'>"
     assert len(list(layers.unwrap(page))) == 5 and not find_secrets(page)

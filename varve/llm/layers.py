@@ -44,6 +44,9 @@ DECOMPRESSORS = {
     "\xfd7zXZ": lzma.LZMADecompressor,
     "\x28\xb5\x2f\xfd": lambda: _ZstandardStream(),
 }
+# A stream is read so many bytes at a time, so that a false start costs little however long the layer is.
+STREAM_STEP = 1024
+PRINTABLE = re.compile(rb"[\t\n\r -~]*")
 # So many bytes of a Zstandard stream unpack to two megabytes at most.
 ZSTANDARD_STEP = 64
 # A text in which this finds nothing has no layer but itself.
@@ -52,7 +55,7 @@ ANY_ENCODING = "|".join(
         URL_ESCAPE.pattern,
         UNICODE_DISGUISE.pattern,
         f"{BASE64_DIGIT}{{{SHORTEST_BASE64}}}",
-        *[f"^{re.escape(magic)}" for magic in DECOMPRESSORS],
+        *map(re.escape, DECOMPRESSORS),
     ]
 )
 
@@ -81,6 +84,10 @@ class Layer(NamedTuple):
         return names[::-1]
 
 
+class _AllowanceSpent(Exception):
+    """A layer has streams left for which the allowance does not suffice."""
+
+
 def unwrap(text: str) -> Iterator[tuple[Layer, bool]]:
     """The text and all that can be decoded from it, shallowest first, each with whether it was unwrapped further.
 
@@ -88,24 +95,27 @@ def unwrap(text: str) -> Iterator[tuple[Layer, bool]]:
     only on the total size, which nothing short of a decompression bomb reaches.
     """
     allowance = DECODED_ALLOWANCE + DECODED_PER_CHARACTER * len(text)
-    worklist, seen = deque([Layer(text)]), {(text, (0, len(text)))}
+    worklist, seen, intact = deque([Layer(text)]), {(text, (0, len(text)))}, set()
     while worklist:
         layer = worklist.popleft()
         within_allowance = allowance >= 0
-        for child in _decodings(layer, allowance + 1) if within_allowance else ():
-            if child.text and (identity := (child.text, child.origin(0, len(child.text)))) not in seen:
-                seen.add(identity)
-                worklist.append(child)
-                allowance -= len(child.text)
+        try:
+            for child in _decodings(layer, allowance + 1, intact) if within_allowance else ():
+                if child.text and (identity := (child.text, child.origin(0, len(child.text)))) not in seen:
+                    seen.add(identity)
+                    worklist.append(child)
+                    allowance -= len(child.text)
+        except _AllowanceSpent:
+            within_allowance = False
         yield layer, within_allowance
 
 
-def _decodings(layer: Layer, max_length: int) -> Iterator[Layer]:
+def _decodings(layer: Layer, max_length: int, intact: set) -> Iterator[Layer]:
     if not _is_binary(layer):
         yield from _rewritten(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
         yield from _rewritten(layer, "unicode", UNICODE_DISGUISE, _undisguise)
     yield from _base64_runs(layer)
-    yield from _decompressed(layer, max_length)
+    yield from _decompressed(layer, max_length, intact)
 
 
 def _is_binary(layer: Layer) -> bool:
@@ -169,40 +179,82 @@ def _digit_range(places: range | list[int], skipped: int, start: int, end: int)
     return places[skipped + start * 8 // 6], places[skipped + (end * 8 - 1) // 6] + 1
 
 
-def _decompressed(layer: Layer, max_length: int) -> Iterator[Layer]:
-    """What a layer holds if it is a compressed stream, up to any cut or damage. Each part maps to the whole stream."""
+def _decompressed(layer: Layer, max_length: int, intact: set) -> Iterator[Layer]:
+    """What each compressed stream anywhere in a layer holds, up to any cut or damage. They share ``max_length``.
+
+    ``intact`` gathers the places of whole streams, so that a copy spoiled by further unescaping is not taken for new.
+    """
+    data = memoryview(layer.text.encode("latin-1", "replace"))
     for magic, new_stream in DECOMPRESSORS.items():
-        if (first := layer.text.find(magic, 0, len(magic) + LEAD_IN * bool(layer.parent))) < 0:
-            continue
-        data = layer.text[first:].encode("latin-1", "replace")
-        unpack = partial(_unpacked, new_stream, data, max_length)
-        parts = unpack(len(data))
-        # Two given bytes also occur by chance, and the noise behind them could unpack to what looks like a secret.
-        if not parts and len(magic) > 2:
-            parts = unpack(bisect_left(range(len(data)), True, key=lambda length: not unpack(length)) - 1)
-        for part in parts:
-            yield Layer(part.decode("latin-1"), "compressed", layer, lambda start, end: (0, len(layer.text)))
-
-
-def _unpacked(new_stream: Callable, data: bytes, max_length: int, length: int) -> tuple[bytes, ...]:
-    """What the first ``length`` bytes hold and what follows the stream, which may be another; nothing if damaged."""
-    stream = new_stream()
+        first = -1
+        while (first := layer.text.find(magic, first + 1)) >= 0:
+            if max_length <= 0:
+                raise _AllowanceSpent
+            unpack = partial(_unpacked, new_stream, data[first:], max_length)
+            content, length, ending = unpack(len(data))
+            place = _place(layer, first)
+            if ending == "whole":
+                intact.add(place)
+            # Two given bytes also occur by chance, in noise or in a formula such as x^2, and what is behind them
+            # could unpack to what looks like a secret.
+            by_chance = len(magic) <= 2 and (ending == "damaged" or PRINTABLE.fullmatch(data, first, first + length))
+            genuine = ending == "whole" or not (by_chance or place in intact)
+            if genuine and ending == "damaged":
+                content, length, _ = unpack(length - STREAM_STEP)
+            max_length -= max(len(content), length - STREAM_STEP)
+            if genuine:
+                yield Layer(content.decode("latin-1"), "compressed", layer, partial(_stream_range, first, length))
+            elif max_length <= 0:
+                raise _AllowanceSpent
+
+
+def _place(layer: Layer, position: int) -> tuple:
+    """Names a position alike in a layer and in all its rewritings."""
+    while layer.encoding in ("url", "unicode"):
+        position, layer = layer.to_parent(position, position + 1)[0], layer.parent
+    return layer.text, position, layer.origin(position, position + 1)
+
+
+def _stream_range(first: int, length: int, start: int, end: int) -> Span:
+    """Any part of the content maps to the whole stream."""
+    return first, first + length
+
+
+def _unpacked(new_stream: Callable, data: memoryview, max_length: int, sound: int) -> tuple[bytearray, int, str]:
+    """What the stream at the start of ``data`` holds, how many bytes it takes up, and "whole", "cut" or "damaged".
+
+    A step that meets damage returns nothing, so bytes beyond the first ``sound`` are read one at a time. A stream that
+    fills ``max_length`` has no known end, and takes up all of ``data``.
+    """
+    stream, content, position, ended = new_stream(), bytearray(), 0, False
     try:
-        return stream.decompress(data[:length], max_length), stream.unused_data
+        while position < len(data) and len(content) < max_length and not ended:
+            piece = bytes(data[position : position + min(max(sound - position, 1), STREAM_STEP)])
+            position += len(piece)
+            while len(content) < max_length and (part := stream.decompress(piece, max_length - len(content))):
+                content += part
+                piece = b""
+            ended = getattr(stream, "eof", False)
+    except EOFError:
+        ended = True
     except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return ()
+        return content, position, "damaged"
+    return (content, position - len(stream.unused_data), "whole") if ended else (content, len(data), "cut")
 
 
 class _ZstandardStream:
     """Stops at a given length, as the standard library's decompressors do."""
 
-    unused_data = b""
+    def __init__(self):
+        self.stream, self.eof, self.unused_data = zstandard.ZstdDecompressor().decompressobj(), False, b""
 
     def decompress(self, data: bytes, max_length: int) -> bytes:
-        stream, content, position = zstandard.ZstdDecompressor().decompressobj(), bytearray(), 0
+        stream, content, position = self.stream, bytearray(), 0
+        if stream.eof:
+            raise EOFError
         while position < len(data) and len(content) < max_length and not stream.eof:
             content += stream.decompress(data[position : position + ZSTANDARD_STEP])
             position += ZSTANDARD_STEP
         if stream.eof:
-            self.unused_data = stream.unused_data + data[position:]
+            self.eof, self.unused_data = True, stream.unused_data + data[position:]
         return bytes(content[:max_length])
