@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no passage of the ``benchmark`` table. Null and empty texts stay, as do null ids."""
-    overlaps = decontamination.find_overlaps(docs, Sources(spark, sf_dir).read("benchmark"))
-    return decontamination.remove_contaminated(docs, overlaps)
+    matches = decontamination.find_matches(docs, Sources(spark, sf_dir).read("benchmark"))
+    return decontamination.remove_contaminated(docs, matches)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def plain_spans(text):
 
 
 def plain_credits(texts, items, window=13, needed=11):
-    """Give every window of every text to the first item that it overlaps at any alignment."""
+    """Give every window of every text to every item that it overlaps at any alignment."""
 
     def windows(words):
         starts = range(1 - window, len(words))
@@ -82,5 +82,4 @@ def plain_credits(texts, items, window=13, needed=11):
             for item, (enough, theirs) in enumerate(wanted):
                 if places := [start + at for other in theirs if len(own & other) >= enough for at, _ in own & other]:
                     agreeing.setdefault((number, item), []).extend(places)
-                    break
     return [(*pair, min(places), max(places)) for pair, places in agreeing.items()]

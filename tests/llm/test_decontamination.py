@@ -1,6 +1,7 @@
 """Spaced seeds, held against a comparison of every alignment."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests.llm.plain import plain_credits, plain_overlaps
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import bag, frame, spark_settings
 from varve.llm import decontamination
-from varve.llm.decontamination import Seeding, find_overlaps, flag_contaminated, remove_contaminated
+from varve.llm.decontamination import Seeding, find_matches, find_overlaps, flag_contaminated, remove_contaminated
 
 ITEMS = "item_id long, text string"
 
@@ -27,7 +28,7 @@ def test_overlaps_equal_those_of_every_alignment(spark, filter_words):
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 128])
-def test_a_window_that_many_items_share_is_credited_to_the_least(spark, crowd):
+def test_a_window_that_many_items_share_is_credited_to_each(spark, crowd):
     dice, template = random.Random(1), prose(1, 16).split()
 
     def variant(rate):
@@ -36,8 +37,22 @@ def test_a_window_that_many_items_share_is_credited_to_the_least(spark, crowd):
         return " ".join([*before, *words, *after])
 
     items, texts = [variant(0.1) for _ in range(40)], [variant(0.15) for _ in range(100)]
-    found = bag(find_overlaps(documents(spark, texts), frame(spark, ITEMS, *enumerate(items)), crowd=crowd))
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, *enumerate(items))
+    found = bag(find_overlaps(docs, benchmark, crowd=crowd))
     assert found == bag(plain_credits(texts, items)) and 20 < len({row[0] for row in found}) < 90
+    flagged = flag_contaminated(docs, find_matches(docs, benchmark, crowd=crowd)).where("contaminated")
+    assert bag(flagged, "doc_id", "n_items") == bag(Counter(row[0] for row in plain_overlaps(texts, items)).items())
+
+
+@pytest.mark.parametrize("crowd", [0, 128])
+def test_a_quoted_item_counts_with_its_twin_and_its_copy(spark, crowd):
+    item = " ".join(f"word{number}" for number in range(30))
+    docs = documents(spark, [item, prose(1)])
+    benchmark = frame(spark, ITEMS, (3, item.replace("word15", "other")), (9, item), (9, item), (None, item))
+    assert bag(find_overlaps(docs, benchmark, crowd=crowd)) == bag((0, item_id, 0, 29) for item_id in (3, 9, None))
+    matches = find_matches(docs, benchmark, crowd=crowd)
+    assert bag(flag_contaminated(docs, matches), "doc_id", "n_items") == bag([(0, 3), (1, 0)])
+    assert bag(remove_contaminated(docs, matches), "doc_id") == bag([(1,)])
 
 
 def test_a_common_template_does_not_pair_every_item_with_every_document(spark, monkeypatch):
@@ -51,7 +66,8 @@ def test_a_common_template_does_not_pair_every_item_with_every_document(spark, m
     docs = documents(spark, [f"{template} reply{number}" for number in range(20)])
     for size in (200, 600):
         benchmark = frame(spark, ITEMS, *[(number, f"{template} question{number}") for number in range(size)])
-        assert bag(find_overlaps(docs, benchmark)) == bag((number, 0, 0, 19) for number in range(20))
+        expected = [(number, item, 0, 19) for number in range(20) for item in range(size)]
+        assert bag(find_overlaps(docs, benchmark)) == bag(expected)
     assert compared[0] == compared[1]
 
 
@@ -65,9 +81,10 @@ def test_odd_rows_have_defined_results(spark):
     benchmark = frame(spark, ITEMS, (7, item), (5, item), (5, item), (None, ideographs), (8, None), (9, "twice over"))
 
     overlaps = find_overlaps(docs, with_clashing(benchmark, "doc_id", "context"))
-    assert bag(overlaps) == bag([(0, 5, 0, 19), (1, 5, 150_000, 150_019), (2, None, 2, 16), (None, 5, 0, 19)])
+    quotes = [(0, 0, 19), (1, 150_000, 150_019), (None, 0, 19)]
+    assert bag(overlaps) == bag([(2, None, 2, 16), *[(doc, copy, *span) for doc, *span in quotes for copy in (5, 7)]])
     flagged = flag_contaminated(docs, overlaps).where("contaminated")
-    assert bag(flagged, "doc_id", "n_items") == {(0, 1): 2, (1, 1): 1, (2, 1): 1}
+    assert bag(flagged, "doc_id", "n_items") == {(0, 2): 2, (1, 2): 1, (2, 1): 1}
     kept = remove_contaminated(docs, overlaps)
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS) + 3
 

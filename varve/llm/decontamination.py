@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import flat_map, matrix_rows, whole_text
@@ -78,7 +79,32 @@ class Seeding:
         return sorted(found)
 
 
+class Matches(NamedTuple):
+    """Overlaps by class of items. A class holds all items that share a passage, and an item may be in many.
+
+    ``spans`` has one row per document and class: the document's id, ``class_id``, ``first_token`` and ``last_token``.
+    ``members`` has one row per ``class_id`` and ``item_id``.
+    """
+
+    spans: DataFrame
+    members: DataFrame
+
+
 def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, seeding: Seeding | None = None, *, id_col: str = "doc_id", **settings: int
+) -> DataFrame:
+    """One row per document and item of ``benchmark``, a table of ``item_id`` and ``text``, that it overlaps.
+
+    The row has the document's id, ``item_id``, and the document's tokens from ``first_token`` to ``last_token``,
+    which are the outermost ones that agree in an overlapping window. A window that overlaps several items, as a
+    common instruction does, counts for each of them. ``settings`` are those of ``find_matches``.
+    """
+    spans, members = find_matches(docs, benchmark, seeding, id_col=id_col, **settings)
+    pairs = skew_join(spans, members, ["class_id"], "inner")
+    return _spanned(pairs, id_col, "item_id")
+
+
+def find_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     seeding: Seeding | None = None,
@@ -87,13 +113,10 @@ def find_overlaps(
     text_col: str = "text",
     filter_words: int = 1 << 20,
     crowd: int = 128,
-) -> DataFrame:
-    """One row per document and item of ``benchmark``, a table of ``item_id`` and ``text``, that it overlaps.
+) -> Matches:
+    """All that ``find_overlaps`` finds, without pairing each document that quotes a template with each of its items.
 
-    The row has the document's id, ``item_id``, and the document's tokens from ``first_token`` to ``last_token``,
-    which are the outermost ones that agree in an overlapping window. A window that overlaps several items, as a
-    common instruction does, is credited to the least of them, null first. Null and empty texts overlap nothing,
-    repeated rows add nothing, and a null id is reported like any other.
+    Null and empty texts overlap nothing, repeated rows add nothing, and a null id is reported like any other.
 
     The filter takes 8 * ``filter_words`` bytes; a word for every benchmark token is plenty. A seed that the benchmark
     has in over ``crowd`` contexts is joined on longer keys. Neither setting ever changes the result.
@@ -101,47 +124,76 @@ def find_overlaps(
     seeding = seeding or Seeding()
     wanted = _seeds(benchmark, "item_id", "text", seeding, padding=-1)
     needed = F.least("tokens", F.lit(seeding.needed)).alias("needed")
-    contexts = wanted.groupBy("seed", "mask", F.col("context").alias("item_context"), needed)
-    wanted = materialize(contexts.agg(F.min(F.struct("id"))["id"].alias("item_id")), "benchmark_seeds")
+    item = F.col("id").alias("item_id"), F.col("context").alias("item_context"), needed
+    wanted = materialize(wanted.select("seed", "mask", *item).distinct(), "benchmark_seeds")
+    partners, members = _classes(_entries(wanted, seeding, crowd))
 
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, filter_words))
     found = _seeds(docs, id_col, text_col, seeding, padding=-2, keep=lambda seeds: _passing(bloom.value, seeds))
-    hits = _hits(materialize(found.drop("mask", "tokens"), "document_seeds"), _partners(wanted, seeding, crowd))
-    return _credited(_verified(hits, seeding)).withColumnRenamed("id", id_col)
+    hits = _hits(materialize(found.drop("mask", "tokens"), "document_seeds"), partners)
+    return Matches(_spanned(_verified(hits, seeding), "id", "class_id").withColumnRenamed("id", id_col), members)
 
 
-def flag_contaminated(docs: DataFrame, overlaps: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """Add ``contaminated`` and ``n_items``, the number of benchmark items credited. A null id matches no overlap."""
-    items = overlaps.groupBy(id_col).agg(F.count("*").alias("n_items"))
+def flag_contaminated(docs: DataFrame, overlaps: DataFrame | Matches, *, id_col: str = "doc_id") -> DataFrame:
+    """Add ``contaminated`` and ``n_items``, the number of benchmark items overlapped. A null id matches no overlap."""
+    if isinstance(overlaps, Matches):
+        items = _item_counts(overlaps, id_col)
+    else:
+        items = overlaps.groupBy(id_col).agg(F.count("*").alias("n_items"))
     counted = lookup(docs.drop("n_items"), items, [id_col])
     return counted.withColumns({"contaminated": F.isnotnull("n_items"), "n_items": F.coalesce("n_items", F.lit(0))})
 
 
-def remove_contaminated(docs: DataFrame, overlaps: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
+def remove_contaminated(docs: DataFrame, overlaps: DataFrame | Matches, *, id_col: str = "doc_id") -> DataFrame:
     """The documents without an overlap, which includes those with a null id."""
-    return without_keys(docs, overlaps.select(id_col))
+    spans = overlaps.spans if isinstance(overlaps, Matches) else overlaps
+    return without_keys(docs, spans.select(id_col))
 
 
 def _hashed_places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "#"]
 
 
-def _partners(wanted: DataFrame, seeding: Seeding, crowd: int) -> DataFrame:
-    """The benchmark's contexts under join keys, of which none has more than ``crowd``.
+def _entries(wanted: DataFrame, seeding: Seeding, crowd: int) -> DataFrame:
+    """Each item's contexts under join keys, of which none has more than ``crowd`` different ones.
 
     The key is the seed, unless that is crowded. Then each set of ``places`` whose agreement would be an overlap
-    makes a key of the tokens there, and keeps only its least item. So items with a common template are never all
-    paired with all documents that quote it.
+    makes a key of the tokens there, and the rest of the context is blanked, so that all items of the key share it.
     """
-    crowded, rare = split_by_keys(wanted, wanted.groupBy("seed").count().where(F.col("count") > crowd).select("seed"))
+    contexts = wanted.groupBy("seed").agg(F.count_distinct("item_context", "needed").alias("count"))
+    crowded, rare = split_by_keys(wanted, contexts.where(F.col("count") > crowd).select("seed"))
     by_mask = F.from_json(F.lit(json.dumps(list(map(seeding.agreements, seeding.masks)))), "array<array<long>>")
     chosen = crowded.withColumn("places", F.explode(by_mask[F.col("mask")]))
     inside = chosen.where((F.bit_count("places") == F.col("needed")) & (F.array_min(_at_places("item_context")) >= 0))
-    item = ["item_id", "item_context", "needed"]
-    least = inside.groupBy("seed", "places", _key("item_context")).agg(F.min(F.struct(*item)).alias("least"))
-    plain = rare.select(F.col("seed").alias("key"), *item)
-    keyed = least.select("seed", "places", "key", "least.*").unionByName(plain, allowMissingColumns=True)
-    return materialize(keyed, "benchmark_keys")
+    blanked = F.transform("item_context", lambda token, at: F.when(F.bit_get("places", at) == 1, token).otherwise(-1))
+    longer = inside.select("seed", "places", _key("item_context"), blanked.alias("item_context"), "needed", "item_id")
+    plain = rare.select(F.col("seed").alias("key"), "item_context", "needed", "item_id")
+    return materialize(longer.distinct().unionByName(plain, allowMissingColumns=True), "benchmark_entries")
+
+
+def _classes(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per key and context with the ``class_id`` of the items that have it, and the members of each class."""
+    shared = ["key", "item_context", "needed"]
+    folded = entries.groupBy("seed", "places", *shared).agg(_set_id("item_id").alias("class_id"))
+    partners = materialize(folded, "benchmark_keys")
+    examples = partners.groupBy("class_id").agg(F.min(F.struct(*shared)).alias("example"))
+    members = skew_join(entries, examples.select("class_id", "example.*"), shared, "inner")
+    return partners, members.select("class_id", "item_id")
+
+
+def _set_id(column: str) -> Column:
+    """A 128-bit hash of a group's values, which must be distinct. Equal sets get equal ids, in any order."""
+    return F.concat_ws("-", *[F.hex(F.bit_xor(F.xxhash64(F.lit(half), column))) for half in range(2)])
+
+
+def _item_counts(matches: Matches, id_col: str) -> DataFrame:
+    """Each document's ``n_items``. The members are counted once for all documents that match the same classes."""
+    classes = _set_id("class_id").alias("combination"), F.collect_list("class_id").alias("classes")
+    matched = materialize(matches.spans.groupBy(id_col).agg(*classes), "matched_classes")
+    combinations = matched.dropDuplicates(["combination"]).select("combination", F.explode("classes").alias("class_id"))
+    items = skew_join(combinations, matches.members, ["class_id"], "inner")
+    counts = items.groupBy("combination").agg(F.count_distinct(F.struct("item_id")).alias("n_items"))
+    return lookup(matched.drop("classes"), counts, ["combination"]).drop("combination")
 
 
 def _hits(found: DataFrame, partners: DataFrame) -> DataFrame:
@@ -169,23 +221,19 @@ def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
     ]
     windows = [F.col("agreeing").bitwiseAND((1 << seeding.window) - 1 << start) for start in range(seeding.lead + 1)]
     compared = hits.withColumn("agreeing", F.explode(F.array(reduce(add, agreeing))))
-    windowed = compared.select("*", F.posexplode(F.array(*windows)).alias("start", "covered"))
+    windowed = compared.withColumn("covered", F.explode(F.array(*windows)))
     covered, context_start = F.col("covered"), F.col("position") - seeding.lead
     return windowed.where(F.bit_count(covered) >= F.col("needed")).select(
         "id",
-        "item_id",
-        (context_start + F.col("start")).alias("window_start"),
+        "class_id",
         (context_start + F.bit_count(covered.bitwiseAND(-covered) - 1)).alias("first_token"),
         (context_start + F.length(F.bin(covered)) - 1).alias("last_token"),
     )
 
 
-def _credited(windows: DataFrame) -> DataFrame:
-    """Give each window to its least item, and span the windows of each document and item."""
-    span = F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token")
-    rank = F.row_number().over(Window.partitionBy("id", "window_start").orderBy("item_id"))
-    least = windows.groupBy("id", "window_start", "item_id").agg(*span).withColumn("rank", rank).where("rank = 1")
-    return least.groupBy("id", "item_id").agg(*span)
+def _spanned(spans: DataFrame, *key: str) -> DataFrame:
+    """The outermost tokens of the spans of each key."""
+    return spans.groupBy(*key).agg(F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token"))
 
 
 def _seeds(

@@ -59,8 +59,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark passage, and of how many items."""
     sources = Sources(spark, data_dir)
-    overlaps = decontamination.find_overlaps(_documents(spark, data_dir), sources.read("benchmark"))
-    flagged = decontamination.flag_contaminated(sources.read("documents").select("doc_id"), overlaps)
+    matches = decontamination.find_matches(_documents(spark, data_dir), sources.read("benchmark"))
+    flagged = decontamination.flag_contaminated(sources.read("documents").select("doc_id"), matches)
     return flagged.select("doc_id", "contaminated", "n_items")
 
 
