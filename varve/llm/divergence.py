@@ -1,5 +1,6 @@
 """Quality rules: reject documents whose characters or common words are distributed unlike any language's."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import annotate, flat_map, whole_text
 from varve.llm.measures import Measures
+from varve.operators.joins import lookup
+from varve.operators.rows import unused_column
 from varve.session import materialize
 
 EDGE_PUNCTUATION = ".,;:!?\"'()¿¡«»“”„"
-MAX_REFERENCES = 2_000
 SHARE_STEPS = 1_000
 VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -53,15 +55,19 @@ class Rules:
     noise: float = 2.0
 
 
-def fit_references(
+def fit_references(docs: DataFrame, **settings: str | int) -> list[Reference]:
+    """All of ``reference_table`` in the calling process, ordered by label. With very many labels, keep the table."""
+    return _collected(reference_table(docs, **settings))
+
+
+def reference_table(
     docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", common_words: int = 20, longest_word: int = 6
-) -> list[Reference]:
+) -> DataFrame:
     """One reference per language label, counted over all documents in one pass.
 
     Class shares are the median document's, to a thousandth, so a minority of junk does not move them. The common
     words are the most frequent ones of up to ``longest_word`` characters; ties go to the first in order. A null
-    label counts as the label "", and texts without a word are left out. Only the references reach the calling
-    process. Should there be over ``MAX_REFERENCES`` labels, the rarest get none, and are judged by the others'.
+    label counts as the label "", and texts without a word are left out.
     """
     texts = docs.select(whole_text(text_col).alias("text"), whole_text(lang_col).alias("lang"))
     schema = "lang string, word string, class int, share int, n long"
@@ -84,29 +90,39 @@ def fit_references(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
     )
-    languages = medians.join(totals, "lang").join(commonest, "lang", "left")
-    largest = languages.orderBy(F.desc("documents"), "lang").take(MAX_REFERENCES)
-    return sorted(map(_reference, largest), key=lambda reference: reference.lang)
+    return materialize(medians.join(totals, "lang").join(commonest, "lang", "left"), "references")
 
 
 def judge(
     docs: DataFrame,
-    references: Sequence[Reference],
+    references: Sequence[Reference] | DataFrame,
     rules: Rules = Rules(),
     *,
     text_col: str = "text",
     lang_col: str = "lang",
     established: int = 50,
 ) -> DataFrame:
-    """Add the columns of ``VERDICT_SCHEMA``, without a shuffle.
+    """Add the columns of ``VERDICT_SCHEMA``.
 
     A document is kept if it passes the base rules and both of its Jensen-Shannon distances to one reference are
     within their limits. That may be its own label's reference or any built from ``established`` documents, so a
     null or wrong label does no harm. The best fitting one is reported, the first of equals. If there is none to
     compare with, the distances are null and the base rules decide. Null and empty texts fail the base rules.
+
+    Of a ``reference_table``, only the established references reach the calling process. The others are joined to the
+    documents of their label, which are shuffled only if those references are too many to broadcast.
     """
-    inputs = [whole_text(text_col), whole_text(lang_col)]
-    return annotate(docs, inputs, partial(_verdicts, list(references), rules, established), VERDICT_SCHEMA)
+    label, own = unused_column("_label", docs), unused_column("_reference", docs)
+    docs, own_reference = docs.withColumn(label, whole_text(lang_col)), F.lit(None).cast("string")
+    if isinstance(references, DataFrame):
+        rare = references.where(F.col("documents") < established)
+        references = _collected(references.where(F.col("documents") >= established))
+        if not rare.isEmpty():
+            by_label = rare.select(F.col("lang").alias(label), F.to_json(F.struct("*")).alias(own))
+            docs, own_reference = lookup(docs, by_label, [label]), F.col(own)
+    inputs = [whole_text(text_col), F.col(label), own_reference]
+    judged = annotate(docs, inputs, partial(_verdicts, list(references), rules, established), VERDICT_SCHEMA)
+    return judged.drop(label, own)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -146,12 +162,16 @@ def _tally(longest_word: int, texts: pa.Array, langs: pa.Array) -> list[pa.Array
     return [tally[name].combine_chunks() for name in ("lang", "word", "class", "share", "count_all")]
 
 
-def _reference(language) -> Reference:
-    common = language.common or []
-    counts = [entry.n for entry in common]
-    class_shares = np.array(language.class_shares) / max(sum(language.class_shares), 1)
-    word_shares = np.array([*counts, language.total - sum(counts)]) / language.total
-    return Reference(language.lang, language.documents, class_shares, [entry.word for entry in common], word_shares)
+def _collected(table: DataFrame) -> list[Reference]:
+    return sorted((_reference(row.asDict()) for row in table.collect()), key=lambda reference: reference.lang)
+
+
+def _reference(language: dict) -> Reference:
+    common = language.get("common") or []
+    words, counts = [entry["word"] for entry in common], [entry["n"] for entry in common]
+    class_shares = np.array(language["class_shares"]) / max(sum(language["class_shares"]), 1)
+    word_shares = np.array([*counts, language["total"] - sum(counts)]) / language["total"]
+    return Reference(language["lang"], language["documents"], class_shares, words, word_shares)
 
 
 def _word_counts(measures: Measures, plain: pa.Array, reference: Reference) -> np.ndarray:
@@ -167,7 +187,11 @@ def _limit(counts: np.ndarray, max_distance: float, noise: float) -> np.ndarray:
     return np.sqrt(max_distance**2 + noise * by_chance)
 
 
-def _verdicts(references: list[Reference], rules: Rules, established: int, texts: pa.Array, langs: pa.Array) -> list:
+def _verdicts(
+    references: list[Reference], rules: Rules, established: int, texts: pa.Array, langs: pa.Array, own: pa.Array
+) -> list:
+    if rare := [_reference(json.loads(language)) for language in own.drop_null().unique().to_pylist()]:
+        references = sorted([*references, *rare], key=lambda reference: reference.lang)
     measures = Measures(texts)
     n_words, repeated, classes = measures.n_words, measures.repeated_words(), measures.class_counts()
     base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)

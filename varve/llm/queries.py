@@ -38,7 +38,7 @@ SITE_RULES = (
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances to the corpus's own language references, and whether it is kept."""
     docs = _documents(spark, data_dir, "lang")
-    return divergence.judge(docs, divergence.fit_references(docs)).drop("text", "lang")
+    return divergence.judge(docs, divergence.reference_table(docs)).drop("text", "lang")
 
 
 def packed_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
