@@ -132,6 +132,23 @@ def test_an_embedded_image_is_scanned_once_and_found_clean():
     assert len(list(layers.unwrap(page))) == 5 and not find_secrets(page)
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        *[KEY.encode(codec) for codec in ("utf-16-le", "utf-16-be")],
+        *[ENCODERS[name](KEY).encode() for name in ("url", "escapes", "references", "full width")],
+        quote(zlib.compress(KEY.encode())).encode(),
+    ],
+)
+def test_escaped_text_is_found_inside_a_large_binary_blob(hidden):
+    noise = random.Random(0).randbytes(5999)
+    blob = noise + b"\xff" + hidden + b"\xff" + noise
+    [found] = find_secrets(base64.b64encode(blob).decode())
+    assert found.kind == "access"
+    assert (found.start, found.end) == pytest.approx((8000, 8000 + len(hidden) * 4 / 3), abs=2)
+    assert "access" in [secret.kind for secret in find_secrets(base64.b64encode(bz2.compress(blob)).decode())]
+
+
 @pytest.mark.parametrize("compress", [gzip.compress, lzma.compress, zstandard.compress])
 def test_a_stream_is_unpacked_behind_another_of_its_kind(compress):
     streams = compress(prose(1, 300).encode()) + compress(f"{prose(2, 300)} {KEY}".encode())

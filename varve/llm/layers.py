@@ -31,6 +31,10 @@ UNICODE_DISGUISE = re.compile(
     "|[\0\u200b-\u200d\u2060\ufeff\uff01-\uff5e]|\xe2\x80[\x8b-\x8d]|\xef[\xbb-\xbd][\x80-\xbf]"
 )
 NAMED_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", "&amp;": "&", "&apos;": "'", "&quot;": '"'}
+# Text amid binary data: printable ASCII and disguises in UTF-8, with any zero bytes of UTF-16 between them. No secret
+# fits into fewer characters than "token=abcdef", nor does any encoding of one.
+SHORTEST_SECRET = 12
+TEXT_RUN = re.compile(rf"(?:(?:[\t\n\r -~]|\xe2\x80[\x8b-\x8d]|\xef[\xbb-\xbd][\x80-\xbf])\0*+){{{SHORTEST_SECRET},}}+")
 # Both base64 alphabets. Long lines may continue on the next, as they do in mail and key files.
 BASE64_DIGIT, SHORTEST_BASE64 = "[A-Za-z0-9+/_-]", 16
 BASE64_RUN = re.compile(rf"{BASE64_DIGIT}{{{SHORTEST_BASE64},}}(?:(?<={BASE64_DIGIT}{{60}})\r?\n{BASE64_DIGIT}+)*")
@@ -111,15 +115,16 @@ def unwrap(text: str) -> Iterator[tuple[Layer, bool]]:
 
 
 def _decodings(layer: Layer, max_length: int, intact: set) -> Iterator[Layer]:
-    if not _is_binary(layer):
-        yield from _rewritten(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
-        yield from _rewritten(layer, "unicode", UNICODE_DISGUISE, _undisguise)
+    runs = [run.span() for run in TEXT_RUN.finditer(layer.text)] if _is_binary(layer) else [(0, len(layer.text))]
+    for run in runs:
+        yield from _rewritten(layer, run, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
+        yield from _rewritten(layer, run, "unicode", UNICODE_DISGUISE, _undisguise)
     yield from _base64_runs(layer)
     yield from _decompressed(layer, max_length, intact)
 
 
 def _is_binary(layer: Layer) -> bool:
-    """Whether a decoded layer is far from being UTF-8, as an image is. What looks like an escape there is chance."""
+    """Whether a decoded layer is far from being UTF-8, as an image is. Only its runs of text hold real escapes."""
     if layer.encoding not in ("base64", "compressed"):
         return False
     return layer.text.encode("latin-1").decode(errors="replace").count("\ufffd") > LEAD_IN + len(layer.text) / 4
@@ -137,15 +142,18 @@ def _undisguise(found: str) -> str:
     return unicodedata.normalize("NFKC", found) if found >= "\uff01" else ""
 
 
-def _rewritten(layer: Layer, encoding: str, escape: re.Pattern, meaning: Callable[[str], str]) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced, since they may hide just a part of a secret."""
-    new_starts, replaced, shrunk = [0], [(0, 0, 0)], 0
+def _rewritten(
+    layer: Layer, run: Span, encoding: str, escape: re.Pattern, meaning: Callable[[str], str]
+) -> Iterator[Layer]:
+    """A whole run of the layer with its escapes replaced, since they may hide just a part of a secret."""
+    first, last = run
+    new_starts, replaced, shrunk = [0], [(first, first, 0)], 0
 
     def replace(match: re.Match) -> str:
         nonlocal shrunk
         value = meaning(match[0])
         new_starts.append(match.start() - shrunk)
-        replaced.append((*match.span(), len(value)))
+        replaced.append((first + match.start(), first + match.end(), len(value)))
         shrunk += len(match[0]) - len(value)
         return value
 
@@ -155,7 +163,7 @@ def _rewritten(layer: Layer, encoding: str, escape: re.Pattern, meaning: Callabl
         beyond = position - new_starts[number] - length
         return (start, end) if beyond < 0 else (end + beyond, end + beyond + 1)
 
-    text, changes = escape.subn(replace, layer.text)
+    text, changes = escape.subn(replace, layer.text[first:last])
     if changes:
         yield Layer(text, encoding, layer, lambda start, end: (source(start)[0], source(end - 1)[1]))
 
