@@ -53,7 +53,7 @@ def signed(bits):
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     keyword = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "(password|passwd|secret|token|api_?key)")
     kinds = [
         ("assign", keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -61,7 +61,7 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

@@ -79,7 +79,7 @@ def test_document_reports_find_the_planted_cases(spark, folder):
     assert {row.doc_id: row.component_id for row in components if row.doc_id != row.component_id} == {200: 3, 201: 59}
     assert all(row.fingerprint == f"{int(row.fingerprint, 16):016x}" for row in components)
 
-    secrets, spans = by_id(queries.secret_spans(spark, folder)), "assign:8:32,hex:8:32"
+    secrets, spans = by_id(queries.secret_spans(spark, folder)), "assign:0:32,hex:8:32"
     assert secrets[400] == (400, 1, 0, 1, sha256(spans), spans) and secrets[0] == (0, 0, 0, 0, sha256(""), "")
 
 

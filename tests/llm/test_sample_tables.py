@@ -74,7 +74,7 @@ def test_benchmark_passages(spark, folder, texts):
 
 
 def test_secrets(spark, folder, texts):
-    listed = [",".join(":".join(map(str, span)) for span in plain_spans(text)) for text in texts]
+    listed = [",".join(":".join(map(str, span)) for span in plain_spans(text, whole_matches=True)) for text in texts]
     assert in_order(queries.secret_spans(spark, folder), "base_sha256", "spans") == [(sha256(x), x) for x in listed]
 
 

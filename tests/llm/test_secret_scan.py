@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import hashlib
 import itertools
 import lzma
 import random
@@ -14,7 +15,7 @@ import zstandard
 
 from tests.llm.plain import plain_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing
-from varve.llm import layers, secret_scan
+from varve.llm import layers, queries, secret_scan
 from varve.llm.secret_scan import find_secrets
 
 KEY = "AKIA" + "MADEUP0123456789"
@@ -43,6 +44,22 @@ def test_secrets_in_plain_sight_equal_a_plain_search(spark):
         assert [secret[:3] for secret in rows[number].secrets if not secret.encodings] == plain_spans(text or "")
 
 
+def test_the_digest_lists_whole_matches_in_plain_sight_and_nothing_else(spark, tmp_path):
+    # The last text ends in made-up gzip headers, too many to unwrap.
+    headers = "\x1f\x8b\x08\x08" * 50_000
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        (f'\U0001f600 Token = "{"0f" * 12}"', (1, 0, 1), "assign:2:35,hex:11:35", ""),
+        (f"secret=short my_API_KEY':{KEY}", (1, 1, 0), "assign:16:45,access:25:45", ""),
+        ("passwd=abcdef token%3Dabcdef", (1, 0, 0), "assign:0:13", ",assign:14:28"),
+        (f"{KEY} {headers}", (0, 1, 0), "access:0:20", ",unread:0:200021"),
+    ]
+    documents(spark, [case[0] for case in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for number, (_, counts, plain, others) in enumerate(cases):
+        assert rows[number][1:] == (*counts, hashlib.sha256(plain.encode()).hexdigest(), plain + others)
+
+
 def test_any_three_encodings_are_unwrapped_and_mapped_back():
     for names in itertools.product(ENCODERS, repeat=3):
         hidden = f"key {KEY}."

@@ -41,17 +41,19 @@ KINDS = (*DETECTORS, UNREAD)
 WORTH_SCANNING = "|".join([ANY_ENCODING, *[detector.pattern.pattern for detector in DETECTORS.values()]])
 
 
-def scan(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, *, text_col: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: each one's kind, its range of code points in the text, and the ``encodings`` that hid it.
 
     They are ordered by start and then as in ``KINDS``; ends are exclusive. Secrets in plain sight have no encodings
     and are always listed. A hidden one is listed unless one of its kind already covers its range. A decompression
     bomb is reported with the kind "unread" instead of passing as clean. A null or empty text has no secrets. Nothing
     is shuffled.
+
+    The range of an assignment is that of its value, or with ``whole_matches`` from its name to the end of its value.
     """
 
     def secrets(texts: pa.Array) -> list[list]:
-        return [[found for _, found in _scanned(texts)]]
+        return [[found for _, found in _scanned(texts, whole_matches)]]
 
     return annotate(docs, [whole_text(text_col)], secrets, SECRETS_SCHEMA, slice_size=1 << 21)
 
@@ -68,11 +70,12 @@ def redact(docs: DataFrame, *, text_col: str = "text", mark: str = "[REDACTED]")
     return annotate(docs, [whole_text(text_col)], redactions, "n_secrets long, redacted string", slice_size=1 << 21)
 
 
-def find_secrets(text: str) -> list[Secret]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Secret]:
     found = []
     for layer, unwrapped in unwrap(text):
         for kind, (pattern, group, min_length) in DETECTORS.items():
-            spans = [match.span(group) for match in pattern.finditer(layer.text) if len(match[group]) >= min_length]
+            matches = [match for match in pattern.finditer(layer.text) if len(match[group]) >= min_length]
+            spans = [match.span(0 if whole_matches else group) for match in matches]
             found += [Secret(kind, *layer.origin(*span), layer.encodings()) for span in spans]
         if not unwrapped:
             found.append(Secret(UNREAD, *layer.origin(0, len(layer.text)), layer.encodings()))
@@ -85,10 +88,11 @@ def find_secrets(text: str) -> list[Secret]:
     return sorted(distinct, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
-def _scanned(texts: pa.Array) -> Iterator[tuple[str, list[Secret]]]:
+def _scanned(texts: pa.Array, whole_matches: bool = False) -> Iterator[tuple[str, list[Secret]]]:
     """One vectorised search spares the worklist all texts with no trace of a secret or an encoding."""
     suspect = pc.match_substring_regex(texts, WORTH_SCANNING).to_pylist()
-    return ((text, find_secrets(text) if worth else []) for text, worth in zip(texts.to_pylist(), suspect))
+    for text, worth in zip(texts.to_pylist(), suspect):
+        yield text, find_secrets(text, whole_matches) if worth else []
 
 
 def _blank_out(text: str, secrets: list[Secret], mark: str) -> str:
