@@ -124,6 +124,16 @@ def test_batch_filters_and_column_choices_reach_the_scan(spark, data_root):
     assert "GreaterThanOrEqual(transaction_id,7), LessThanOrEqual(transaction_id,9)" in probe
 
 
+def test_narrowing_to_many_ranges_takes_few_comparisons_and_loses_no_match(spark):
+    rows = spark.range(100_000).selectExpr("id", "int(id / 100) AS part")
+    keys = rows.where("id = 7 OR id >= 40000 AND id % 200 IN (3, 5)")
+    narrowed = within_key_range(rows, keys, "part")
+    assert executed_plan(narrowed).count(">=") <= 20
+    assert keys.exceptAll(narrowed).isEmpty()
+    assert bag(narrowed.where("id < 40000 OR part % 2 = 1"), "id") == bag([(7,)])
+    assert within_key_range(rows, keys.limit(0), "part").isEmpty() and within_key_range(rows, keys.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_use_equi_joins_and_no_python(spark, data_root, name):
     plan = executed_plan(all_plans()[name](spark, str(data_root / "sf0.001")))

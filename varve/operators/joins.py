@@ -4,8 +4,9 @@ Where the left side has few rows per key, a plain ``join`` is the better choice.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -16,6 +17,8 @@ SAMPLE_SHARE = 0.001
 HOT_KEY_ROWS = 20_000
 # Any key with more than 0.5% of the rows is among this many. Lesser ones are left to adaptive execution.
 SALTED_KEYS = 200
+# Every scanned row is compared with each range, and the JVM does not compile a long chain of comparisons.
+SCANNED_RANGES = 8
 
 
 def skew_join(
@@ -66,13 +69,23 @@ def within_key_range(rows: DataFrame, keys: DataFrame, per: str | None = None) -
 
     Ids grow with time, so the file statistics of a long table let the scan skip most of it. ``per`` may name one
     of those columns that has few values. Each value then gets ranges of its own, which one stray old id cannot widen.
+    Beyond ``SCANNED_RANGES`` values, the closest share their ranges, so a row's test costs the same for any ``keys``.
     """
     integers = [column.name for column in keys.schema if isinstance(column.dataType, IntegralType)]
     if not integers:
         return rows
-    bounds = [F.concat(F.lit(f"`{name}` BETWEEN "), F.min(name), F.lit(" AND "), F.max(name)) for name in integers]
-    spans = keys.dropna().groupBy([per] if per else []).agg(F.concat_ws(" AND ", *bounds).alias("_span"))
-    return rows.where(" OR ".join(row["_span"] for row in spans.collect()) or "false")
+    bounds = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in integers]).alias("_span")
+    found = keys.dropna().groupBy([per] if per else []).agg(bounds, F.count("*").alias("_keys"))
+    spans = sorted(row["_span"] for row in found.collect() if row["_keys"])
+    if not spans:
+        return rows.where("false")
+
+    def between(name: str, group: list[Row]) -> str:
+        return f"`{name}` BETWEEN {min(span[name][0] for span in group)} AND {max(span[name][1] for span in group)}"
+
+    if per:
+        rows = rows.where(f"`{per}` IN ({', '.join(str(span[per][0]) for span in spans)})")
+    return rows.where(" OR ".join(" AND ".join(between(name, group) for name in integers) for group in _grouped(spans)))
 
 
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -82,6 +95,12 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row.key_hash for row in hot.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()]
 
 
+def _grouped(spans: list[Row]) -> list[list[Row]]:
+    """Cut sorted spans into at most ``SCANNED_RANGES`` groups, at the widest gaps in their first column."""
+    widest_first = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][0][1] - spans[at][0][0])
+    return [spans[start:end] for start, end in pairwise([0, *sorted(widest_first[: SCANNED_RANGES - 1]), len(spans)])]
+
+
 def _salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot_hashes: list[int]) -> DataFrame:
     """Deal the rows of hot keys out over all tasks, and copy their partners to each.
 

@@ -23,6 +23,10 @@ def greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
 
     Nulls rank lowest, false below true, and text compares bytewise, so the choice never depends on row order.
     """
+    names = _ranked_columns(rows, key, order)
+    if len(names) == 1 and _has_order(rows.schema):
+        # Spark finds the greatest number or date in a hash table, but sorts all rows for the greatest struct.
+        return _pick(rows, key, F.struct(F.max(names[0]).alias(names[0])))
     return _pick(rows, key, _extreme(rows, key, order, F.max, F.max_by))
 
 

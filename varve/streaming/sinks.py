@@ -18,10 +18,10 @@ from varve.loads.quarantine import LOAD_ID, quarantine, set_aside
 from varve.loads.snapshot import SnapshotLoad
 from varve.loads.summary import Summary
 from varve.operators import history
-from varve.operators.joins import with_keys, without_keys
+from varve.operators.joins import skew_join, with_keys, without_keys
 from varve.operators.rows import greatest, least, ranking
 from varve.operators.screening import REASON, require_values
-from varve.session import materialize
+from varve.session import can_broadcast, materialize
 from varve.sources.lake import LakeTable
 from varve.sources.schemas import conform
 from varve.sources.table import KeyRanges, Partitioning, Rework
@@ -44,7 +44,8 @@ def incremental_sink(load: IncrementalLoad) -> TableSink:
         usable = set_aside(require_values(rows, (*key, load.loaded_at)), target, load_id)
         dated = usable.withColumn(LOAD_DATE, F.to_date(load.loaded_at))
         days = _post(_ledger(target, "days", rows, key), dated.select(*key, LOAD_DATE), key, [LOAD_DATE], load_id)
-        batch = conform(with_keys(dated, days.select(*key, LOAD_DATE)), load.schema, target.name, drop_extra=True)
+        latest = skew_join(dated, days.select(*key, LOAD_DATE), [*key, LOAD_DATE], "left_semi")
+        batch = conform(latest, load.schema, target.name, drop_extra=True)
         if target.exists():
             target.rewrite_keys(days.where(F.col(LOAD_ID) == load_id).select(*key), lambda _: batch, [load_id])
         else:
