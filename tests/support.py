@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scratch_rows(monkeypatch) -> list[int]:
+    """A list that from now on receives the number of rows of each write to a staging table or a scratch folder."""
+    counts = []
+
+    def counting(write):
+        def counted(writer, *arguments, **options):
+            counts.append(writer._df.count())
+            write(writer, *arguments, **options)
+
+        return counted
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, counting(getattr(DataFrameWriter, name)))
+    return counts
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

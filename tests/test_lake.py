@@ -7,11 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_files, day, frame, spark_settings, table_names
+from tests.support import bag, count_scratch_rows, data_files, day, frame, spark_settings, table_names
 from varve.errors import InvalidTarget
 from varve.operators.joins import with_keys
 from varve.session import scratch_folder
-from varve.sources.catalog import FileTable
+from varve.sources.catalog import FileTable, in_partitions, split_by_partitions
 from varve.sources.journal import FileJournal
 from varve.sources.lake import Lake, LakeTable
 from varve.sources.memory import MemoryTable
@@ -319,3 +319,31 @@ def test_a_stopped_compaction_of_an_unpartitioned_table_is_finished(spark, lake,
         table.compact(tolerated=1)
     assert lake.table("items").compact(tolerated=1) == 0
     assert bag(table.read()) == bag(ROWS * 2) and len(data_files(table)) == 1
+
+
+def test_a_batch_is_staged_only_once(spark, table, monkeypatch):
+    written = count_scratch_rows(monkeypatch)
+    table.delete_insert(spark.range(2, 1002).withColumn("on", F.lit(day("11-04"))), ["id"])
+    assert sum(written) == 1000 and table.read().count() == 1001
+
+
+def test_gains_that_were_fully_appended_are_not_written_again(spark, lake, table, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LakeTable, "publish", stop)
+        table.delete_insert(frame(spark, COLUMNS, *BATCH), ["id"], ["day"])
+    appended = {name for name in data_files(table) if "11-03" in name}
+    assert items(lake).recover() == ["day"]
+    assert len(appended) == 2 and appended <= data_files(table)
+    assert bag(items(lake).read()) == bag(AFTER_BATCH) and table_names(lake) == {"items"}
+
+
+@pytest.mark.parametrize("first", [day("11-01"), "2024-11-01"], ids=["as_found", "as_journaled"])
+def test_listed_partitions_match_in_both_levels_and_on_null(spark, first):
+    inside = [(day("11-01"), 1), (day("11-01"), 3), (None, 2)]
+    outside = [(day("11-01"), 2), (day("11-02"), 1), (None, 1)]
+    rows, listed = frame(spark, "on date, part int", *inside * 2, *outside), [(first, 1), (first, 3), (None, 2)]
+    assert list(map(bag, split_by_partitions(rows, rows.columns, listed))) == [bag(inside * 2), bag(outside)]
+    assert bag(rows.where(in_partitions(rows.columns, listed))) == bag(inside * 2)

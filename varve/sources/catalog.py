@@ -1,5 +1,6 @@
 """The catalog statements behind lake tables."""
 
+import json
 import secrets
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -27,13 +28,35 @@ def is_one_of(column: str, values: Collection) -> Column:
 
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Sequence]) -> Column:
-    """Whether a row lies in one of ``partitions``, each of which has a value for each of one or two ``columns``."""
+    """Whether a row lies in one of ``partitions``, each of which has a value for each of one or two ``columns``.
+
+    A second column holds the numbers of key ranges.
+    """
     if len(columns) == 1 or not partitions:
         return is_one_of(columns[0], [partition[0] for partition in partitions])
-    firsts = defaultdict(list)
-    for first, second in partitions:
-        firsts[second].append(first)
-    return _any_of([is_one_of(columns[0], firsts[second]) & is_one_of(columns[1], [second]) for second in firsts])
+    ranges = defaultdict(list)
+    for first, number in partitions:
+        ranges[first].append(f"{number:d}")
+    # As text, a list of any length reaches the JVM in one call.
+    listed = {first: F.expr(f"`{columns[1]}` IN ({', '.join(numbers)})") for first, numbers in ranges.items()}
+    return _any_of([is_one_of(columns[0], [first]) & in_ranges for first, in_ranges in listed.items()])
+
+
+def split_by_partitions(
+    rows: DataFrame, columns: Sequence[str], partitions: Collection[Sequence]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that belong into one of ``partitions``, and the others, for rows that are not stored by ``columns``.
+
+    Each row takes one hash lookup, where ``in_partitions`` would compare it with all the partitions in turn.
+    """
+    texts = json.dumps([[None if value is None else str(value) for value in partition] for partition in partitions])
+    listed = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.from_json(F.lit(texts), "array<array<string>>")).alias("_texts")
+    )
+    values = [F.col("_texts")[level].cast(rows.schema[name].dataType).alias(name) for level, name in enumerate(columns)]
+    wanted = F.broadcast(listed.select(F.struct(*values).alias("_partition")))
+    is_listed = F.struct(*columns) == wanted["_partition"]
+    return rows.join(wanted, is_listed, "left_semi"), rows.join(wanted, is_listed, "left_anti")
 
 
 def _any_of(conditions: list[Column]) -> Column:

@@ -9,7 +9,8 @@ Plain file tables have no UPDATE or DELETE, so a change goes in three steps:
 3. The gains are appended, and the other partitions overwritten, from the staging table.
 
 A run that stops before step 2 has changed nothing; after step 2, the next run finishes step 3 first. As an append
-cannot be repeated, that run overwrites the gaining partitions too, with the noted files' rows and their gains.
+cannot be repeated, that run skips one that is complete. Else it overwrites the gaining partitions too, with the noted
+files' rows and their gains.
 """
 
 import logging
@@ -25,9 +26,9 @@ from pyspark.sql.types import StructType
 
 from varve.errors import InvalidTarget
 from varve.functions.dates import literal
-from varve.operators.joins import split_by_keys, with_keys, within_key_range
+from varve.operators.joins import split_by_keys, with_keys, within_key_range, without_keys
 from varve.session import can_broadcast, materialize, scratch_folder, shared_folder, unique_name
-from varve.sources.catalog import catalog_table, in_partitions, is_one_of
+from varve.sources.catalog import catalog_table, in_partitions, is_one_of, split_by_partitions
 from varve.sources.files import Folder
 from varve.sources.journal import FileJournal
 from varve.sources.schemas import column_types, conform
@@ -175,7 +176,7 @@ class LakeTable(Table):
     def rebuild(self, rows: DataFrame, load_ids: Sequence[str] = ()) -> None:
         self.recover()
         if self.exists() and column_types(rows.schema) != column_types(self.schema()):
-            staged = self._next_content.fill(self._laid_out(rows))
+            staged = self._stage(rows)
             self._commit(_Change(self._next_content.location, load_ids, schema=staged.schema.jsonValue()))
         else:
             self.overwrite(rows, load_ids)
@@ -208,6 +209,25 @@ class LakeTable(Table):
         matched, others = split_by_keys(stored, keys)
         self._replace(partitions, others.unionByName(conform(rework(matched), stored.schema, self.name)), load_ids)
 
+    def delete_insert(self, batch: DataFrame, key: Sequence[str], load_ids: Sequence[str] = ()) -> None:
+        self.exchange(batch, lambda rows: rows.select(*key), load_ids)
+
+    def exchange(self, batch: DataFrame, outgoing: Rework, load_ids: Sequence[str] = ()) -> None:
+        """Add ``batch`` in place of the rows that match the keys which ``outgoing`` picks from a frozen copy of it.
+
+        That copy is the first part of the staged change, so the batch is not staged a second time.
+        """
+        self.recover()
+        frozen = self._visible(self._stage(self._conformed(batch)))
+        self._frozen_batch.drop()
+        try:
+            partitions, keys = self._locate(outgoing(frozen))
+            self._next_content.add(without_keys(self._stored(partitions), keys))
+        except Exception:
+            self._next_content.drop()
+            raise
+        self._commit_staged(partitions, load_ids)
+
     def rewrite_partitions(self, touched: DataFrame, rework: Rework, load_ids: Sequence[str] = ()) -> None:
         """Replace all rows of the partitions that the rows of ``touched`` would fall into."""
         self.recover()
@@ -324,10 +344,17 @@ class LakeTable(Table):
 
     def _replace(self, partitions: set | None, rows: DataFrame, load_ids: Sequence[str]) -> None:
         """Let ``rows`` replace ``partitions``, or everything if None. Other partitions only gain rows."""
-        staged = self._next_content.fill(self._laid_out(rows))
+        self._stage(rows)
+        self._commit_staged(partitions, load_ids)
+
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        """Begin a change with ``rows`` as they come. They are gathered by partition when they are published."""
+        return self._next_content.fill(self.partitioning.add_to(rows) if self.partitioning else rows)
+
+    def _commit_staged(self, partitions: set | None, load_ids: Sequence[str]) -> None:
         change = _Change(self._next_content.location, load_ids)
         if partitions is not None:
-            reached = self._partitions_of(staged)
+            reached = self._partitions_of(self._staged(change))
             gaining = reached - partitions
             if gaining and self._catalog.commits_at_once:
                 # A separate append would be a second commit, and readers could see the change halfway.
@@ -346,17 +373,17 @@ class LakeTable(Table):
         self.journal.put("pending", {"publish": asdict(change)})
         self._finish(change)
 
-    def _finish(self, change: _Change) -> None:
+    def _finish(self, change: _Change, has_gains: bool = False) -> None:
         if change.schema:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             self._catalog.declare(StructType.fromJson(change.schema), self._partition_columns, self.location)
             self._note_layout(change.schema)
         staged = self._staged(change)
         if change.gaining:
-            is_gain = in_partitions(self._partition_columns, change.gaining)
-            self._catalog.append(staged.where(is_gain))
-            staged = staged.where(~is_gain.eqNullSafe(True))
-        self.publish(staged, change.filled, change.emptied)
+            gains, staged = split_by_partitions(staged, self._partition_columns, change.gaining)
+            if not has_gains:
+                self._catalog.append(self._laid_out(gains))
+        self.publish(self._laid_out(staged), change.filled, change.emptied)
         self._mark_done(change.load_ids, change.row_count)
         self._next_content.drop()
 
@@ -371,7 +398,12 @@ class LakeTable(Table):
                 if self.exists():
                     self._catalog.find_partitions()
                 is_old = F.substring_index(F.input_file_name(), "/", -1).isin(change.old_files)
-                self._redone_content.fill(self._stored(change.gaining).where(is_old).union(self._staged(change)))
+                stored, staged = self._stored(change.gaining), self._staged(change)
+                gains, _ = split_by_partitions(staged, self._partition_columns, change.gaining)
+                if stored.where(~is_old).count() == gains.count():
+                    self._finish(change, has_gains=True)
+                    return
+                self._redone_content.fill(stored.where(is_old).union(staged))
                 redo = {"of": change.staging, "staging": self._redone_content.location}
                 self.journal.put("redo", redo)
             change = replace(change, staging=redo["staging"], filled=[*change.filled, *change.gaining], gaining=())
@@ -379,8 +411,7 @@ class LakeTable(Table):
         self._redone_content.drop()
 
     def _staged(self, change: _Change) -> DataFrame:
-        staged = self.spark.read.schema(self._stored(None).schema).parquet(change.staging)
-        return self.partitioning.in_file_order(staged) if self.partitioning else staged
+        return self.spark.read.schema(self._stored(None).schema).parquet(change.staging)
 
     def _mark_done(self, load_ids: Sequence[str], row_count: int | None = None) -> None:
         self._note_size(row_count)
