@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_matches_sql, bag, data_files, frame, spark_settings
+from tests.support import assert_matches_sql, bag, count_scratch_rows, data_files, frame, spark_settings
 from varve.jobs import BY_ACCOUNT, account_snapshot
 from varve.loads.quarantine import quarantine_of
 from varve.loads.summary import Summary
@@ -155,6 +155,19 @@ def test_the_ledger_of_a_summary_keeps_one_row_per_key(spark, lake):
     assert bag(summary.target.read()) == bag([(2, 50)]) and summary.target.sibling("latest").read().count() == 50
 
 
+def test_a_large_micro_batch_reaches_its_ledger_through_one_copy(spark, lake, monkeypatch):
+    summary = Summary(lake.table("totals"), ["edit"], count="n")
+    sink = sinks.retracting_sink(
+        summary, ["id"], "edit", lambda rows: rows.groupBy("edit").agg(F.sum("weight").alias("n"))
+    )
+    sink(spark.range(10).withColumn("edit", F.lit(0)), 0)
+    written = count_scratch_rows(monkeypatch)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sink(spark.range(5, 1005).withColumn("edit", F.lit(1)), 1)
+    assert bag(summary.target.read()) == bag([(0, 5), (1, 1000)])
+    assert sum(written) < 1100
+
+
 def test_a_micro_batch_leaves_no_scratch_copy(spark, lake):
     files = []
     sink = TableSink(lake.table("items"), lambda rows, _: files.extend(materialize(rows, "copy").inputFiles()))

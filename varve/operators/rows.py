@@ -42,10 +42,17 @@ def consensus(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     return rows.groupBy(*key).agg(agreed.alias(column))
 
 
-def ranking(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Column:
-    """A value by which rows of one key compare. Maps and variants have no order, so their JSON text counts."""
-    names, types = _ranked_columns(rows, key, order), rows.schema
-    return F.struct(*[name if _has_order(types[name].dataType) else F.to_json(name).alias(name) for name in names])
+def ranking(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), within: str | None = None) -> Column:
+    """A value by which rows of one key compare. Maps and variants have no order, so their JSON text counts.
+
+    ``within`` may name a struct column that holds such a row, which is then ranked instead.
+    """
+
+    def comparable(name: str) -> Column:
+        value = F.col(within)[name] if within else F.col(name)
+        return (value if _has_order(rows.schema[name].dataType) else F.to_json(value)).alias(name)
+
+    return F.struct(*map(comparable, _ranked_columns(rows, key, order)))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:

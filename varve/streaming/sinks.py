@@ -170,22 +170,24 @@ def _winners(
 ) -> DataFrame:
     """Each key's greatest batch row, or its ``lowest``, if that beats the stored one, which is added as DISPLACED."""
     keys, rank = batch.select(*key), ranking(batch, key, order)
-    stored = with_keys(table.read_near(keys), keys) if table.exists() else batch.limit(0)
-    holders = stored.select(*key, F.struct(*batch.columns).alias(DISPLACED), rank.alias("_to_beat"))
-    beats = rank < F.col("_to_beat") if lowest else rank > F.col("_to_beat")
+    stored = table.read_near(keys) if table.exists() else batch.limit(0)
+    if can_broadcast(keys):
+        # This spares the stored rows a shuffle. With more keys it would add one.
+        stored = with_keys(stored, keys)
+    holders = stored.select(*key, F.struct(*batch.columns).alias(DISPLACED))
+    to_beat = ranking(batch, key, order, within=DISPLACED)
+    beats = rank < to_beat if lowest else rank > to_beat
     contests = (least if lowest else greatest)(batch, key, order).join(holders, [*key], "left")
     return contests.where(F.isnull(DISPLACED) | beats).select(*batch.columns, DISPLACED)
 
 
 def _enter(table: LakeTable, winners: DataFrame, columns: Sequence[str], key: Sequence[str], load_id: str) -> None:
-    """Store the winners' ``columns``. The rows that they displace tell which partitions must be rewritten."""
+    """Store the winners' ``columns``. If DISPLACED is among them, only the keys that have one are looked up."""
     if not table.exists():
         table.overwrite(winners.select(*columns), [load_id])
         return
-    winners = materialize(winners, "winners")
-    displaced = winners.where(not_null(DISPLACED)).select(f"{DISPLACED}.*")
 
-    def entered(stored: DataFrame) -> DataFrame:
-        return stored.join(displaced, [*key], "left_anti").unionByName(winners.select(*columns))
+    def displaced(entered: DataFrame) -> DataFrame:
+        return (entered.where(not_null(DISPLACED)) if DISPLACED in columns else entered).select(*key)
 
-    table.rewrite_partitions(displaced, entered, [load_id])
+    table.exchange(winners.select(*columns), displaced, [load_id])
